@@ -21,6 +21,16 @@ def per_hour(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(hour=hour) for hour in range(HOURS_PER_DAY))})")
 
 
+def slot_sum(array: str, slots: range = range(HOURS_PER_DAY)) -> Column:
+    """The sum of some slots of an array column, skipping nulls. Spelled out, it is compiled, unlike a lambda."""
+    return F.expr(" + ".join(f"coalesce(get({array}, {slot}), 0D)" for slot in slots))
+
+
+def slot_count(array: str, slots: range = range(HOURS_PER_DAY)) -> Column:
+    """How many of some slots of an array column hold a value."""
+    return F.expr(" + ".join(f"nvl2(get({array}, {slot}), 1D, 0D)" for slot in slots)).cast("int")
+
+
 def total(values: Column) -> Column:
     """The sum of an array of numbers without nulls."""
     return F.aggregate(values, F.lit(0.0), lambda running, value: running + value)

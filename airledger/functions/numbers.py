@@ -17,23 +17,22 @@ def is_finite(value: Column) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
-def rounded_mean(values: Column) -> Column:
-    """The decimal mean of a non-empty array without nulls, rounded half away from zero to two places.
+def rounded_mean(values: Column, estimate: Column) -> Column:
+    """The decimal mean of an array's non-null values, rounded half away from zero to two places.
 
-    A floating-point mean can land on either side of a tie such as 1.005, depending on the order of the sum. So it is
-    used only when it is clear of a tie; otherwise the mean is taken again in decimal arithmetic. Values too large
-    for a decimal have no fraction left to round.
+    `estimate` is their floating-point mean. It can land on either side of a tie such as 1.005, depending on the order
+    of the sum, so it is used only when it is clear of one; otherwise the mean is taken again in decimal arithmetic.
+    Values too large for a decimal have no fraction left to round.
     """
-    size = F.size(values)
-    error = F.greatest(F.array_max(values), -F.array_min(values)) * MEAN_ERROR
-    exact_sum = F.aggregate(
-        values, F.lit(0).cast(EXACT), lambda running, value: (running + value.try_cast(EXACT)).try_cast(EXACT)
-    )
 
-    def to_two_places(estimate: Column) -> Column:
-        hundredths = estimate * 100
-        clear_of_tie = F.abs(hundredths - F.rint(hundredths)) < 0.5 - error
-        exact = F.round(exact_sum / size, 2).cast("double")
-        return F.when(clear_of_tie, F.rint(hundredths) / 100 + 0.0).otherwise(F.coalesce(exact, estimate))
+    def exact_mean(present: Column) -> Column:
+        size, zero = F.size(present), F.lit(0).cast(EXACT)
+        exact_sum = F.aggregate(present, zero, lambda running, value: (running + value.try_cast(EXACT)).try_cast(EXACT))
+        of_huge_values = F.aggregate(present, F.lit(0.0), lambda running, value: running + value / size)
+        return F.coalesce(F.round(exact_sum / size, 2).cast("double"), of_huge_values)
 
-    return bind(F.aggregate(values, F.lit(0.0), lambda running, value: running + value / size), to_two_places)
+    hundredths = estimate * 100
+    error = F.greatest(F.array_max(values), -F.array_min(values)) * MEAN_ERROR
+    clear_of_tie = F.abs(hundredths - F.rint(hundredths)) < 0.5 - error
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(clear_of_tie, F.rint(hundredths) / 100 + 0.0).otherwise(bind(F.array_compact(values), exact_mean))

@@ -59,7 +59,8 @@ def ingest_batches(
         else:
             failed[batch_date] = f"{location.uri} {'holds no CSV file' if location.exists() else 'does not exist'}"
             log.error("Batch %s failed: %s", batch_date, failed[batch_date])
-    return IngestReport(stored, failed, listing.select("batch_date", "path", "size_bytes").orderBy("batch_date", "path"))
+    paths = listing.select("batch_date", "path", "size_bytes").orderBy("batch_date", "path")
+    return IngestReport(stored, failed, paths)
 
 
 def ingest(

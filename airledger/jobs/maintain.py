@@ -11,7 +11,7 @@ from airledger.sources.silver import Silver
 
 
 def merge_readings(records: PartitionedTable, readings: DataFrame) -> None:
-    """Merge a feed into the hourly table; each hour's last arrival wins. Only partitions that get rows are rewritten."""
+    """Merge a feed into the hourly table; each hour's last arrival wins. Other partitions are left alone."""
     with scratch_scope(records.spark):
         updates = kept_reports(readings, Keep.LATEST_ARRIVAL).select("station", "ts", "aqi")
         records.upsert(as_records(materialize(updates)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airledger.functions.arrays import mean
 from airledger.operators.records import STATION_DAY
 from airledger.operators.skew import broadcast_if_small
-from airledger.scratch import materialize
+from airledger.scratch import Counted, materialize
 
 # The fit is done once no date's mean residual, in logarithms, is larger than this.
 TOLERANCE = 1e-10
@@ -48,9 +48,10 @@ def expected_means(daily: DataFrame) -> DataFrame:
     observed = materialize(daily.where(F.col("avg_aqi") > 0).select(*STATION_DAY, "avg_aqi"))
     calendar = observed.groupBy("date").count().toArrow().sort_by("date")
     n_stations = calendar["count"].to_numpy().astype(float)
-    slots = spark.createDataFrame(pa.table({"date": calendar["date"], "slot": np.arange(len(calendar), dtype=np.int32)}))
+    numbered = pa.table({"date": calendar["date"], "slot": np.arange(len(calendar), dtype=np.int32)})
+    slots = broadcast_if_small(Counted(spark.createDataFrame(numbered), len(numbered)))
     stations = materialize(
-        observed.join(broadcast_if_small(slots), "date")
+        observed.join(slots, "date")
         .groupBy("station")
         .agg(F.collect_list(F.struct("slot", "date", "avg_aqi")).alias("days"), F.avg(F.log("avg_aqi")).alias("level"))
     )

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.arrays import mean
-from airledger.functions.numbers import rounded_mean
 from airledger.models.features import bounded_log, calendar_features, measured_log, or_zero
 from airledger.models.linear import LinearModel, fit_logistic
-from airledger.operators.records import STATION_DAY, observed
+from airledger.operators.records import STATION_DAY, daily_mean, with_day_totals
 from airledger.operators.series import HIGH_DAY_AQI, day_before
 from airledger.scratch import materialize
 
@@ -36,8 +35,9 @@ def exceedance_probabilities(days: DataFrame, test_from: date, threshold: float
         **calendar_features(),
     }
     examples = materialize(
-        days.withColumns({"values": observed(), "logs": F.transform("hours", measured_log)})
-        .withColumns({"avg_aqi": rounded_mean(F.col("values")), "level": mean(F.array_compact("logs"))})
+        with_day_totals(days)
+        .withColumns({"avg_aqi": daily_mean(), "logs": F.transform("hours", measured_log)})
+        .withColumn("level", mean(F.array_compact("logs")))
         .withColumn("evening", mean(F.array_compact(F.slice("logs", -EVENING_HOURS, EVENING_HOURS))) - level)
         .select(
             *STATION_DAY,

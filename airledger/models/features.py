@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airledger.functions.arrays import per_hour
+
 # Instruments send this, zero or a negative number in place of a measurement. Such records stay in every table, but
 # teach a model nothing.
 ERROR_CODE = 999.0
@@ -33,6 +35,23 @@ def or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
+def totals_by_hour(array: str, first_day: int, last_day: int) -> dict[str, Column]:
+    """Hour by hour, the `sums` and `counts` of a station's array column over a range of days around the row's `day_no`.
+
+    They are differences of running totals, which Spark extends row by row; a sliding frame it would sum afresh.
+    """
+
+    def over_range(aggregate: str) -> Column:
+        def up_to(day: int) -> str:
+            end = f"{abs(day)} {'PRECEDING' if day < 0 else 'FOLLOWING'}"
+            frame = f"PARTITION BY station ORDER BY day_no RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
+            return f"coalesce({aggregate}(get({array}, {{hour}})) OVER ({frame}), 0)"
+
+        return per_hour(f"{up_to(last_day)} - {up_to(first_day - 1)}")
+
+    return {"sums": over_range("sum"), "counts": over_range("count")}
+
+
 def calendar_features(date: str = "date") -> dict[str, Column]:
     """The season as a point on a circle, and the weekdays on which traffic differs from the day before."""
     angle = F.dayofyear(date) * (2 * math.pi / 365.25)

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.arrays import mean
+from airledger.functions.arrays import slot_count, slot_sum
 from airledger.functions.clock import HOURS_PER_DAY
-from airledger.models.features import bounded_exp, bounded_log, calendar_features, measured_log, or_zero
+from airledger.models.features import bounded_exp, bounded_log, calendar_features, measured_log, or_zero, totals_by_hour
 from airledger.models.linear import fit_linear
 from airledger.operators.records import STATION_DAY, record_time, unpack_hours
-from airledger.operators.series import day_before, no_hours
+from airledger.operators.series import day_before, no_hours, trailing_day
 from airledger.scratch import materialize
 
 HISTORY_DAYS = 14
@@ -18,39 +18,40 @@ HISTORY_DAYS = 14
 
 def _with_history(days: DataFrame) -> DataFrame:
     """Each day that follows another, with what was known of the days before it."""
-    fortnight = Window.partitionBy("station").orderBy(F.unix_date("date")).rangeBetween(-HISTORY_DAYS - 1, -2)
+    first, last = -HISTORY_DAYS - 1, -2
+    fortnight = Window.partitionBy("station").orderBy("day_no").rangeBetween(first, last)
     level = F.col("level")
-    usual_shape = [F.avg(F.col("logs")[hour] - level).over(fortnight) for hour in range(HOURS_PER_DAY)]
     return (
-        days.withColumn("logs", F.transform("hours", measured_log))
-        .withColumns({"level": mean(F.array_compact("logs")), "eve": day_before(), "eve_logs": day_before("logs")})
+        days.withColumns({"day_no": F.unix_date("date"), "logs": F.transform("hours", measured_log)})
+        .withColumn("level", F.try_divide(slot_sum("logs"), slot_count("logs")))
+        .withColumn("shape", F.transform("logs", lambda value: value - level))
+        .withColumns({"eve": day_before(), "eve_logs": day_before("logs"), **totals_by_hour("shape", first, last)})
         .select(
             *STATION_DAY,
             "hours",
             "eve",
             F.concat(F.coalesce(day_before("eve_logs"), no_hours()), "eve_logs").alias("span"),
             F.avg(level).over(fortnight).alias("usual_level"),
-            F.array(*usual_shape).alias("usual_shape"),
+            F.zip_with("sums", "counts", lambda total, count: or_zero(F.try_divide(total, count))).alias("usual_shape"),
         )
         .where(F.col("eve").isNotNull())
     )
 
 
 def _features() -> dict[str, Column]:
-    """Differences from `baseline`, the mean of the last 24 known hours. Slot `hour + 24` of `span` is the newest."""
-    hour, baseline = F.col("hour"), F.col("baseline")
+    """Differences from `baseline`, the mean of `known`: the last 24 hours that a forecast may use."""
+    baseline = F.col("baseline")
 
     def surprise(back: int) -> Column:
         """How far an hour lay from the baseline, apart from the station's usual daily shape."""
-        slot = hour + HOURS_PER_DAY - back
-        return or_zero(F.col("span")[slot] - baseline - or_zero(F.col("usual_shape")[slot % HOURS_PER_DAY]))
+        usual = F.get("usual_shape", F.pmod(F.col("hour") - back, F.lit(HOURS_PER_DAY)))
+        return or_zero(F.get("known", HOURS_PER_DAY - 1 - back) - baseline - usual)
 
     return {
-        "shape": or_zero(F.col("usual_shape")[hour]),
+        "shape": F.get("usual_shape", F.col("hour")),
         "way_to_usual": or_zero(F.col("usual_level") - baseline),
         "last_hour": surprise(0),
         "hours_before": (surprise(1) + surprise(2) + surprise(3)) / 3,
-        **calendar_features(),
     }
 
 
@@ -60,18 +61,18 @@ def forecast_hours(days: DataFrame, test_from: date) -> DataFrame:
     The model corrects the mean of the last 24 known hours by the station's usual daily shape, its level over the
     last fortnight, its latest hours and the calendar. Without training data, the forecast is the earlier value.
     """
-    slots = [f"span[hour + {HOURS_PER_DAY - back}]" for back in range(HOURS_PER_DAY)]
-    total = F.expr(" + ".join(f"coalesce({slot}, 0D)" for slot in slots))
-    count = F.expr(" + ".join(f"int({slot} IS NOT NULL)" for slot in slots))
-    naive = F.col("eve")[F.col("hour")]
-    features = _features()
+    naive, actual = F.get("eve", F.col("hour")), measured_log(F.col("aqi"))
+    recent = F.try_divide(slot_sum("known"), slot_count("known"))
+    calendar, features = calendar_features(), _features()
     examples = (
-        unpack_hours(materialize(_with_history(days)))
+        unpack_hours(materialize(_with_history(days)).withColumns(calendar))
         .where(naive.isNotNull())
-        .withColumn("baseline", F.coalesce(F.try_divide(total, count), F.col("usual_level"), bounded_log(naive)))
-        .withColumns({**features, "change": measured_log(F.col("aqi")) - F.col("baseline")})
+        .withColumn("known", trailing_day("span"))
+        .withColumn("baseline", F.coalesce(recent, F.col("usual_level"), bounded_log(naive)))
+        .withColumns({**features, "change": actual - F.col("baseline")})
     )
-    model = fit_linear(examples.where(F.col("date") < test_from), list(features), "change")
+    training = examples.where((F.col("date") < test_from) & actual.isNotNull())
+    model = fit_linear(training, [*features, *calendar], "change")
     forecast = bounded_exp(F.col("baseline") + model.score()) if model else naive
     return examples.where(F.col("date") >= test_from).select(
         "station",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.arrays import bind, carry_forward, mean, per_hour
 from airledger.functions.clock import HOURS_PER_DAY, date_of, hour_number
-from airledger.models.features import TYPICAL_LOG, bounded_exp, measured_log, or_zero
+from airledger.models.features import TYPICAL_LOG, bounded_exp, measured_log, or_zero, totals_by_hour
 from airledger.models.linear import LinearModel, fit_linear
 from airledger.operators.records import STATION_DAY, record_time, station_days
 from airledger.operators.series import missing_before, no_hours, successive_records
@@ -43,24 +43,24 @@ def _days_to_fill(readings: DataFrame) -> DataFrame:
 
 def _with_departures(days: DataFrame) -> DataFrame:
     """Add `usual`, each hour's mean logarithm on the days around, and the day's own `departures` from it."""
-    around = Window.partitionBy("station").orderBy(F.unix_date("date")).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
 
-    def on_other_days(hour: int) -> Column:
-        own = F.col("logs")[hour]
-        return F.try_divide(F.sum(own).over(around) - or_zero(own), F.count(own).over(around) - own.isNotNull().cast("int"))
+    def on_other_days(own: Column, hour: Column) -> Column:
+        return F.try_divide(F.col("sums")[hour] - or_zero(own), F.col("counts")[hour] - own.isNotNull().cast("int"))
 
     return (
-        days.withColumn("logs", F.transform("hours", measured_log))
-        .withColumn("usual", F.array(*[on_other_days(hour) for hour in range(HOURS_PER_DAY)]))
+        days.withColumns({"day_no": F.unix_date("date"), "logs": F.transform("hours", measured_log)})
+        .withColumns(totals_by_hour("logs", -NEARBY_DAYS, NEARBY_DAYS))
+        .withColumn("usual", F.transform("logs", on_other_days))
         .withColumn("departures", F.zip_with("logs", "usual", lambda own, usual: own - usual))
-        .drop("logs")
+        .drop("day_no", "logs", "sums", "counts")
     )
 
 
 def _with_context(days: DataFrame) -> DataFrame:
     """Add the other stations' mean departure at each hour, and the nearest visible records on other dates."""
     network = days.groupBy("date").agg(
-        per_hour("sum(departures[{hour}])").alias("sums"), per_hour("count(departures[{hour}])").alias("counts")
+        per_hour("sum(get(departures, {hour}))").alias("sums"),
+        per_hour("count(get(departures, {hour}))").alias("counts"),
     )
 
     def of_others(own: Column, hour: Column) -> Column:
@@ -72,16 +72,20 @@ def _with_context(days: DataFrame) -> DataFrame:
         fields = hour_number("date", hour).alias("hour_no"), aqi.alias("aqi"), own_departure.alias("departure")
         return F.when(aqi.isNotNull(), F.struct(*fields))
 
-    def nearest(order: Column, end: int) -> Column:
+    def nearest(edge: str, order: Column) -> Column:
         passed = Window.partitionBy("station").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(F.try_element_at(F.array_compact("points"), F.lit(end)), True).over(passed)
+        return F.last(edge, ignorenulls=True).over(passed)
 
     return (
         lookup_join(days, network, ["date"])
         .withColumn("network", F.transform("departures", of_others))
         .withColumn("points", F.transform("hours", point))
-        .withColumns({"before": nearest(F.asc("date"), -1), "after": nearest(F.desc("date"), 1)})
-        .drop("sums", "counts", "hours")
+        .withColumn("seen", F.array_compact("points"))
+        .withColumns({"first": F.get("seen", 0), "last": F.try_element_at("seen", F.lit(-1))})
+        # Only days with a gap need their own records later on.
+        .withColumn("points", F.when(F.col("gap_hours").isNotNull(), F.col("points")))
+        .withColumns({"before": nearest("last", F.asc("date")), "after": nearest("first", F.desc("date"))})
+        .drop("sums", "counts", "hours", "seen", "first", "last")
     )
 
 
@@ -104,20 +108,20 @@ def impute_gaps(readings: DataFrame) -> DataFrame:
     """
     days = materialize(_with_context(materialize(_with_departures(_days_to_fill(readings)))))
     features = _features()
-    examples = days.select("*", F.posexplode("departures").alias("hour", "departure")).withColumns(features)
-    model = fit_linear(examples, list(features), "departure") or UNTRAINED
+    examples = days.select("*", F.posexplode("departures").alias("hour", "departure")).dropna(subset="departure")
+    model = fit_linear(examples.withColumns(features), list(features), "departure") or UNTRAINED
 
     # A real gap can begin or end within a day, so its edges are looked for in that day's records too.
     hour, points = F.col("hour"), F.col("points")
-    forwards = bind(F.concat(F.array("before"), points), carry_forward)
-    backwards = F.reverse(bind(F.concat(F.array("after"), F.reverse(points)), carry_forward))
+    forwards, backwards = carry_forward(points), F.reverse(bind(F.reverse(points), carry_forward))
     actual = F.col("hidden")[hour]
     wanted = (
         days.where(F.col("hidden").isNotNull() | F.col("gap_hours").isNotNull())
         .withColumns({"forwards": forwards, "backwards": backwards, "usual_level": mean(F.array_compact("usual"))})
         .select("*", F.posexplode("usual").alias("hour", "usual_log"))
         .where(actual.isNotNull() | F.array_contains("gap_hours", hour))
-        .withColumns({"before": F.col("forwards")[hour], "after": F.col("backwards")[hour + 1]})
+        .withColumn("before", F.coalesce(F.get("forwards", hour), "before"))
+        .withColumn("after", F.coalesce(F.get("backwards", hour), "after"))
         .withColumns(features)
     )
     edges = [measured_log(F.col(side)["aqi"]) for side in ("before", "after")]

@@ -1,16 +1,16 @@
-"""Linear and logistic models: fitted by MLlib on the cluster, applied as plain column expressions."""
+"""Linear and logistic models: fitted on the cluster, applied as plain column expressions."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A light ridge penalty keeps a fit defined when features coincide, as they do in a short history.
-RIDGE = 1e-3
+RIDGE = 1e-4
 # The order of a distributed sum shows in the last digits; dropping them makes reruns give the same model.
 WEIGHT_DIGITS = 6
 
@@ -20,6 +20,11 @@ class LinearModel:
     intercept: float
     weights: dict[str, float]
 
+    @classmethod
+    def of(cls, intercept: float, features: Sequence[str], weights: np.ndarray) -> "LinearModel":
+        rounded = weights.round(WEIGHT_DIGITS).tolist()
+        return cls(round(float(intercept), WEIGHT_DIGITS), dict(zip(features, rounded, strict=True)))
+
     def score(self) -> Column:
         """The weighted sum of the feature columns."""
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
@@ -29,21 +34,27 @@ class LinearModel:
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
-    """Least squares in one pass over `rows`; None if their labels do not vary."""
-    return _fit(LinearRegression(solver="normal", regParam=RIDGE), rows, features, label)
+    """Ridge regression on columns without nulls; None without rows.
+
+    One aggregation gives the normal equations, so hourly examples are scanned once and never leave generated code.
+    """
+    terms = ["1D", *features, label]
+    upper = np.triu_indices(len(terms))
+    products = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
+    sums = rows.selectExpr(f"array({products})").first()[0]
+    if sums[0] is None:
+        return None
+    moments = np.zeros((len(terms), len(terms)))
+    moments[upper] = moments.T[upper] = np.divide(sums, sums[0])
+    solution = np.linalg.solve(moments[:-1, :-1] + RIDGE * np.eye(len(terms) - 1), moments[:-1, -1])
+    return LinearModel.of(solution[0], features, solution[1:])
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
     """Logistic regression on a boolean label; None unless both outcomes occur."""
-    return _fit(LogisticRegression(regParam=RIDGE, maxIter=100), rows, features, label)
-
-
-def _fit(
-    estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: str
-) -> LinearModel | None:
-    labelled = rows.select(F.col(label).cast("double").alias("label"), *features).where(F.col("label").isNotNull())
-    if not labelled.agg(F.min("label") < F.max("label")).first()[0]:
+    if not rows.agg(F.min(label) < F.max(label)).first()[0]:
         return None
-    fitted = estimator.fit(labelled.select("label", array_to_vector(F.array(*features)).alias("features")))
-    weights = [round(float(weight), WEIGHT_DIGITS) for weight in fitted.coefficients.toArray()]
-    return LinearModel(round(fitted.intercept, WEIGHT_DIGITS), dict(zip(features, weights, strict=True)))
+    vectors = array_to_vector(F.array(*features))
+    examples = rows.select(F.col(label).cast("double").alias("label"), vectors.alias("features"))
+    fitted = LogisticRegression(regParam=RIDGE, maxIter=100).fit(examples)
+    return LinearModel.of(fitted.intercept, features, fitted.coefficients.toArray())

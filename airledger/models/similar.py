@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from airledger.models.kmeans import as_matrix, draw_vectors, lloyd_step, squared_distances, with_cluster
 from airledger.operators.records import STATION_DAY, complete_days
-from airledger.scratch import materialize
+from airledger.schemas import DOUBLE, INT, STRING, combine, optional
+from airledger.scratch import materialize, materialize_counted
+from airledger.sources.frames import empty_frame
 
 DAYS_PER_CELL = 2_000
 # Keeps the centres, which every task holds, at a few megabytes.
@@ -27,7 +29,7 @@ REACH = 0.5
 # Larger values would overflow when squared. They are cut for the search only; distances use the real values.
 LARGEST_VALUE = 1e150
 NEVER = np.iinfo(np.int32).max
-MATCHES = "station string, day int, match_station string, match_day int, distance double"
+MATCHES = optional(station=STRING, day=INT, match_station=STRING, match_day=INT, distance=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Cells:
     first_day: np.ndarray
     kth_day: np.ndarray
 
-    def probe(self, vectors: np.ndarray, day: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def probe(self, vectors: np.ndarray, day: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Pairs of query and cell to search.
 
         Each query gets the nearest cell that has enough earlier days, or else all cells that have any, and each cell
@@ -76,8 +78,7 @@ def closest_in_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Tabl
         match = nearest[query, slot]
         distance = np.hypot.reduce(points[query] - others[match], axis=1)
     asked, found = queries.select(["station", "day"]).take(query), candidates.select(["station", "day"]).take(match)
-    names = ["station", "day", "match_station", "match_day", "distance"]
-    return pa.table([*asked.columns, *found.columns, pa.array(distance)], names=names)
+    return pa.table([*asked.columns, *found.columns, pa.array(distance)], names=MATCHES.names)
 
 
 def _search(queries: DataFrame, filed: DataFrame, cells: Cells, k: int) -> DataFrame:
@@ -103,15 +104,20 @@ def _search(queries: DataFrame, filed: DataFrame, cells: Cells, k: int) -> DataF
         return copied.select(*[F.col(name).alias(name) for name in (*block, "station", "day", "hours")])
 
     block = ["cluster", "query", "candidate"]
-    pairs = placed(probes, "query", "candidate").groupBy(*block).cogroup(placed(filed, "candidate", "query").groupBy(*block))
-    matches = pairs.applyInArrow(lambda asking, offered: closest_in_block(asking, offered, k), MATCHES)
+    matches = (
+        placed(probes, "query", "candidate")
+        .groupBy(*block)
+        .cogroup(placed(filed, "candidate", "query").groupBy(*block))
+        .applyInArrow(lambda asking, offered: closest_in_block(asking, offered, k), MATCHES)
+    )
     nearest_first = Window.partitionBy("station").orderBy("distance", "match_day", "match_station")
     return matches.withColumn("match_no", F.row_number().over(nearest_first)).where(F.col("match_no") <= k)
 
 
 def _build_index(candidates: DataFrame, k: int) -> tuple[DataFrame, Cells]:
     """File the candidates under their nearest centre, as `cluster`."""
-    n_cells = min(MAX_CELLS, candidates.count() // DAYS_PER_CELL + 1)
+    candidates, n_candidates = materialize_counted(candidates)
+    n_cells = min(MAX_CELLS, n_candidates // DAYS_PER_CELL + 1)
     bounded = F.transform("hours", lambda aqi: F.greatest(F.lit(-LARGEST_VALUE), F.least(F.lit(LARGEST_VALUE), aqi)))
     points = candidates.withColumn("vector", bounded)
     centres = draw_vectors(points, n_cells)
@@ -130,13 +136,14 @@ def _build_index(candidates: DataFrame, k: int) -> tuple[DataFrame, Cells]:
 def similar_days(days: DataFrame, k: int = 5, reach: float = REACH) -> DataFrame:
     """For each station's latest complete day, the `k` closest complete days of any station on earlier dates."""
     complete = materialize(complete_days(days).select(*STATION_DAY, F.unix_date("date").alias("day"), "hours"))
-    queries = materialize(complete.groupBy("station").agg(F.max("day").alias("day"), F.max_by("hours", "day").alias("hours")))
+    latest = F.max("day").alias("day"), F.max_by("hours", "day").alias("hours")
+    queries, n_queries = materialize_counted(complete.groupBy("station").agg(*latest))
     # Among identical days the k earliest serve every query at least as well as the others would.
     copy_no = F.row_number().over(Window.partitionBy("hours").orderBy("day", "station"))
-    candidates = materialize(complete.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no"))
+    candidates = complete.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
 
-    if queries.isEmpty():
-        matches = days.sparkSession.createDataFrame([], f"{MATCHES}, match_no int")
+    if n_queries == 0:
+        matches = empty_frame(days.sparkSession, combine(MATCHES, optional(match_no=INT)))
     else:
         filed, cells = _build_index(candidates, k)
         first_look = _search(queries.withColumn("radius", F.lit(0.0)), filed, cells, k)

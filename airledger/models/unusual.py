@@ -14,21 +14,24 @@ from airledger.scratch import materialize
 SIGNS = {"level": 0.02, "shape": 0.01, "spike": 0.02, "stuck": 0.04, "error_codes": 0.01}
 # Days beyond this many standard deviations are left out when the norm is learned a second time.
 TRIM_DEVIATIONS = 3.0
+# A station's norm for a date is its mean level over this many days on either side.
+SEASON_DAYS = 15
 
 
 def _signs(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Measure each day against its district on that date, and against its site type's daily shape."""
     logs, own_level = F.col("logs"), F.col("own_level")
     labelled = with_site_label(with_site_label(days, stations, "district"), stations, "site_type")
-    profiles = materialize(
-        labelled.withColumn("logs", F.transform("hours", measured_log)).withColumn("own_level", mean(F.array_compact(logs)))
-    )
-    shapes = profiles.groupBy("site_type").agg(per_hour("avg(logs[{hour}] - own_level)").alias("usual_shape"))
 
     # A station is judged by how far it is from its own norm, less how far the others in its district are from theirs.
     departure = F.col("departure")
-    season = Window.partitionBy("station").orderBy(F.unix_date("date")).rangeBetween(-15, 15)
-    departures = materialize(profiles.withColumn("departure", own_level - F.avg(own_level).over(season)))
+    season = Window.partitionBy("station").orderBy(F.unix_date("date")).rangeBetween(-SEASON_DAYS, SEASON_DAYS)
+    departures = materialize(
+        labelled.withColumn("logs", F.transform("hours", measured_log))
+        .withColumn("own_level", mean(F.array_compact(logs)))
+        .withColumn("departure", own_level - F.avg(own_level).over(season))
+    )
+    shapes = departures.groupBy("site_type").agg(per_hour("avg(get(logs, {hour}) - own_level)").alias("usual_shape"))
     weather = departures.groupBy("district", "date").agg(F.sum(departure).alias("sum"), F.count(departure).alias("n"))
     elsewhere = F.try_divide(F.col("sum") - departure, F.col("n") - 1)
 

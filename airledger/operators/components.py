@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.skew import lookup_join
-from airledger.scratch import materialize
+from airledger.operators.skew import has_hot_keys, lookup_join
+from airledger.scratch import Counted, materialize, materialize_counted
 
 ENDS = ("a", "b")
 
@@ -14,20 +16,21 @@ ENDS = ("a", "b")
 def connected_components(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """Label each `node` on an edge (`a`, `b`) with a `component`. The `within` columns separate independent graphs.
 
-    In each pass every node joins the member of its neighbourhood with the lowest hash, and the edges are rewritten
-    between the chosen members. A constant share of the nodes goes each time, so even a chain takes a logarithmic
-    number of passes, and no component ever has to fit in one task.
+    While any graph is too large for one task, every node joins the member of its neighbourhood with the lowest hash,
+    and the edges are rewritten between the chosen members. A constant share of the nodes goes each time, so even a
+    chain takes a logarithmic number of passes. What is left of each graph is then small enough to finish in a task.
     """
     within = list(within)
     choices = []
-    edges = materialize(edges.select(*within, "a", "b").where(F.col("a") != F.col("b")))
-    while not choices or not edges.isEmpty():
-        choices.append(materialize(_choose(edges, within, seed=len(choices))))
+    edges = materialize(edges.select(*within, *ENDS))
+    while has_hot_keys(edges, within):
+        choices.append(materialize_counted(_choose(edges, within, seed=len(choices))))
         edges = materialize(_contract(edges, choices[-1], within))
 
-    labels = choices.pop()
-    for choice in reversed(choices):
-        later = labels.withColumnsRenamed({"component": "later"}).withColumnsRenamed({"node": "component"})
+    labelled = edges.select(*within, F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = edges.groupBy(*within).applyInArrow(_label_graph, labelled.schema)
+    for choice, _ in reversed(choices):
+        later = labels.select(*within, F.col("node").alias("component"), F.col("component").alias("later"))
         followed = lookup_join(choice, later, [*within, "component"], "left")
         labels = followed.select(*within, "node", F.coalesce("later", "component").alias("component"))
     return labels
@@ -42,9 +45,22 @@ def _choose(edges: DataFrame, within: list[str], seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, choice: DataFrame, within: list[str]) -> DataFrame:
+def _contract(edges: DataFrame, choice: Counted, within: list[str]) -> DataFrame:
     for end in ENDS:
-        chosen = lookup_join(edges, choice.withColumnRenamed("node", end), [*within, end], stored=True)
-        edges = chosen.drop(end).withColumnRenamed("component", end)
+        of_end = Counted(choice.rows.withColumnRenamed("node", end), choice.count)
+        edges = lookup_join(edges, of_end, [*within, end]).drop(end).withColumnRenamed("component", end)
     between = edges.where(F.col("a") != F.col("b"))
     return between.select(*within, F.least(*ENDS).alias("a"), F.greatest(*ENDS).alias("b")).distinct()
+
+
+def _label_graph(edges: pa.Table) -> pa.Table:
+    """The components of one small graph: roots are hooked onto lower roots until no edge joins two."""
+    nodes = pa.concat_arrays([edges[end].combine_chunks() for end in ENDS]).dictionary_encode()
+    ends = nodes.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes.dictionary))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    graph = edges.drop_columns(list(ENDS)).take(np.zeros(len(root), int))
+    return graph.append_column("node", nodes.dictionary).append_column("component", nodes.dictionary.take(root))

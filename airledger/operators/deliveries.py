@@ -1,6 +1,6 @@
 """What the daily deliveries bring: which files are taken, which are news, and which hours they change."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.arrays import per_hour
@@ -45,7 +45,7 @@ def _versions(landing: DataFrame, bronze: DataFrame, naming: FileNaming) -> Data
     return delivered.unionByName(stored, allowMissingColumns=True)
 
 
-def _by_age() -> Window:
+def _by_age() -> WindowSpec:
     """A path's versions, oldest first. A name comes once per batch, so there is at most one a day."""
     return Window.partitionBy("path").orderBy(F.asc_nulls_first("batch_date"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import hour_number_of, hour_start, month_columns, seconds_between, whole_hour
+from airledger.functions.clock import hour_number_of, hour_start, month_columns, seconds_between
 from airledger.functions.numbers import is_finite
 from airledger.operators.quantiles import value_at_rank, with_ranks
 from airledger.operators.records import STATION_MONTH, has_station, report_fault, valid_reports
@@ -152,7 +152,8 @@ def hours_behind(readings: DataFrame, progress: DataFrame) -> DataFrame:
     return (
         ordered.with_max_before("newest_hour", F.col("hour_no"))
         .rows.where(F.col("reading_id").isNotNull())
-        .select("reading_id", "station", whole_hour("ts").alias("timestamp"), "aqi", "received_at", behind.alias("hours_behind"))
+        .select("reading_id", "station", "hour_no", "aqi", "received_at", behind.alias("hours_behind"))
+        .transform(_with_timestamp)
     )
 
 

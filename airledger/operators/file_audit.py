@@ -1,6 +1,6 @@
 """Audits of the raw files: what the refresh reads, what it throws away, and where it is misled."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.arrays import per_hour
@@ -40,7 +40,7 @@ def rejected_cells(files: DataFrame) -> DataFrame:
         matrix_lines(files)
         .where(has_hour_cells())
         .withColumn("date", line_date())
-        .select("path", "line_no", "station", "kind", "date", F.posexplode(hour_cells(F.col("text"))).alias("hour", "raw"))
+        .select("*", F.posexplode(hour_cells(F.col("text"))).alias("hour", "raw"))
         .where(~is_missing(raw) & reason.isNotNull())
         .select("path", "line_no", "hour", "station", "raw", reason.alias("reason"))
     )
@@ -146,10 +146,8 @@ def misfiled_blocks(files: DataFrame) -> DataFrame:
 
 def duplicate_files(files: DataFrame) -> DataFrame:
     """The non-empty station files whose content is stored more than once, found by its SHA-256 digest."""
-    size = F.octet_length("content").cast("long")
-    digests = materialize(
-        files.where(size > 0).select("path", "station", F.sha2("content", 256).alias("digest"), size.alias("size_bytes"))
-    )
+    digest, size = F.sha2("content", 256).alias("digest"), F.octet_length("content").cast("long").alias("size_bytes")
+    digests = materialize(files.select("path", "station", digest, size).where(F.col("size_bytes") > 0))
     copies = (
         digests.groupBy("digest")
         .agg(
@@ -197,7 +195,7 @@ def mislabelled_headers(files: DataFrame) -> DataFrame:
     """
     labels, wrong = F.col("labels"), F.col("wrong")
 
-    def wrong_hour(label, hour):
+    def wrong_hour(label: Column, hour: Column) -> Column:
         stated = F.regexp_extract(label, HOUR_LABEL, 1).try_cast("int")
         return F.when((label != "") & ~stated.eqNullSafe(hour), hour)
 

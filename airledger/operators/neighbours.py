@@ -7,8 +7,8 @@ from airledger.functions.arrays import median
 from airledger.functions.clock import HOURS_PER_DAY, month_columns
 from airledger.operators.records import STATION_DAY, STATION_MONTH, unpack_hours
 from airledger.operators.series import no_hours
-from airledger.operators.skew import lookup_join
-from airledger.scratch import materialize
+from airledger.operators.skew import broadcast_if_small, lookup_join
+from airledger.scratch import materialize, materialize_counted
 
 N_NEIGHBOURS = 3
 MAX_DISTANCE_M = 10_000
@@ -46,15 +46,20 @@ def nearest_neighbours(stations: DataFrame, k: int = N_NEIGHBOURS, max_distance_
     placed = positions(stations)
     name_no = F.row_number().over(Window.partitionBy("x", "y").orderBy("station"))
     candidates = (
-        materialize(placed.withColumn("name_no", name_no).where(F.col("name_no") <= k + 1))
+        placed.withColumn("name_no", name_no)
+        .where(F.col("name_no") <= k + 1)
         .withColumn("cell_m", F.explode(F.lit(widths)))
         .withColumns({"cell_x": F.floor(x / width), "cell_y": F.floor(y / width)})
     )
-    usable_cells = candidates.groupBy(*CELL).count().where((F.col("count") > k) | (width == widths[-1]))
+    # The first k + 1 stations of a cell show whether it is too sparse, and are all of them if it is.
+    in_cell = Window.partitionBy(*CELL)
+    is_sparse = F.count("*").over(in_cell) <= k
     searches = (
-        lookup_join(candidates.where(F.col("name_no") == 1), usable_cells, CELL)
+        candidates.withColumn("member_no", F.row_number().over(in_cell.orderBy("station")))
+        .where(F.col("member_no") <= k + 1)
+        .select("x", "y", F.when(is_sparse, width * GRID_FACTOR).otherwise(widths[0]).alias("needed_m"))
         .groupBy("x", "y")
-        .agg(F.min(width).alias("cell_m"))
+        .agg(F.least(F.max("needed_m"), F.lit(widths[-1])).alias("cell_m"))
     )
     diagonal = F.ceil((width - 1) * 2**0.5)
     radius = F.when(width == widths[-1], max_distance_m).otherwise(F.least(diagonal, F.lit(max_distance_m)))
@@ -94,7 +99,8 @@ def _beside_neighbours(days: DataFrame, neighbours: DataFrame, their_days: DataF
     everyone's neighbour is spread over its dates.
     """
     theirs = their_days.select(F.col("station").alias("neighbour"), "date", F.col("hours").alias("theirs"))
-    return days.join(neighbours.select("station", "neighbour"), "station").join(theirs, ["neighbour", "date"])
+    links = broadcast_if_small(materialize_counted(neighbours.select("station", "neighbour")))
+    return days.join(links, "station").join(theirs, ["neighbour", "date"])
 
 
 def neighbour_bias(days: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -113,7 +119,11 @@ def neighbour_bias(days: DataFrame, neighbours: DataFrame) -> DataFrame:
         .select(*STATION_MONTH, F.inline(F.transform("hours", paired_hour)))
         .where(F.col("local_median").isNotNull())
         .groupBy(*STATION_MONTH)
-        .agg(F.count("*").alias("n_hours"), F.avg("aqi").alias("mean_aqi"), F.avg("local_median").alias("mean_reference"))
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.avg("aqi").alias("mean_aqi"),
+            F.avg("local_median").alias("mean_reference"),
+        )
         .withColumn("bias_ratio", F.try_divide("mean_aqi", "mean_reference"))
     )
 

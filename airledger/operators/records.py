@@ -14,7 +14,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.arrays import per_hour, total
+from airledger.functions.arrays import per_hour, slot_count, slot_sum
 from airledger.functions.clock import (
     HOURS_PER_DAY,
     calendar_columns,
@@ -87,9 +87,19 @@ def observed() -> Column:
     return F.array_compact("hours")
 
 
+def with_day_totals(days: DataFrame) -> DataFrame:
+    """Add each station day's number of records, `n_records`, and their sum, `sum_aqi`."""
+    return days.withColumns({"n_records": slot_count("hours"), "sum_aqi": slot_sum("hours")})
+
+
+def daily_mean() -> Column:
+    """The published mean of a row with `with_day_totals`."""
+    return rounded_mean(F.col("hours"), F.col("sum_aqi") / F.col("n_records"))
+
+
 def complete_days(days: DataFrame) -> DataFrame:
     """The station days that have all 24 records."""
-    return days.where(F.size(observed()) == HOURS_PER_DAY)
+    return days.where(slot_count("hours") == HOURS_PER_DAY)
 
 
 def varying_days(days: DataFrame) -> DataFrame:
@@ -120,45 +130,38 @@ def as_records(rows: DataFrame) -> DataFrame:
 
 def daily_stats(days: DataFrame) -> DataFrame:
     """Station days as rows of the daily table."""
-    return _summarise_days(days.select(*STATION_DAY, observed().alias("values")))
+    return _summarise_days(with_day_totals(days))
 
 
 def daily_stats_of_records(records: DataFrame) -> DataFrame:
     """Rows of the daily table from rows of the hourly table."""
-    return _summarise_days(records.groupBy(*STATION_DAY).agg(F.collect_list("aqi").alias("values")))
+    totals = F.count("*").alias("n_records"), F.sum("aqi").alias("sum_aqi")
+    return _summarise_days(records.groupBy(*STATION_DAY).agg(F.collect_list("aqi").alias("hours"), *totals))
 
 
 def _summarise_days(days: DataFrame) -> DataFrame:
-    values = F.col("values")
     statistics = {
-        "avg_aqi": rounded_mean(values),
-        "min_aqi": F.array_min(values),
-        "max_aqi": F.array_max(values),
-        "obs_count": F.size(values).cast("long"),
+        "avg_aqi": daily_mean(),
+        "min_aqi": F.array_min("hours"),
+        "max_aqi": F.array_max("hours"),
+        "obs_count": F.col("n_records").cast("long"),
     }
     return days.withColumns({**calendar_columns("date"), **statistics}).select(*DAILY.names)
 
 
 def monthly_stats(days: DataFrame) -> DataFrame:
     """Per station and month: `n_records`, `n_days`, `n_full_days`, and the sum, mean, minimum and maximum."""
-    values = F.col("values")
     return (
-        days.withColumns({**month_columns(), "values": observed()})
-        .select(
-            *STATION_MONTH,
-            F.size(values).alias("n"),
-            total(values).alias("sum_aqi"),
-            F.array_min(values).alias("min_aqi"),
-            F.array_max(values).alias("max_aqi"),
-        )
+        with_day_totals(days)
+        .withColumns(month_columns())
         .groupBy(*STATION_MONTH)
         .agg(
-            F.sum("n").alias("n_records"),
+            F.sum("n_records").alias("n_records"),
             F.count("*").cast("int").alias("n_days"),
-            F.count_if(F.col("n") == HOURS_PER_DAY).cast("int").alias("n_full_days"),
+            F.count_if(F.col("n_records") == HOURS_PER_DAY).cast("int").alias("n_full_days"),
             F.sum("sum_aqi").alias("sum_aqi"),
-            F.min("min_aqi").alias("min_aqi"),
-            F.max("max_aqi").alias("max_aqi"),
+            F.min(F.array_min("hours")).alias("min_aqi"),
+            F.max(F.array_max("hours")).alias("max_aqi"),
         )
         .withColumn("mean_aqi", F.col("sum_aqi") / F.col("n_records"))
     )
@@ -183,7 +186,7 @@ def month_points(days: DataFrame) -> DataFrame:
 
 def record_totals(days: DataFrame) -> DataFrame:
     """One row: the number of records and of stations that have any."""
-    per_station = days.groupBy("station").agg(F.sum(F.size(observed())).alias("n"))
+    per_station = days.groupBy("station").agg(F.sum(slot_count("hours")).alias("n"))
     return per_station.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_records"), F.count("*").alias("n_stations"))
 
 

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airledger.functions.arrays import slot_count, slot_sum
 from airledger.functions.clock import HOURS_PER_DAY, hour_number, hour_start
 from airledger.operators.records import STATION_DAY, day_points, record_time, unpack_hours
 
@@ -158,34 +159,31 @@ def day_before(column: str = "hours") -> Column:
     return F.when(follows, F.lag(column).over(_by_date()))
 
 
+def trailing_day(span: str) -> Column:
+    """Out of an array of two days, the 24 values that end at `hour` of the second."""
+    return F.slice(span, F.col("hour") + 2, HOURS_PER_DAY)
+
+
 def rolling_means(days: DataFrame) -> DataFrame:
     """Each record with the count and mean of its trailing 8 and 24 clock hours, and the 24-hour peak.
 
     Each day is placed behind the day before in one array, so that every window is a fixed run of array slots.
     """
     spans = days.withColumn("span", F.concat(F.coalesce(day_before(), no_hours()), "hours"))
-
-    def slots(length: int) -> list[str]:
-        return [f"span[hour + {HOURS_PER_DAY - back}]" for back in range(length)]
-
-    def count(length: int) -> Column:
-        return F.expr(" + ".join(f"int({slot} IS NOT NULL)" for slot in slots(length)))
-
-    def total(length: int) -> Column:
-        return F.expr(" + ".join(f"coalesce({slot}, 0D)" for slot in slots(length)))
-
+    last_eight = range(HOURS_PER_DAY - 8, HOURS_PER_DAY)
     return (
         unpack_hours(spans)
-        .withColumns({"n_8h": count(8), "n_24h": count(24)})
+        .withColumn("trailing", trailing_day("span"))
+        .withColumns({"n_8h": slot_count("trailing", last_eight), "n_24h": slot_count("trailing")})
         .select(
             "station",
             record_time().alias("timestamp"),
             "aqi",
             "n_8h",
-            (total(8) / F.col("n_8h")).alias("mean_8h"),
+            (slot_sum("trailing", last_eight) / F.col("n_8h")).alias("mean_8h"),
             "n_24h",
-            (total(24) / F.col("n_24h")).alias("mean_24h"),
-            F.array_max(F.slice("span", F.col("hour") + 2, HOURS_PER_DAY)).alias("max_24h"),
+            (slot_sum("trailing") / F.col("n_24h")).alias("mean_24h"),
+            F.array_max("trailing").alias("max_24h"),
         )
     )
 

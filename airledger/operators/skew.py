@@ -6,12 +6,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.scratch import materialize
+from airledger.scratch import Counted, materialize, materialize_counted
 
 # Lookups have narrow rows, so this many stay within a few tens of megabytes.
 BROADCAST_ROWS = 250_000
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
+# The largest keys are salted, up to this many. Any others are joined unsalted, with the same result.
+SALTED_KEYS = 10_000
 # How many rows of a key at that limit a sample should see.
 SAMPLED_PER_HOT_KEY = 100
 
@@ -23,25 +25,29 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return sizes.where(F.col("key_rows") > limit)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows for one task."""
+    return not hot_keys(rows, keys, HOT_KEY_ROWS).isEmpty()
+
+
+def broadcast_if_small(rows: DataFrame | Counted) -> DataFrame:
     """Mark `rows` for broadcast if a count shows that they are few. They should be cheap to count."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    rows, size = rows if isinstance(rows, Counted) else (rows, rows.count())
+    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, stored: bool = False
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame | Counted, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `lookup` with a few rows per key at most.
 
-    The lookup is computed once, unless it is `stored` already, and counted. A small one is broadcast. Otherwise both
-    sides are shuffled, with the rows of each hot key dealt out over as many salts as its size calls for.
+    The lookup is computed once and counted. A small one is broadcast. Otherwise both sides are shuffled, with the rows
+    of each hot key dealt out over as many salts as its size calls for.
     """
     keys = list(keys)
-    lookup = lookup if stored else materialize(lookup)
-    if lookup.count() <= BROADCAST_ROWS:
+    lookup, size = lookup if isinstance(lookup, Counted) else materialize_counted(lookup)
+    if size <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hottest = hot_keys(rows, keys, HOT_KEY_ROWS).orderBy(F.desc("key_rows")).limit(BROADCAST_ROWS)
+    hottest = hot_keys(rows, keys, HOT_KEY_ROWS).orderBy(F.desc("key_rows")).limit(SALTED_KEYS)
     salts = F.broadcast(materialize(hottest.select(*keys, F.ceil(F.col("key_rows") / HOT_KEY_ROWS).alias("n_salts"))))
     n_salts = F.coalesce("n_salts", F.lit(1))
     # The salt follows from the row alone, so a task that is run again sends each row to the same place.
@@ -68,7 +74,7 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, drop_copies: bool = False
     ) -> "OrderedGroups":
         """Order `rows`, which are read once more to size the groups. `drop_copies` removes repeated rows first."""
-        in_blocks = not hot_keys(rows, keys, HOT_KEY_ROWS).isEmpty()
+        in_blocks = has_hot_keys(rows, keys)
         if drop_copies:
             rows = (rows if in_blocks else rows.repartition(*keys)).distinct()
         if in_blocks:

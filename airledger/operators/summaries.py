@@ -106,8 +106,8 @@ def band_hours(days: DataFrame, bands: DataFrame) -> DataFrame:
 def weekly_profile(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Records, stations, mean and exact median for each site type, weekday (1 is Monday) and hour."""
     slot = ["site_type", "weekday", "hour"]
-    labelled = with_site_label(days, stations, "site_type")
-    records = unpack_hours(materialize(labelled.select("site_type", "station", (F.weekday("date") + 1).alias("weekday"), "hours")))
+    labelled = with_site_label(days, stations, "site_type").withColumn("weekday", F.weekday("date") + 1)
+    records = unpack_hours(materialize(labelled.drop("date")))
     reach = records.groupBy(*slot).agg(F.count_distinct("station").alias("n_stations"))
     return (
         mean_and_median(records, slot, "aqi")
@@ -197,10 +197,11 @@ def district_percentiles(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Per district and month: the 50th, 90th and 99th percentile of its records, from mergeable sketches."""
     percents = (50, 90, 99)
     sketch = F.percentile_approx("aqi", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
+    percentiles = [sketch[index].alias(f"p{percent}_aqi") for index, percent in enumerate(percents)]
     return (
         unpack_hours(with_site_label(days, stations, "district").withColumns(month_columns()))
         .groupBy("district", "year", "month")
-        .agg(F.count("*").alias("n_records"), *[sketch[i].alias(f"p{percent}_aqi") for i, percent in enumerate(percents)])
+        .agg(F.count("*").alias("n_records"), *percentiles)
     )
 
 
@@ -218,7 +219,8 @@ def district_windows(days: DataFrame, stations: DataFrame) -> DataFrame:
     starts = F.array(*[F.col("block") - back for back in range(0, HOURS_PER_DAY, WINDOW_STEP_HOURS)])
     return (
         blocks.withColumn("start", F.explode(starts))
-        .groupBy("district", hour_start(start).alias("window_start"), hour_start(start + HOURS_PER_DAY).alias("window_end"))
+        .withColumns({"window_start": hour_start(start), "window_end": hour_start(start + HOURS_PER_DAY)})
+        .groupBy("district", "window_start", "window_end")
         .agg(
             F.sum("n_records").alias("n_records"),
             (F.sum("sum_aqi") / F.sum("n_records")).alias("mean_aqi"),

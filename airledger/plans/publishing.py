@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.arrays import slot_count
 from airledger.functions.file_names import DEFAULT_PREFIX, FileNaming
 from airledger.jobs.export import export_matrices, read_exported_days
 from airledger.jobs.maintain import IncrementalDaily, merge_readings
 from airledger.jobs.refresh import refresh_from_files
 from airledger.operators.matrix import matrix_days, station_files
 from airledger.operators.reconcile import snapshot_diff, table_agreement, with_daily_status
-from airledger.operators.records import as_records, daily_stats, observed, record_totals, station_days
+from airledger.operators.records import as_records, daily_stats, record_totals, station_days
 from airledger.operators.summaries import month_overview
 from airledger.scratch import materialize, output_folder
 from airledger.sources.inputs import read_bronze_to_parse, read_checked_readings, read_prior_records, read_readings
@@ -111,4 +112,4 @@ def export_station_matrices(spark: SparkSession, data_dir: str, output: str | No
     folder = output_folder(spark, output)
     export_matrices(station_days(read_checked_readings(spark, data_dir)), folder)
     exported = read_exported_days(spark, folder)
-    return exported.withColumn("n_values", F.size(observed()))
+    return exported.withColumn("n_values", slot_count("hours"))

@@ -9,6 +9,9 @@ WITH means AS (
 )
 SELECT year, month, cell_x::INT AS cell_x, cell_y::INT AS cell_y, count(*) AS n_stations,
        sum(mean_aqi / greatest(squared, 1)) / sum(1 / greatest(squared, 1)) AS aqi
-FROM (SELECT *, (2000 * cell_x + 1000 - easting_m) ** 2 + (2000 * cell_y + 1000 - northing_m) ** 2 AS squared FROM reached)
+FROM (
+    SELECT *, (2000 * cell_x + 1000 - easting_m) ** 2 + (2000 * cell_y + 1000 - northing_m) ** 2 AS squared
+    FROM reached
+)
 WHERE squared <= 25e6
 GROUP BY ALL

@@ -4,8 +4,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.filesystem import Location, WorkFolder
 
@@ -58,3 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Counted(NamedTuple):
+    """Materialised rows and their number."""
+
+    rows: DataFrame
+    count: int
+
+
+def materialize_counted(rows: DataFrame) -> Counted:
+    """Like `materialize`, counting the rows as they are written."""
+    tally = Observation()
+    stored = materialize(rows.observe(tally, F.count(F.lit(1)).alias("rows")))
+    return Counted(stored, tally.get["rows"])

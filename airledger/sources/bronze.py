@@ -9,7 +9,7 @@ from airledger.filesystem import Location
 from airledger.functions.file_names import EXTENSION, FileNaming, base_name
 from airledger.operators.skew import broadcast_if_small
 from airledger.schemas import BINARY, DATE, LONG, STRING, WALL_CLOCK, optional
-from airledger.scratch import materialize
+from airledger.scratch import materialize_counted
 from airledger.sources.frames import empty_frame
 from airledger.sources.inputs import spread_if_small
 
@@ -65,7 +65,7 @@ class BronzeStore:
             F.desc_nulls_last("batch_date"), F.desc("stored_at"), "version_id"
         )
         ranked = versions.select("version_id", F.row_number().over(newest_first).alias("age"))
-        replaced = materialize(ranked.where(F.col("age") > 1).select("version_id"))
+        replaced = materialize_counted(ranked.where(F.col("age") > 1).select("version_id"))
         return versions.join(broadcast_if_small(replaced), "version_id", "left_anti").drop("version_id", "stored_at")
 
     def files_to_parse(self) -> DataFrame:

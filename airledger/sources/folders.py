@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from airledger.filesystem import Location
 from airledger.functions.file_names import EXTENSION, base_name, folder_prefix
 from airledger.schemas import BINARY, LONG, STRING, WALL_CLOCK, combine, optional
+from airledger.sources.frames import empty_frame
 
 LISTING = optional(folder=STRING, file_name=STRING, size_bytes=LONG, modified_at=WALL_CLOCK)
 # Files travel from a task's reader to Spark in batches of about this many bytes.
@@ -98,10 +99,15 @@ def write_files(files: DataFrame, folder: str) -> int:
 def read_csv_folder(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
     """Each `*.csv` file directly under `location`/`prefix` as a row of `path` and `content`, by Spark's own reader.
 
-    Hidden and empty files are skipped; neither can hold readings. `path` is relative to `location`.
+    Hidden and empty files are skipped; neither can hold readings. `path` is relative to `location`. As in an object
+    store, a prefix that does not exist holds no files; a missing `location` is an error.
     """
     prefix = folder_prefix(prefix)
     folder = Location(spark, f"{location}/{prefix}")
+    if not Location(spark, location).exists():
+        raise FileNotFoundError(f"{location} does not exist")
+    if not folder.exists():
+        return empty_frame(spark, optional(path=STRING, content=BINARY))
     # With a recursive lookup, Spark does not try to read subfolders as partitions; their files are dropped below.
     files = spark.read.load(folder.uri, "binaryFile", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
     name = base_name(F.col("path"))

@@ -8,7 +8,7 @@ from airledger.operators.feed_audit import hours_behind
 from airledger.operators.records import valid_reports
 from airledger.operators.skew import lookup_join
 from airledger.schemas import DOUBLE, LONG, STRING, WALL_CLOCK, combine, optional, required
-from airledger.scratch import materialize
+from airledger.scratch import Counted, materialize, materialize_counted
 from airledger.sources.frames import empty_frame
 from airledger.sources.report_store import ReportStore
 from airledger.streaming.base import StreamJob
@@ -64,7 +64,7 @@ def _progress_of(seen: DataFrame) -> DataFrame:
         best = reports.groupBy("station").agg(F.max(first_arrival).alias("best"))
         return best.select("station", "best.ts", "best.received_at")
 
-    leading = materialize(newest(seen))
-    limits = leading.select("station", F.col("received_at").alias("limit"))
-    earlier = lookup_join(seen, limits, ["station"], stored=True).where(F.col("received_at") < F.col("limit"))
+    leading, n_stations = materialize_counted(newest(seen))
+    limits = Counted(leading.select("station", F.col("received_at").alias("limit")), n_stations)
+    earlier = lookup_join(seen, limits, ["station"]).where(F.col("received_at") < F.col("limit"))
     return leading.union(newest(earlier))
