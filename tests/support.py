@@ -60,7 +60,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -103,3 +103,9 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
 
     assert layout(found) == layout(expected)
     assert_rows(found, rows_of(expected))
+
+
+def data_files(folder: Path) -> list[str]:
+    """The Parquet files below a folder, by relative path. Every write gives its files new names."""
+    found = (file.relative_to(folder) for file in folder.rglob("*.parquet"))
+    return sorted(str(file) for file in found if not any(part.startswith("_") for part in file.parts))
