@@ -30,11 +30,6 @@ def date_of(hour_no: Column) -> Column:
     return F.date_from_unix_date(F.floor(hour_no / HOURS_PER_DAY).cast("int"))
 
 
-def whole_hour(timestamp: Column | str) -> Column:
-    """A timestamp without its minutes and seconds."""
-    return hour_start(hour_number_of(timestamp))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`, rounded down."""
     elapsed = end - start

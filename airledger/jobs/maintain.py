@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.records import Keep, as_records, daily_stats, kept_reports
+from airledger.operators.records import STATION_DAY, Keep, daily_stats, hourly_records, kept_reports
 from airledger.scratch import materialize, scratch_scope
 from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.report_log import ReportLog
@@ -13,8 +13,8 @@ from airledger.sources.silver import Silver
 def merge_readings(records: PartitionedTable, readings: DataFrame) -> None:
     """Merge a feed into the hourly table; each hour's last arrival wins. Other partitions are left alone."""
     with scratch_scope(records.spark):
-        updates = kept_reports(readings, Keep.LATEST_ARRIVAL).select("station", "ts", "aqi")
-        records.upsert(as_records(materialize(updates)))
+        days = kept_reports(readings, Keep.LATEST_ARRIVAL).select(*STATION_DAY, F.col("kept.aqi").alias("hours"))
+        records.upsert(hourly_records(materialize(days)))
 
 
 class IncrementalDaily:

@@ -44,13 +44,14 @@ def _days_to_fill(readings: DataFrame) -> DataFrame:
 def _with_departures(days: DataFrame) -> DataFrame:
     """Add `usual`, each hour's mean logarithm on the days around, and the day's own `departures` from it."""
 
-    def on_other_days(own: Column, hour: Column) -> Column:
-        return F.try_divide(F.col("sums")[hour] - or_zero(own), F.col("counts")[hour] - own.isNotNull().cast("int"))
+    def on_other_days(hour: Column) -> Column:
+        own = hour["logs"]
+        return F.try_divide(hour["sums"] - or_zero(own), hour["counts"] - own.isNotNull().cast("int"))
 
     return (
         days.withColumns({"day_no": F.unix_date("date"), "logs": F.transform("hours", measured_log)})
         .withColumns(totals_by_hour("logs", -NEARBY_DAYS, NEARBY_DAYS))
-        .withColumn("usual", F.transform("logs", on_other_days))
+        .withColumn("usual", F.transform(F.arrays_zip("logs", "sums", "counts"), on_other_days))
         .withColumn("departures", F.zip_with("logs", "usual", lambda own, usual: own - usual))
         .drop("day_no", "logs", "sums", "counts")
     )

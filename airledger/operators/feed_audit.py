@@ -8,7 +8,6 @@ from airledger.functions.numbers import is_finite
 from airledger.operators.quantiles import value_at_rank, with_ranks
 from airledger.operators.records import STATION_MONTH, has_station, report_fault, valid_reports
 from airledger.operators.skew import OrderedGroups, lookup_join
-from airledger.schemas import READINGS
 from airledger.scratch import materialize
 
 STATION_HOUR = ("station", "hour_no")
@@ -138,22 +137,21 @@ def lateness(readings: DataFrame) -> DataFrame:
 def hours_behind(readings: DataFrame, progress: DataFrame) -> DataFrame:
     """Each valid report once, with how many hours it lies behind the newest hour that its station sent earlier.
 
-    `progress` holds `station`, `ts` and `received_at` of reports that were handled before. `hours_behind` is exact
-    wherever it is positive: reports that arrive together are ordered by hour, so none can put another behind.
+    `progress` holds `station`, `hour_no` and `received_at` of reports that were handled before. Reports that arrive
+    together are ordered by hour, so none can put another behind, and `hours_behind` is exact wherever it is positive.
+    It is negative, or null for a station's first report, where the report takes its station forward.
     """
-    reports = valid_reports(readings).select(*READINGS.names).unionByName(progress, allowMissingColumns=True)
+    reports = _hourly_reports(readings).select("reading_id", *STATION_HOUR, "aqi", "received_at")
     ordered = OrderedGroups.of(
-        reports.withColumn("hour_no", hour_number_of("ts")),
+        reports.unionByName(progress, allowMissingColumns=True),
         ["station"],
         ["received_at", "hour_no", "reading_id"],
         drop_copies=True,
     )
-    behind = F.greatest(F.col("newest_hour") - F.col("hour_no"), F.lit(0))
     return (
         ordered.with_max_before("newest_hour", F.col("hour_no"))
         .rows.where(F.col("reading_id").isNotNull())
-        .select("reading_id", "station", "hour_no", "aqi", "received_at", behind.alias("hours_behind"))
-        .transform(_with_timestamp)
+        .select(*reports.columns, (F.col("newest_hour") - F.col("hour_no")).alias("hours_behind"))
     )
 
 

@@ -218,6 +218,31 @@ def mislabelled_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def contradicting_years(files: DataFrame) -> DataFrame:
+    """The month headers, such as `May-21`, whose year is neither that of the last `Year` line nor the one after.
+
+    The refresh believes them, so the `n_day_lines` below are published under that year, or lost if it is no valid year.
+    """
+    kind, year = F.col("kind"), F.col("year")
+    in_file = Window.partitionBy("path").orderBy("line_no")
+    is_header = kind.isin("year", "month")
+    headers = (
+        matrix_lines(files)
+        .where(is_header | (kind == "day"))
+        .select("path", "station", "line_no", "kind", "head", "year")
+        .withColumns(
+            {
+                "header_line": F.max(F.when(is_header, F.col("line_no"))).over(in_file),
+                "stated_year": F.last(F.when(kind == "year", year), ignorenulls=True).over(in_file),
+            }
+        )
+        .withColumn("n_day_lines", F.count_if(kind == "day").over(Window.partitionBy("path", "header_line")))
+    )
+    return headers.where((kind == "month") & ~(year - F.col("stated_year").cast("long")).between(0, 1)).select(
+        "path", "line_no", "station", "head", "year", "stated_year", "n_day_lines"
+    )
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The station files that give no reading at all, each with the most likely cause."""
     text = F.col("text")

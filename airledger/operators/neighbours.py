@@ -7,13 +7,11 @@ from airledger.functions.arrays import median
 from airledger.functions.clock import HOURS_PER_DAY, month_columns
 from airledger.operators.records import STATION_DAY, STATION_MONTH, unpack_hours
 from airledger.operators.series import no_hours
-from airledger.operators.skew import broadcast_if_small, lookup_join
+from airledger.operators.skew import broadcast_if_small, lookup_join, spread
 from airledger.scratch import materialize, materialize_counted
 
 N_NEIGHBOURS = 3
 MAX_DISTANCE_M = 10_000
-# Each grid's cells are this many times as wide as those of the next finer one.
-GRID_FACTOR = 4
 CELL = ("cell_m", "cell_x", "cell_y")
 
 
@@ -33,38 +31,35 @@ def cells_within(coordinate: Column, radius: Column | int, width: Column | int)
 def nearest_neighbours(stations: DataFrame, k: int = N_NEIGHBOURS, max_distance_m: int = MAX_DISTANCE_M) -> DataFrame:
     """Each station's `k` nearest others within `max_distance_m`, ties to the lowest name. The result is exact.
 
-    One grid would pair all stations of a crowded district with each other. So each position searches the finest of
-    several grids in which its own cell holds more than `k` stations, and no farther than that cell's diagonal. Only a
-    bounded number of positions per cell can choose a given grid, which keeps the join linear at any density.
+    One grid would pair all stations of a crowded district with each other. So there are grids of 1, 2, 4, ... metres.
+    Each position searches the finest one in which its own cell holds more than `k` stations, and no farther than that
+    cell's diagonal. At most 4k positions per cell can choose a given grid, which keeps the join linear at any density.
     """
-    widths = [1]
-    while widths[-1] < max_distance_m:
-        widths.append(widths[-1] * GRID_FACTOR)
+    widths = [2**level for level in range((max_distance_m - 1).bit_length() + 1)]
     x, y, width = F.col("x"), F.col("y"), F.col("cell_m")
 
     # Of the stations that share a position, only the first k + 1 names can be anyone's neighbours.
     placed = positions(stations)
     name_no = F.row_number().over(Window.partitionBy("x", "y").orderBy("station"))
     candidates = (
-        placed.withColumn("name_no", name_no)
-        .where(F.col("name_no") <= k + 1)
-        .withColumn("cell_m", F.explode(F.lit(widths)))
+        spread(placed.withColumn("name_no", name_no).where(F.col("name_no") <= k + 1), "station")
+        .withColumn("cell_m", F.explode(F.lit(widths).cast("array<long>")))
         .withColumns({"cell_x": F.floor(x / width), "cell_y": F.floor(y / width)})
     )
     # The first k + 1 stations of a cell show whether it is too sparse, and are all of them if it is.
     in_cell = Window.partitionBy(*CELL)
     is_sparse = F.count("*").over(in_cell) <= k
-    searches = (
+    diagonal = F.ceil((width - 1) * 2**0.5)
+    radius = F.when(width == widths[-1], max_distance_m).otherwise(F.least(diagonal, F.lit(max_distance_m)))
+    probes = (
         candidates.withColumn("member_no", F.row_number().over(in_cell.orderBy("station")))
         .where(F.col("member_no") <= k + 1)
-        .select("x", "y", F.when(is_sparse, width * GRID_FACTOR).otherwise(widths[0]).alias("needed_m"))
+        .select("x", "y", F.when(is_sparse, 2 * width).otherwise(1).alias("needed_m"))
         .groupBy("x", "y")
         .agg(F.least(F.max("needed_m"), F.lit(widths[-1])).alias("cell_m"))
-    )
-    diagonal = F.ceil((width - 1) * 2**0.5)
-    radius = F.when(width == widths[-1], max_distance_m).otherwise(F.least(diagonal, F.lit(max_distance_m)))
-    probes = searches.withColumn("cell_x", F.explode(cells_within(x, radius, width))).withColumn(
-        "cell_y", F.explode(cells_within(y, radius, width))
+        .withColumn("radius_m", radius)
+        .withColumn("cell_x", F.explode(cells_within(x, F.col("radius_m"), width)))
+        .withColumn("cell_y", F.explode(cells_within(y, F.col("radius_m"), width)))
     )
 
     others = candidates.select(*CELL, F.col("station").alias("neighbour"), x.alias("other_x"), y.alias("other_y"))
@@ -72,8 +67,8 @@ def nearest_neighbours(stations: DataFrame, k: int = N_NEIGHBOURS, max_distance_
     by_distance = ["squared_m", "neighbour"]
     closest = (
         lookup_join(others, probes, CELL)
-        .select("x", "y", "neighbour", (dx * dx + dy * dy).alias("squared_m"))
-        .where(F.col("squared_m") <= max_distance_m**2)
+        .withColumn("squared_m", dx * dx + dy * dy)
+        .where(F.col("squared_m") <= F.col("radius_m") * F.col("radius_m"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("x", "y").orderBy(*by_distance)))
         .where(F.col("rank") <= k + 1)
         .groupBy("x", "y")

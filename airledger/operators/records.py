@@ -11,20 +11,13 @@ however much a station reports, its history is at most 366 rows a year.
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airledger.functions.arrays import per_hour, slot_count, slot_sum
-from airledger.functions.clock import (
-    HOURS_PER_DAY,
-    calendar_columns,
-    hour_number,
-    hour_number_of,
-    hour_start,
-    month_columns,
-)
+from airledger.functions.clock import HOURS_PER_DAY, calendar_columns, hour_number, hour_start, month_columns
 from airledger.functions.numbers import is_finite, rounded_mean
-from airledger.schemas import DAILY, READINGS, RECORDS
+from airledger.schemas import DAILY, RECORDS
 
 STATION_DAY = ("station", "date")
 STATION_MONTH = ("station", "year", "month")
@@ -38,6 +31,19 @@ class Keep(Enum):
     LATEST_ARRIVAL = "latest-arrival"
 
 
+# Aggregates for one of a day's 24 hours.
+_ID_IN_HOUR = "if(hour = {hour}, reading_id, NULL)"
+_VALUE_OF_LOWEST_ID = f"min_by(aqi, {_ID_IN_HOUR})"
+_KEPT_REPORT = {
+    Keep.LOWEST_ID: f"struct(min({_ID_IN_HOUR}) AS reading_id, {_VALUE_OF_LOWEST_ID} AS aqi)",
+    Keep.LATEST_ARRIVAL: "max(if(hour = {hour}, struct(received_at, reading_id, aqi), NULL))",
+}
+_MERGED_VALUE = {
+    Keep.LOWEST_ID: "min_by(get(kept, {hour}).aqi, get(kept, {hour}).reading_id)",
+    Keep.LATEST_ARRIVAL: "max(get(kept, {hour})).aqi",
+}
+
+
 def has_station() -> Column:
     return F.col("station") != ""
 
@@ -57,29 +63,23 @@ def valid_reports(readings: DataFrame) -> DataFrame:
     return readings.where(has_station() & F.col("ts").isNotNull() & is_finite(F.col("aqi")))
 
 
-def kept_reports(readings: DataFrame, keep: Keep = Keep.LOWEST_ID) -> DataFrame:
-    """The one valid report that each station-hour keeps, with `ts` cut to the hour."""
-    by_hour = valid_reports(readings).groupBy("station", hour_number_of("ts").alias("hour_no"))
-    if keep is Keep.LOWEST_ID:
-        kept = by_hour.agg(
-            F.min("reading_id").alias("reading_id"),
-            F.min_by("aqi", "reading_id").alias("aqi"),
-            F.min_by("received_at", "reading_id").alias("received_at"),
-        )
-    else:
-        latest = F.max(F.struct("received_at", "reading_id", "aqi")).alias("latest")
-        kept = by_hour.agg(latest).select("station", "hour_no", "latest.*")
-    return kept.withColumn("ts", hour_start(F.col("hour_no"))).select(*READINGS.names)
+def _by_station_day(readings: DataFrame) -> GroupedData:
+    return valid_reports(readings).withColumns({"date": F.to_date("ts"), "hour": F.hour("ts")}).groupBy(*STATION_DAY)
 
 
-def station_days(readings: DataFrame, keep: Keep = Keep.LOWEST_ID, extra: Sequence[Column] = ()) -> DataFrame:
-    """Validate and deduplicate the feed into station days. `extra` adds aggregates over each day's reports."""
-    reports = valid_reports(readings) if keep is Keep.LOWEST_ID else kept_reports(readings, keep)
-    return (
-        reports.withColumns({"date": F.to_date("ts"), "hour": F.hour("ts")})
-        .groupBy(*STATION_DAY)
-        .agg(per_hour("min_by(aqi, if(hour = {hour}, reading_id, NULL))").alias("hours"), *extra)
-    )
+def station_days(readings: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Validate the feed and keep each hour's lowest id. `extra` adds aggregates over each day's valid reports."""
+    return _by_station_day(readings).agg(per_hour(_VALUE_OF_LOWEST_ID).alias("hours"), *extra)
+
+
+def kept_reports(readings: DataFrame, keep: Keep) -> DataFrame:
+    """Per station and date, as `kept`: 24 structs with each hour's `aqi` and what made its report the one to keep."""
+    return _by_station_day(readings).agg(per_hour(_KEPT_REPORT[keep]).alias("kept"))
+
+
+def merge_kept_reports(portions: DataFrame, keep: Keep) -> DataFrame:
+    """Station days from the `kept_reports` of several portions of the feed."""
+    return portions.groupBy(*STATION_DAY).agg(per_hour(_MERGED_VALUE[keep]).alias("hours"))
 
 
 def observed() -> Column:
@@ -117,10 +117,10 @@ def record_time() -> Column:
     return hour_start(hour_number("date", F.col("hour")))
 
 
-def hourly_records(days: DataFrame) -> DataFrame:
-    """Station days as rows of the hourly table."""
+def hourly_records(days: DataFrame, *extra: Column) -> DataFrame:
+    """Station days as rows of the hourly table. `extra` columns may use those of the day, and `hour`."""
     unpacked = unpack_hours(days.withColumns(calendar_columns("date")))
-    return unpacked.withColumn("timestamp", record_time()).select(*RECORDS.names)
+    return unpacked.withColumn("timestamp", record_time()).select(*RECORDS.names, *extra)
 
 
 def as_records(rows: DataFrame) -> DataFrame:

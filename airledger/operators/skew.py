@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.scratch import Counted, materialize, materialize_counted
@@ -12,22 +12,41 @@ from airledger.scratch import Counted, materialize, materialize_counted
 BROADCAST_ROWS = 250_000
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
-# The largest keys are salted, up to this many. Any others are joined unsalted, with the same result.
-SALTED_KEYS = 10_000
-# How many rows of a key at that limit a sample should see.
+# The largest keys are spread, up to this many. Any others take the plain path, with the same result.
+MAX_HOT_KEYS = 250_000
+# How many rows of a key at the limit a sample should see.
 SAMPLED_PER_HOT_KEY = 100
+# Blocks are hashed to tasks, so there must be several per task for the tasks to come out even.
+BLOCKS_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys with more than about `limit` rows, and their estimated `key_rows`. Only a sample is shuffled."""
-    fraction = min(1.0, SAMPLED_PER_HOT_KEY / limit)
+def task_count(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all tasks, ahead of work that their size does not show, such as opening files.
+
+    Left to itself, Spark would merge a small shuffle into a single task.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and their estimated `key_rows`. Only a sample is shuffled."""
+    fraction = min(1.0, SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("key_rows"))
-    return sizes.where(F.col("key_rows") > limit)
+    return sizes.where(F.col("key_rows") > HOT_KEY_ROWS)
 
 
 def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key has too many rows for one task."""
-    return not hot_keys(rows, keys, HOT_KEY_ROWS).isEmpty()
+    return not _hot_keys(rows, keys).isEmpty()
+
+
+def _fixed_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys, ready to broadcast. They come from a sample, so they are written down for all users to agree."""
+    return F.broadcast(materialize(_hot_keys(rows, keys).orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS)))
 
 
 def broadcast_if_small(rows: DataFrame | Counted) -> DataFrame:
@@ -37,7 +56,7 @@ def broadcast_if_small(rows: DataFrame | Counted) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Counted, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `lookup` with a few rows per key at most.
+    """Join `rows`, whose keys may be skewed, to a `lookup` with a bounded number of rows per key.
 
     The lookup is computed once and counted. A small one is broadcast. Otherwise both sides are shuffled, with the rows
     of each hot key dealt out over as many salts as its size calls for.
@@ -47,86 +66,84 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Counted, keys: Sequence[str
     if size <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hottest = hot_keys(rows, keys, HOT_KEY_ROWS).orderBy(F.desc("key_rows")).limit(SALTED_KEYS)
-    salts = F.broadcast(materialize(hottest.select(*keys, F.ceil(F.col("key_rows") / HOT_KEY_ROWS).alias("n_salts"))))
-    n_salts = F.coalesce("n_salts", F.lit(1))
+    hot = _fixed_hot_keys(rows, keys)
+    n_salts = F.coalesce(F.ceil(F.col("key_rows") / HOT_KEY_ROWS), F.lit(1))
     # The salt follows from the row alone, so a task that is run again sends each row to the same place.
-    salted = rows.join(salts, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
-    copies = lookup.join(salts, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("n_salts").join(copies.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+    salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copies = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("key_rows").join(copies.drop("key_rows"), [*keys, "salt"], how).drop("salt")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in a strict order within groups of any size, for running totals, ranks and exact percentiles.
 
-    If all groups are small, each step is a plain window. Otherwise the rows are range-partitioned into blocks: a step
-    is then a window within each block, plus what the group's other blocks contribute. Keys may not be null.
+    For the `small` groups each step is a plain window. The `large` ones, if there are any, are cut into ranges: a step
+    is then a window within each `block`, plus what the group's other blocks contribute. Keys may not be null.
     """
 
-    frame: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    in_blocks: bool
+    keys: list[str]
+    order: list[str]
+    small: DataFrame
+    large: DataFrame | None
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, drop_copies: bool = False
     ) -> "OrderedGroups":
-        """Order `rows`, which are read once more to size the groups. `drop_copies` removes repeated rows first."""
-        in_blocks = has_hot_keys(rows, keys)
-        if drop_copies:
-            rows = (rows if in_blocks else rows.repartition(*keys)).distinct()
-        if in_blocks:
+        """Order `rows`, which are read again to size the groups. `drop_copies` removes repeated rows first."""
+        keys, small, large = list(keys), rows, None
+        if has_hot_keys(rows, keys):
+            hot = _fixed_hot_keys(rows, keys)
+            small, large = rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
+            n_blocks = BLOCKS_PER_TASK * task_count(rows.sparkSession)
+            ranges = (large.distinct() if drop_copies else large).repartitionByRange(n_blocks, *keys, *order)
             # Range bounds are sampled, so the blocks are written down before two branches of a plan rely on them.
-            rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
-        return cls(rows, tuple(keys), tuple(order), in_blocks)
+            large = materialize(ranges.withColumn("block", F.spark_partition_id()))
+        return cls(keys, list(order), small.repartition(*keys).distinct() if drop_copies else small, large)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop("block")
+        return self.small if self.large is None else self.small.unionByName(self.large.drop("block"))
 
     def with_sum_before(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of `value` over the group's earlier rows; 0 for its first."""
-        return self._add(name, value, F.sum, _plus, _earlier)
+        return self._add(name, value, F.sum, _earlier, _plus)
 
     def with_max_before(self, name: str, value: Column) -> "OrderedGroups":
         """Add the greatest `value` among the group's earlier rows; null for its first."""
-        return self._add(name, value, F.max, F.greatest, _earlier)
+        return self._add(name, value, F.max, _earlier, F.greatest)
 
     def with_total(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of `value` over the whole group."""
-        return self._add(name, value, F.sum, lambda own, whole: F.coalesce(whole, own), _everything)
+        return self._add(name, value, F.sum, _everything, lambda own, whole: F.coalesce(whole, own))
 
     def _add(
         self,
         name: str,
         value: Column,
         aggregate: Callable[[Column], Column],
-        merge: Callable[[Column, Column], Column],
         span: Callable[[WindowSpec], WindowSpec],
+        merge: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
-        unit = [*self.keys, "block"] if self.in_blocks else list(self.keys)
-        own = aggregate(value).over(span(Window.partitionBy(*unit).orderBy(*self.order)))
-        frame = self.frame.withColumn(name, own)
-        if not self.in_blocks:
-            return replace(self, frame=frame.withColumn(name, merge(F.col(name), F.lit(None))))
+        def within(rows: DataFrame, unit: list[str]) -> DataFrame:
+            return rows.withColumn(name, aggregate(value).over(span(Window.partitionBy(*unit).orderBy(*self.order))))
+
+        small = within(self.small, self.keys).withColumn(name, merge(F.col(name), F.lit(None)))
+        if self.large is None:
+            return replace(self, small=small)
 
+        block = [*self.keys, "block"]
         blocks = Window.partitionBy(*self.keys).orderBy("block")
         carried = (
-            self.frame.groupBy(*unit)
+            self.large.groupBy(*block)
             .agg(aggregate(value).alias("part"))
-            .select(
-                *unit,
-                aggregate(F.col("part")).over(span(blocks)).alias("carried"),
-                F.count("*").over(_everything(blocks)).alias("n_blocks"),
-            )
-            .where(F.col("n_blocks") > 1)
-            .drop("n_blocks")
+            .select(*block, aggregate(F.col("part")).over(span(blocks)).alias("carried"))
         )
-        # A boundary between blocks cuts one group at most, so `carried` has at most two rows per block.
-        joined = frame.join(F.broadcast(carried), unit, "left")
-        return replace(self, frame=joined.withColumn(name, merge(F.col(name), F.col("carried"))).drop("carried"))
+        # One row per hot key, and one more per boundary between blocks.
+        joined = within(self.large, block).join(F.broadcast(carried), block, "left")
+        large = joined.withColumn(name, merge(F.col(name), F.col("carried"))).drop("carried")
+        return replace(self, small=small, large=large)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -75,6 +75,11 @@ def mislabelled_hour_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit.mislabelled_headers(_station_files(spark, data_dir))
 
 
+def contradicting_header_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find month headers such as `May-21` that send their days to a year which the rest of the file contradicts."""
+    return file_audit.contradicting_years(_station_files(spark, data_dir))
+
+
 def unreadable_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the station files that give no reading, such as error pages and semicolon exports, with the cause."""
     return file_audit.unreadable_files(_station_files(spark, data_dir))

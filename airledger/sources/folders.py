@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airledger.filesystem import Location
 from airledger.functions.file_names import EXTENSION, base_name, folder_prefix
+from airledger.operators.skew import spread
 from airledger.schemas import BINARY, LONG, STRING, WALL_CLOCK, combine, optional
 from airledger.sources.frames import empty_frame
 
@@ -68,8 +69,7 @@ def read_files(listing: DataFrame) -> DataFrame:
                     yield batch.slice(start, end - start).append_column("content", pa.array(contents, pa.binary()))
                     contents, size, start = [], 0, end
 
-    spread = listing.repartition(task_count(listing.sparkSession), "folder", "file_name")
-    return spread.mapInArrow(read, combine(listing.schema, optional(content=BINARY)))
+    return spread(listing, "folder", "file_name").mapInArrow(read, combine(listing.schema, optional(content=BINARY)))
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -113,8 +113,3 @@ def read_csv_folder(spark: SparkSession, location: str, prefix: str = "") -> Dat
     name = base_name(F.col("path"))
     directly_inside = F.col("path") == F.concat(F.lit(f"{folder.qualified()}/"), name)
     return files.where(directly_inside).select(F.concat(F.lit(prefix), name).alias("path"), "content")
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where the work lies in opening files, which the size of the shuffle does not show."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from airledger.filesystem import Location, WorkFolder
-from airledger.sources.folders import task_count
+from airledger.operators.skew import spread
 from airledger.sources.frames import empty_frame
 
 JOURNAL = "_journal"
@@ -74,7 +74,7 @@ class PartitionedTable:
         A station-month is small and gets exactly one. A month of the whole network is split by Spark as needed.
         """
         if "station" in self.partition_by:
-            return rows.repartition(task_count(self.spark), *self.partition_by)
+            return spread(rows, *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:

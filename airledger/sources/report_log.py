@@ -3,19 +3,23 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from airledger.functions.clock import month_columns
-from airledger.operators.records import Keep, kept_reports, station_days
+from airledger.operators.records import STATION_DAY, Keep, kept_reports, merge_kept_reports
 from airledger.operators.skew import broadcast_if_small
-from airledger.schemas import MONTH, READINGS, combine
+from airledger.schemas import DATE, DOUBLE, LONG, MONTH, STRING, WALL_CLOCK, combine, optional, required
 from airledger.scratch import materialize
-from airledger.sources.frames import cached
 from airledger.sources.partitioned import PartitionedTable
 
+KEPT_REPORT = {
+    Keep.LOWEST_ID: optional(reading_id=LONG, aqi=DOUBLE),
+    Keep.LATEST_ARRIVAL: optional(received_at=WALL_CLOCK, reading_id=LONG, aqi=DOUBLE),
+}
+
 
 class ReportLog:
-    """An append-only table with each portion's best report for each station-hour, partitioned by month.
+    """An append-only table with each portion's `kept_reports`, partitioned by month.
 
     A correction may come any time, so no watermark could ever drop this state; it lives in a table rather than in
     executors. Choosing a record is a minimum or maximum, so a portion that is logged twice changes nothing.
@@ -23,19 +27,19 @@ class ReportLog:
 
     def __init__(self, spark: SparkSession, path: str, keep: Keep = Keep.LOWEST_ID):
         self.keep = keep
-        self.table = PartitionedTable(spark, path, combine(READINGS, MONTH), ("station", "ts"))
+        schema = combine(required(station=STRING, date=DATE, kept=ArrayType(KEPT_REPORT[keep])), MONTH)
+        self.table = PartitionedTable(spark, path, schema, STATION_DAY)
 
     def add(self, readings: DataFrame) -> DataFrame:
         """Log a portion of the feed, and return the `station` and `date` of each day that it touches."""
-        with cached(kept_reports(readings, self.keep)) as reports:
-            self.table.append(reports.withColumns(month_columns("ts")))
-            return materialize(reports.select("station", F.to_date("ts").alias("date")).distinct())
+        days = materialize(kept_reports(readings, self.keep))
+        self.table.append(days.withColumns(month_columns()))
+        return days.select(*STATION_DAY)
 
-    def days(self, wanted: DataFrame, label: Callable[[DataFrame], DataFrame] = lambda reports: reports) -> DataFrame:
+    def days(self, wanted: DataFrame, label: Callable[[DataFrame], DataFrame] = lambda days: days) -> DataFrame:
         """The station days, as they stand now, that match a row of `wanted`. Only their months are read.
 
-        `wanted` has `date` and either `station` or a column that `label` adds to the reports, such as a district.
+        `wanted` has `date` and either `station` or a column that `label` adds to the days, such as a district.
         """
-        months = self.table.periods_of(wanted.withColumns(month_columns()))
-        reports = label(self.table.read_periods(months).withColumn("date", F.to_date("ts")))
-        return station_days(reports.join(broadcast_if_small(wanted), wanted.columns, "left_semi"), self.keep)
+        logged = label(self.table.read_periods(self.table.periods_of(wanted.withColumns(month_columns()))))
+        return merge_kept_reports(logged.join(broadcast_if_small(wanted), wanted.columns, "left_semi"), self.keep)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.clock import month_columns
 from airledger.jobs.maintain import IncrementalDaily
-from airledger.operators.records import Keep, as_records, kept_reports, report_fault
+from airledger.operators.records import STATION_DAY, Keep, hourly_records, kept_reports, report_fault
 from airledger.schemas import LONG, READINGS, RECORDS, STRING, combine, required
 from airledger.scratch import materialize
 from airledger.sources.partitioned import PartitionedTable
@@ -34,15 +35,17 @@ class HourlyRecords(StreamJob):
         faulty = batch.withColumn("reason", report_fault()).where(F.col("reason").isNotNull())
         self.quarantine.add(materialize(faulty.dropDuplicates(["reading_id"])))
 
-        offered = as_records(materialize(kept_reports(batch).drop("received_at"))).select(*TRACED_RECORDS.names)
+        kept = kept_reports(batch, Keep.LOWEST_ID)
+        days = materialize(kept.select(*STATION_DAY, F.col("kept.aqi").alias("hours"), "kept.reading_id"))
+        offered = hourly_records(days, F.get("reading_id", F.col("hour")).alias("reading_id"))
         slot = [name for name in RECORDS.names if name != "aqi"]
 
         def keep_lowest_id(held: DataFrame) -> DataFrame:
-            # Clustered as the table is, the merge and the write can share one shuffle.
+            # Rows that are clustered like the table are merged without a further shuffle.
             both = self.table.cluster(held.unionByName(offered)).groupBy(*slot)
             return both.agg(F.min_by("aqi", "reading_id").alias("aqi"), F.min("reading_id").alias("reading_id"))
 
-        self.table.rewrite(offered, keep_lowest_id)
+        self.table.rewrite(days.withColumns(month_columns()), keep_lowest_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

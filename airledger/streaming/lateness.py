@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import whole_hour
+from airledger.functions.clock import hour_start
 from airledger.operators.feed_audit import hours_behind
-from airledger.operators.records import valid_reports
 from airledger.operators.skew import lookup_join
 from airledger.schemas import DOUBLE, LONG, STRING, WALL_CLOCK, combine, optional, required
 from airledger.scratch import Counted, materialize, materialize_counted
@@ -15,7 +14,7 @@ from airledger.streaming.base import StreamJob
 
 ON_TIME = required(reading_id=LONG, station=STRING, timestamp=WALL_CLOCK, aqi=DOUBLE, received_at=WALL_CLOCK)
 BACKFILL = combine(ON_TIME, required(hours_behind=LONG))
-PROGRESS = optional(station=STRING, ts=WALL_CLOCK, received_at=WALL_CLOCK)
+PROGRESS = optional(station=STRING, hour_no=LONG, received_at=WALL_CLOCK)
 MAX_HOURS_BEHIND = 24
 
 
@@ -37,13 +36,13 @@ class LateArrivals(StreamJob):
         progress = empty_frame(self.spark, PROGRESS)
         if batch_id > 0:
             progress = self.spark.read.schema(PROGRESS).parquet(self._progress_path(batch_id - 1))
-        judged = materialize(hours_behind(batch, progress))
-        is_late = F.col("hours_behind") > MAX_HOURS_BEHIND
-        self.backfill.add(judged.where(is_late))
-        self.on_time.add(judged.where(~is_late))
+        judged = materialize(hours_behind(batch, progress)).withColumn("timestamp", hour_start(F.col("hour_no")))
+        behind = F.coalesce("hours_behind", F.lit(-1))
+        self.backfill.add(judged.where(behind > MAX_HOURS_BEHIND))
+        self.on_time.add(judged.where(behind <= MAX_HOURS_BEHIND))
 
-        seen = valid_reports(batch).select("station", whole_hour("ts").alias("ts"), "received_at").union(progress)
-        _progress_of(seen).write.mode("overwrite").parquet(self._progress_path(batch_id))
+        advances = judged.where(behind < 0).select(*PROGRESS.names).union(progress)
+        _progress_of(advances).write.mode("overwrite").parquet(self._progress_path(batch_id))
 
     def result(self) -> DataFrame:
         return self.backfill.read()
@@ -53,18 +52,16 @@ class LateArrivals(StreamJob):
         return f"{self.checkpoint}/progress/{batch_id % 2}"
 
 
-def _progress_of(seen: DataFrame) -> DataFrame:
-    """Per station: its newest hour with that hour's first arrival, and the newest hour that arrived before then.
+def _progress_of(advances: DataFrame) -> DataFrame:
+    """Per station: the last of the reports that took it forward, and the last that did so at an earlier moment.
 
     The second row judges reports that share the first one's arrival time but fall into the next micro-batch.
     """
 
-    def newest(reports: DataFrame) -> DataFrame:
-        first_arrival = F.struct("ts", (F.col("ts") - F.col("received_at")).alias("lead"), "received_at")
-        best = reports.groupBy("station").agg(F.max(first_arrival).alias("best"))
-        return best.select("station", "best.ts", "best.received_at")
+    def last(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("station").agg(F.max("hour_no").alias("hour_no"), F.max("received_at").alias("received_at"))
 
-    leading, n_stations = materialize_counted(newest(seen))
+    leading, n_stations = materialize_counted(last(advances))
     limits = Counted(leading.select("station", F.col("received_at").alias("limit")), n_stations)
-    earlier = lookup_join(seen, limits, ["station"]).where(F.col("received_at") < F.col("limit"))
-    return leading.union(newest(earlier))
+    earlier = lookup_join(advances, limits, ["station"]).where(F.col("received_at") < F.col("limit"))
+    return leading.union(last(earlier))
