@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from airledger.catalog import pipelines
+from airledger.filesystem import names_are_unicode
 from airledger.functions.file_names import DEFAULT_PREFIX, FileNaming
 from airledger.jobs import refresh
 from airledger.jobs.ingest import IngestReport, ingest
@@ -19,6 +20,8 @@ from airledger.schemas import READINGS, SchemaMismatch, check_columns
 from airledger.sources.bronze import BronzeNotReady
 from airledger.sources.silver import PublishReport, Silver
 
+log = logging.getLogger(__name__)
+
 
 def _print_ingest(report: IngestReport) -> None:
     for file in report.paths.toLocalIterator():
@@ -146,6 +149,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"airledger {options.command}").getOrCreate()
+    if not names_are_unicode(spark):
+        log.warning("Spark was not started in a UTF-8 locale; it will miss local files with accents in their names")
     try:
         return options.action(spark, options)
     except (FileNotFoundError, BronzeNotReady, SchemaMismatch) as problem:

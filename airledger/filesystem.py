@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def names_are_unicode(spark: SparkSession) -> bool:
+    """Whether the JVM can spell every local file name. That follows from the locale in which it was started."""
+    return spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 class Location:
     """A file or folder, given as a path or URI."""
 

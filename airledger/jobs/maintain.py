@@ -18,7 +18,10 @@ def merge_readings(records: PartitionedTable, readings: DataFrame) -> None:
 
 
 class IncrementalDaily:
-    """A daily table that follows the feed portion by portion and always equals a rebuild from all of it."""
+    """A daily table that follows the feed portion by portion and always equals a rebuild from all of it.
+
+    A day is recomputed from the logged portions alone, so the first portion has to be the feed's history so far.
+    """
 
     def __init__(self, spark: SparkSession, location: str, keep: Keep = Keep.LOWEST_ID):
         silver = Silver(spark, location)

@@ -26,8 +26,8 @@ def measured_log(aqi: Column) -> Column:
 
 
 def bounded_exp(logarithm: Column) -> Column:
-    """Back from a logarithm to a finite index value."""
-    return F.least(F.exp(logarithm), F.lit(HIGHEST_AQI))
+    """Back from a logarithm to a finite index value, with the two decimal places that readings have."""
+    return F.rint(F.least(F.exp(logarithm), F.lit(HIGHEST_AQI)) * 100) / 100
 
 
 def or_zero(value: Column) -> Column:

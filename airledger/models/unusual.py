@@ -73,7 +73,7 @@ def unusual_days(days: DataFrame, stations: DataFrame) -> DataFrame:
     signs = materialize(_signs(days, stations))
     rough = _with_norms(signs, signs, {sign: F.col(sign) for sign in SIGNS})
     trimmed = {sign: F.when(_z_score(sign) <= TRIM_DEVIATIONS, F.col(sign)) for sign in SIGNS}
-    scores = {f"{sign}_z": F.greatest(_z_score(sign), F.lit(0.0)) for sign in SIGNS}
+    scores = {f"{sign}_z": F.round(F.greatest(_z_score(sign), F.lit(0.0)), 3) for sign in SIGNS}
     largest = F.greatest(*[F.struct(F.col(f"{sign}_z").alias("z"), F.lit(sign).alias("sign")) for sign in SIGNS])
     return (
         _with_norms(signs, rough, trimmed)

@@ -40,8 +40,8 @@ def manifest(listing: DataFrame, naming: FileNaming = FileNaming()) -> DataFrame
 
 def _versions(landing: DataFrame, bronze: DataFrame, naming: FileNaming) -> DataFrame:
     """Each delivered file, and the stored file that its first delivery replaces, which has no `batch_date`."""
-    delivered = csv_deliveries(landing, naming).select("path", "batch_date", "content")
-    stored = bronze.select("path", F.col("content").cast("binary"))
+    delivered = csv_deliveries(landing, naming).select("path", "batch_date", "modified_at", "content")
+    stored = bronze.select("path", "modified_at", F.col("content").cast("binary"))
     return delivered.unionByName(stored, allowMissingColumns=True)
 
 
@@ -70,6 +70,33 @@ def change_log(landing: DataFrame, bronze: DataFrame, naming: FileNaming = FileN
     )
 
 
+def rollbacks(landing: DataFrame, bronze: DataFrame, naming: FileNaming = FileNaming()) -> DataFrame:
+    """The deliveries that take a file backwards. The last one wins in bronze, so each may cost newer values.
+
+    `sign` is the first that applies: the file was `emptied`, `restored` to an earlier content, or is an `older_copy`
+    by its own time than the delivery that it replaces.
+    """
+    size = F.octet_length("content").cast("long").alias("size_bytes")
+    version = F.struct("batch_date", "modified_at", "digest", "size_bytes")
+    previous = F.col("previous")
+    sign = (
+        F.when(F.col("size_bytes") == 0, "emptied")
+        .when(F.array_contains("digests_before", F.col("digest")), "restored")
+        .when(previous["batch_date"].isNotNull() & (F.col("modified_at") < previous["modified_at"]), "older_copy")
+    )
+    before = _by_age().rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _versions(landing, bronze, naming)
+        .select("path", "batch_date", "modified_at", F.sha2("content", 256).alias("digest"), size)
+        .withColumn("previous", F.lag(version).over(_by_age()))
+        .withColumn("digests_before", F.collect_set("digest").over(before))
+        .where((previous["digest"] != F.col("digest")) & sign.isNotNull())
+        .select(
+            "path", "batch_date", sign.alias("sign"), "size_bytes", previous["size_bytes"].alias("previous_size_bytes")
+        )
+    )
+
+
 def reading_changes(landing: DataFrame, bronze: DataFrame, naming: FileNaming = FileNaming()) -> DataFrame:
     """The hours that each resent station file adds, changes or removes, against the version that it replaces.
 

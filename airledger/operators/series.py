@@ -1,7 +1,7 @@
 """Operations along each station's series: gaps, runs, trailing windows and smoothing.
 
 All of them come after deduplication, so a window over one station is bounded by the calendar, not by how much the
-station sends. They order station days and unpack the hours afterwards.
+station sends. Where they can, they order station days and unpack the hours afterwards.
 """
 
 from collections.abc import Iterator

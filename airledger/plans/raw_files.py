@@ -24,6 +24,11 @@ def landing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.change_log(read_landing_files(spark, data_dir), read_bronze_files(spark, data_dir))
 
 
+def rolled_back_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find resends that replace a stored file by an empty, earlier or older one, and so undo corrections."""
+    return deliveries.rollbacks(read_landing_files(spark, data_dir), read_bronze_files(spark, data_dir))
+
+
 def resend_reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which hourly values each resent station file adds, corrects or withdraws."""
     return deliveries.reading_changes(read_landing_files(spark, data_dir), read_bronze_files(spark, data_dir))

@@ -108,8 +108,9 @@ def read_csv_folder(spark: SparkSession, location: str, prefix: str = "") -> Dat
         raise FileNotFoundError(f"{location} does not exist")
     if not folder.exists():
         return empty_frame(spark, optional(path=STRING, content=BINARY))
-    # With a recursive lookup, Spark does not try to read subfolders as partitions; their files are dropped below.
+    # A recursive lookup keeps Spark from taking subfolders for partitions. Their files are then dropped by the depth
+    # of their paths, before they are opened.
     files = spark.read.load(folder.uri, "binaryFile", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
-    name = base_name(F.col("path"))
-    directly_inside = F.col("path") == F.concat(F.lit(f"{folder.qualified()}/"), name)
-    return files.where(directly_inside).select(F.concat(F.lit(prefix), name).alias("path"), "content")
+    depth = F.regexp_count("_metadata.file_path", F.lit("[^/]+"))
+    directly_inside = files.where(depth == len([part for part in folder.qualified().split("/") if part]) + 1)
+    return directly_inside.select(F.concat(F.lit(prefix), base_name(F.col("path"))).alias("path"), "content")

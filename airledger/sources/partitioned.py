@@ -82,6 +82,8 @@ class PartitionedTable:
         self._writer(rows, "static", clustered=clustered).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. A run that stops may leave some of them, so readers must tolerate a repeat."""
+        self.recover()
         self._writer(rows, "static").mode("append").parquet(self.path)
 
     def add_partitions(self, rows: DataFrame) -> None:

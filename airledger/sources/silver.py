@@ -14,8 +14,6 @@ from airledger.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-RECORDS_FOLDER = "aqi/records"
-DAILY_FOLDER = "aqi/daily"
 RECORD_KEY = ("station", "timestamp")
 RECORD_PARTITIONS = ("year", "month", "station")
 
@@ -38,10 +36,8 @@ class Silver:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self.records = PartitionedTable(
-            spark, f"{self.location}/{RECORDS_FOLDER}", RECORDS, RECORD_KEY, RECORD_PARTITIONS
-        )
-        self.daily = PartitionedTable(spark, f"{self.location}/{DAILY_FOLDER}", DAILY, ("station", "date"))
+        self.records = PartitionedTable(spark, f"{self.location}/aqi/records", RECORDS, RECORD_KEY, RECORD_PARTITIONS)
+        self.daily = PartitionedTable(spark, f"{self.location}/aqi/daily", DAILY, ("station", "date"))
 
     def publish(self, days: DataFrame, *, records: bool = True, daily: bool = True) -> PublishReport:
         """Replace the tables by these station days. Without any, succeed and leave the tables as they are.
@@ -69,8 +65,10 @@ class Silver:
 
     def describe(self) -> DataFrame:
         """One row: how much the tables hold now, and over which time."""
-        partitions = self.records.read().groupBy(*RECORD_PARTITIONS).agg(
-            F.count("*").alias("n"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
+        partitions = (
+            self.records.read()
+            .groupBy(*RECORD_PARTITIONS)
+            .agg(F.count("*").alias("n"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
         )
         totals = partitions.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("n_records"),

@@ -9,6 +9,8 @@ from pathlib import Path
 
 PACKAGE = Path(__file__).parent
 SQL_FOLDERS = (PACKAGE / "plans" / "sql", PACKAGE / "streaming" / "sql")
+# For the models, SQL can state which rows they give and every column but the estimate.
+MODEL_TARGETS = PACKAGE / "models" / "sql"
 SHARED = SQL_FOLDERS[0] / "shared"
 USES = "-- uses:"
 

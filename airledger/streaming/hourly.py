@@ -10,7 +10,7 @@ from airledger.schemas import LONG, READINGS, RECORDS, STRING, combine, required
 from airledger.scratch import materialize
 from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.report_store import ReportStore
-from airledger.sources.silver import RECORD_KEY, RECORD_PARTITIONS, RECORDS_FOLDER
+from airledger.sources.silver import RECORD_KEY, RECORD_PARTITIONS
 from airledger.streaming.base import StreamJob
 
 TRACED_RECORDS = combine(RECORDS, required(reading_id=LONG))
@@ -19,14 +19,15 @@ TRACED_RECORDS = combine(RECORDS, required(reading_id=LONG))
 class HourlyRecords(StreamJob):
     """Each station-hour keeps its valid report with the lowest id; invalid reports go to quarantine.
 
-    The table holds the id of each record, so it is its own deduplication state.
+    The table holds the id of each record, so it is its own deduplication state. It lies apart from `aqi/records`,
+    whose merges and compactions know nothing of that column.
     """
 
     name = "hourly-records"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        path = f"{self.location}/{RECORDS_FOLDER}"
+        path = f"{self.location}/aqi/live_records"
         self.table = PartitionedTable(spark, path, TRACED_RECORDS, RECORD_KEY, RECORD_PARTITIONS)
         quarantined = combine(READINGS, required(reason=STRING))
         self.quarantine = ReportStore(spark, f"{self.location}/quarantine/reports", quarantined)

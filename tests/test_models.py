@@ -18,9 +18,11 @@ from airledger.operators.records import complete_days, varying_days
 from airledger.plans import learning
 from airledger.plans.shared import load_days
 from airledger.schemas import READINGS, STATIONS
-from tests.support import DAYS, HOUR, assert_rows, frame, rows_of, series
+from airledger.specs import MODEL_TARGETS, load_statements
+from tests.support import DAYS, HOUR, assert_rows, frame, rows_of, run_sql, series
 
 FIRST_DAY = date(2024, 1, 1)
+TARGETS = load_statements([MODEL_TARGETS])
 
 
 def network(n_stations: int, n_days: int) -> list[tuple]:
@@ -38,6 +40,20 @@ def network(n_stations: int, n_days: int) -> list[tuple]:
     ]
 
 
+@pytest.mark.parametrize(
+    ("pipeline", "targets"),
+    [
+        (learning.forecast_next_day_hours, "forecast_targets"),
+        (learning.exceedance_warning, "warning_targets"),
+        (learning.impute_long_gaps, "imputation_targets"),
+    ],
+)
+def test_every_target_gets_a_finite_estimate_on_awkward_tables(spark, awkward_dir, pipeline, targets):
+    found = pipeline(spark, awkward_dir).toArrow()
+    assert_rows(found.remove_column(found.num_columns - 1), rows_of(run_sql(TARGETS[targets], awkward_dir)))
+    assert np.isfinite(found.columns[-1].to_numpy()).all()
+
+
 def test_forecast_beats_repeating_yesterday(spark, sample_dir):
     forecasts = learning.forecast_next_day_hours(spark, sample_dir).toArrow().to_pandas()
     assert len(forecasts) > 5_000 and np.isfinite(forecasts.forecast_aqi).all()
