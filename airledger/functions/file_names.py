@@ -1,11 +1,12 @@
 """What a file's path says: whether the file holds station data, and for which station."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.functions.text import ascii_lower, without_prefix
+from airledger.functions.text import ascii_lower
 
 DEFAULT_PREFIX = "kolkata/"
 EXTENSION = ".csv"
@@ -43,7 +44,7 @@ class FileNaming:
 
     def station(self, path: Column) -> Column:
         """The name without extension and leading marker, cut at the stop text unless that would leave nothing."""
-        stem = without_prefix(F.regexp_replace(base_name(path), r"\.csv\z", ""), self.marker)
+        stem = F.regexp_replace(base_name(path), rf"^{re.escape(self.marker)}|{re.escape(EXTENSION)}\z", "")
         return F.when(stem.startswith(self.stop), stem).otherwise(F.substring_index(stem, self.stop, 1))
 
     def status(self, path: Column) -> Column:

@@ -28,11 +28,7 @@ def is_digits(text: Column) -> Column:
     return text.rlike(r"^[0-9]++\z")
 
 
-def without_prefix(text: Column, prefix: str) -> Column:
-    """Text without `prefix`, if it starts with it."""
-    return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
-
-
 def decode_file(content: Column) -> Column:
     """A file's bytes as UTF-8 text; invalid bytes become U+FFFD and a leading byte-order mark is dropped."""
-    return without_prefix(F.make_valid_utf8(content.cast("string")), BYTE_ORDER_MARK)
+    text = F.make_valid_utf8(content.cast("string"))
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

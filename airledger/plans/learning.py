@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.models import effects, exceedance, forecast, imputation, profiles, similar, unusual
 from airledger.models.evaluation import mean_absolute_errors
 from airledger.plans.shared import load_daily, load_days
+from airledger.scratch import materialize
 from airledger.sources.inputs import read_readings, read_stations
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def day_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_day_hours(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Forecast each hour from `test_from` on, 24 hours ahead, and log the error next to that of repeating yesterday."""
-    forecasts = forecast.forecast_hours(load_days(spark, data_dir), test_from)
+    forecasts = materialize(forecast.forecast_hours(load_days(spark, data_dir), test_from))
     log.info("Mean absolute errors: %s", mean_absolute_errors(forecasts, "actual_aqi", "forecast_aqi", "naive_aqi"))
     return forecasts
 
@@ -44,7 +45,7 @@ def exceedance_warning(spark: SparkSession, data_dir: str, test_from: date = TES
 
 def impute_long_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill outages of up to three days, and log the error on hidden days next to that of carrying the last value."""
-    estimates = imputation.impute_gaps(read_readings(spark, data_dir))
+    estimates = materialize(imputation.impute_gaps(read_readings(spark, data_dir)))
     log.info("Mean absolute errors: %s", mean_absolute_errors(estimates, "actual_aqi", "estimated_aqi", "carried_aqi"))
     return estimates
 
