@@ -4,7 +4,7 @@ WITH marked AS (
                AS opens
     FROM reports
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY station, timestamp ORDER BY received_at, reading_id)
+    SELECT *, sum(opens::INT) OVER (PARTITION BY station, timestamp ORDER BY received_at, reading_id)
                AS version_no
     FROM marked
 )
