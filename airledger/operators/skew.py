@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.scratch import Counted, materialize, materialize_counted
@@ -12,8 +13,9 @@ from airledger.scratch import Counted, materialize, materialize_counted
 BROADCAST_ROWS = 250_000
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
-# The largest keys are spread, up to this many. Any others take the plain path, with the same result.
-MAX_HOT_KEYS = 250_000
+# It must also hold more than this share of all rows. So there are never more hot keys than can be broadcast, and a
+# key that is not hot is no more than one task's fair part of a very large job.
+HOT_KEY_SHARE = 1e-5
 # How many rows of a key at the limit a sample should see.
 SAMPLED_PER_HOT_KEY = 100
 # Blocks are hashed to tasks, so there must be several per task for the tasks to come out even.
@@ -32,21 +34,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and their estimated `key_rows`. Only a sample is shuffled."""
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The estimated `key_rows` of the larger keys. Only a sample is shuffled."""
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("key_rows"))
-    return sizes.where(F.col("key_rows") > HOT_KEY_ROWS)
+    return rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("key_rows"))
 
 
 def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key has too many rows for one task."""
-    return not _hot_keys(rows, keys).isEmpty()
+    return not _key_sizes(rows, keys).where(F.col("key_rows") > HOT_KEY_ROWS).isEmpty()
 
 
-def _fixed_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot keys, ready to broadcast. They come from a sample, so they are written down for all users to agree."""
-    return F.broadcast(materialize(_hot_keys(rows, keys).orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS)))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys and their estimated `key_rows`, ready to broadcast: there are fewer than 1 / `HOT_KEY_SHARE`.
+
+    They come from a sample, so they are written down for all users to agree.
+    """
+    tally = Observation()
+    sizes = _key_sizes(rows, keys).observe(tally, F.sum("key_rows").alias("rows"))
+    large = materialize(sizes.where(F.col("key_rows") > HOT_KEY_ROWS))
+    total = tally.get["rows"] if not large.isEmpty() else 0
+    return F.broadcast(large.where(F.col("key_rows") > HOT_KEY_SHARE * total))
 
 
 def broadcast_if_small(rows: DataFrame | Counted) -> DataFrame:
@@ -58,22 +66,40 @@ def broadcast_if_small(rows: DataFrame | Counted) -> DataFrame:
 def lookup_join(rows: DataFrame, lookup: DataFrame | Counted, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `lookup` with a bounded number of rows per key.
 
-    The lookup is computed once and counted. A small one is broadcast. Otherwise both sides are shuffled, with the rows
-    of each hot key dealt out over as many salts as its size calls for.
+    The lookup is computed once and counted. A small one is broadcast, and any other goes through `salted_join`.
     """
-    keys = list(keys)
     lookup, size = lookup if isinstance(lookup, Counted) else materialize_counted(lookup)
     if size <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by shuffling both sides, with the rows of each hot key dealt out over as many salts as its size calls for.
 
-    hot = _fixed_hot_keys(rows, keys)
+    `rows` is read once more to size the keys. `lookup` must have a bounded number of rows per key.
+    """
+    keys = list(keys)
+    hot = hot_keys(rows, keys)
     n_salts = F.coalesce(F.ceil(F.col("key_rows") / HOT_KEY_ROWS), F.lit(1))
-    # The salt follows from the row alone, so a task that is run again sends each row to the same place.
-    salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    # The salt follows from the row and from where it was read, so a task that is run again sends it to the same place.
+    placed = rows.withColumn("salt", F.xxhash64(*rows.columns, *_origin(rows)))
+    salted = placed.join(hot, keys, "left").withColumn("salt", F.pmod("salt", n_salts))
     copies = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop("key_rows").join(copies.drop("key_rows"), [*keys, "salt"], how).drop("salt")
 
 
+def _origin(rows: DataFrame) -> list[Column]:
+    """What tells identical rows apart: the file and row number if they come from a scan, or else the partition."""
+    try:
+        source = rows.metadataColumn("_metadata")
+        origin = [source["file_path"], source["row_index"]]
+        rows.select(*origin)
+    except AnalysisException:
+        return [F.spark_partition_id()]
+    return origin
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in a strict order within groups of any size, for running totals, ranks and exact percentiles.
@@ -94,7 +120,7 @@ class OrderedGroups:
         """Order `rows`, which are read again to size the groups. `drop_copies` removes repeated rows first."""
         keys, small, large = list(keys), rows, None
         if has_hot_keys(rows, keys):
-            hot = _fixed_hot_keys(rows, keys)
+            hot = hot_keys(rows, keys)
             small, large = rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
             n_blocks = BLOCKS_PER_TASK * task_count(rows.sparkSession)
             ranges = (large.distinct() if drop_copies else large).repartitionByRange(n_blocks, *keys, *order)
