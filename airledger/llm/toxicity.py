@@ -156,8 +156,8 @@ def _screen(examples: DataFrame, model: ToxicityModel, rate: float, n_documents:
     n, toxic = F.sum("n"), F.sum("toxic")
     share = (toxic + rate) / (n + 1)
     evidence = toxic * F.log(share / rate) + (n - toxic) * F.log((1 - share) / (1 - rate))
-    # The more documents, the more words look toxic by chance, so the prior odds fall with their number.
-    belief = 1 / (1 + n_documents * F.exp(-evidence))
+    # Any two toxic documents share some rare word by chance, so the prior odds fall with the number of pairs.
+    belief = 1 / (1 + float(n_documents) ** 2 * F.exp(-evidence))
     priors = counts.agg((belief * (share - rate) / (1 - rate)).alias("prior")).where(F.col("prior") >= MIN_PRIOR)
     found = priors.orderBy(F.desc("prior"), "word").limit(limit).toArrow()
     prior = np.minimum(found["prior"].to_numpy(), 1 - MIN_PRIOR)
