@@ -11,8 +11,8 @@ import numpy as np
 # The lengths in one sequence, longest first.
 Pattern = tuple[int, ...]
 
-# Fitting ends when a sweep lowers the squared error by less than this share.
-TOLERANCE = 1e-3
+# Fitting ends when a sweep lowers the squared error by less than this share, or when rounding would hide the rest.
+TOLERANCE, NEGLIGIBLE = 1e-3, 0.01
 
 
 def plan_patterns(histogram: np.ndarray) -> Counter[Pattern]:
@@ -45,8 +45,7 @@ def fit_repeats(histogram: np.ndarray) -> dict[Pattern, float]:
             repeats[pattern] = after
 
     error = np.inf
-    # An error below one piece is lost in the rounding.
-    while 1 <= residual @ residual < (1 - TOLERANCE) * error:
+    while NEGLIGIBLE <= residual @ residual < (1 - TOLERANCE) * error:
         error = residual @ residual
         for longest in range(capacity, (capacity - 1) // 3, -1):
             rest = capacity - longest
