@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.clock import HOURS_PER_DAY
 
+# Sums of index values are kept divided by this. A power of two changes no digit, and no sum can then overflow.
+SUM_SCALE = 2.0**48
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once and hand it to `body`.
@@ -26,6 +29,16 @@ def slot_sum(array: str, slots: range = range(HOURS_PER_DAY)) -> Column:
     return F.expr(" + ".join(f"coalesce(get({array}, {slot}), 0D)" for slot in slots))
 
 
+def scaled_sum(array: str, slots: range = range(HOURS_PER_DAY)) -> Column:
+    """Like `slot_sum`, but divided by `SUM_SCALE`, for values of any size."""
+    return F.expr(" + ".join(f"coalesce(get({array}, {slot}) * {1 / SUM_SCALE!r}D, 0D)" for slot in slots))
+
+
+def scaled_mean(scaled: Column, count: Column) -> Column:
+    """The mean of `count` values from their scaled sum."""
+    return scaled / count * SUM_SCALE
+
+
 def slot_count(array: str, slots: range = range(HOURS_PER_DAY)) -> Column:
     """How many of some slots of an array column hold a value."""
     return F.expr(" + ".join(f"nvl2(get({array}, {slot}), 1D, 0D)" for slot in slots)).cast("int")

@@ -5,9 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.functions.arrays import bind
+from airledger.functions.arrays import SUM_SCALE, bind
 
-EXACT = "decimal(37,18)"
+FRACTIONAL, WHOLE = "decimal(37,18)", "decimal(38,0)"
+# Up to these sizes, a day's values add up exactly in those two types. A double has no fraction from 1e16 up.
+FRACTIONAL_BELOW, WHOLE_BELOW = 1e17, 1e36
 # A generous bound on the floating-point error of a mean, in hundredths, relative to its largest term.
 MEAN_ERROR = 1e-11
 
@@ -22,14 +24,24 @@ def rounded_mean(values: Column, estimate: Column) -> Column:
 
     `estimate` is their floating-point mean. It can land on either side of a tie such as 1.005, depending on the order
     of the sum, so it is used only when it is clear of one; otherwise the mean is taken again in decimal arithmetic.
-    Values too large for a decimal have no fraction left to round.
+    No one decimal type spans all doubles, so small, large and huge values are added up apart. Those of one size may
+    then cancel without swallowing the smaller ones.
     """
 
     def exact_mean(present: Column) -> Column:
-        size, zero = F.size(present), F.lit(0).cast(EXACT)
-        exact_sum = F.aggregate(present, zero, lambda running, value: (running + value.try_cast(EXACT)).try_cast(EXACT))
-        of_huge_values = F.aggregate(present, F.lit(0.0), lambda running, value: running + value / size)
-        return F.coalesce(F.round(exact_sum / size, 2).cast("double"), of_huge_values)
+        def exact_sum(low: float, high: float, kind: str) -> Column:
+            terms = F.filter(present, lambda value: (F.abs(value) >= low) & (F.abs(value) < high))
+            return F.aggregate(terms, F.lit(0).cast(kind), lambda total, value: (total + value.cast(kind)).cast(kind))
+
+        # Largest first, so that opposite values meet before anything is added to them.
+        huge = F.filter(present, lambda value: F.abs(value) >= WHOLE_BELOW)
+        ordered = F.array_sort(huge, lambda left, right: F.signum(F.abs(right) - F.abs(left)).cast("int"))
+        scaled = F.aggregate(ordered, F.lit(0.0), lambda total, value: total + value / SUM_SCALE)
+        small, large = exact_sum(0, FRACTIONAL_BELOW, FRACTIONAL), exact_sum(FRACTIONAL_BELOW, WHOLE_BELOW, WHOLE)
+        size = F.size(present)
+        rounded = F.round((small + large.try_cast(FRACTIONAL)) / size, 2).cast("double")
+        without_fraction = scaled / size * SUM_SCALE + (large.cast("double") + small.cast("double")) / size
+        return F.coalesce(F.when(scaled == 0, rounded), without_fraction)
 
     hundredths = estimate * 100
     error = F.greatest(F.array_max(values), -F.array_min(values)) * MEAN_ERROR

@@ -14,7 +14,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from airledger.functions.arrays import per_hour, slot_count, slot_sum
+from airledger.functions.arrays import SUM_SCALE, per_hour, scaled_mean, scaled_sum, slot_count
 from airledger.functions.clock import HOURS_PER_DAY, calendar_columns, hour_number, hour_start, month_columns
 from airledger.functions.numbers import is_finite, rounded_mean
 from airledger.schemas import DAILY, RECORDS
@@ -38,9 +38,10 @@ _KEPT_REPORT = {
     Keep.LOWEST_ID: f"struct(min({_ID_IN_HOUR}) AS reading_id, {_VALUE_OF_LOWEST_ID} AS aqi)",
     Keep.LATEST_ARRIVAL: "max(if(hour = {hour}, struct(received_at, reading_id, aqi), NULL))",
 }
-_MERGED_VALUE = {
-    Keep.LOWEST_ID: "min_by(get(kept, {hour}).aqi, get(kept, {hour}).reading_id)",
-    Keep.LATEST_ARRIVAL: "max(get(kept, {hour})).aqi",
+_KEPT_ID = "get(kept, {hour}).reading_id"
+_MERGED_REPORT = {
+    Keep.LOWEST_ID: f"struct(min({_KEPT_ID}) AS reading_id, min_by(get(kept, {{hour}}).aqi, {_KEPT_ID}) AS aqi)",
+    Keep.LATEST_ARRIVAL: "max(get(kept, {hour}))",
 }
 
 
@@ -78,8 +79,13 @@ def kept_reports(readings: DataFrame, keep: Keep) -> DataFrame:
 
 
 def merge_kept_reports(portions: DataFrame, keep: Keep) -> DataFrame:
-    """Station days from the `kept_reports` of several portions of the feed."""
-    return portions.groupBy(*STATION_DAY).agg(per_hour(_MERGED_VALUE[keep]).alias("hours"))
+    """The `kept_reports` of several portions of the feed together."""
+    return portions.groupBy(*STATION_DAY).agg(per_hour(_MERGED_REPORT[keep]).alias("kept"))
+
+
+def kept_days(kept: DataFrame) -> DataFrame:
+    """`kept_reports` as station days."""
+    return kept.select(*STATION_DAY, F.col("kept.aqi").alias("hours"))
 
 
 def observed() -> Column:
@@ -88,13 +94,13 @@ def observed() -> Column:
 
 
 def with_day_totals(days: DataFrame) -> DataFrame:
-    """Add each station day's number of records, `n_records`, and their sum, `sum_aqi`."""
-    return days.withColumns({"n_records": slot_count("hours"), "sum_aqi": slot_sum("hours")})
+    """Add each station day's number of records, `n_records`, and their `scaled_sum`."""
+    return days.withColumns({"n_records": slot_count("hours"), "scaled_sum": scaled_sum("hours")})
 
 
 def daily_mean() -> Column:
     """The published mean of a row with `with_day_totals`."""
-    return rounded_mean(F.col("hours"), F.col("sum_aqi") / F.col("n_records"))
+    return rounded_mean(F.col("hours"), scaled_mean(F.col("scaled_sum"), F.col("n_records")))
 
 
 def complete_days(days: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def daily_stats(days: DataFrame) -> DataFrame:
 
 def daily_stats_of_records(records: DataFrame) -> DataFrame:
     """Rows of the daily table from rows of the hourly table."""
-    totals = F.count("*").alias("n_records"), F.sum("aqi").alias("sum_aqi")
+    totals = F.count("*").alias("n_records"), F.sum(F.col("aqi") / SUM_SCALE).alias("scaled_sum")
     return _summarise_days(records.groupBy(*STATION_DAY).agg(F.collect_list("aqi").alias("hours"), *totals))
 
 
@@ -150,7 +156,7 @@ def _summarise_days(days: DataFrame) -> DataFrame:
 
 
 def monthly_stats(days: DataFrame) -> DataFrame:
-    """Per station and month: `n_records`, `n_days`, `n_full_days`, and the sum, mean, minimum and maximum."""
+    """Per station and month: `n_records`, `n_days`, `n_full_days`, `scaled_sum`, mean, minimum and maximum."""
     return (
         with_day_totals(days)
         .withColumns(month_columns())
@@ -159,11 +165,11 @@ def monthly_stats(days: DataFrame) -> DataFrame:
             F.sum("n_records").alias("n_records"),
             F.count("*").cast("int").alias("n_days"),
             F.count_if(F.col("n_records") == HOURS_PER_DAY).cast("int").alias("n_full_days"),
-            F.sum("sum_aqi").alias("sum_aqi"),
+            F.sum("scaled_sum").alias("scaled_sum"),
             F.min(F.array_min("hours")).alias("min_aqi"),
             F.max(F.array_max("hours")).alias("max_aqi"),
         )
-        .withColumn("mean_aqi", F.col("sum_aqi") / F.col("n_records"))
+        .withColumn("mean_aqi", scaled_mean(F.col("scaled_sum"), F.col("n_records")))
     )
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.functions.arrays import slot_count, slot_sum
+from airledger.functions.arrays import scaled_mean, scaled_sum, slot_count
 from airledger.functions.clock import HOURS_PER_DAY, hour_number, hour_start
 from airledger.operators.records import STATION_DAY, day_points, record_time, unpack_hours
 
@@ -180,9 +180,9 @@ def rolling_means(days: DataFrame) -> DataFrame:
             record_time().alias("timestamp"),
             "aqi",
             "n_8h",
-            (slot_sum("trailing", last_eight) / F.col("n_8h")).alias("mean_8h"),
+            scaled_mean(scaled_sum("trailing", last_eight), F.col("n_8h")).alias("mean_8h"),
             "n_24h",
-            (slot_sum("trailing") / F.col("n_24h")).alias("mean_24h"),
+            scaled_mean(scaled_sum("trailing"), F.col("n_24h")).alias("mean_24h"),
             F.array_max("trailing").alias("max_24h"),
         )
     )

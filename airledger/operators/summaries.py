@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.arrays import SUM_SCALE, scaled_mean
 from airledger.functions.bands import band_of
 from airledger.functions.clock import HOURS_PER_DAY, hour_number, hour_start, month_columns
 from airledger.operators.quantiles import mean_and_median
@@ -54,7 +55,7 @@ def calendar_rollup(monthly: DataFrame) -> DataFrame:
     """
     measures = [
         F.sum("n_records").alias("n_records"),
-        F.sum("sum_aqi").alias("sum_aqi"),
+        F.sum("scaled_sum").alias("scaled_sum"),
         F.min("min_aqi").alias("min_aqi"),
         F.max("max_aqi").alias("max_aqi"),
     ]
@@ -71,7 +72,7 @@ def calendar_rollup(monthly: DataFrame) -> DataFrame:
         *STATION_MONTH,
         "n_records",
         "n_stations",
-        (F.col("sum_aqi") / F.col("n_records")).alias("mean_aqi"),
+        scaled_mean(F.col("scaled_sum"), F.col("n_records")).alias("mean_aqi"),
         "min_aqi",
         "max_aqi",
     )
@@ -214,7 +215,11 @@ def district_windows(days: DataFrame, stations: DataFrame) -> DataFrame:
     blocks = (
         unpack_hours(with_site_label(days, stations, "district"))
         .groupBy("district", hour_number("date", hour - hour % WINDOW_STEP_HOURS).alias("block"))
-        .agg(F.count("*").alias("n_records"), F.sum("aqi").alias("sum_aqi"), F.max("aqi").alias("max_aqi"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.sum(F.col("aqi") / SUM_SCALE).alias("scaled_sum"),
+            F.max("aqi").alias("max_aqi"),
+        )
     )
     starts = F.array(*[F.col("block") - back for back in range(0, HOURS_PER_DAY, WINDOW_STEP_HOURS)])
     return (
@@ -223,7 +228,7 @@ def district_windows(days: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("district", "window_start", "window_end")
         .agg(
             F.sum("n_records").alias("n_records"),
-            (F.sum("sum_aqi") / F.sum("n_records")).alias("mean_aqi"),
+            scaled_mean(F.sum("scaled_sum"), F.sum("n_records")).alias("mean_aqi"),
             F.max("max_aqi").alias("max_aqi"),
         )
     )
