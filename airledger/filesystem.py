@@ -29,6 +29,15 @@ class Location:
         """The full URI, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def split(self) -> tuple["Location", str]:
+        """The folder that holds this location, and its name there."""
+        return Location(self.spark, self._path.getParent().toString()), self._path.getName()
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is not in use."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it is absent."""
         if not self.exists():

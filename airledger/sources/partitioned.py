@@ -15,6 +15,7 @@ from airledger.sources.frames import empty_frame
 JOURNAL = "_journal"
 READY = "_READY"
 APPLIED = "_APPLIED"
+CLEARED = "_CLEARED"
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,26 @@ class PartitionedTable:
         return rows.hint("rebalance", *self.partition_by)
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace the whole table, stale partitions included. `clustered` rows have been through `cluster`."""
-        self._writer(rows, "static", clustered=clustered).parquet(self.path)
+        """Replace the whole table, stale partitions included. `clustered` rows have been through `cluster`.
+
+        Spark's overwrite deletes before it writes. So a table that holds data is rebuilt beside itself, and stays as
+        it is unless that succeeds. If a run stops while it swaps the two, the next change finishes the swap.
+        """
+        self.recover()
+        writer = self._writer(rows, "static", clustered=clustered)
+        if not self.location.holds_data():
+            writer.parquet(self.path)
+            return
+        parent, prefix = self._rebuilds()
+        rebuild = WorkFolder(parent, f"{prefix}{time.time_ns():020}")
+        try:
+            writer.parquet((rebuild / "rows").uri)
+        except Exception:
+            rebuild.remove()
+            raise
+        (rebuild / READY).write_marker()
+        self._swap_in(rebuild)
+        rebuild.remove(first=READY)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. A run that stops may leave some of them, so readers must tolerate a repeat."""
@@ -105,7 +124,7 @@ class PartitionedTable:
         periods = self.periods_of(scope)
         if not periods:
             return
-        if not any(self._period_folder(period).exists() for period in periods):
+        if not (self.location.exists() and any(self._period_folder(period).exists() for period in periods)):
             self.add_partitions(change(empty_frame(self.spark, self.schema)))
             return
 
@@ -120,7 +139,12 @@ class PartitionedTable:
         journal.remove(first=READY)
 
     def recover(self) -> None:
-        """Finish the changes of runs that stopped while they were swapping partitions."""
+        """Finish the changes of runs that stopped while they were swapping tables or partitions."""
+        parent, prefix = self._rebuilds()
+        for rebuild in [parent / name for name in parent.names() if name.startswith(prefix)]:
+            if (rebuild / READY).exists() and not (rebuild / APPLIED).exists():
+                self._swap_in(rebuild)
+                (rebuild / APPLIED).write_marker()
         journals = self.location / JOURNAL
         for name in journals.names():
             journal = journals / name
@@ -128,6 +152,19 @@ class PartitionedTable:
                 self._apply(journal, [])
                 (journal / APPLIED).write_marker()
 
+    def _rebuilds(self) -> tuple[Location, str]:
+        """The folder in which the table is rebuilt, and how the names of its rebuilds begin."""
+        parent, name = self.location.split()
+        return parent, f"_{name}.rebuild-"
+
+    def _swap_in(self, rebuild: Location) -> None:
+        if not (rebuild / CLEARED).exists():
+            self._writer(empty_frame(self.spark, self.schema), "static").parquet(self.path)
+            (rebuild / CLEARED).write_marker()
+        for name in (rebuild / "rows").names():
+            if name.startswith(f"{self.partition_by[0]}="):
+                (rebuild / "rows" / name).move_to(self.location / name)
+
     def _journal_thinned_periods(self, journal: Location, touched: DataFrame, scope: DataFrame) -> list[tuple]:
         """Find the periods that lose a partition, and complete the journal with their untouched partitions.
 

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import month_columns
@@ -16,6 +16,13 @@ log = logging.getLogger(__name__)
 
 RECORD_KEY = ("station", "timestamp")
 RECORD_PARTITIONS = ("year", "month", "station")
+# File systems allow this many bytes in a name. In a partition's, Spark spells these characters with three each.
+FOLDER_NAME_BYTES = 255
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
+
+class StationNameTooLong(ValueError):
+    """A station's name does not fit in the name of its partition folder."""
 
 
 @dataclass(frozen=True)
@@ -43,13 +50,18 @@ class Silver:
         """Replace the tables by these station days. Without any, succeed and leave the tables as they are.
 
         Both tables come from the same rows and are replaced whole, so a rerun after a stop brings them into agreement.
+        A write that fails leaves its table as it was.
         """
         with cached(days):
-            report = PublishReport(*record_totals(days).first())
+            names = Observation()
+            too_long = F.min(F.when(~_fits_folder(F.col("station")), F.col("station"))).alias("too_long")
+            report = PublishReport(*record_totals(days.observe(names, too_long)).collect()[0])
             if not report.replaced:
                 log.warning("No readings; %s is left as it is", self.location)
                 return report
             if records:
+                if station := names.get["too_long"]:
+                    raise StationNameTooLong(f"station {station!r} is too long for a folder name; nothing was changed")
                 # Days are shuffled to their partitions before they are unpacked into 24 times as many rows.
                 placed = self.records.cluster(days.withColumns(month_columns()))
                 self.records.overwrite(hourly_records(placed), clustered=True)
@@ -79,3 +91,8 @@ class Silver:
         )
         n_daily_rows = F.lit(self.daily.read().count()).cast("long").alias("n_daily_rows")
         return totals.select("n_records", "n_stations", n_daily_rows, "n_partitions", "first_ts", "last_ts")
+
+
+def _fits_folder(station: Column) -> Column:
+    escapes = F.regexp_count(station, F.lit(ESCAPED_IN_FOLDERS))
+    return len("station=") + F.octet_length(station) + 2 * escapes <= FOLDER_NAME_BYTES
