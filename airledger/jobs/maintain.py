@@ -3,35 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.records import STATION_DAY, Keep, daily_stats, hourly_records, kept_reports
+from airledger.functions.clock import month_columns
+from airledger.operators.records import (
+    STATION_DAY,
+    Keep,
+    daily_stats,
+    daily_stats_of_records,
+    hourly_records,
+    kept_days,
+    kept_reports,
+)
 from airledger.scratch import materialize, scratch_scope
 from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.report_log import ReportLog
 from airledger.sources.silver import Silver
 
+# A file in the daily table's folder names the log that the table follows. A rebuild of the table removes it.
+FOLLOWS = "_FOLLOWS"
+
+
+class ForeignTable(RuntimeError):
+    """A daily table holds days that its log knows nothing of, so that recomputing them would lose hours."""
+
 
 def merge_readings(records: PartitionedTable, readings: DataFrame) -> None:
-    """Merge a feed into the hourly table; each hour's last arrival wins. Other partitions are left alone."""
+    """Merge a feed into the hourly table alone; each hour's last arrival wins. Other partitions are left alone."""
     with scratch_scope(records.spark):
-        days = kept_reports(readings, Keep.LATEST_ARRIVAL).select(*STATION_DAY, F.col("kept.aqi").alias("hours"))
-        records.upsert(hourly_records(materialize(days)))
+        records.upsert(hourly_records(_latest_days(readings)))
+
+
+def merge_into_silver(silver: Silver, readings: DataFrame) -> None:
+    """Merge a feed into the hourly table, and recompute the daily rows of the days that it touches."""
+    with scratch_scope(silver.spark):
+        days = _latest_days(readings)
+        silver.records.upsert(hourly_records(days))
+        touched = days.select(*STATION_DAY).withColumns(month_columns())
+        merged = silver.records.read_periods(silver.records.periods_of(touched))
+        statistics = materialize(daily_stats_of_records(merged.join(touched, touched.columns, "left_semi")))
+        follows = silver.daily.location / FOLLOWS
+        if follows.exists():
+            follows.write_marker("the hourly table")
+        silver.daily.upsert(statistics)
+
+
+def _latest_days(readings: DataFrame) -> DataFrame:
+    return materialize(kept_days(kept_reports(readings, Keep.LATEST_ARRIVAL)))
 
 
 class IncrementalDaily:
     """A daily table that follows the feed portion by portion and always equals a rebuild from all of it.
 
-    A day is recomputed from the logged portions alone, so the first portion has to be the feed's history so far.
+    A day is recomputed from the logged portions alone, so the first portion has to be the feed's history so far, and
+    a table that any other job has written is refused.
     """
 
     def __init__(self, spark: SparkSession, location: str, keep: Keep = Keep.LOWEST_ID):
         silver = Silver(spark, location)
         self.table = silver.daily
-        self.log = ReportLog(spark, f"{silver.location}/state/daily-{keep.value}", keep)
+        self.log_name = f"state/daily-{keep.value}"
+        self.log = ReportLog(spark, f"{silver.location}/{self.log_name}", keep)
 
     def apply(self, readings: DataFrame) -> None:
         """Recompute the days that `readings` touch, however old, and rewrite only their months."""
+        self.table.recover()
+        follows = self.table.location / FOLLOWS
+        if follows.read_marker() != self.log_name:
+            if self.table.location.holds_data():
+                raise ForeignTable(f"{self.table.path} was not built from {self.log_name}; use another location")
+            follows.write_marker(self.log_name)
         with scratch_scope(self.table.spark):
-            self.table.upsert(materialize(daily_stats(self.log.days(self.log.add(readings)))))
+            self.table.upsert(materialize(daily_stats(self.log.add(readings))))
 
 
 def partition_inventory(records: PartitionedTable) -> DataFrame:

@@ -1,14 +1,15 @@
 """Bronze: every raw file, byte for byte, by path."""
 
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.filesystem import Location
 from airledger.functions.file_names import EXTENSION, FileNaming, base_name
 from airledger.operators.skew import broadcast_if_small
-from airledger.schemas import BINARY, DATE, LONG, STRING, WALL_CLOCK, optional
+from airledger.schemas import BINARY, DATE, INT, LONG, STRING, WALL_CLOCK, combine, optional
 from airledger.scratch import materialize_counted
 from airledger.sources.frames import empty_frame
 from airledger.sources.inputs import spread_if_small
@@ -17,6 +18,7 @@ VERSIONS = optional(
     path=STRING, content=BINARY, modified_at=WALL_CLOCK, batch_date=DATE, stored_at=LONG, version_id=STRING
 )
 ADOPTED = "_ADOPTED"
+BUCKETS = 64
 POLL_SECONDS = 5.0
 
 
@@ -30,17 +32,29 @@ class BronzeStore:
     Storing a path again adds a version, and the version of the latest batch is the file. Nothing is rewritten or
     deleted, so a stopped ingest can simply be repeated, batches may arrive in any order, and a reader keeps a
     consistent view while new files arrive.
+
+    The table is partitioned by a hash of the station, so that one station's files can be read without the others.
+    All users of a store must therefore agree on how a name gives its station; the prefix plays no part in that.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, naming: FileNaming = FileNaming()):
         self.spark = spark
         self.location = Location(spark, location)
+        self.naming = naming
+
+    def buckets_of(self, files: DataFrame) -> list[int]:
+        """The buckets that hold all files of the same stations as these `path`s."""
+        return sorted(row[0] for row in files.select(self._bucket()).distinct().collect())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.naming.station(F.col("path"))), F.lit(BUCKETS)).cast("int").alias("bucket")
 
     def put(self, files: DataFrame) -> None:
         """Store files given by `path`, `content`, `modified_at` and `batch_date`; creates the store if it is absent."""
         versions = files.withColumns({"stored_at": F.lit(time.time_ns()), "version_id": F.expr("uuid()")})
         columns = [F.col(field.name).cast(field.dataType) for field in VERSIONS]
-        versions.select(*columns).write.mode("append").parquet(self.location.uri, compression="snappy")
+        placed = versions.select(*columns, self._bucket()).hint("rebalance", "bucket")
+        placed.write.mode("append").partitionBy("bucket").parquet(self.location.uri, compression="snappy")
 
     def adopt(self, files: DataFrame) -> None:
         """Take over the files of an earlier store, once. They belong to no batch, so any batch replaces them."""
@@ -49,18 +63,21 @@ class BronzeStore:
             self.put(files.withColumn("batch_date", F.lit(None)))
             done.write_marker()
 
-    def versions(self) -> DataFrame:
-        """Every version of every file."""
-        if not self.location.exists():
+    def versions(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Every version of every file, or of those in some buckets. No other bucket is listed or opened."""
+        folders = [self.location] if buckets is None else [self.location / f"bucket={number}" for number in buckets]
+        found = [folder.uri for folder in folders if folder.exists()]
+        if not found:
             return empty_frame(self.spark, VERSIONS)
-        return self.spark.read.schema(VERSIONS).parquet(self.location.uri)
+        reader = self.spark.read.schema(combine(VERSIONS, optional(bucket=INT))).option("basePath", self.location.uri)
+        return reader.parquet(*found).drop("bucket")
 
-    def files(self) -> DataFrame:
+    def files(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The current version of each file: `path`, `content`, `modified_at` and `batch_date`.
 
         Replaced versions are found from the narrow columns alone, so contents are not shuffled while those are few.
         """
-        versions = self.versions()
+        versions = self.versions(buckets)
         newest_first = Window.partitionBy("path").orderBy(
             F.desc_nulls_last("batch_date"), F.desc("stored_at"), "version_id"
         )

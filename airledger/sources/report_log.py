@@ -3,12 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from airledger.functions.clock import month_columns
-from airledger.operators.records import STATION_DAY, Keep, kept_reports, merge_kept_reports
+from airledger.operators.records import STATION_DAY, Keep, kept_days, kept_reports, merge_kept_reports
 from airledger.operators.skew import broadcast_if_small
-from airledger.schemas import DATE, DOUBLE, LONG, MONTH, STRING, WALL_CLOCK, combine, optional, required
+from airledger.schemas import DATE, DOUBLE, INT, LONG, STRING, WALL_CLOCK, optional, required
 from airledger.scratch import materialize
 from airledger.sources.partitioned import PartitionedTable
 
@@ -19,27 +19,39 @@ KEPT_REPORT = {
 
 
 class ReportLog:
-    """An append-only table with each portion's `kept_reports`, partitioned by month.
+    """One row per station day with its `kept_reports` so far, partitioned by date.
 
     A correction may come any time, so no watermark could ever drop this state; it lives in a table rather than in
-    executors. Choosing a record is a minimum or maximum, so a portion that is logged twice changes nothing.
+    executors. Choosing a record is a minimum or maximum, so a portion that is logged twice changes nothing. A portion
+    reads and rewrites only the dates that it touches, so its cost does not grow with the history.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: Keep = Keep.LOWEST_ID):
         self.keep = keep
-        schema = combine(required(station=STRING, date=DATE, kept=ArrayType(KEPT_REPORT[keep])), MONTH)
-        self.table = PartitionedTable(spark, path, schema, STATION_DAY)
+        schema = required(station=STRING, date=DATE, kept=ArrayType(KEPT_REPORT[keep]), year=INT, day_of_year=INT)
+        self.table = PartitionedTable(spark, path, schema, STATION_DAY, ("year", "day_of_year"))
 
     def add(self, readings: DataFrame) -> DataFrame:
-        """Log a portion of the feed, and return the `station` and `date` of each day that it touches."""
-        days = materialize(kept_reports(readings, self.keep))
-        self.table.append(days.withColumns(month_columns()))
-        return days.select(*STATION_DAY)
+        """Fold a portion of the feed into the log, and return the station days that it touches, as they stand now."""
+        self.table.recover()
+        touched = materialize(kept_reports(readings, self.keep))
+        if self.table.location.holds_data():
+            held = self._rows(touched.select(*STATION_DAY)).select(*touched.columns)
+            touched = materialize(merge_kept_reports(held.union(touched), self.keep))
+        self.table.upsert(_with_period(touched))
+        return kept_days(touched)
 
     def days(self, wanted: DataFrame, label: Callable[[DataFrame], DataFrame] = lambda days: days) -> DataFrame:
-        """The station days, as they stand now, that match a row of `wanted`. Only their months are read.
+        """The station days, as they stand now, that match a row of `wanted`. Only their dates are read.
 
         `wanted` has `date` and either `station` or a column that `label` adds to the days, such as a district.
         """
-        logged = label(self.table.read_periods(self.table.periods_of(wanted.withColumns(month_columns()))))
-        return merge_kept_reports(logged.join(broadcast_if_small(wanted), wanted.columns, "left_semi"), self.keep)
+        return kept_days(self._rows(wanted, label))
+
+    def _rows(self, wanted: DataFrame, label: Callable[[DataFrame], DataFrame] = lambda days: days) -> DataFrame:
+        logged = label(self.table.read_periods(self.table.periods_of(_with_period(wanted))))
+        return logged.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+
+
+def _with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"year": F.year("date"), "day_of_year": F.dayofyear("date")})

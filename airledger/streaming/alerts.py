@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.filesystem import Location
 from airledger.functions.clock import HOURS_PER_DAY, date_of, hour_number, hour_number_of, month_columns
 from airledger.operators.records import STATION_DAY
 from airledger.operators.series import ALERT_GAP_HOURS, alerts, high_hours
@@ -31,11 +32,22 @@ class AlertSessions(StreamJob):
         super().__init__(spark, location)
         self.log = ReportLog(spark, f"{self.location}/state/{self.name}")
         self.table = PartitionedTable(spark, f"{self.location}/aqi/alerts", combine(ALERTS, MONTH), ALERT_KEY)
+        # The greatest name in this folder is the most days that any alert has spanned.
+        self.spans = Location(spark, f"{self.location}/state/{self.name}-spans")
+
+    def alerts_near(self, days: DataFrame) -> DataFrame:
+        """The alerts of the months in which one that reaches any of these days can have started."""
+        longest = max(map(int, self.spans.names()), default=0)
+        margin = ALERT_GAP_HOURS // HOURS_PER_DAY + 1
+        first = F.trunc(F.date_sub("date", longest + margin), "month")
+        months = F.sequence(first, F.date_add("date", margin), F.expr("interval 1 month"))
+        reach = days.select("date").distinct().select(F.explode(months).alias("date")).withColumns(month_columns())
+        return self.table.read_periods(self.table.periods_of(reach))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.log.add(batch)
+        touched = self.log.add(batch).select(*STATION_DAY)
         self.table.recover()
-        nearby = self.table.read().withColumn("date", _alert_dates(ALERT_GAP_HOURS))
+        nearby = self.alerts_near(touched).withColumn("date", _alert_dates(ALERT_GAP_HOURS))
         withdrawn = materialize(nearby.join(touched, list(STATION_DAY), "left_semi").drop("date").distinct())
 
         spans = touched.select(
@@ -47,6 +59,8 @@ class AlertSessions(StreamJob):
         highs = high_hours(self.log.days(spans.select(*STATION_DAY).distinct()))
         affected = highs.join(spans, list(STATION_DAY)).where(in_span).select(*highs.columns).distinct()
         formed = materialize(alerts(affected).withColumns(month_columns("alert_start")))
+        if longest := formed.agg(F.max(F.datediff("alert_end", "alert_start"))).first()[0]:
+            (self.spans / str(longest)).write_marker()
 
         replaced = withdrawn.unionByName(formed)
         self.table.rewrite(

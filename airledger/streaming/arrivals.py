@@ -29,7 +29,7 @@ class RefreshOnArrival(StreamJob):
 
     def __init__(self, spark: SparkSession, bronze: str, silver: str, naming: FileNaming = FileNaming()):
         super().__init__(spark, silver)
-        self.bronze = BronzeStore(spark, bronze)
+        self.bronze = BronzeStore(spark, bronze, naming)
         self.silver = Silver(spark, silver)
         self.naming = naming
         self.state = Location(spark, f"{self.checkpoint}/silver-state")
@@ -60,15 +60,16 @@ class RefreshOnArrival(StreamJob):
         self.state.write_marker(IN_STEP if report.replaced else BEHIND)
 
     def _update(self, arrived: DataFrame) -> None:
-        key = list(STATION_MONTH)
-        versions = self.bronze.versions().select("path", "content").join(broadcast_if_small(arrived), "path")
+        key, buckets = list(STATION_MONTH), self.bronze.buckets_of(arrived)
+        versions = self.bronze.versions(buckets).select("path", "content").join(broadcast_if_small(arrived), "path")
         mentioned = matrix_lines(versions).where(line_date().isNotNull())
         scope = materialize(mentioned.select(*key).distinct())
         if scope.isEmpty():
             return
 
         stations = broadcast_if_small(scope.select("station").distinct())
-        files = station_files(self.bronze.files_to_parse(), self.naming).join(stations, "station", "left_semi")
+        nearby = station_files(self.bronze.files(buckets).select("path", "content"), self.naming)
+        files = nearby.join(stations, "station", "left_semi")
         lines = matrix_lines(files).join(broadcast_if_small(scope), key, "left_semi")
         days = materialize(merge_day_lines(dated_values(lines)).withColumns(month_columns()))
         self.silver.daily.recover()
