@@ -21,7 +21,10 @@ def _hourly_reports(readings: DataFrame) -> DataFrame:
 
 
 def rejected_reports(readings: DataFrame) -> DataFrame:
-    """Each report that does not become a record, with its `reason` and, for a duplicate, the report that won."""
+    """Each report that does not become a record, with its `reason` and, for a duplicate, the report that won.
+
+    Only the rejected rows are shuffled by id, to count their deliveries.
+    """
     contested = (
         _hourly_reports(readings)
         .groupBy(*STATION_HOUR)
@@ -29,20 +32,12 @@ def rejected_reports(readings: DataFrame) -> DataFrame:
         .where(F.col("kept_reading_id") < F.col("last_id"))
         .drop("last_id")
     )
-    reports = (
-        readings.groupBy("reading_id", "station", "ts", report_fault().alias("fault"))
-        .agg(F.count("*").alias("n_deliveries"))
-        .withColumn("hour_no", F.when(F.col("fault").isNull(), hour_number_of("ts")))
-    )
-    duplicate = F.when(F.col("kept_reading_id") < F.col("reading_id"), "duplicate")
-    faulty = reports.where(F.col("fault").isNotNull())
-    contenders = lookup_join(reports.where(F.col("fault").isNull()), contested, STATION_HOUR)
-    return (
-        contenders.where(duplicate.isNotNull())
-        .unionByName(faulty, allowMissingColumns=True)
-        .withColumn("reason", F.coalesce("fault", duplicate))
-        .select("reading_id", "station", "ts", "reason", "kept_reading_id", "n_deliveries")
-    )
+    reports = _hourly_reports(readings).select(*STATION_HOUR, "reading_id", "ts")
+    losers = lookup_join(reports, contested, STATION_HOUR).where(F.col("kept_reading_id") < F.col("reading_id"))
+    faulty = readings.select("reading_id", "station", "ts", report_fault().alias("reason")).dropna(subset="reason")
+    rejected = losers.withColumn("reason", F.lit("duplicate")).unionByName(faulty, allowMissingColumns=True)
+    by_report = rejected.groupBy("reading_id", "station", "ts", "reason", "kept_reading_id")
+    return by_report.agg(F.count("*").alias("n_deliveries"))
 
 
 def conflicting_duplicates(readings: DataFrame) -> DataFrame:
