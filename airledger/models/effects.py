@@ -15,15 +15,24 @@ from airledger.scratch import Counted, materialize
 
 # The fit is done once no date's mean residual, in logarithms, is larger than this.
 TOLERANCE = 1e-10
+SPARE_STEPS = 10
 
 
 def conjugate_gradient(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Solve `apply(x) = target` for a positive semi-definite map, preconditioned by its rough diagonal `scale`."""
+    """Solve `apply(x) = target` for a positive semi-definite map, preconditioned by its rough diagonal `scale`.
+
+    Without rounding it takes at most one step per unknown. If as many steps, and a few more, bring no new lowest
+    residual, or the map is not positive along a step, there is no solution to be had, which is an error.
+    """
     solution, residual = np.zeros(len(target)), target.copy()
     direction = residual / scale
     progress = residual @ direction
-    while np.abs(residual / scale).max(initial=0.0) > TOLERANCE:
+    lowest, stalled = np.inf, 0
+    while not (error := np.abs(residual / scale).max(initial=0.0)) <= TOLERANCE:
+        lowest, stalled = min(lowest, error), 0 if error < lowest else stalled + 1
         image = apply(direction)
+        if stalled > len(target) + SPARE_STEPS or not direction @ image > 0:
+            raise ArithmeticError(f"the fit makes no progress; its lowest residual was {lowest}")
         step = progress / (direction @ image)
         solution += step * direction
         residual -= step * image

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def mean_absolute_errors(rows: DataFrame, actual: str, *estimates: str) -> dict[str, float | None]:
-    """Each estimate's mean absolute error, over the rows that have the actual value and all estimates."""
+def mean_absolute_errors(rows: DataFrame, actual: str, *estimates: str) -> DataFrame:
+    """One row: each estimate's mean absolute error, over the rows that have the actual value and all estimates."""
     errors = [F.avg(F.abs(F.col(estimate) - F.col(actual))).alias(estimate) for estimate in estimates]
     known = F.lit(True)
     for column in (actual, *estimates):
         known &= F.col(column).isNotNull()
-    return rows.where(known).agg(*errors).first().asDict()
+    return rows.where(known).agg(*errors)

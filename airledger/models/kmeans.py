@@ -1,7 +1,7 @@
 """K-means over the 24-value `vector` of station days.
 
 MLlib's version draws its first centres partition by partition, so its result changes with the layout of the input.
-Here a hash of station and date draws them, and the same days always give the same centres.
+Here the same days always give the same centres.
 """
 
 from collections.abc import Iterator
@@ -70,6 +70,8 @@ class Step:
     """The mean of each cluster that has points."""
     moved_share: float
     """The share of points that the previous centres had put in another cluster."""
+    cost: float
+    """The summed squared distance of the points from their nearest centres."""
     farthest: np.ndarray | None
     """The point farthest from its centre, unless all lie on theirs."""
 
@@ -91,13 +93,15 @@ def lloyd_step(points: DataFrame, centres: np.ndarray, previous: np.ndarray | No
                     "cluster": found,
                     "size": sizes,
                     "moved": np.add.reduceat(moved[order].astype(np.int64), starts),
+                    "cost": np.add.reduceat(distance[order], starts),
                     "sums": pa.array(list(np.add.reduceat(vectors[order], starts))),
                     "distance": distance[farthest],
                     "farthest": pa.array(list(vectors[farthest])),
                 }
             )
 
-    schema = "cluster int, size long, moved long, sums array<double>, distance double, farthest array<double>"
+    vector = "array<double>"
+    schema = f"cluster int, size long, moved long, cost double, sums {vector}, distance double, farthest {vector}"
     clusters = sorted(
         points.select("vector")
         .mapInArrow(summarise, schema)
@@ -105,6 +109,7 @@ def lloyd_step(points: DataFrame, centres: np.ndarray, previous: np.ndarray | No
         .agg(
             F.sum("size").alias("size"),
             F.sum("moved").alias("moved"),
+            F.sum("cost").alias("cost"),
             per_hour("sum(sums[{hour}])").alias("sums"),
             F.max(F.struct("distance", "farthest")).alias("outlier"),
         )
@@ -114,5 +119,6 @@ def lloyd_step(points: DataFrame, centres: np.ndarray, previous: np.ndarray | No
     return Step(
         np.array([np.divide(cluster["sums"], cluster["size"]) for cluster in clusters]).round(CENTRE_DIGITS),
         sum(cluster["moved"] for cluster in clusters) / sum(cluster["size"] for cluster in clusters),
+        sum(cluster["cost"] for cluster in clusters),
         np.array(farthest) if distance > SAME_VECTOR else None,
     )

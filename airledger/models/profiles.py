@@ -1,17 +1,17 @@
 """Typical shapes of a day, such as rush-hour or night peaks."""
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.arrays import bind, mean
-from airledger.models.kmeans import SAME_VECTOR, draw_vectors, lloyd_step, nearest_centre, with_cluster
+from airledger.functions.arrays import bind, mean, per_hour
+from airledger.functions.clock import HOURS_PER_DAY
+from airledger.models.kmeans import CENTRE_DIGITS, lloyd_step, with_cluster
 from airledger.operators.records import STATION_DAY, varying_days
 from airledger.scratch import materialize
 
-SEED_DAYS = 2_000
-SEED_TRIALS = 10
-SEED_STEPS = 30
 # The centres are final once at most this share of the days would change cluster.
 SETTLED_SHARE = 0.01
 
@@ -32,29 +32,33 @@ def day_shape(hours: Column) -> Column:
     return bind(bind(unit, centre), standardise)
 
 
-def seed_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """Starting centres: the best of several k-means++ runs on a small sample. Fewer than `k` if it has fewer shapes."""
-    random = np.random.default_rng(0)
-    trials = []
-    for _ in range(SEED_TRIALS):
-        centres = sample[random.integers(len(sample))][None]
-        while len(centres) < k:
-            distance = ((sample - centres[nearest_centre(sample, centres)]) ** 2).sum(axis=1)
-            if distance.max() <= SAME_VECTOR:
-                break
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=distance / distance.sum())]])
-        for _ in range(SEED_STEPS):
-            cluster = nearest_centre(sample, centres)
-            centres = np.array([sample[cluster == index].mean(axis=0) for index in np.unique(cluster)])
-        trials.append((((sample - centres[nearest_centre(sample, centres)]) ** 2).sum(), centres))
-    return min(trials, key=lambda trial: trial[0])[1]
+def seed_centres(shapes: DataFrame, k: int) -> np.ndarray:
+    """At most `k` starting centres, to which every shape contributes.
+
+    Spark averages the shapes by their peak hour. Those 24 groups are then joined, always the two that it costs least
+    to join (Ward's rule).
+    """
+    hours = shapes.groupBy("peak_hour").agg(F.count("*").alias("size"), per_hour("avg(vector[{hour}])").alias("mean"))
+    groups = [(row.size, np.round(row.mean, CENTRE_DIGITS)) for row in sorted(hours.collect())]
+    while len(groups) > k:
+        _, i, j = min(
+            (m * n / (m + n) * ((a - b) ** 2).sum(), i, j)
+            for (i, (m, a)), (j, (n, b)) in combinations(enumerate(groups), 2)
+        )
+        (n, b), (m, a) = groups.pop(j), groups[i]
+        groups[i] = m + n, (m * a + n * b) / (m + n)
+    return np.array([centre for _, centre in groups]).reshape(-1, HOURS_PER_DAY)
 
 
 def learn_centres(shapes: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
-    """Improve the centres on all shapes until the clusters settle. An unused cluster restarts at the farthest shape."""
-    previous = None
+    """Improve the centres on all shapes until the clusters settle. An unused cluster restarts at the farthest shape.
+
+    Every pass that moves shapes must lower the cost. If three in a row do not, the fit cannot end, which is an error.
+    """
+    previous, lowest, stalled = None, np.inf, 0
     while True:
         step = lloyd_step(shapes, centres, previous)
+        lowest, stalled = min(lowest, step.cost), 0 if step.cost < lowest else stalled + 1
         if len(step.means) < k and step.farthest is not None:
             previous, centres = None, np.vstack([step.means, step.farthest])
         elif len(step.means) < len(centres):
@@ -63,6 +67,8 @@ def learn_centres(shapes: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
             return previous
         else:
             previous, centres = centres, step.means
+        if stalled > 2:
+            raise ArithmeticError(f"the clusters do not settle: their cost stays at {lowest}")
 
 
 def profile_clusters(days: DataFrame, k: int = 4) -> DataFrame:
@@ -71,8 +77,8 @@ def profile_clusters(days: DataFrame, k: int = 4) -> DataFrame:
     shapes = materialize(
         varying_days(days).select(*STATION_DAY, peak_hour.alias("peak_hour"), day_shape(F.col("hours")).alias("vector"))
     )
-    sample = draw_vectors(shapes, SEED_DAYS)
-    if len(sample) == 0:
+    seeds = seed_centres(shapes, k)
+    if len(seeds) == 0:
         return shapes.drop("vector").withColumn("cluster", F.lit(0))
-    centres = learn_centres(shapes, seed_centres(sample, k), k)
+    centres = learn_centres(shapes, seeds, k)
     return with_cluster(shapes, centres[np.argsort(centres.argmax(axis=1), kind="stable")]).drop("vector")

@@ -1,40 +1,46 @@
-"""Nearest-neighbour search among complete days, through an inverted file.
+"""Nearest-neighbour search among complete days, through an inverted file with two levels.
 
-Days are filed under the nearest of many centres. A query first searches one cell, which bounds the distance of its
-matches, and then every cell whose border lies within a share of that distance. There is no fixed limit on cells or
-candidates, and with a share of 1 the search is exact.
+Days are filed under the nearest of a few regions, and within it under the nearest of that region's cells. There are
+about as many regions as cells in each, so a day meets twice the square root of all centres. Only the regions' centres
+are sent to every task; those of the cells are a table.
+
+A query first searches one cell, which bounds the distance of its matches, and then every region and cell whose border
+lies within a share of that distance. There is no limit on cells or candidates, and with a share of 1 it is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from airledger.models.kmeans import as_matrix, draw_vectors, lloyd_step, squared_distances, with_cluster
+from airledger.models.kmeans import as_matrix, draw_vectors, lloyd_step, nearest_centre, squared_distances, with_cluster
 from airledger.operators.records import STATION_DAY, complete_days
+from airledger.operators.skew import lookup_join
 from airledger.schemas import DOUBLE, INT, STRING, combine, optional
 from airledger.scratch import materialize, materialize_counted
 from airledger.sources.frames import empty_frame
 
 DAYS_PER_CELL = 2_000
-# Keeps the centres, which every task holds, at a few megabytes.
-MAX_CELLS = 16_384
-# A task compares at most about this many queries with this many days; fuller cells are cut into blocks.
+# A task compares at most about this many rows with this many others; fuller groups are cut into blocks.
 BLOCK_ROWS = 50_000
 # In 24 dimensions a neighbour lies about a fifth of its distance away along any one direction, and rarely half.
 REACH = 0.5
 # Larger values would overflow when squared. They are cut for the search only; distances use the real values.
 LARGEST_VALUE = 1e150
 NEVER = np.iinfo(np.int32).max
+DAY = ["station", "day", "hours"]
+DAY_TYPES = "station string, day int, hours array<double>"
 MATCHES = optional(station=STRING, day=INT, match_station=STRING, match_day=INT, distance=DOUBLE)
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The centres, and for each cell the day numbers of its earliest and its k-th earliest day."""
+    """The centres of some cells or regions, and for each the day numbers of its earliest and its k-th earliest day."""
 
     centres: np.ndarray
     first_day: np.ndarray
@@ -81,56 +87,100 @@ def closest_in_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Tabl
     return pa.table([*asked.columns, *found.columns, pa.array(distance)], names=MATCHES.names)
 
 
-def _search(queries: DataFrame, filed: DataFrame, cells: Cells, k: int) -> DataFrame:
-    """The best `k` matches of each query in the cells that its `radius` reaches, numbered by `match_no`."""
+@dataclass(frozen=True)
+class Index:
+    """The `regions`, the table of their `cells`, and the `days` with the `cell` that each is filed under."""
+
+    regions: Cells
+    cells: DataFrame
+    days: DataFrame
+
+
+def _vectors(hours: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return as_matrix(hours).clip(-LARGEST_VALUE, LARGEST_VALUE)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = as_matrix(batch["hours"]).clip(-LARGEST_VALUE, LARGEST_VALUE)
-            for query, cell in cells.probe(vectors, batch["day"].to_numpy(), batch["radius"].to_numpy()):
-                yield batch.select(["station", "day", "hours"]).take(query).append_column("cluster", pa.array(cell))
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+def _meet(
+    left: DataFrame, right: DataFrame, key: str, work: Callable, schema: StructType | str, *, cut_right: bool = False
+) -> DataFrame:
+    """Apply `work` to the rows of both sides that share a `key`, with the left side, or both, cut into blocks."""
 
-    probes = materialize(queries.mapInArrow(probe, "station string, day int, hours array<double>, cluster int"))
-    # One row per cell, so at most MAX_CELLS.
-    grid = F.broadcast(materialize(blocks(probes, "n_query").join(blocks(filed, "n_candidate"), "cluster")))
+    def blocks(rows: DataFrame, name: str, cut: bool) -> DataFrame:
+        return rows.groupBy(key).agg((F.ceil(F.count("*") / BLOCK_ROWS) if cut else F.lit(1).cast("long")).alias(name))
+
+    grid = materialize_counted(blocks(left, "n_left", True).join(blocks(right, "n_right", cut_right), key))
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one block of its own side, and copied for each block of the other side."""
-        in_block = rows.join(grid, "cluster").withColumn(own, F.pmod(F.xxhash64("station", "day"), f"n_{own}"))
+        in_block = lookup_join(rows, grid, [key]).withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"n_{own}"))
         copied = in_block.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
-        return copied.select(*[F.col(name).alias(name) for name in (*block, "station", "day", "hours")])
-
-    block = ["cluster", "query", "candidate"]
-    matches = (
-        placed(probes, "query", "candidate")
-        .groupBy(*block)
-        .cogroup(placed(filed, "candidate", "query").groupBy(*block))
-        .applyInArrow(lambda asking, offered: closest_in_block(asking, offered, k), MATCHES)
-    )
-    nearest_first = Window.partitionBy("station").orderBy("distance", "match_day", "match_station")
-    return matches.withColumn("match_no", F.row_number().over(nearest_first)).where(F.col("match_no") <= k)
+        return copied.select(*[F.col(name).alias(name) for name in (*rows.columns, "left", "right")])
+
+    block = [key, "left", "right"]
+    sides = placed(left, "left", "right").groupBy(*block), placed(right, "right", "left").groupBy(*block)
+    return sides[0].cogroup(sides[1]).applyInArrow(work, schema)
+
+
+def _earliest(rows: DataFrame, key: str, k: int) -> DataFrame:
+    """Per `key`, its `first_day` and its `kth_day`, which is never if it has fewer."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("day"))
+    earliest = rows.select(key, "day", place.alias("place")).where(F.col("place") <= k)
+    kth_day = F.when(F.count("*") == k, F.max("day")).otherwise(int(NEVER))
+    return earliest.groupBy(key).agg(F.min("day").alias("first_day"), kth_day.alias("kth_day"))
 
 
-def _build_index(candidates: DataFrame, k: int) -> tuple[DataFrame, Cells]:
-    """File the candidates under their nearest centre, as `cluster`."""
+def _build_index(candidates: DataFrame, k: int) -> Index:
     candidates, n_candidates = materialize_counted(candidates)
-    n_cells = min(MAX_CELLS, n_candidates // DAYS_PER_CELL + 1)
     bounded = F.transform("hours", lambda aqi: F.greatest(F.lit(-LARGEST_VALUE), F.least(F.lit(LARGEST_VALUE), aqi)))
     points = candidates.withColumn("vector", bounded)
-    centres = draw_vectors(points, n_cells)
+    centres = draw_vectors(points, isqrt(n_candidates // DAYS_PER_CELL) + 1)
     if len(centres) > 1:
         centres = lloyd_step(points, centres).means
-    filed = materialize(with_cluster(points, centres).select("cluster", "station", "day", "hours"))
+    placed = materialize(with_cluster(points, centres).select(F.col("cluster").alias("region"), *DAY))
+    days = np.full((2, len(centres)), NEVER)
+    for region, *first_and_kth in _earliest(placed, "region", k).collect():
+        days[:, region] = first_and_kth
 
-    place = F.row_number().over(Window.partitionBy("cluster").orderBy("day"))
-    earliest = filed.select("cluster", "day", place.alias("place")).where(F.col("place") <= k)
-    days = np.full((k, len(centres)), NEVER)
-    for cluster, day, place_no in earliest.collect():
-        days[place_no - 1, cluster] = day
-    return filed, Cells(centres, days[0], days[-1])
+    # A random draw of days are the cells' centres. One more in each region sees to it that none is without.
+    named = placed.select("region", F.xxhash64("day", "station").alias("cell"), "hours")
+    spare = named.groupBy("region").agg(F.min("cell").alias("cell"), F.min_by("hours", "cell").alias("hours"))
+    cells = materialize(named.where(F.col("cell") % DAYS_PER_CELL == 0).union(spare).dropDuplicates(["cell"]))
+
+    def file(days: pa.Table, own: pa.Table) -> pa.Table:
+        own = own.sort_by("cell")
+        nearest = nearest_centre(_vectors(days["hours"]), _vectors(own["hours"]))
+        return days.select(DAY).append_column("cell", own["cell"].take(nearest))
+
+    filed = materialize(_meet(placed, cells, "region", file, f"{DAY_TYPES}, cell long"))
+    return Index(Cells(centres, *days), materialize(cells.join(_earliest(filed, "cell", k), "cell")), filed)
+
+
+def _search(queries: DataFrame, index: Index, k: int) -> DataFrame:
+    """The best `k` matches of each query in the cells that its `radius` reaches, numbered by `match_no`."""
+    regions = index.regions
+
+    def reach(asking: pa.Table | pa.RecordBatch, cells: Cells) -> Iterator[tuple[np.ndarray, ...]]:
+        return cells.probe(_vectors(asking["hours"]), asking["day"].to_numpy(), asking["radius"].to_numpy())
+
+    def probe_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for query, region in reach(batch, regions):
+                yield batch.select([*DAY, "radius"]).take(query).append_column("region", pa.array(region))
+
+    def probe_cells(asking: pa.Table, own: pa.Table) -> pa.Table:
+        own = own.sort_by("cell")
+        cells = Cells(_vectors(own["hours"]), own["first_day"].to_numpy(), own["kth_day"].to_numpy())
+        query, cell = np.hstack([np.zeros((2, 0), int), *map(np.stack, reach(asking, cells))])
+        return asking.select(DAY).take(query).append_column("cell", own["cell"].take(cell))
+
+    def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return closest_in_block(asking, offered, k)
+
+    visits = materialize(queries.mapInArrow(probe_regions, f"{DAY_TYPES}, radius double, region int"))
+    probes = materialize(_meet(visits, index.cells, "region", probe_cells, f"{DAY_TYPES}, cell long"))
+    matches = _meet(probes, index.days, "cell", compare, MATCHES, cut_right=True)
+    nearest_first = Window.partitionBy("station").orderBy("distance", "match_day", "match_station")
+    return matches.withColumn("match_no", F.row_number().over(nearest_first)).where(F.col("match_no") <= k)
 
 
 def similar_days(days: DataFrame, k: int = 5, reach: float = REACH) -> DataFrame:
@@ -145,10 +195,10 @@ def similar_days(days: DataFrame, k: int = 5, reach: float = REACH) -> DataFrame
     if n_queries == 0:
         matches = empty_frame(days.sparkSession, combine(MATCHES, optional(match_no=INT)))
     else:
-        filed, cells = _build_index(candidates, k)
-        first_look = _search(queries.withColumn("radius", F.lit(0.0)), filed, cells, k)
+        index = _build_index(candidates, k)
+        first_look = _search(queries.withColumn("radius", F.lit(0.0)), index, k)
         radii = first_look.groupBy("station").agg((F.max("distance") * reach).alias("radius"))
-        matches = _search(queries.join(radii, "station"), filed, cells, k)
+        matches = _search(queries.join(radii, "station"), index, k)
     return matches.select(
         "station",
         "match_no",

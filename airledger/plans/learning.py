@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.models import effects, exceedance, forecast, imputation, profiles, similar, unusual
 from airledger.models.evaluation import mean_absolute_errors
 from airledger.plans.shared import load_daily, load_days
-from airledger.scratch import materialize
+from airledger.scratch import output_folder, scratch_scope, settle
+from airledger.sources.frames import publish_table
 from airledger.sources.inputs import read_readings, read_stations
 
 log = logging.getLogger(__name__)
@@ -18,38 +19,55 @@ TEST_FROM = date(2024, 7, 1)
 
 def station_date_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each station's own level from the network's weather, giving the daily mean expected of it."""
-    return effects.expected_means(load_daily(spark, data_dir))
+    return settle(spark, lambda: effects.expected_means(load_daily(spark, data_dir)))
 
 
 def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station's latest complete day, find the five most similar earlier days in the network."""
-    return similar.similar_days(load_days(spark, data_dir))
+    return settle(spark, lambda: similar.similar_days(load_days(spark, data_dir)))
 
 
 def day_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn four typical shapes of a day, and assign every complete day to one."""
-    return profiles.profile_clusters(load_days(spark, data_dir))
+    return settle(spark, lambda: profiles.profile_clusters(load_days(spark, data_dir)))
 
 
-def forecast_next_day_hours(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Forecast each hour from `test_from` on, 24 hours ahead, and log the error next to that of repeating yesterday."""
-    forecasts = materialize(forecast.forecast_hours(load_days(spark, data_dir), test_from))
-    log.info("Mean absolute errors: %s", mean_absolute_errors(forecasts, "actual_aqi", "forecast_aqi", "naive_aqi"))
-    return forecasts
+def forecast_next_day_hours(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, output: str | None = None
+) -> DataFrame:
+    """Forecast each hour from `test_from` on, 24 hours ahead, and report the error beside that of repeating yesterday.
+
+    The forecasts and the errors are published as `models/forecast` and `models/forecast_errors`.
+    """
+    folder = output_folder(spark, output)
+    with scratch_scope(spark):
+        forecasts = forecast.forecast_hours(load_days(spark, data_dir), test_from)
+        return _publish_with_errors(forecasts, f"{folder}/models/forecast", "forecast_aqi", "naive_aqi")
 
 
 def exceedance_warning(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Give each day from `test_from` on the probability, as of the night before, that its mean reaches 200."""
-    return exceedance.exceedance_probabilities(load_days(spark, data_dir), test_from)
+    return settle(spark, lambda: exceedance.exceedance_probabilities(load_days(spark, data_dir), test_from))
+
 
+def impute_long_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill outages of up to three days, and report the error on hidden days beside that of carrying the last value.
 
-def impute_long_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill outages of up to three days, and log the error on hidden days next to that of carrying the last value."""
-    estimates = materialize(imputation.impute_gaps(read_readings(spark, data_dir)))
-    log.info("Mean absolute errors: %s", mean_absolute_errors(estimates, "actual_aqi", "estimated_aqi", "carried_aqi"))
-    return estimates
+    The estimates and the errors are published as `models/imputation` and `models/imputation_errors`.
+    """
+    folder = output_folder(spark, output)
+    with scratch_scope(spark):
+        estimates = imputation.impute_gaps(read_readings(spark, data_dir))
+        return _publish_with_errors(estimates, f"{folder}/models/imputation", "estimated_aqi", "carried_aqi")
 
 
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each station day by how unusual it is, with the reason, to steer inspections."""
-    return unusual.unusual_days(load_days(spark, data_dir), read_stations(spark, data_dir))
+    return settle(spark, lambda: unusual.unusual_days(load_days(spark, data_dir), read_stations(spark, data_dir)))
+
+
+def _publish_with_errors(rows: DataFrame, path: str, *estimates: str) -> DataFrame:
+    published = publish_table(rows, path)
+    errors = publish_table(mean_absolute_errors(published, "actual_aqi", *estimates), f"{path}_errors")
+    log.info("Mean absolute errors: %s", errors.first().asDict())
+    return published
