@@ -14,11 +14,11 @@ from airledger.filesystem import names_are_unicode
 from airledger.functions.file_names import DEFAULT_PREFIX, FileNaming
 from airledger.jobs import refresh
 from airledger.jobs.ingest import IngestReport, ingest
-from airledger.jobs.maintain import compact, merge_readings
+from airledger.jobs.maintain import ForeignTable, compact, merge_into_silver
 from airledger.operators.reconcile import table_agreement
 from airledger.schemas import READINGS, SchemaMismatch, check_columns
 from airledger.sources.bronze import BronzeNotReady
-from airledger.sources.silver import PublishReport, Silver
+from airledger.sources.silver import PublishReport, Silver, StationNameTooLong
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 def _print_ingest(report: IngestReport) -> None:
     for file in report.paths.toLocalIterator():
         print(file.path)
+    for file in report.left_out.toLocalIterator():
+        print(f"Left out, as no file can have this path: {file.path}")
     print(f"Stored {sum(report.stored.values())} files.")
 
 
@@ -38,7 +40,8 @@ def _print_publish(report: PublishReport) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Copy the CSV files of a landing folder into bronze, unchanged."""
-    _print_ingest(ingest(spark, options.landing, options.bronze, options.batch_date, FileNaming(options.prefix)))
+    places = options.landing, options.bronze, options.batch_date, FileNaming(options.prefix)
+    _print_ingest(ingest(spark, *places, plain_files=options.plain_files))
     return 0
 
 
@@ -51,24 +54,20 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Ingest a landing folder, wait for bronze to settle, and rebuild. A failed batch still leaves silver current."""
-    ingested, published = refresh.daily_run(
-        spark,
-        {options.batch_date: options.landing},
-        options.bronze,
-        options.silver,
-        FileNaming(options.prefix),
-        options.quiet_seconds,
-        options.timeout_seconds,
-    )
+    places = {options.batch_date: options.landing}, options.bronze, options.silver, FileNaming(options.prefix)
+    if options.plain_files:
+        ingested, published = refresh.daily_run_on_files(spark, *places)
+    else:
+        ingested, published = refresh.daily_run(spark, *places, options.quiet_seconds, options.timeout_seconds)
     _print_ingest(ingested)
     _print_publish(published)
     return 1 if ingested.failed else 0
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Merge a Parquet table of readings into the hourly table; each hour's last arrival wins."""
+    """Merge a Parquet table of readings into the hourly and daily tables; each hour's last arrival wins."""
     readings = check_columns(spark.read.parquet(options.readings), READINGS)
-    merge_readings(Silver(spark, options.silver).records, readings)
+    merge_into_silver(Silver(spark, options.silver), readings)
     return 0
 
 
@@ -120,7 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder with the input tables"},
         "--output": {"help": "where the pipeline keeps its tables; without it, the first rows are shown"},
     }
-    delivery = ["--landing", "--bronze", "--prefix", "--batch-date"]
+    delivery = ["--landing", "--bronze", "--prefix", "--batch-date", "--plain-files"]
     for name, action, flags in [
         ("ingest", _ingest, delivery),
         ("refresh", _refresh, ["--bronze", "--silver", "--prefix", "--plain-files"]),
@@ -153,6 +152,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.warning("Spark was not started in a UTF-8 locale; it will miss local files with accents in their names")
     try:
         return options.action(spark, options)
-    except (FileNotFoundError, BronzeNotReady, SchemaMismatch) as problem:
+    except (FileNotFoundError, BronzeNotReady, SchemaMismatch, StationNameTooLong, ForeignTable) as problem:
         print(f"airledger {options.command}: {problem}", file=sys.stderr)
         return 1

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.filesystem import Location
@@ -14,7 +14,8 @@ from airledger.functions.file_names import FileNaming
 from airledger.operators.deliveries import csv_deliveries
 from airledger.scratch import materialize
 from airledger.sources.bronze import BronzeStore
-from airledger.sources.folders import list_files, read_files
+from airledger.sources.bucket import FileBucket
+from airledger.sources.folders import is_storable, list_files, read_files
 
 log = logging.getLogger(__name__)
 
@@ -27,15 +28,22 @@ class IngestReport:
     failed: dict[date, str]
     paths: DataFrame
     """`batch_date`, `path` and `size_bytes` of every stored file, by batch and name."""
+    left_out: DataFrame
+    """The same for the files that a bucket of plain files cannot hold under their paths."""
 
 
 def ingest_batches(
-    spark: SparkSession, folders: Mapping[date, str], bronze: str, naming: FileNaming = FileNaming()
+    spark: SparkSession,
+    folders: Mapping[date, str],
+    bronze: str,
+    naming: FileNaming = FileNaming(),
+    *,
+    plain_files: bool = False,
 ) -> IngestReport:
     """Copy the CSV files of several batches, each in its own folder, into bronze in one pass.
 
     A batch whose folder is missing or holds no CSV file fails on its own; the others are stored. Where batches share
-    a name, the latest date wins.
+    a name, the latest date wins. With `plain_files`, bronze is a `FileBucket` instead of a `BronzeStore`.
     """
     locations = {batch_date: Location(spark, folder) for batch_date, folder in folders.items()}
     batches = spark.createDataFrame(
@@ -48,9 +56,13 @@ def ingest_batches(
     )
     # The listing is fixed first, so that the report names exactly the files that were read.
     listing = materialize(csv_deliveries(list_files(batches).join(F.broadcast(batches), "folder"), naming))
-    stored = dict(listing.groupBy("batch_date").count().collect())
-    if stored:
-        BronzeStore(spark, bronze).put(read_files(listing))
+    fits = is_storable(F.col("path")) if plain_files else F.lit(True)
+    stored = dict(listing.groupBy("batch_date").agg(F.count_if(fits)).collect())
+    if stored and plain_files:
+        age = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("batch_date")))
+        FileBucket(spark, bronze).put(read_files(listing.where(fits).withColumn("age", age).where("age = 1")))
+    elif stored:
+        BronzeStore(spark, bronze, naming).put(read_files(listing))
 
     failed = {}
     for batch_date, location in sorted(locations.items()):
@@ -60,14 +72,20 @@ def ingest_batches(
             failed[batch_date] = f"{location.uri} {'holds no CSV file' if location.exists() else 'does not exist'}"
             log.error("Batch %s failed: %s", batch_date, failed[batch_date])
     paths = listing.select("batch_date", "path", "size_bytes").orderBy("batch_date", "path")
-    return IngestReport(stored, failed, paths)
+    return IngestReport(stored, failed, paths.where(fits), paths.where(~fits))
 
 
 def ingest(
-    spark: SparkSession, landing: str, bronze: str, batch_date: date, naming: FileNaming = FileNaming()
+    spark: SparkSession,
+    landing: str,
+    bronze: str,
+    batch_date: date,
+    naming: FileNaming = FileNaming(),
+    *,
+    plain_files: bool = False,
 ) -> IngestReport:
     """Copy one batch into bronze. Raises `FileNotFoundError` if its folder is missing or holds no CSV file."""
-    report = ingest_batches(spark, {batch_date: landing}, bronze, naming)
+    report = ingest_batches(spark, {batch_date: landing}, bronze, naming, plain_files=plain_files)
     if report.failed:
         raise FileNotFoundError(report.failed[batch_date])
     return report

@@ -4,12 +4,16 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airledger.functions.file_names import FileNaming
+from airledger.functions.arrays import SUM_SCALE, scaled_mean
+from airledger.functions.file_names import STATION_FILE, FileNaming
 from airledger.jobs.ingest import IngestReport, ingest_batches
 from airledger.operators.matrix import matrix_days, station_files
-from airledger.scratch import scratch_scope
+from airledger.operators.skew import lookup_join
+from airledger.scratch import materialize, scratch_scope
 from airledger.sources.bronze import BronzeStore
+from airledger.sources.bucket import FileBucket
 from airledger.sources.folders import read_csv_folder
 from airledger.sources.silver import PublishReport, Silver
 
@@ -35,6 +39,33 @@ def refresh_from_folder(
     return refresh_from_files(read_csv_folder(spark, bronze, naming.prefix), Silver(spark, silver), naming)
 
 
+def daily_run_on_files(
+    spark: SparkSession, folders: Mapping[date, str], bronze: str, silver: str, naming: FileNaming = FileNaming()
+) -> tuple[IngestReport, PublishReport]:
+    """Ingest the landing folders into a bucket of plain files, and rebuild silver from that bucket."""
+    ingested = ingest_batches(spark, folders, bronze, naming, plain_files=True)
+    with scratch_scope(spark):
+        files = FileBucket(spark, bronze).files(naming.prefix)
+        return ingested, refresh_from_files(files, Silver(spark, silver), naming)
+
+
+def bucket_report(bucket: FileBucket, silver: Silver, naming: FileNaming = FileNaming()) -> DataFrame:
+    """Each file of a bucket with its size and digest, its `station` if any, and what silver holds of that station."""
+    path = F.col("path")
+    files = bucket.files().select(
+        "path",
+        F.octet_length("content").cast("long").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+        F.when(naming.status(path) == STATION_FILE, naming.station(path)).alias("station"),
+    )
+    mean = scaled_mean(F.sum(F.col("aqi") / SUM_SCALE), F.count("*")).alias("station_mean_aqi")
+    records = silver.records.read().groupBy("station").agg(F.count("*").alias("station_records"), mean)
+    days = silver.daily.read().groupBy("station").agg(F.count("*").alias("station_days"))
+    joined = lookup_join(materialize(files), records.join(days, "station", "full"), ["station"], "left")
+    counts = ["station_records", "station_days"]
+    return joined.select(*files.columns, *counts, "station_mean_aqi").fillna(0, counts)
+
+
 def daily_run(
     spark: SparkSession,
     folders: Mapping[date, str],
