@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.filesystem import Location
 from airledger.functions.file_names import FileNaming
 from airledger.operators.matrix import dated_values, matrix_lines, render_matrices, station_files
 from airledger.sources.folders import read_csv_folder, write_files
@@ -11,7 +12,12 @@ EXPORT_NAMING = FileNaming(prefix="")
 
 
 def export_matrices(days: DataFrame, folder: str, naming: FileNaming = EXPORT_NAMING) -> int:
-    """Write one file per station into `folder`, and return how many."""
+    """Write one file per station into `folder`, and return how many.
+
+    A folder that already holds files is refused: its stations could not be told from those of this export.
+    """
+    if Location(days.sparkSession, folder).names():
+        raise FileExistsError(f"{folder} is not empty")
     return write_files(render_matrices(days).withColumn("file_name", naming.export_name(F.col("station"))), folder)
 
 

@@ -1,5 +1,6 @@
 """Pipelines that build, change and serve the published tables."""
 
+import time
 from datetime import date
 from functools import reduce
 
@@ -8,15 +9,24 @@ from pyspark.sql import functions as F
 
 from airledger.functions.arrays import slot_count
 from airledger.functions.file_names import DEFAULT_PREFIX, FileNaming
+from airledger.jobs.derived import HISTORY, SCREENED_DAILY, ScreenedSeries, StationHistory
 from airledger.jobs.export import export_matrices, read_exported_days
 from airledger.jobs.maintain import IncrementalDaily, merge_readings
 from airledger.jobs.refresh import refresh_from_files
+from airledger.operators.history import consolidate
 from airledger.operators.matrix import matrix_days, station_files
 from airledger.operators.reconcile import snapshot_diff, table_agreement, with_daily_status
 from airledger.operators.records import as_records, daily_stats, record_totals, station_days
 from airledger.operators.summaries import month_overview
 from airledger.scratch import materialize, output_folder
-from airledger.sources.inputs import read_bronze_to_parse, read_checked_readings, read_prior_records, read_readings
+from airledger.sources.inputs import (
+    read_bronze_to_parse,
+    read_checked_readings,
+    read_prior_daily,
+    read_prior_records,
+    read_readings,
+    read_stations,
+)
 from airledger.sources.silver import Silver
 
 FIRST_PUBLICATION = date(2024, 12, 24)
@@ -67,6 +77,21 @@ def publish_daily_stats(spark: SparkSession, data_dir: str, output: str | None =
     return silver.daily.read()
 
 
+def publish_screened_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Flag error codes, stuck values and spikes, and publish daily statistics from the hours that are left."""
+    screened = ScreenedSeries(spark, output_folder(spark, output))
+    screened.publish(station_days(read_checked_readings(spark, data_dir)))
+    return screened.daily.read().select(*SCREENED_DAILY.names)
+
+
+def consolidate_station_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build one hourly history per station from the feed, the raw files and the earlier table, with each source."""
+    history = StationHistory(spark, output_folder(spark, output))
+    readings, files = read_checked_readings(spark, data_dir), station_files(read_bronze_to_parse(spark, data_dir))
+    history.publish(consolidate(readings, files, read_prior_records(spark, data_dir), read_stations(spark, data_dir)))
+    return history.records.read().select(*HISTORY.names)
+
+
 def upsert_silver_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the earlier hourly table, then merge the feed into it; each hour's last arrival wins."""
     records = Silver(spark, output_folder(spark, output)).records
@@ -83,9 +108,9 @@ def incremental_daily_refresh(
     is_early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
     daily = IncrementalDaily(spark, output_folder(spark, output))
     daily.apply(readings.where(is_early))
-    first_publication = materialize(daily.table.read())
     daily.apply(readings.where(~is_early))
-    return with_daily_status(daily.table.read(), first_publication)
+    # After an earlier run the table is past its first publication, so that is derived anew and not read back.
+    return with_daily_status(daily.table.read(), daily_stats(station_days(readings.where(is_early))))
 
 
 def read_silver_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,14 +127,16 @@ def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_table_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, count the days on which a daily table built from the feed contradicts the earlier hourly table."""
-    daily = daily_stats(station_days(read_readings(spark, data_dir)))
-    return table_agreement(as_records(read_prior_records(spark, data_dir)), daily)
+    """Per month, count the days on which the published daily table contradicts the hourly table beside it."""
+    return table_agreement(as_records(read_prior_records(spark, data_dir)), read_prior_daily(spark, data_dir))
 
 
 def export_station_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the cleaned feed as one day-by-hour file per station; returns the days read back from those files."""
-    folder = output_folder(spark, output)
+    """Write the cleaned feed as one day-by-hour file per station; returns the days read back from those files.
+
+    Every run has its own new folder below `output`.
+    """
+    folder = f"{output_folder(spark, output)}/export-{time.time_ns()}"
     export_matrices(station_days(read_checked_readings(spark, data_dir)), folder)
     exported = read_exported_days(spark, folder)
     return exported.withColumn("n_values", slot_count("hours"))

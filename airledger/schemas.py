@@ -56,6 +56,7 @@ LANDING_FILES = optional(file_name=STRING, batch_date=DATE, modified_at=WALL_CLO
 BRONZE_FILES = optional(path=STRING, content=STRING, modified_at=WALL_CLOCK)
 READINGS = optional(reading_id=LONG, station=STRING, ts=WALL_CLOCK, aqi=DOUBLE, received_at=WALL_CLOCK)
 PRIOR_RECORDS = optional(station=STRING, ts=WALL_CLOCK, aqi=DOUBLE)
+PRIOR_DAILY = optional(station=STRING, date=DATE, avg_aqi=DOUBLE, min_aqi=DOUBLE, max_aqi=DOUBLE, obs_count=LONG)
 STATIONS = optional(station=STRING, district=STRING, site_type=STRING, easting_m=INT, northing_m=INT)
 AQI_BANDS = optional(band=STRING, lower_aqi=INT)
 

@@ -25,6 +25,11 @@ def read_prior_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "prior_records", schemas.PRIOR_RECORDS)
 
 
+def read_prior_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table that was published beside the earlier hourly one."""
+    return _read(spark, data_dir, "prior_daily", schemas.PRIOR_DAILY)
+
+
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station list, with districts, site types and positions."""
     return _read(spark, data_dir, "stations", schemas.STATIONS)

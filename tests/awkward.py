@@ -156,12 +156,22 @@ def _prior_records() -> list[tuple]:
     return [*rows, ("alpha", datetime(2023, 12, 10, 5, 30), 77.0), ("retired", datetime(2023, 3, 12, 2), 5.0)]
 
 
+def _prior_daily() -> list[tuple]:
+    """One day that agrees with the hourly table, one that is stale, and one that has no hours there."""
+    return [
+        ("alpha", date(2023, 12, 1), 11.5, 0.0, 23.0, 24),
+        ("007", date(2023, 12, 1), 11.0, 0.0, 22.0, 23),
+        ("renamed", date(2023, 9, 30), math.nan, 1.0, math.nan, 2),
+    ]
+
+
 def tables() -> dict[str, list[tuple]]:
     return {
         "readings": _reports(),
         "bronze_files": _bronze_files(),
         "landing_files": _landing_files(),
         "prior_records": _prior_records(),
+        "prior_daily": _prior_daily(),
         "stations": STATIONS,
         "aqi_bands": BANDS,
     }

@@ -19,6 +19,7 @@ TABLES = {
     "bronze_files": schemas.BRONZE_FILES,
     "readings": schemas.READINGS,
     "prior_records": schemas.PRIOR_RECORDS,
+    "prior_daily": schemas.PRIOR_DAILY,
     "stations": schemas.STATIONS,
     "aqi_bands": schemas.AQI_BANDS,
 }

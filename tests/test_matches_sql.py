@@ -11,10 +11,12 @@ ON_SAMPLE = ["refresh_silver", "publish_daily_stats", "file_parse_report", "leve
 WITH_SKEW_HANDLING = [
     "annual_station_summary",
     "arrival_lateness",
+    "consolidate_station_history",
     "copied_station_days",
     "duplicate_bronze_files",
     "duplicate_conflicts",
     "frequent_values",
+    "hotspot_clusters",
     "ingest_manifest",
     "level_shifts",
     "reading_revision_history",
