@@ -27,7 +27,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 # A conversation is folded and rendered in parts of this many turns, so that a huge one is spread over many tasks.
 PART_TURNS = 64
-EVENT_COLUMNS = {"conv_id": "long", "turn": "long", "sequence": "long", "kind": "string", "role": "string", "text": "string"}
+EVENT_COLUMNS = dict(conv_id="long", turn="long", sequence="long", kind="string", role="string", text="string")
 FORMATTED = "conv_id long, part long, segment long, text string, loss_spans array<struct<start: long, end: long>>"
 MESSAGE = re.compile(f"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}\n", re.DOTALL)
 
@@ -100,8 +100,9 @@ def _render(messages: Iterable[tuple[str, str]]) -> Iterator[tuple[str, list[dic
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    schema = pa.schema({"conv_id": pa.int64(), "part": pa.int64(), "segment": pa.int64(), "text": pa.string(), "loss_spans": pa.list_(span)})
+    long = pa.int64()
+    spans = pa.list_(pa.struct({"start": long, "end": long}))
+    schema = pa.schema({"conv_id": long, "part": long, "segment": long, "text": pa.string(), "loss_spans": spans})
     events = (event for batch in slices(batches) for event in batch.to_pylist())
     rows, size = [], 0
     for (conv_id, part), log in groupby(events, itemgetter("conv_id", "part")):

@@ -29,7 +29,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             batch = pa.RecordBatch.from_pylist(chunk)
             yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
 
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part", "segment").mapInArrow(digest, DIGESTS)
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part", "segment")
+    return ordered.mapInArrow(digest, DIGESTS)
 
 
 def _digest(conv_id: int, segments: Iterator[dict]) -> dict:

@@ -92,7 +92,9 @@ def _scan(documents: DataFrame, windows: DataFrame, widths: list[int]) -> DataFr
     starts = worded.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
     keys = [_key(width) for width in widths]
     probes = starts.withColumn("probe", keys[0] if len(keys) == 1 else F.explode(F.array(*keys)))
-    joined = probes.join(F.broadcast(windows), (F.col("probe") == F.col("key")) & (_phrase() == F.col("phrase")), "left")
+    # The phrase depends on the window's width, so Spark builds it only for the rows whose hash has matched.
+    verified = (F.col("probe") == F.col("key")) & (_phrase() == F.col("phrase"))
+    joined = probes.join(F.broadcast(windows), verified, "left")
     hit = F.col("key").isNotNull()
     return joined.where(hit | (F.col("start") == 0)).select(
         "doc_id",

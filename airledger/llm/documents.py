@@ -1,7 +1,6 @@
 """Steps that several operators take on a table of documents, all in built-in functions."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,11 +16,6 @@ def texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else, so that results do not depend on a Unicode version."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among the `rejected`. No text is shuffled if those are few."""
     ids = broadcast_if_small(materialize_counted(rejected.select("doc_id")))
@@ -43,7 +37,8 @@ def merge_ranges(ranges: DataFrame, *aggregates: Column) -> DataFrame:
     openings = F.col("openings")
 
     def closed(opening: Column, i: Column) -> Column:
-        return F.struct(opening["start"].alias("start"), F.coalesce(F.get(openings, i + 1)["reach"], "end").alias("end"))
+        end = F.coalesce(F.get(openings, i + 1)["reach"], "end")
+        return F.struct(opening["start"].alias("start"), end.alias("end"))
 
     return (
         ranges.withColumn("reach", F.max("end").over(earlier))
@@ -96,4 +91,5 @@ def rewrite(documents: DataFrame, edits: DataFrame, edit: Edit) -> DataFrame:
     columns = {name: F.col("row")[name] for name in others} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("ranges").isNull(), columns["n_chars"]).otherwise(F.length("text"))
-    return edited.where("kept").select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in documents.schema])
+    typed = [columns[field.name].cast(field.dataType).alias(field.name) for field in documents.schema]
+    return edited.where("kept").select(*typed)

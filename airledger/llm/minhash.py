@@ -51,7 +51,9 @@ def super_minhash(elements: np.ndarray, sizes: np.ndarray, n_slots: int) -> np.n
     targets = np.repeat(active, sizes[active]) * n_slots
     for rank in range(n_slots):
         elements = mix(elements)
-        drawn = bases + rank + ((elements >> FRACTION_BITS) * np.uint64(n_slots - rank) >> (64 - FRACTION_BITS)).view(np.int64)
+        # The high bits draw one of the slots that are left, and the low bits are the fraction.
+        choice = (elements >> FRACTION_BITS) * np.uint64(n_slots - rank) >> (64 - FRACTION_BITS)
+        drawn = bases + rank + choice.view(np.int64)
         slots = orders[drawn]
         orders[drawn] = orders[bases + rank]
         offers = np.uint64(rank) << FRACTION_BITS | elements & (np.uint64(1) << FRACTION_BITS) - np.uint64(1)

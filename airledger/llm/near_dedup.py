@@ -94,7 +94,7 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
             digests = [xxhash.xxh3_128_digest(part.tobytes()) for part in np.split(elements, offsets_of(sizes)[1:-1])]
             keys = band_keys(super_minhash(elements, sizes, n_slots), n_bands)
             buckets = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * n_bands, keys.ravel())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "buckets": buckets})
+            yield pa.record_batch(dict(doc_id=batch["doc_id"], n_shingles=sizes, digest=digests, buckets=buckets))
 
     return documents.mapInArrow(sketch, SKETCHES)
 
@@ -126,7 +126,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     Either end may be in a great many pairs, so a set is copied once for each salt under which it is needed.
     """
     n_salts = task_count(pairs.sparkSession)
-    joined = pairs = pairs.select("a", "b", *[F.pmod(F.xxhash64(other), F.lit(n_salts)).alias(f"salt_{end}") for end, other in ("ab", "ba")])
+    salts = {f"salt_{end}": F.pmod(F.xxhash64(other), F.lit(n_salts)) for end, other in ("ab", "ba")}
+    joined = pairs = pairs.withColumns(salts)
     for end in "ba":
         needed = pairs.groupBy(end).agg(F.collect_set(f"salt_{end}").alias("salts")).withColumnRenamed(end, "doc_id")
         copies = sets.join(broadcast_if_small(materialize_counted(needed)), "doc_id").select(
@@ -156,7 +157,8 @@ def _unsettled_pairs(members: DataFrame, components: Counted, sets: DataFrame, s
     small = placed.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket")
     lists = small.agg(F.collect_list(F.struct("doc_id", "component")).alias("all"))
     direct = lists.select("all", F.explode("all").alias("x")).select("x", F.explode("all").alias("y"))
-    pairs = direct.where("x.component != y.component and x.doc_id < y.doc_id").select("x.doc_id", "y.doc_id").toDF("a", "b")
+    apart = direct.where("x.component != y.component AND x.doc_id < y.doc_id")
+    pairs = apart.select("x.doc_id", "y.doc_id").toDF("a", "b")
 
     crowded = placed.where(F.col("size") > SMALL_BUCKET)
     mixed = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
@@ -173,7 +175,8 @@ def _prefix_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     share leaves them `rest` shingles each, they share at most the lesser `rest`. Documents that only have a passage
     in common reach it too late, and give no pair at all.
     """
-    entries = sets.select("doc_id", "component", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    sized = sets.withColumn("n", F.size("shingles").cast("long"))
+    entries = sized.select("doc_id", "component", "n", F.explode("shingles").alias("shingle"))
     holders = entries.groupBy("shingle", "component").count().groupBy("shingle")
     largest = F.max(F.struct("count", "component"))["component"]
     common = holders.agg(F.count("*").alias("holders"), largest.alias("largest")).where("holders > 1")
@@ -185,13 +188,15 @@ def _prefix_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # The smaller set of a link must reach the threshold even against a set of its own size.
     is_early = similarity.reached(F.col("rest"), F.col("n"), F.col("n"))
     in_largest = F.col("component") == F.col("largest")
-    sides = [(is_early & ~in_largest, F.lit(True)), (~in_largest, is_early & in_largest)]
     x, y = F.col("x"), F.col("y")
-    found = []
+    possible = similarity.reached(F.least(x["rest"], y["rest"]), x["n"], y["n"]) & (x["component"] != y["component"])
+
+    def side(name: str, condition: Column) -> DataFrame:
+        return prefixes.where(condition).select("shingle", F.struct("doc_id", "component", "n", "rest").alias(name))
+
     # One end of every pair lies outside the largest component, so that component never meets itself.
-    for few, many in sides:
-        entry = F.struct("doc_id", "component", "n", "rest")
-        met = salted_join(prefixes.where(many).select("shingle", entry.alias("x")), prefixes.where(few).select("shingle", entry.alias("y")), ["shingle"])
-        possible = similarity.reached(F.least(x["rest"], y["rest"]), x["n"], y["n"]) & (x["component"] != y["component"])
-        found.append(met.where(possible).select(F.least(x["doc_id"], y["doc_id"]), F.greatest(x["doc_id"], y["doc_id"])))
-    return found[0].union(found[1]).toDF("a", "b")
+    outsider_smaller = salted_join(side("x", F.lit(True)), side("y", is_early & ~in_largest), ["shingle"])
+    outsider_larger = salted_join(side("x", is_early & in_largest), side("y", ~in_largest), ["shingle"])
+    ends = x["doc_id"], y["doc_id"]
+    met = outsider_smaller.union(outsider_larger).where(possible)
+    return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))

@@ -1,7 +1,7 @@
 """Packing tokenised documents into sequences of a fixed capacity with little padding.
 
-Documents are cut only where they exceed the capacity. The driver sees just the histogram of the pieces' lengths, and
-answers with patterns and their repeat counts. A piece's rank among those of its length then tells its place.
+Documents are cut only where they exceed the capacity. Only the histogram of the pieces' lengths is collected, and
+is answered with patterns and their repeat counts. A piece's rank among those of its length then tells its place.
 """
 
 from collections import Counter

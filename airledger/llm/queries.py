@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def statement(query: str) -> str:
+    """SQL for DuckDB that states a query's result by brute force, over views named after the tables."""
+    return (SQL_FOLDER / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def held_out() -> Column:
     """Whether a `doc_id` is in the quarter of documents that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -40,7 +45,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words inside windows of the benchmark, and digest the ids of the items that it holds."""
-    found = decontamination.find_contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_contamination(documents, benchmark)
     return found.select(
         "doc_id",
         "n_words",
@@ -53,7 +59,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in 8-bit fixed point."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", search.quantize(F.col("embedding")).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", search.quantize(F.col("embedding")).alias("vector"))
     queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
     return search.top_inner_products(search.build_pivot_table(vectors), queries, NEIGHBOURS)
 
@@ -84,8 +91,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted", "sentences")
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back from it."""
     store = TokenStore(spark, output_folder(spark, output))
-    store.write(read_table(spark, data_dir, "documents"), SharedTokenizer(spark, tokenizer_path(STORE_TOKENIZER, tokenizer_dir)))
+    tokenizer = SharedTokenizer(spark, tokenizer_path(STORE_TOKENIZER, tokenizer_dir))
+    store.write(read_table(spark, data_dir, "documents"), tokenizer)
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -15,7 +15,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from airledger.llm.arrays import binary_array, offsets_of
 from airledger.llm.documents import texts
 from airledger.llm.tokens import ID_TYPE, SharedTokenizer
 from airledger.operators.skew import broadcast_if_small, spread
+from airledger.schemas import LONG, STRING, optional
 from airledger.scratch import materialize, materialize_counted, scratch_scope
 from airledger.sources.folders import open_folder
 
@@ -41,7 +42,7 @@ LEVEL = 3
 SHARD_BYTES = 256 << 20
 READ_IDS = 1 << 20
 FRAMES = "doc_id long, n_tokens long, shard string, offset long, size long, shard_start long"
-INDEX = "doc_id long, start long, n_tokens long, shard string, offset long, size long"
+INDEX = optional(doc_id=LONG, start=LONG, n_tokens=LONG, shard=STRING, offset=LONG, size=LONG)
 
 
 class Codec(NamedTuple):
@@ -55,7 +56,8 @@ class Codec(NamedTuple):
         return MAGIC + hashlib.sha256(self.dictionary).digest()
 
     def compressor(self) -> zstandard.ZstdCompressor:
-        return zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(self.dictionary), write_checksum=True, write_dict_id=False)
+        dictionary = zstandard.ZstdCompressionDict(self.dictionary)
+        return zstandard.ZstdCompressor(LEVEL, dictionary, write_checksum=True, write_dict_id=False)
 
     def decompressor(self) -> zstandard.ZstdDecompressor:
         return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
@@ -93,9 +95,9 @@ class TokenStore:
             before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
             starts = broadcast_if_small(materialize_counted(shards.select("shard", before.alias("before"))))
             index = frames.join(starts, "shard").withColumn("start", F.col("before") + F.col("shard_start"))
-            index.select("doc_id", "start", "n_tokens", "shard", "offset", "size").write.parquet(f"{uri}/index", "overwrite")
-        digest = hashlib.sha256(codec.dictionary).hexdigest()
-        manifest.write_marker(json.dumps({"dictionary_sha256": digest, "id_type": codec.id_type, "end_id": tokenizer.end_id}))
+            index.select(*INDEX.names).write.parquet(f"{uri}/index", "overwrite")
+        facts = {"dictionary_sha256": hashlib.sha256(codec.dictionary).hexdigest(), "id_type": codec.id_type}
+        manifest.write_marker(json.dumps({**facts, "end_id": tokenizer.end_id}))
 
     def index(self) -> DataFrame:
         return self.spark.read.schema(INDEX).parquet(f"{self.uri}/index")
@@ -159,7 +161,8 @@ def _write_shards(encoded: Iterable[tuple], uri: str, codec: Codec, shard_bytes:
             stream.write(codec.header)
             while part is not None:
                 doc_ids, ids, offsets = part
-                frames = [compressor.compress(each.tobytes()) for each in np.split(ids.astype(codec.id_type), offsets[1:-1])]
+                documents = np.split(ids.astype(codec.id_type), offsets[1:-1])
+                frames = [compressor.compress(document.tobytes()) for document in documents]
                 stream.write(b"".join(frames))
                 ends = size + offsets_of(np.array([len(frame) for frame in frames]))
                 yield pa.record_batch(
@@ -188,7 +191,7 @@ def _read_frames(entries: pa.RecordBatch, uri: str, codec: Codec) -> pa.RecordBa
                 raise ValueError(f"shard {shard} was not written with this store's dictionary")
             for first, lengths in zip(offsets[np.append(0, breaks)], np.split(sizes, breaks), strict=True):
                 data, bounds = file.read_at(lengths.sum(), first), offsets_of(lengths).tolist()
-                parts += [decompressor.decompress(data[start:end]) for start, end in zip(bounds, bounds[1:], strict=False)]
+                parts += [decompressor.decompress(data[start:end]) for start, end in pairwise(bounds)]
     counts = np.array([len(part) for part in parts]) // np.dtype(codec.id_type).itemsize
     ids = binary_array(np.frombuffer(b"".join(parts), codec.id_type).astype(ID_TYPE), offsets_of(counts))
     return pa.record_batch({"doc_id": entries["doc_id"], "start": entries["start"], "n_tokens": counts, "ids": ids})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airledger.llm.arrays import list_array, run_hashes, slice_bounds, slices
 from airledger.llm.documents import texts
 from airledger.llm.words import Alphabet, Words
-from airledger.scratch import materialize, materialize_counted, scratch_scope
+from airledger.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？।"]
@@ -28,6 +28,7 @@ MIN_PRIOR = 0.05
 # The standard deviation of a weight around what the counts suggest.
 PRIOR_SPREAD = 3.0
 STEPS, STEP_SIZE = 200, 0.15
+BAGS = "doc_id long, toxic int, hits array<struct<sentence: long, entry: long>>"
 SCORES = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
@@ -49,7 +50,7 @@ class ToxicityModel:
     alphabet: Alphabet
 
     def hits(self, batch: pa.Array) -> tuple[Hits, np.ndarray, np.ndarray]:
-        """The hits in some texts, and the start and end of each sentence that has one. Repeats in a sentence count once."""
+        """The hits in some texts, one per word and sentence, and the start and end of each sentence that has any."""
         words = Words.of(batch, self.alphabet)
         breaks = np.flatnonzero(np.isin(words.points, SENTENCE_ENDS))
         opens = np.diff(np.searchsorted(breaks, words.starts), prepend=-1) > 0
@@ -125,7 +126,8 @@ def _score(batch: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
     sentences, documents = (-np.expm1(-hazard) for hazard in model.hazards(hits, len(batch)))
     bad = sentences >= threshold
     found = pa.StructArray.from_arrays([starts[bad], ends[bad], sentences[bad]], ["start", "end", "score"])
-    return pa.StructArray.from_arrays([documents, list_array(hits.owner[bad], len(batch), found)], ["score", "sentences"])
+    per_text = list_array(hits.owner[bad], len(batch), found)
+    return pa.StructArray.from_arrays([documents, per_text], ["score", "sentences"])
 
 
 def _drawn(share: float, seed: str) -> Column:
@@ -137,7 +139,8 @@ def _sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     drawn = known.where(_drawn(limit / max(known.count(), 1), "sample")).orderBy(F.xxhash64("doc_id")).limit(limit)
     copies = documents.join(F.broadcast(drawn), "doc_id").groupBy(F.xxhash64("text"))
-    return materialize(copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).select("doc_id", "toxic"))
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    return materialize(distinct.select("doc_id", "toxic"))
 
 
 def _screen(examples: DataFrame, model: ToxicityModel, rate: float, n_documents: int, limit: int) -> ToxicityModel:
@@ -174,7 +177,7 @@ def _training_hits(examples: DataFrame, model: ToxicityModel, limit: int) -> tup
             lists = list_array(hits.owner[hits.sentence], len(batch), found)
             yield batch.select(["doc_id", "toxic"]).append_column("hits", lists)
 
-    bags, _ = materialize_counted(examples.mapInArrow(find, "doc_id long, toxic int, hits array<struct<sentence: long, entry: long>>"))
+    bags = materialize(examples.mapInArrow(find, BAGS))
     total = bags.agg(F.sum(F.size("hits"))).first()[0]
     table = bags.where(_drawn(limit / max(total, 1), "fit")).toArrow().sort_by("doc_id")
     lists = table["hits"].combine_chunks()

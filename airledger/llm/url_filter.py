@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.documents import ascii_lower
+from airledger.functions.text import ascii_lower
 from airledger.operators.skew import lookup_join
 from airledger.scratch import materialize
 
@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 
 
 def url_host(url: Column) -> Column:
-    """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case. Empty for null or without `://`."""
+    """What follows the first `://` up to `/`, `?` or `#`, with A to Z lowered. Empty for null or without `://`."""
     return ascii_lower(F.coalesce(F.regexp_extract(url, URL, 1), F.lit("")))
 
 
@@ -82,7 +82,9 @@ def host_reputation(
     return rated.select("host", "domain", rate.alias("bad_rate"), F.greatest(low, F.lit(0.0)).alias("bad_rate_low"))
 
 
-def judge_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, reputation: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5
+) -> DataFrame:
     """Per row of `pages` (`page_id`, `url`): `host`, `path`, the `rule` that fits, the `verdict`, and the host's rates.
 
     Of the rules that fit, the longest wins, and of equally long ones the first. Without one, a page is blocked if its

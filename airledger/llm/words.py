@@ -20,7 +20,7 @@ CODE_POINTS = 0x110000
 
 
 class Alphabet(NamedTuple):
-    """For every code point, the code of its script and whether it is a letter. A script's own marks are in words too."""
+    """For every code point, the code of its script and whether it is a letter. A script's marks belong to it."""
 
     script: np.ndarray
     is_letter: np.ndarray
