@@ -5,6 +5,7 @@ cut, and each worker process encodes a distinct piece only once. The ids are tho
 """
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -24,9 +25,11 @@ TEXT_BYTES = 4 << 20
 # A worker remembers pieces and their ids up to this size. Frequent pieces come early, so the first ones stay.
 MEMORY_BYTES = 64 << 20
 ENCODE_BYTES = 32 << 10
-CUT_BEFORE_SPACE, CUT_BEFORE_MARK = list(b" \n"), list(b".,;:!?")
+IS_SPACE, IS_MARK = (np.isin(np.arange(256), list(marks)) for marks in (b" \n", b".,;:!?"))
 # Text that a tokenizer must encode alike whole and in pieces, or else it is given whole texts.
-PROBE = "It's  1.5, isn't it?\nYes.\n\n Ünïcode é: ΟΔΟΣ. 你好, a\u00a0 b \u0301x;\t(end)! New York, of the"
+PROBE = "It's  1.5, isn't it?\nYes.\n\n Ünïcode é: ΟΔΟΣ. 你好, a\u00a0 b \u0301x;\t(end)! New York, of the iPhoneß"
+# A piece that no normaliser or pre-tokeniser has reason to split: Latin-1 letters, perhaps after a space.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,7 +38,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class SharedTokenizer:
-    """A tokenizer file, read on the driver and sent to the workers. Special-token strings in a text become their ids."""
+    """A tokenizer file, read once and sent to the workers. Special-token strings in a text become their ids."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int = END_ID):
         definition = Path(path).read_text(encoding="utf-8")
@@ -63,15 +66,15 @@ class PieceEncoder:
     """Encodes arrays of texts, remembering the ids of their pieces."""
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known, self._ids = pa.array([], pa.binary()), self._encode_each(pa.array([], pa.binary()))
-        self.cuts_texts = True
-        pieces, _ = self.encode(pa.array([PROBE]))
-        self.cuts_texts = pieces.tolist() == self._tokenizer.encode(PROBE, add_special_tokens=False).ids
+        whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
+        for cuts_texts, spelling in ((True, self._plain_spelling()), (True, None), (False, None)):
+            self.cuts_texts, self._spelling = cuts_texts, spelling
+            self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+            if self.encode(pa.array([PROBE]))[0].tolist() == whole:
+                break
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offset of each text in them."""
@@ -93,12 +96,26 @@ class PieceEncoder:
         lists = ids.take(entries[pieces.indices.to_numpy()])
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """How the model is given each character of a plain word, so that such words can go straight to it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(PLAIN_WORD.fullmatch(f"{token.content}x") for token in added):
+            return None
+        normal = {code: normalizer.normalize_str(chr(code)) if normalizer else chr(code) for code in range(256)}
+        return {code: "".join(part for part, _ in splitter.pre_tokenize_str(text)) for code, text in normal.items()}
+
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
-        ids = [pa.array([], pa.list_(pa.uint32()))]
+        spelling, tokenize, encode = self._spelling, self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [pa.array([], self._ids.type)]
         for start, length in slice_bounds(pieces, ENCODE_BYTES):
-            strings = pieces.slice(start, length).cast(pa.string()).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], ids[0].type))
+            lists = [
+                [token.id for token in tokenize(piece.translate(spelling))]
+                if spelling and PLAIN_WORD.fullmatch(piece)
+                else encode(piece, add_special_tokens=False).ids
+                for piece in pieces.slice(start, length).cast(pa.string()).to_pylist()
+            ]
+            ids.append(pa.array(lists, self._ids.type))
         return pa.concat_arrays(ids)
 
 
@@ -109,5 +126,5 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     # No code point from U+00C0 to U+07FF is white space.
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
     ends_word = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_cut[1:-1] = ends_visible[:-1] & np.isin(data[1:], CUT_BEFORE_SPACE) | ends_word[:-1] & np.isin(data[1:], CUT_BEFORE_MARK)
+    is_cut[1:-1] = ends_visible[:-1] & IS_SPACE[data[1:]] | ends_word[:-1] & IS_MARK[data[1:]]
     return is_cut
