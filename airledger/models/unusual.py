@@ -68,7 +68,7 @@ def unusual_days(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Score every station day by five signs of trouble, each in standard deviations above its site type's norm.
 
     `score` is their Euclidean length and `reason` names the largest. The norm is learned twice, the second time
-    without the days that stood out, so that faults do not become normal. Scores below 4 are ordinary.
+    without the days that stood out, so that faults do not become normal. Under 2% of faultless days score 4.
     """
     signs = materialize(_signs(days, stations))
     rough = _with_norms(signs, signs, {sign: F.col(sign) for sign in SIGNS})

@@ -11,17 +11,100 @@ from airledger.models.kmeans import Step
 from airledger.operators.records import daily_stats, monthly_stats, station_days
 from airledger.operators.screening import flag_records
 from airledger.operators.series import rolling_means
+from airledger.plans import quality, raw_files, reports, spatial
 from airledger.plans.publishing import consolidate_station_history
 from airledger.schemas import READINGS
 from tests.support import DAYS, HOUR, assert_rows, frame, rows_of, series, write_tables
 
 MAY = datetime(2024, 5, 1)
+DAY = 24 * HOUR
 
 
 def days_with(spark, *values: list[float]):
     return frame(spark, [(f"{n:02}", MAY.date(), own + [None] * (24 - len(own))) for n, own in enumerate(values)], DAYS)
 
 
+def feed(start: datetime = MAY, step: timedelta = HOUR, **stations: list[float | None]) -> list[tuple]:
+    values = [(name, start + n * step, aqi) for name, own in stations.items() for n, aqi in enumerate(own)]
+    return [(n, name, ts, float(aqi), ts) for n, (name, ts, aqi) in enumerate(values) if aqi is not None]
+
+
+def sites(**positions: tuple[int, int]) -> list[tuple]:
+    return [(name, None, None, *position) for name, position in positions.items()]
+
+
+def test_bias_takes_tied_neighbours_by_name_and_reaches_exactly_ten_kilometres(spark, tmp_path):
+    stations = sites(a=(0, 0), b=(0, 100), c=(100, 0), d=(0, -100), e=(-100, 0))
+    stations += sites(x=(50_000, 0), y=(60_000, 0), z=(70_001, 0))
+    readings = feed(a=[10, 99], b=[20], c=[40], e=[1000, 1000], x=[5], y=[0], z=[1])
+    found = spatial.neighbour_bias(spark, write_tables(tmp_path, stations=stations, readings=readings))
+    expected = [("a", 1, 10.0, 30.0, 1 / 3), ("x", 1, 5.0, 0.0, None), ("y", 1, 0.0, 5.0, 0.0)]
+    assert_rows(found.where("station in ('a', 'x', 'y', 'z')").drop("year", "month"), expected)
+
+
+def test_a_lag_needs_48_pairs_and_points_at_the_later_clock(spark, tmp_path):
+    values = [n * n % 17 for n in range(48)]
+    readings = feed(a=values, b=[None] * 2 + values)
+    data_dir = write_tables(tmp_path, stations=sites(a=(0, 0), b=(0, 1)), readings=readings)
+    assert_rows(spatial.neighbour_lag_correlation(spark, data_dir), [("a", "b", 2, 48, 1.0), ("b", "a", -2, 48, 1.0)])
+
+
+def test_map_cells_weigh_by_squared_distance_up_to_exactly_five_kilometres(spark, tmp_path):
+    stations = sites(p=(1000, 1000), q=(4000, 5000))
+    grid = spatial.monthly_map_grid(spark, write_tables(tmp_path, stations=stations, readings=feed(p=[5, 15], q=[30])))
+    expected = [(-2, 1, 10.0), (-1, 1, 10.0), (0, 2, (10 + 30 / 25e6) / (1 + 1 / 25e6))]
+    assert_rows(grid.where("cell_y = 0 and cell_x <= 0").select("cell_x", "n_stations", "aqi"), expected, 1e-12)
+
+
+def test_level_shifts_need_28_days_and_ties_go_to_the_earliest_split(spark, tmp_path):
+    readings = feed(step=DAY, a=[100] * 30, b=[100] * 30, moved=[100] * 15 + [200] * 15, short=[100] * 27)
+    steady = (date(2024, 5, 15), 14, 16, 1.0, 1.0)
+    expected = [("a", *steady), ("b", *steady), ("moved", date(2024, 5, 16), 15, 15, 1.0, 2.0)]
+    assert_rows(quality.level_shifts(spark, write_tables(tmp_path, readings=readings)), expected)
+
+
+def test_outliers_with_odd_and_even_counts_and_without_spread(spark, tmp_path):
+    readings = feed(odd=[100, 9, 10, 10, 11], even=[-100, 1, 2, 3, 4, 5], flat=[900, 5, 5, 5])
+    expected = [("odd", MAY, 100.0, 10.0, 1.0, 0.6745 * 90), ("even", MAY, -100.0, 2.5, 1.5, 0.6745 * -102.5 / 1.5)]
+    assert_rows(quality.robust_outliers(spark, write_tables(tmp_path, readings=readings)), expected)
+
+
+def test_worst_days_break_ties_by_name_and_remember_places_beyond_ten(spark, tmp_path):
+    stations = {f"s{n:02}": [100] for n in range(1, 11)}
+    readings = feed(step=DAY, **stations, s00=[100, None, None, 1], s11=[100, 50], Z=[None, 50])
+    found = reports.worst_station_days(spark, write_tables(tmp_path, readings=readings))
+    expected = [(1, n + 1, f"s{n:02}", None) for n in range(10)]
+    expected += [(2, 1, "Z", None), (2, 2, "s11", 12), (4, 1, "s00", None)]
+    assert_rows(found.selectExpr("day(date)", "place", "station", "previous_place"), expected)
+
+
+def test_raw_file_audits(spark, tmp_path):
+    contents = {
+        "aqi_a_kolkata_1.csv": "1,5\nMay-2024\n\n1,1,NA,x\n1,2,3\n",
+        "aqi_a_kolkata_2.csv": "May-2024\n1,40,2,3",
+        "aqi_b.csv": "May-2024\n1\n2\n2\nJun-2024\n1\n2\n32\nJuly-2024\n1\n",
+        "aqi_c.csv": "",
+    }
+    resent, first, second = "aqi_a_kolkata_2.csv", date(2024, 6, 1), date(2024, 6, 2)
+    landing = [(resent, first, MAY, b"May-2024\n1,40.0,5,NA,7\n1,9,9\n"), (resent, second, MAY, b"")]
+    landing.append(("aqi_new.csv", first, MAY, b"May-2024\n1,1"))
+    bronze = [(f"kolkata/{name}", content, MAY) for name, content in contents.items()]
+    data_dir = write_tables(tmp_path, bronze_files=bronze, landing_files=landing)
+
+    assert [row[2:] for row in rows_of(raw_files.file_parse_report(spark, data_dir))] == [
+        (5, 6, 1, 3, 2, 2, MAY, MAY + HOUR),
+        (2, 3, 0, 3, 0, 1, MAY, MAY + 2 * HOUR),
+        (10, 0, 0, 0, 0, 0, None, None),
+        (0, 0, 0, 0, 0, 0, None, None),
+    ]
+    blocks = raw_files.misfiled_month_blocks(spark, data_dir)
+    assert_rows(blocks, [("kolkata/aqi_b.csv", 6, "b", 5, 1, 2, 2, "Jun-2024")])
+    changes = raw_files.resend_reading_changes(spark, data_dir)
+    expected = [(first, 1, 2.0, 5.0, "changed"), (first, 2, 3.0, None, "removed"), (first, 3, None, 7.0, "added")]
+    expected += [(second, hour, aqi, None, "removed") for hour, aqi in ((0, 40.0), (1, 5.0), (3, 7.0))]
+    assert_rows(changes.selectExpr("batch_date", "hour(timestamp)", "old_aqi", "new_aqi", "change"), expected)
+
+
 def test_the_daily_mean_is_exact_and_rounded_at_every_size(spark):
     cases = [
         ([1e20, -1e20, 1.0], 0.33),

@@ -104,7 +104,7 @@ def test_warnings_use_nothing_from_their_own_date(spark, test_from):
 
 def test_imputation_beats_carrying_the_last_value(spark, sample_dir):
     estimates = learning.impute_long_gaps(spark, sample_dir)
-    errors = mean_absolute_errors(estimates, "actual_aqi", "estimated_aqi", "carried_aqi")
+    errors = mean_absolute_errors(estimates, "actual_aqi", "estimated_aqi", "carried_aqi").first()
     assert errors["estimated_aqi"] < 0.7 * errors["carried_aqi"]
 
 
@@ -214,3 +214,9 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reasons(spark):
     assert len(scored) == len(days) and all(math.isfinite(row.score) for row in scored)
     worst = sorted(scored, key=lambda row: -row.score)[: len(faults)]
     assert {(row.station, row.date): row.reason for row in worst} == planted
+
+
+def test_clean_days_seldom_reach_the_alarm_score(spark):
+    stations = frame(spark, [(f"s{number}", "town", "traffic", 0, 0) for number in range(12)], STATIONS)
+    scores = np.array(rows_of(unusual_days(frame(spark, network(12, 100), DAYS), stations).select("score")))
+    assert (scores >= 4).mean() < 0.02
