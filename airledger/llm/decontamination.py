@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.documents import covered, merge_ranges, outside, rewrite, texts, without_documents
+from airledger.llm.documents import covered, identified_texts, merge_ranges, outside, rewrite, without_documents
 from airledger.scratch import materialize
 
 WINDOW = 10
@@ -36,14 +36,15 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. A window is `window` consecutive words of an item, or all of a shorter item.
     Null and wordless texts match nothing, on either side. Rows with one `item_id` are one item, and an item with a
-    null id marks words but is not listed. Ids are returned, and sorted, as strings.
+    null id marks words but is not listed. Ids are returned, and sorted, as strings. A repeated document gives one
+    row, and one without a `doc_id` none.
     """
     windows = materialize(_windows(benchmark, window))
     size = F.octet_length("phrase") + F.octet_length(F.array_join("item_ids", ",")) + ENTRY_BYTES * F.size("item_ids")
     widths, total = windows.agg(F.collect_set("width"), F.sum(size + ENTRY_BYTES)).first()
     n_parts = max(ceil((total or 0) / broadcast_bytes), 1)
     parts = [windows.where(F.pmod("key", F.lit(n_parts)) == part) for part in range(n_parts)]
-    scans = [_scan(texts(documents), part, sorted(widths) or [window]) for part in parts]
+    scans = [_scan(identified_texts(documents), part, sorted(widths) or [window]) for part in parts]
     # Each part's hits are written down before the next part is sent, so one broadcast is in use at a time.
     hits = scans[0] if n_parts == 1 else reduce(DataFrame.union, map(materialize, scans))
     items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))

@@ -16,6 +16,11 @@ def texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def identified_texts(documents: DataFrame) -> DataFrame:
+    """The `texts` that have an id, for operators that refer to documents by it."""
+    return texts(documents).where(F.col("doc_id").isNotNull())
+
+
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among the `rejected`. No text is shuffled if those are few."""
     ids = broadcast_if_small(materialize_counted(rejected.select("doc_id")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import list_array, mix, offsets_of, slices
-from airledger.llm.documents import edit_texts, merge_ranges, outside, rewrite, texts
+from airledger.llm.documents import edit_texts, identified_texts, merge_ranges, outside, rewrite, texts
 from airledger.operators.skew import salted_join
 from airledger.scratch import materialize, settle
 
@@ -29,14 +29,15 @@ def find_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Data
     A line is in a range exactly if it lies in a run of at least `min_words` words that also starts earlier: in a
     document with a smaller id, or higher up in the same one. So the first copy of every line stays. Lines end at LF.
     They are compared word by word, whatever the ASCII white space; blank lines are skipped, and go with a run that
-    surrounds them. Null texts and texts with fewer words repeat nothing.
+    surrounds them. Null texts, texts with fewer words and rows without an id repeat nothing, nor does a row repeat
+    another of the same id.
     """
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_winnow(batch, min_words) for batch in slices(batches))
 
     def find() -> DataFrame:
-        positions = materialize(texts(documents).mapInArrow(fingerprint, POSITIONS))
+        positions = materialize(identified_texts(documents).mapInArrow(fingerprint, POSITIONS))
         recurring = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
         matched = salted_join(positions, recurring, ["fingerprint"])
         extended = materialize(matched.select("doc_id", F.inline("extensions")))

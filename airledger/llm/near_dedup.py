@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import offsets_of, slices
-from airledger.llm.documents import texts, without_documents
+from airledger.llm.documents import identified_texts, without_documents
 from airledger.llm.minhash import band_keys, shingle_sets, super_minhash
 from airledger.operators.components import connected_components
 from airledger.operators.skew import broadcast_if_small, lookup_join, salted_join, task_count
@@ -51,9 +51,10 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     """Per document: `n_shingles`, the least `doc_id` that links reach as `component_id`, and whether it is `kept`.
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one
-    shingle; a null or blank one has none and is linked with nothing.
+    shingle; a null or blank one has none and is linked with nothing. Rows that repeat an id get the same result, and
+    rows without one get none.
     """
-    return settle(documents.sparkSession, lambda: _group(texts(documents), similarity))
+    return settle(documents.sparkSession, lambda: _group(identified_texts(documents), similarity))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -64,8 +65,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(_sketch(documents, similarity))
     worded = sketches.where("n_shingles > 0")
-    classes = materialize(worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    members = _bucket_members(worded.join(classes.select("doc_id"), "doc_id", "left_semi"))
+    by_set = worded.groupBy("digest")
+    classes = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets")))
+    members = _bucket_members(classes)
     sets = materialize(_sets(documents, members, similarity))
 
     meetings = members.where("leader < doc_id").groupBy("doc_id", "leader").count()
@@ -99,9 +101,9 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return documents.mapInArrow(sketch, SKETCHES)
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
+def _bucket_members(classes: DataFrame) -> DataFrame:
     """The `doc_id`s in each `bucket` of more than one, with the bucket's `size` and its least id as `leader`."""
-    entries = materialize(sketches.select("doc_id", "buckets")).select("doc_id", F.explode("buckets").alias("bucket"))
+    entries = classes.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     return materialize(salted_join(entries, buckets.where("size > 1"), ["bucket"]))
 
@@ -117,7 +119,8 @@ def _sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": lists})
 
     ids = broadcast_if_small(materialize_counted(wanted.select("doc_id").distinct()))
-    return documents.join(ids, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles array<long>")
+    sets = documents.join(ids, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles array<long>")
+    return sets.dropDuplicates(["doc_id"])
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,7 +1,7 @@
 """Packing tokenised documents into sequences of a fixed capacity with little padding.
 
-Documents are cut only where they exceed the capacity. Only the histogram of the pieces' lengths is collected, and
-is answered with patterns and their repeat counts. A piece's rank among those of its length then tells its place.
+Documents are cut only where they exceed the capacity. Only the histogram of the pieces' lengths is collected, and is
+answered with patterns and their repeat counts. A piece's rank among those of its length then tells its place.
 """
 
 from collections import Counter
@@ -17,10 +17,10 @@ from airledger.llm.documents import quoted, texts
 from airledger.llm.packing_plan import Pattern, plan_patterns
 from airledger.llm.tokens import ID_TYPE, SharedTokenizer
 from airledger.operators.skew import BLOCKS_PER_TASK, task_count
+from airledger.scratch import materialize
 
 CAPACITY = 2048
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-KEY = ["doc_id", "start"]
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -37,7 +37,7 @@ def cut_pieces(documents: DataFrame, tokenizer: SharedTokenizer, capacity: int =
             owner = np.repeat(np.arange(len(totals)), counts)
             starts = spans(np.zeros_like(counts), counts) * capacity
             bounds = np.append(offsets[owner] + starts, len(ids))
-            columns = [doc_ids[owner], starts, np.diff(bounds), totals[owner], binary_array(ids, bounds)]
+            columns = [doc_ids.take(owner), starts, np.diff(bounds), totals[owner], binary_array(ids, bounds)]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return texts(documents).mapInArrow(cut, PIECES)
@@ -46,36 +46,39 @@ def cut_pieces(documents: DataFrame, tokenizer: SharedTokenizer, capacity: int =
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a `sequence_id` from 0 and an `offset` there, leaving no gaps. Its other columns are kept.
 
-    Pieces are unique in `doc_id` and `start`, and a `length` outside 1 to `capacity` is an error. They are read more
-    than once, so they should be materialised. Ranks are counted in blocks, since many pieces have the full length.
+    Every row is placed, also if it repeats another. A `length` outside 1 to `capacity` is an error. Ranks are counted
+    in blocks, since many pieces have the full length, and only the last join moves the other columns.
     """
     spark = pieces.sparkSession
-    n_blocks = BLOCKS_PER_TASK * task_count(spark)
-    blocked = pieces.select(*KEY, "length", F.pmod(F.xxhash64(*KEY), F.lit(n_blocks)).alias("block"))
+    carried = pieces.drop("sequence_id", "offset")
+    whole = F.struct(*map(quoted, carried.columns)).alias("piece")
+    # The numbers tell equal rows apart. They are written down before anything relies on them.
+    numbered = materialize(carried.select(F.monotonically_increasing_id().alias("number"), whole))
+    block = F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.lit(BLOCKS_PER_TASK * task_count(spark)))
+    blocked = numbered.select("number", "piece.doc_id", "piece.start", "piece.length", block.alias("block"))
     fits = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy(fits).count().collect():
+    for length, count in blocked.groupBy(fits).count().collect():
         histogram[length] = count
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
 
     sizes = blocked.groupBy("length", "block").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("block")) - F.col("count")
-    in_block = F.row_number().over(Window.partitionBy("length", "block").orderBy(*KEY)) - 1
+    in_block = F.row_number().over(Window.partitionBy("length", "block").orderBy("doc_id", "start", "number")) - 1
     ranked = blocked.join(sizes.withColumn("before", before).hint("shuffle_hash"), ["length", "block"])
-    ranked = ranked.select(*KEY, "length", (F.col("before") + in_block).alias("rank"))
+    ranked = ranked.select("number", "length", (F.col("before") + in_block).alias("rank"))
 
     # The number of slots depends on the capacity alone.
     slots = F.broadcast(spark.createDataFrame(_slots(plan_patterns(histogram))))
     turn = F.col("rank") - F.col("first_rank")
     places = ranked.join(slots, "length").where((turn >= 0) & (F.col("rank") < F.col("end_rank")))
     places = places.select(
-        *KEY,
+        "number",
         (F.col("first_sequence") + F.call_function("div", turn, F.col("copies"))).alias("sequence_id"),
         (F.col("first_offset") + turn % F.col("copies") * F.col("length")).alias("offset"),
     )
-    carried = pieces.drop("sequence_id", "offset")
-    return carried.join(places.hint("shuffle_hash"), KEY).select(*map(quoted, carried.columns), "sequence_id", "offset")
+    return numbered.join(places.hint("shuffle_hash"), "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger.llm import decontamination, language, line_dedup, near_dedup, packing, search, toxicity
 from airledger.llm.token_store import TokenStore
 from airledger.llm.tokens import SharedTokenizer, tokenizer_path
-from airledger.scratch import materialize, output_folder
+from airledger.scratch import output_folder
 from airledger.sources.inputs import table_path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -80,7 +80,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     tokenizer = SharedTokenizer(spark, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
     pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), tokenizer)
     digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(materialize(digested))
+    return packing.place_pieces(digested)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,12 +46,13 @@ def quantize(embedding: Column, scale: int = 256) -> Column:
 
 
 def build_pivot_table(vectors: DataFrame, n_pivots: int = PIVOTS) -> PivotTable:
-    """Index `vectors`, which have a unique `vec_id` and an integer array `vector`.
+    """Index `vectors`, which have a `vec_id` and an integer array `vector`. Rows that repeat an id count once.
 
-    Shorter vectors count as padded with zeros. Those that are null, hold a null, or are so long that a score would
-    not fit in 64 bits (a squared length from 9e18 up) take no part, as candidates or as queries.
+    Shorter vectors count as padded with zeros. Those that have no id, are null, hold a null, or are so long that a
+    score would not fit in 64 bits (a squared length from 9e18 up) take no part, as candidates or as queries.
     """
-    candidates = _usable(vectors).orderBy(F.xxhash64("vec_id")).limit(PIVOT_CANDIDATES).toArrow()
+    drawn = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(PIVOT_CANDIDATES)
+    candidates = _usable(vectors.join(F.broadcast(drawn), "vec_id", "left_semi")).toArrow().sort_by("vec_id")
     pivots = _far_apart(_matrix(candidates["vector"].combine_chunks()).astype(float), n_pivots)
     return PivotTable(*materialize_counted(_with_distances(vectors, pivots)), pivots)
 
@@ -97,7 +98,8 @@ def best_in_bound_order(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(square < 9e18)
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return typed.where(F.col("vec_id").isNotNull() & (square < 9e18)).dropDuplicates(["vec_id"])
 
 
 def _matrix(lists: pa.Array, width: int = 0) -> np.ndarray:

@@ -73,7 +73,8 @@ class TokenStore:
     def write(self, documents: DataFrame, tokenizer: SharedTokenizer, shard_bytes: int = SHARD_BYTES) -> None:
         """Tokenise and store all documents; a null or empty text is the end id alone, and no documents an empty store.
 
-        A location that holds a complete store is refused. One that a stopped run left behind is completed.
+        Rows without an id come first, and rows that repeat one are each stored. A location that holds a complete store
+        is refused. One that a stopped run left behind is completed.
         """
         uri, manifest = self.uri, Location(self.spark, self.uri) / "manifest.json"
         if manifest.exists():

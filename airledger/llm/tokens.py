@@ -46,7 +46,7 @@ class SharedTokenizer:
         self.end_id = end_id
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Inside a task: for each slice of documents, their `doc_id`s, all their ids, and each document's offset there.
 
         Every document ends with the end id, so a null or empty text is that id alone.
@@ -59,7 +59,7 @@ class SharedTokenizer:
             for start, length in slice_bounds(batch["text"], TEXT_BYTES):
                 ids, offsets = shared["encoder"].encode(batch["text"].slice(start, length))
                 ended = np.insert(ids, offsets[1:], self.end_id).astype(ID_TYPE, copy=False)
-                yield batch["doc_id"].slice(start, length).to_numpy(), ended, offsets + np.arange(length + 1)
+                yield batch["doc_id"].slice(start, length), ended, offsets + np.arange(length + 1)
 
 
 class PieceEncoder:

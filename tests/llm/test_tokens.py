@@ -100,7 +100,7 @@ def test_packed_pieces_tile_documents_and_sequences(spark, sample_dir):
 def test_sequences_hold_the_ids_of_odd_documents(spark):
     texts = [*ODD_TEXTS, *["same text"] * 40, prose(0, 3000)]
     pieces = cut_pieces(documents(spark, texts), SharedTokenizer(spark, tokenizer_path(PACKING_TOKENIZER)), 12)
-    placed = materialize(place_pieces(materialize(pieces), 12))
+    placed = materialize(place_pieces(pieces, 12))
     sequences = by_id(assemble_sequences(placed, 12, pad_id=7), "sequence_id")
     rebuilt = defaultdict(list)
     for piece in sorted(placed.collect(), key=lambda piece: piece.start):
