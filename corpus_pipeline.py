@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with the side tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`, and any others that came with them. `airledger.llm` says what
+becomes of rows that repeat an id or have none.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -15,7 +16,7 @@ from airledger.filesystem import Location
 from airledger.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from airledger.llm.queries import PACKING_TOKENIZER, read_table
 from airledger.llm.tokens import SharedTokenizer, tokenizer_path
-from airledger.scratch import materialize, output_folder, scratch_scope
+from airledger.scratch import output_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is the end id alone. `packing.assemble_sequences` turns the rows into padded sequences.
     """
     pieces = packing.cut_pieces(docs, SharedTokenizer(spark, tokenizer_path(PACKING_TOKENIZER)))
-    return packing.place_pieces(materialize(pieces)).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
