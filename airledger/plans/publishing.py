@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.filesystem import Location, WorkFolder
 from airledger.functions.arrays import slot_count
 from airledger.functions.file_names import DEFAULT_PREFIX, FileNaming
 from airledger.jobs.derived import HISTORY, SCREENED_DAILY, ScreenedSeries, StationHistory
@@ -136,7 +137,7 @@ def export_station_matrices(spark: SparkSession, data_dir: str, output: str | No
 
     Every run has its own new folder below `output`.
     """
-    folder = f"{output_folder(spark, output)}/export-{time.time_ns()}"
+    folder = WorkFolder(Location(spark, output_folder(spark, output)), f"export-{time.time_ns()}").uri
     export_matrices(station_days(read_checked_readings(spark, data_dir)), folder)
     exported = read_exported_days(spark, folder)
     return exported.withColumn("n_values", slot_count("hours"))
