@@ -5,6 +5,8 @@
    often, which joins up even a huge family of near copies with one comparison per member.
 3. A bucket whose members are now in one component is settled. In the others, small buckets compare the pairs that
    are still apart, and the members of crowded ones go through an exact prefix filter instead.
+4. A family of edits of one text can pass that filter pair by pair. Its members are first verified against the one
+   that is closest to the common text, which joins them up, and pairs within a component are never formed.
 
 No bucket is capped or dropped, and no link is accepted without its exact similarity.
 """
@@ -27,6 +29,8 @@ from airledger.scratch import Counted, materialize, materialize_counted, settle
 
 # Up to this size, the pairs of an unsettled bucket are fewer than the shingles of its members.
 SMALL_BUCKET = 8
+# If more pairs than this could meet at one shingle, it pays to join up families first. The result is the same.
+MANY_PAIRS = 10_000
 SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
 
 
@@ -76,10 +80,23 @@ def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:
     links = materialize(_verify(tried, sets, similarity))
     components = _components(links)
 
-    pairs = _unsettled_pairs(members, components, sets, similarity).join(tried, ["a", "b"], "left_anti")
-    more = materialize_counted(_verify(materialize(pairs), sets, similarity))
-    if more.count:
-        components = _components(links.union(more.rows))
+    def add_links(candidates: DataFrame) -> None:
+        nonlocal links, components
+        more = materialize_counted(_verify(materialize(candidates.distinct()), sets, similarity))
+        if more.count:
+            links = links.union(more.rows)
+            components = _components(links)
+
+    placed = _with_component(members, components)
+    pairs = _small_bucket_pairs(placed).join(tried, ["a", "b"], "left_anti")
+    unsettled = _crowded_members(placed)
+    if unsettled.count:
+        prefixes = _prefixes(sets.join(broadcast_if_small(unsettled), "doc_id"), similarity)
+        if _has_families(prefixes):
+            add_links(_hub_pairs(prefixes, similarity))
+            prefixes = _regroup(prefixes, components)
+        pairs = pairs.union(_prefix_pairs(prefixes, similarity))
+    add_links(pairs)
 
     labels = _with_component(classes, components).select("digest", F.col("component").alias("component_id"))
     grouped = salted_join(worded.drop("buckets"), labels, ["digest"]).select("doc_id", "n_shingles", "component_id")
@@ -154,25 +171,31 @@ def _with_component(rows: DataFrame, components: Counted) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _unsettled_pairs(members: DataFrame, components: Counted, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (`a` < `b`) from different components, among them every link that shares a bucket."""
-    placed = _with_component(members, components)
+def _small_bucket_pairs(placed: DataFrame) -> DataFrame:
+    """The pairs (`a` < `b`) that share a small bucket but not a component."""
     small = placed.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket")
     lists = small.agg(F.collect_list(F.struct("doc_id", "component")).alias("all"))
     direct = lists.select("all", F.explode("all").alias("x")).select("x", F.explode("all").alias("y"))
     apart = direct.where("x.component != y.component AND x.doc_id < y.doc_id")
-    pairs = apart.select("x.doc_id", "y.doc_id").toDF("a", "b")
+    return apart.select("x.doc_id", "y.doc_id").toDF("a", "b")
 
+
+def _crowded_members(placed: DataFrame) -> Counted:
+    """The `doc_id` and `component` of the members of all larger buckets that hold several components."""
     crowded = placed.where(F.col("size") > SMALL_BUCKET)
     mixed = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    unsettled = materialize_counted(lookup_join(crowded, mixed, ["bucket"]).select("doc_id", "component").distinct())
-    if unsettled.count:
-        pairs = pairs.union(_prefix_pairs(sets.join(broadcast_if_small(unsettled), "doc_id"), similarity))
-    return pairs.distinct()
+    return materialize_counted(lookup_join(crowded, mixed, ["bucket"]).select("doc_id", "component").distinct())
+
 
+def _holders(entries: DataFrame) -> DataFrame:
+    """The shingles that several components hold, with the number of those `holders` and the `largest` of them."""
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    by_shingle = entries.groupBy("shingle", "component").count().groupBy("shingle")
+    return by_shingle.agg(F.count("*").alias("holders"), largest).where("holders > 1")
 
-def _prefix_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from different components that can reach the threshold, by prefix and position filters (Xiao et al., 2008).
+
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each set at which a link to another component can begin (Xiao et al., 2008).
 
     Put all shingles in one order, those that the fewest components hold first. If the first shingle that two sets
     share leaves them `rest` shingles each, they share at most the lesser `rest`. Documents that only have a passage
@@ -180,26 +203,53 @@ def _prefix_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     sized = sets.withColumn("n", F.size("shingles").cast("long"))
     entries = sized.select("doc_id", "component", "n", F.explode("shingles").alias("shingle"))
-    holders = entries.groupBy("shingle", "component").count().groupBy("shingle")
-    largest = F.max(F.struct("count", "component"))["component"]
-    common = holders.agg(F.count("*").alias("holders"), largest.alias("largest")).where("holders > 1")
     # A shingle that only one component holds links nothing, and comes before all of these.
     rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")).cast("long")
-    ranked = salted_join(entries, common, ["shingle"]).withColumn("rest", rest)
-    prefixes = materialize(ranked.where(100 * F.col("rest") >= similarity.percent * F.col("n")))
+    ranked = salted_join(entries, _holders(entries), ["shingle"]).withColumn("rest", rest)
+    return materialize(ranked.where(100 * F.col("rest") >= similarity.percent * F.col("n")))
+
+
+def _regroup(prefixes: DataFrame, components: Counted) -> DataFrame:
+    """The same prefixes after some of their components have been joined."""
+    entries = _with_component(prefixes.select("doc_id", "n", "shingle", "rest"), components)
+    return materialize(salted_join(entries, _holders(entries), ["shingle"]))
+
+
+def _has_families(prefixes: DataFrame) -> bool:
+    outsiders = F.count_if(F.col("component") != F.col("largest"))
+    meetings = prefixes.groupBy("shingle").agg((outsiders * F.count("*")).alias("pairs"))
+    return meetings.where(F.col("pairs") > MANY_PAIRS).count() > 0
+
 
+def _entry() -> Column:
+    return F.struct("doc_id", "component", "n", "rest")
+
+
+def _possible_pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of the entries `x` and `y` that met at a shingle, the pairs (`a` < `b`) that could be a new link."""
+    x, y = F.col("x"), F.col("y")
+    possible = similarity.reached(F.least(x["rest"], y["rest"]), x["n"], y["n"]) & (x["component"] != y["component"])
+    ends = x["doc_id"], y["doc_id"]
+    return met.where(possible).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+
+
+def _hub_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each entry with one other at its shingle: the set that has the least of its own, and so resembles most."""
+    commonness = F.struct(F.col("rest") / F.col("n"), "n", "doc_id")
+    hubs = prefixes.groupBy("shingle").agg(F.max_by(_entry(), commonness).alias("y"))
+    return _possible_pairs(salted_join(prefixes.select("shingle", _entry().alias("x")), hubs, ["shingle"]), similarity)
+
+
+def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs from different components, among them every link."""
     # The smaller set of a link must reach the threshold even against a set of its own size.
     is_early = similarity.reached(F.col("rest"), F.col("n"), F.col("n"))
     in_largest = F.col("component") == F.col("largest")
-    x, y = F.col("x"), F.col("y")
-    possible = similarity.reached(F.least(x["rest"], y["rest"]), x["n"], y["n"]) & (x["component"] != y["component"])
 
     def side(name: str, condition: Column) -> DataFrame:
-        return prefixes.where(condition).select("shingle", F.struct("doc_id", "component", "n", "rest").alias(name))
+        return prefixes.where(condition).select("shingle", _entry().alias(name))
 
     # One end of every pair lies outside the largest component, so that component never meets itself.
     outsider_smaller = salted_join(side("x", F.lit(True)), side("y", is_early & ~in_largest), ["shingle"])
     outsider_larger = salted_join(side("x", is_early & in_largest), side("y", ~in_largest), ["shingle"])
-    ends = x["doc_id"], y["doc_id"]
-    met = outsider_smaller.union(outsider_larger).where(possible)
-    return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return _possible_pairs(outsider_smaller.union(outsider_larger), similarity)

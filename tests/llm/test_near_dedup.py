@@ -3,9 +3,9 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from airledger.llm import queries
+from airledger.llm import near_dedup, queries
 from airledger.llm.minhash import shingle_sets, super_minhash
-from airledger.llm.near_dedup import Similarity, _prefix_pairs, drop_near_duplicates, group_near_duplicates
+from airledger.llm.near_dedup import Similarity, _prefix_pairs, _prefixes, drop_near_duplicates, group_near_duplicates
 from tests.llm.support import ODD_TEXTS, by_id, document_rows, documents, prose, stated_result, write_tables
 from tests.support import assert_same_table
 
@@ -60,6 +60,21 @@ def test_crowded_buckets_chains_and_the_threshold_match_sql(spark, tmp_path, mon
     assert_same_table(queries.near_duplicate_groups(spark, data_dir), stated_result("near_duplicate_groups", data_dir))
 
 
+def test_a_family_of_edits_is_joined_up_without_forming_its_pairs(spark, tmp_path, monkeypatch):
+    # Most of these are too far from each other, but all are close to one whose edit is at an end.
+    words, formed = prose(7, 50).split(), []
+    texts = [" ".join([*words[:at], f"edit{n}", *words[at + 1 :]]) for n, at in enumerate([*range(5, 45)] * 10 + [49])]
+
+    def counted(*arguments):
+        formed.append(_prefix_pairs(*arguments).count())
+        return _prefix_pairs(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_prefix_pairs", counted)
+    data_dir = write_tables(tmp_path, documents=document_rows(texts))
+    assert_same_table(queries.near_duplicate_groups(spark, data_dir), stated_result("near_duplicate_groups", data_dir))
+    assert len(formed) == 1 and formed[0] < len(texts)
+
+
 def test_prefix_filter_loses_no_link_and_pairs_no_mere_passage(spark):
     draw = random.Random(5)
     sets = [set(draw.sample(range(14), draw.randint(6, 14))) for _ in range(60)]
@@ -67,7 +82,7 @@ def test_prefix_filter_loses_no_link_and_pairs_no_mere_passage(spark):
     component = [0 if number < 25 else number for number in range(len(sets))]
     rows = [(number, component[number], sorted(own)) for number, own in enumerate(sets)]
     frame = spark.createDataFrame(rows, "doc_id long, component long, shingles array<long>")
-    pairs = set(map(tuple, _prefix_pairs(frame, Similarity()).collect()))
+    pairs = set(map(tuple, _prefix_pairs(_prefixes(frame, Similarity()), Similarity()).collect()))
     links = {
         (a, b)
         for b in range(len(sets))
