@@ -69,14 +69,29 @@ def median(values: Column) -> Column:
     return bind(F.sort_array(values), middle)
 
 
-def carry_forward(values: Column) -> Column:
-    """Replace each null by the last value before it, in time proportional to the array's length."""
-    positions = F.transform(values, lambda value, index: F.when((index == 0) | value.isNotNull(), index))
+def map_sections(
+    values: Column, opens: Callable[[Column, Column], Column], describe: Callable[[Column, Column], Column]
+) -> Column:
+    """Cut an array before each element where `opens(element, index)`, and give `describe(start, length)` per section.
+
+    Elements before the first cut belong to no section.
+    """
+    positions = F.transform(values, lambda value, index: F.when(opens(value, index), index))
 
-    def repeat_each(starts: Column) -> Column:
-        def stretch(start: Column, index: Column) -> Column:
-            return F.array_repeat(values[start], F.coalesce(F.get(starts, index + 1), F.size(values)) - start)
+    def describe_each(starts: Column) -> Column:
+        def section(start: Column, index: Column) -> Column:
+            return describe(start, F.coalesce(F.get(starts, index + 1), F.size(values)) - start)
 
-        return F.flatten(F.transform(starts, stretch))
+        return F.transform(starts, section)
 
-    return bind(F.array_compact(positions), repeat_each)
+    return bind(F.array_compact(positions), describe_each)
+
+
+def carry_forward(values: Column) -> Column:
+    """Replace each null by the last value before it, in time proportional to the array's length."""
+    stretches = map_sections(
+        values,
+        lambda value, index: (index == 0) | value.isNotNull(),
+        lambda start, length: F.array_repeat(values[start], length),
+    )
+    return F.flatten(stretches)

@@ -1,13 +1,13 @@
 """Audits of the raw files: what the refresh reads, what it throws away, and where it is misled."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.arrays import per_hour
+from airledger.functions.arrays import bind, carry_forward, map_sections, per_hour
 from airledger.functions.clock import hour_number, hour_start
 from airledger.functions.file_names import STATION_FILE, FileNaming
 from airledger.functions.matrix_text import cell_value, hour_cells, is_missing
-from airledger.operators.matrix import dated_values, first_per_hour, has_hour_cells, line_date, matrix_lines
+from airledger.operators.matrix import dated_values, has_hour_cells, hour_winners, line_date, line_list, matrix_lines
 from airledger.operators.records import STATION_DAY, record_time
 from airledger.operators.skew import lookup_join
 from airledger.scratch import materialize
@@ -47,103 +47,105 @@ def rejected_cells(files: DataFrame) -> DataFrame:
 
 
 def parse_report(files: DataFrame) -> DataFrame:
-    """Account for every line and cell of each station file, and for how many of its readings become records."""
-    cells, hours = F.col("cells"), F.col("hours")
-    hours_read = F.array_compact(F.transform(hours, lambda aqi, hour: F.when(aqi.isNotNull(), hour)))
-    lines = materialize(
+    """Account for every line and cell of each station file, and for how many of its readings become records.
+
+    The files are parsed once: one aggregation totals each file and finds the winners of each station day.
+    """
+    cells, path, winners = F.col("cells"), F.col("path"), F.col("winners")
+    hours_read = F.array_compact(F.transform("hours", lambda aqi, hour: F.when(aqi.isNotNull(), hour)))
+    lines = (
         matrix_lines(files)
-        .select(
-            "path",
-            "station",
-            "line_no",
-            line_date().alias("date"),
-            F.when(has_hour_cells(), hour_cells(F.col("text"))).alias("cells"),
-        )
+        .withColumns({"date": line_date(), "cells": F.when(has_hour_cells(), hour_cells(F.col("text")))})
+        .withColumn("hours", F.when(F.col("date").isNotNull(), F.transform(cells, cell_value)))
+        .withColumn("read", hours_read)
         .withColumns(
             {
+                "n_lines": F.lit(1),
                 "n_cells": F.array_size(cells),
                 "n_missing": F.array_size(F.filter(cells, is_missing)),
-                "hours": F.when(F.col("date").isNotNull(), F.transform(cells, cell_value)),
+                "n_readings": F.array_size("read"),
+                "first_hour": hour_number("date", F.array_min("read")),
+                "last_hour": hour_number("date", F.array_max("read")),
             }
         )
-        .drop("cells")
-    )
-    read = lines.withColumn("read", hours_read).select(
-        "path",
-        "station",
-        F.lit(1).alias("n_lines"),
-        "n_cells",
-        "n_missing",
-        F.array_size("read").alias("n_readings"),
-        hour_number("date", F.array_min("read")).alias("first_hour"),
-        hour_number("date", F.array_max("read")).alias("last_hour"),
-    )
-    kept = (
-        first_per_hour(lines.where(hours.isNotNull()), STATION_DAY, ["path", "line_no"])
-        .select("station", F.explode("winners.path").alias("path"), F.lit(1).alias("n_kept"))
-        .where(F.col("path").isNotNull())
     )
-    # Listing the files themselves gives empty ones a row; one union and one aggregation stand in for two outer joins.
-    facts = files.select("path", "station")
-    for part in (read, kept):
-        facts = facts.unionByName(part, allowMissingColumns=True)
-    counts = ["n_lines", "n_cells", "n_missing", "n_readings", "n_kept"]
-    totals = facts.groupBy("path", "station").agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
-        hour_start(F.min("first_hour")).alias("first_ts"),
-        hour_start(F.max("last_hour")).alias("last_ts"),
-    )
-    n_rejected = (F.col("n_cells") - F.col("n_missing") - F.col("n_readings")).alias("n_rejected")
-    return totals.select("path", "station", *counts[:-1], n_rejected, "n_kept", "first_ts", "last_ts")
-
-
-def misfiled_blocks(files: DataFrame) -> DataFrame:
-    """Places where the day numbers start again without a header, so that a month is filed under the one before.
-
-    `suspect_head` is the unrecognised line in between, such as `Jun-2021`.
-    """
-    kind, line_no, day = F.col("kind"), F.col("line_no"), F.col("day")
-    in_file = Window.partitionBy("path").orderBy("line_no")
-    is_day = (kind == "day") & day.between(1, LAST_DAY)
-    day_lines = (
-        matrix_lines(files)
-        .select("path", "station", "line_no", "kind", "head", "month", F.col("head").try_cast("int").alias("day"))
-        .where(is_day | kind.isin("year", "month", "other"))
-        .withColumns(
-            {
-                "header_line": F.max(F.when(kind.isin("year", "month"), line_no)).over(in_file),
-                "stray": F.last(F.when(kind == "other", F.struct("line_no", "head")), True).over(in_file),
-            }
+    counts = ["n_lines", "n_cells", "n_missing", "n_readings"]
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
+    totals |= {"first_hour": F.min("first_hour"), "last_hour": F.max("last_hour")}
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    is_file = path.isNotNull()
+    facts = (
+        lines.groupingSets([["station", "path"], STATION_DAY], *STATION_DAY, "path")
+        .agg(hour_winners(["path", "line_no"]), *aggregates)
+        .withColumn("winners", F.when(~is_file, F.array_compact("winners.path")))
+        .select(
+            F.explode(F.coalesce(F.array_distinct(winners), F.array(path))).alias("path"),
+            "station",
+            "winners",
+            *[F.when(is_file, F.col(name)).alias(name) for name in totals],
         )
-        .where(is_day)
-        .withColumn("previous", F.lag(F.struct("line_no", "day")).over(in_file))
-    )
-    previous, stray = F.col("previous"), F.col("stray")
-    restarts = (previous["line_no"] > F.col("header_line")) & (day < previous["day"])
-    opening = F.struct(
-        "month",
-        "day",
-        previous["day"].alias("previous_day"),
-        F.when(stray["line_no"] > previous["line_no"], stray["head"]).alias("suspect_head"),
+        .withColumn("n_kept", F.array_size(winners) - F.array_size(F.array_remove(winners, path)))
     )
     return (
-        day_lines.withColumn("restart_line", F.max(F.when(restarts, line_no)).over(in_file))
-        .where(F.col("restart_line") > F.col("header_line"))
-        .groupBy("path", "station", "restart_line")
-        .agg(F.min_by(opening, "line_no").alias("opening"), F.count("*").alias("n_day_lines"))
+        # Listing the files themselves gives empty ones a row.
+        facts.unionByName(files.select("path", "station"), allowMissingColumns=True)
+        .groupBy("path", "station")
+        .agg(*aggregates, F.coalesce(F.sum("n_kept"), F.lit(0)).alias("n_kept"))
         .select(
             "path",
-            F.col("restart_line").alias("line_no"),
             "station",
-            "opening.month",
-            "opening.day",
-            "opening.previous_day",
-            "n_day_lines",
-            "opening.suspect_head",
+            *counts,
+            (F.col("n_cells") - F.col("n_missing") - F.col("n_readings")).alias("n_rejected"),
+            "n_kept",
+            hour_start(F.col("first_hour")).alias("first_ts"),
+            hour_start(F.col("last_hour")).alias("last_ts"),
         )
     )
 
 
+def _is_header(line: Column) -> Column:
+    return line["kind"].isin("year", "month")
+
+
+def _day(line: Column) -> Column:
+    """The day of the month that a day line states, whether or not it exists; null for any other line."""
+    return F.when(line["kind"] == "day", line["head"].try_cast("int"))
+
+
+def misfiled_blocks(files: DataFrame) -> DataFrame:
+    """Places where the day numbers start again without a header, so that a month is filed under the one before.
+
+    `suspect_head` is the unrecognised line in between, such as `Jun-2021`. Nothing is shuffled.
+    """
+
+    def blocks(lines: Column, marks: Column) -> Column:
+        def opens(line: Column, index: Column) -> Column:
+            return _is_header(line) | (_day(line) < _day(F.get(marks, index - 1)))
+
+        def block(start: Column, length: Column) -> Column:
+            line, previous = marks[start], F.get(marks, start - 1)
+            between = F.slice(lines, previous["line_no"] + 1, line["line_no"] - previous["line_no"] - 1)
+            stray = F.try_element_at(F.filter(between, lambda other: other["kind"] == "other"), F.lit(-1))
+            restart = F.struct(
+                line["line_no"].alias("line_no"),
+                line["month"].alias("month"),
+                _day(line).alias("day"),
+                _day(previous).alias("previous_day"),
+                length.cast("long").alias("n_day_lines"),
+                stray["head"].alias("suspect_head"),
+            )
+            return F.when(~_is_header(line), restart)
+
+        return F.array_compact(map_sections(marks, opens, block))
+
+    def in_file(lines: Column) -> Column:
+        considered = F.filter(lines, lambda line: _is_header(line) | _day(line).between(1, LAST_DAY))
+        return bind(considered, lambda marks: blocks(lines, marks))
+
+    found = files.select("path", "station", F.inline(bind(line_list(F.col("content")), in_file)))
+    return found.select("path", "line_no", "station", "month", "day", "previous_day", "n_day_lines", "suspect_head")
+
+
 def duplicate_files(files: DataFrame) -> DataFrame:
     """The non-empty station files whose content is stored more than once, found by its SHA-256 digest."""
     digest, size = F.sha2("content", 256).alias("digest"), F.octet_length("content").cast("long").alias("size_bytes")
@@ -222,58 +224,48 @@ def contradicting_years(files: DataFrame) -> DataFrame:
     """The month headers, such as `May-21`, whose year is neither that of the last `Year` line nor the one after.
 
     The refresh believes them, so the `n_day_lines` below are published under that year, or lost if it is no valid year.
+    Nothing is shuffled.
     """
-    kind, year = F.col("kind"), F.col("year")
-    in_file = Window.partitionBy("path").orderBy("line_no")
-    is_header = kind.isin("year", "month")
-    headers = (
-        matrix_lines(files)
-        .where(is_header | (kind == "day"))
-        .select("path", "station", "line_no", "kind", "head", "year")
-        .withColumns(
-            {
-                "header_line": F.max(F.when(is_header, F.col("line_no"))).over(in_file),
-                "stated_year": F.last(F.when(kind == "year", year), ignorenulls=True).over(in_file),
-            }
-        )
-        .withColumn("n_day_lines", F.count_if(kind == "day").over(Window.partitionBy("path", "header_line")))
-    )
-    return headers.where((kind == "month") & ~(year - F.col("stated_year").cast("long")).between(0, 1)).select(
-        "path", "line_no", "station", "head", "year", "stated_year", "n_day_lines"
-    )
+
+    def contradictions(marks: Column, stated: Column) -> Column:
+        def header(start: Column, length: Column) -> Column:
+            line = marks[start]
+            fields = [line[name].alias(name) for name in ("line_no", "head", "year")]
+            n_day_lines = (length - 1).cast("long").alias("n_day_lines")
+            found = F.struct(*fields, stated[start].alias("stated_year"), n_day_lines)
+            return F.when(~(line["year"] - stated[start].cast("long")).between(0, 1), found)
+
+        return F.array_compact(map_sections(marks, lambda line, _: _is_header(line), header))
+
+    def in_file(marks: Column) -> Column:
+        years = F.transform(marks, lambda line: F.when(line["kind"] == "year", line["year"]))
+        return bind(bind(years, carry_forward), lambda stated: contradictions(marks, stated))
+
+    considered = F.filter(line_list(F.col("content")), lambda line: _is_header(line) | (line["kind"] == "day"))
+    found = files.select("path", "station", F.inline(bind(considered, in_file)))
+    return found.select("path", "line_no", "station", "head", "year", "stated_year", "n_day_lines")
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
-    """The station files that give no reading at all, each with the most likely cause."""
-    text = F.col("text")
-    has_reading = F.col("date").isNotNull() & F.exists(hour_cells(text), lambda cell: cell_value(cell).isNotNull())
-    signs = (
-        matrix_lines(files)
-        .withColumn("date", line_date())
-        .groupBy("path")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.bool_or(has_reading).alias("has_reading"),
-            F.bool_or(F.col("kind") != "blank").alias("has_text"),
-            F.bool_or(F.col("head").startswith("<")).alias("has_markup"),
-            F.bool_or(text.rlike(r"^[0-9]+[;\t]")).alias("has_other_delimiter"),
-            F.bool_or(has_hour_cells()).alias("has_day_lines"),
-            F.bool_or(F.col("kind") == "day").alias("has_headers"),
-            F.bool_or(F.col("date").isNotNull()).alias("has_dates"),
+    """The station files that give no reading at all, each with the most likely cause. Nothing is shuffled."""
+
+    def is_dated(line: Column) -> Column:
+        return line_date(line).isNotNull()
+
+    def has_reading(line: Column) -> Column:
+        return is_dated(line) & F.exists(hour_cells(line["text"]), lambda cell: cell_value(cell).isNotNull())
+
+    def fault(lines: Column) -> Column:
+        cause = (
+            F.when(F.forall(lines, lambda line: line["kind"] == "blank"), "empty")
+            .when(F.exists(lines, lambda line: line["head"].startswith("<")), "markup")
+            .when(F.exists(lines, lambda line: line["text"].rlike(r"^[0-9]+[;\t]")), "wrong_delimiter")
+            .when(~F.exists(lines, lambda line: has_hour_cells(line)), "no_day_lines")
+            .when(~F.array_contains(lines["kind"], "day"), "no_header")
+            .when(~F.exists(lines, is_dated), "bad_dates")
+            .otherwise("no_values")
         )
-    )
-    cause = (
-        F.when(~F.coalesce("has_text", F.lit(False)), "empty")
-        .when(F.col("has_markup"), "markup")
-        .when(F.col("has_other_delimiter"), "wrong_delimiter")
-        .when(~F.col("has_day_lines"), "no_day_lines")
-        .when(~F.col("has_headers"), "no_header")
-        .when(~F.col("has_dates"), "bad_dates")
-        .otherwise("no_values")
-    )
-    return (
-        files.select("path", "station")
-        .join(signs, "path", "left")
-        .where(~F.coalesce("has_reading", F.lit(False)))
-        .select("path", "station", cause.alias("cause"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
-    )
+        found = F.struct(cause.alias("cause"), F.size(lines).cast("long").alias("n_lines"))
+        return F.when(~F.exists(lines, has_reading), F.array(found))
+
+    return files.select("path", "station", F.inline(bind(line_list(F.coalesce("content", F.lit(""))), fault)))

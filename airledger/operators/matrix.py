@@ -24,13 +24,7 @@ def station_files(files: DataFrame, naming: FileNaming = FileNaming()) -> DataFr
     return files.where(naming.status(path) == STATION_FILE).withColumn("station", naming.station(path))
 
 
-def matrix_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file, with the file's columns in place of its content.
-
-    Adds `line_no` (from 1), `text`, `head` (the first cell), `kind`, and the `year` and `month` in force after the
-    line. A line is `blank`, a `year` or `month` header, a `day`, an `orphan` (a day above the headers) or `other`.
-    """
-    line = F.col("line")
+def _line_fields(line: Column, index: Column) -> list[Column]:
     head = line["own"]["head"]
     kind = (
         F.when(head == "", "blank")
@@ -40,26 +34,45 @@ def matrix_lines(files: DataFrame) -> DataFrame:
         .when(line["year"].isNull() | line["month"].isNull(), "orphan")
         .otherwise("day")
     )
-    carried = [name for name in files.columns if name != "content"]
-    return files.select(*carried, F.posexplode(dated_lines(F.col("content"))).alias("index", "line")).select(
-        *carried,
-        (F.col("index") + 1).alias("line_no"),
+    return [
+        (index + 1).alias("line_no"),
         line["text"].alias("text"),
         head.alias("head"),
         kind.alias("kind"),
         line["year"].alias("year"),
         line["month"].alias("month"),
-    )
+    ]
 
 
-def has_hour_cells() -> Column:
-    """Whether a row of `matrix_lines` is laid out as a day, dated or not."""
-    return F.col("kind").isin("day", "orphan")
+def matrix_lines(files: DataFrame) -> DataFrame:
+    """One row per line of each file, with the file's columns in place of its content.
+
+    Adds `line_no` (from 1), `text`, `head` (the first cell), `kind`, and the `year` and `month` in force after the
+    line. A line is `blank`, a `year` or `month` header, a `day`, an `orphan` (a day above the headers) or `other`.
+    """
+    carried = [name for name in files.columns if name != "content"]
+    lines = files.select(*carried, F.posexplode(dated_lines(F.col("content"))).alias("index", "line"))
+    return lines.select(*carried, *_line_fields(F.col("line"), F.col("index")))
+
+
+def line_list(content: Column) -> Column:
+    """The `matrix_lines` of one file as an array, so that lines can be compared with each other without a shuffle."""
+    return F.transform(dated_lines(content), lambda line, index: F.struct(*_line_fields(line, index)))
+
+
+def _field(line: Column | None, name: str) -> Column:
+    return F.col(name) if line is None else line[name]
 
 
-def line_date() -> Column:
-    """The date of a row of `matrix_lines`; null unless it is a day that exists."""
-    return F.when(F.col("kind") == "day", valid_date(F.col("year"), F.col("month"), F.col("head").try_cast("int")))
+def has_hour_cells(line: Column | None = None) -> Column:
+    """Whether a row of `matrix_lines`, or a `line` of `line_list`, is laid out as a day, dated or not."""
+    return _field(line, "kind").isin("day", "orphan")
+
+
+def line_date(line: Column | None = None) -> Column:
+    """The date of a row of `matrix_lines`, or of a `line` of `line_list`; null unless it is a day that exists."""
+    kind, year, month, head = (_field(line, name) for name in ("kind", "year", "month", "head"))
+    return F.when(kind == "day", valid_date(year, month, head.try_cast("int")))
 
 
 def dated_values(lines: DataFrame) -> DataFrame:
@@ -78,14 +91,18 @@ def matrix_readings(files: DataFrame) -> DataFrame:
     return readings.select("path", "line_no", record_time().alias("timestamp"), "station", "aqi")
 
 
-def first_per_hour(values: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Merge rows of `dated_values` hour by hour, keeping the value that comes first by `precedence`.
+def hour_winners(precedence: Sequence[str]) -> Column:
+    """An aggregate over rows of `dated_values`: for each hour, the value that comes first by `precedence`.
 
     Gives `winners`, 24 structs of the precedence columns and `aqi`. An empty cell never hides another row's value.
     """
     candidate = f"struct({', '.join(precedence)}, get(hours, {{hour}}) AS aqi)"
-    winner = f"min(if(get(hours, {{hour}}) IS NULL, NULL, {candidate}))"
-    return values.groupBy(*keys).agg(per_hour(winner).alias("winners"))
+    return per_hour(f"min(if(get(hours, {{hour}}) IS NULL, NULL, {candidate}))").alias("winners")
+
+
+def first_per_hour(values: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Merge the rows of `dated_values` that share `keys` into their `hour_winners`."""
+    return values.groupBy(*keys).agg(hour_winners(precedence))
 
 
 def matrix_days(files: DataFrame) -> DataFrame:

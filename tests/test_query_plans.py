@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from airledger.operators import file_audit
 from airledger.operators.matrix import matrix_days, matrix_readings, station_files
 from airledger.plans import reports
 from airledger.plans.shared import load_daily
@@ -32,6 +33,21 @@ def test_files_are_parsed_once_without_python_or_a_shuffle(spark, sample_dir, ca
         assert sum("makeValid" in line for line in plan.splitlines()) == 1
 
 
+@pytest.mark.parametrize(
+    ("audit", "expected_shuffles"),
+    [
+        (file_audit.misfiled_blocks, 0),
+        (file_audit.contradicting_years, 0),
+        (file_audit.unreadable_files, 0),
+        (file_audit.parse_report, 2),
+    ],
+)
+def test_audits_parse_each_file_once_and_shuffle_no_lines(spark, sample_dir, capsys, audit, expected_shuffles):
+    plan = plan_of(audit(station_files(read_bronze_files(spark, sample_dir))), capsys)
+    assert shuffles(plan) == expected_shuffles and "Window" not in plan
+    assert sum("makeValid" in line for line in plan.splitlines()) == 1
+
+
 @pytest.mark.parametrize("pipeline", [reports.rolling_means, reports.calendar_rollup, reports.district_daily_index])
 def test_reports_scan_the_feed_once_and_use_no_single_partition(spark, sample_dir, capsys, pipeline):
     plan = plan_of(pipeline(spark, sample_dir), capsys)
