@@ -25,6 +25,8 @@ SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？।"]
 BIAS = -7.0
 # A word enters the lexicon if the counts suggest that it alone makes a document toxic with this probability.
 MIN_PRIOR = 0.05
+# Toxic documents share rare words by chance, so the odds against a word are the number of examples to this power.
+SCEPTICISM = 1.5
 # The standard deviation of a weight around what the counts suggest.
 PRIOR_SPREAD = 3.0
 STEPS, STEP_SIZE = 200, 0.15
@@ -159,8 +161,7 @@ def _screen(examples: DataFrame, model: ToxicityModel, rate: float, n_documents:
     n, toxic = F.sum("n"), F.sum("toxic")
     share = (toxic + rate) / (n + 1)
     evidence = toxic * F.log(share / rate) + (n - toxic) * F.log((1 - share) / (1 - rate))
-    # Any two toxic documents share some rare word by chance, so the prior odds fall with the number of pairs.
-    belief = 1 / (1 + float(n_documents) ** 2 * F.exp(-evidence))
+    belief = 1 / (1 + float(n_documents) ** SCEPTICISM * F.exp(-evidence))
     priors = counts.agg((belief * (share - rate) / (1 - rate)).alias("prior")).where(F.col("prior") >= MIN_PRIOR)
     found = priors.orderBy(F.desc("prior"), "word").limit(limit).toArrow()
     prior = np.minimum(found["prior"].to_numpy(), 1 - MIN_PRIOR)
