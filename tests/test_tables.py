@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from airledger import scratch
+from airledger.filesystem import WorkFolder
 from airledger.jobs.maintain import IncrementalDaily, compact, merge_readings
 from airledger.operators.records import as_records
 from airledger.schemas import PRIOR_RECORDS, READINGS
@@ -112,10 +113,12 @@ def test_incremental_daily_rewrites_only_touched_months_and_keeps_other_stations
     assert february in data_files(tmp_path / "aqi/daily")
 
 
-def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
-    shared = scratch.shared_folder(spark)
-    before = shared.names()
+def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark, monkeypatch):
+    # Other sessions may write to the shared folder meanwhile, so the test takes a part of it for itself.
+    shared = WorkFolder(scratch.shared_folder(spark), "test")
+    shared.remove_at_exit()
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: shared)
     with scratch.scratch_scope(spark):
         rows, count = scratch.materialize_counted(spark.range(5))
         assert count == 5 and f"{shared.qualified().partition(':')[2]}/" in rows.inputFiles()[0]
-    assert set(shared.names()) <= set(before)
+    assert not shared.names()
