@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from airledger.models.kmeans import as_matrix, draw_vectors, lloyd_step, nearest_centre, squared_distances, with_cluster
 from airledger.operators.records import STATION_DAY, complete_days
-from airledger.operators.skew import lookup_join
+from airledger.operators.skew import lookup_join, spread
 from airledger.schemas import DOUBLE, INT, STRING, combine, optional
 from airledger.scratch import materialize, materialize_counted
 from airledger.sources.frames import empty_frame
@@ -117,8 +117,9 @@ def _meet(
         return copied.select(*[F.col(name).alias(name) for name in (*rows.columns, "left", "right")])
 
     block = [key, "left", "right"]
-    sides = placed(left, "left", "right").groupBy(*block), placed(right, "right", "left").groupBy(*block)
-    return sides[0].cogroup(sides[1]).applyInArrow(work, schema)
+    # A block costs the product of its sides, so even a small shuffle has to use all tasks.
+    sides = spread(placed(left, "left", "right"), *block), spread(placed(right, "right", "left"), *block)
+    return sides[0].groupBy(*block).cogroup(sides[1].groupBy(*block)).applyInArrow(work, schema)
 
 
 def _earliest(rows: DataFrame, key: str, k: int) -> DataFrame:
