@@ -11,16 +11,19 @@ SLICE_BYTES = 1 << 20
 
 
 def slice_bounds(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """The start and length of consecutive slices of a text or binary array, each of about `limit` bytes."""
-    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy() + 1, dtype=np.int64)
+    """The start and length of consecutive slices of texts or lists, each of about `limit` bytes or elements."""
+    sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy() + 1, dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
     return zip(starts.tolist(), np.diff(starts, append=len(values)).tolist(), strict=True)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches that each hold about `SLICE_BYTES` of `column`."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches that each hold about `limit` bytes or elements of `column`."""
     for batch in batches:
-        for start, length in slice_bounds(batch[column]):
+        for start, length in slice_bounds(batch[column], limit):
             yield batch.slice(start, length)
 
 
@@ -72,3 +75,13 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_array(owners: np.ndarray, n_rows: int, values: pa.Array | np.ndarray) -> pa.Array:
     """One list per row, from values that are sorted by the row that owns them."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_rows + 1)).astype(np.int32), values)
+
+
+def lists_of(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
+    """Consecutive lists of these lengths."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of some lists of numbers, with nulls as empty, and all their values."""
+    return lists.value_lengths().fill_null(0).to_numpy(), lists.flatten().to_numpy()

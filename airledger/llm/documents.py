@@ -16,6 +16,11 @@ def texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def valid_texts(documents: DataFrame) -> DataFrame:
+    """The `texts` with null as empty and invalid bytes as U+FFFD, which is what tokenizers can be given."""
+    return texts(documents).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+
+
 def identified_texts(documents: DataFrame) -> DataFrame:
     """The `texts` that have an id, for operators that refer to documents by it."""
     return texts(documents).where(F.col("doc_id").isNotNull())

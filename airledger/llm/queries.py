@@ -9,7 +9,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import decontamination, language, line_dedup, near_dedup, packing, search, toxicity
+from airledger.llm import alignment, decontamination, language, line_dedup, near_dedup, packing, search, toxicity
+from airledger.llm.collocations import mine_collocations
+from airledger.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
+from airledger.llm.token_spans import ByteLevelSpans, PieceSpans
 from airledger.llm.token_store import TokenStore
 from airledger.llm.tokens import SharedTokenizer, tokenizer_path
 from airledger.scratch import output_folder
@@ -17,6 +20,8 @@ from airledger.sources.inputs import table_path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 PACKING_TOKENIZER, STORE_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+COLLOCATIONS_PER_LANGUAGE = 2000
 # Every so many vectors are queries, and each gets so many neighbours.
 QUERY_STRIDE, NEIGHBOURS = 50, 5
 
@@ -99,3 +104,32 @@ def stored_tokens(
     tokenizer = SharedTokenizer(spark, tokenizer_path(STORE_TOKENIZER, tokenizer_dir))
     store.write(read_table(spark, data_dir, "documents"), tokenizer)
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens with its SentencePiece tokens, and tell how usual its links are."""
+    a = ByteLevelSpans(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+    b = PieceSpans(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    linked = alignment.link_tokens(alignment.align_tokens(read_table(spark, data_dir, "documents"), a, b))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("listing", 256)).otherwise("")
+    scored = alignment.score_links(linked.withColumn("groups_sha256", digest).drop("listing"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases, with the counts of the phrase (`a`), of its parts and of all words."""
+    found = mine_collocations(read_table(spark, data_dir, "documents"), COLLOCATIONS_PER_LANGUAGE)
+    named = found.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r"})
+    return named.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again, with digests of the ids and the text."""
+    model = PieceModel(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    ids = F.col("ids")
+    return encode_texts(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(ids, model), 256).alias("decoded_sha256"),
+    )

@@ -31,6 +31,18 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(3, 7))) for _ in range(n_words))
 
 
+def jumble(seed: int, count: int) -> list[str]:
+    """Short texts thrown together from everything that tokenizers treat specially."""
+    parts = [*"ab .,'\n\t\r1é你😀𝔘", *"\u00a0\u2003\u3000\u0085\u0301\ufffd\x00\x1c", " ", "   ", "'s", "the", "</s>"]
+    draw = random.Random(seed)
+    return ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(count)]
+
+
+def sample_texts(data_dir: str) -> dict[int, str | None]:
+    rows = pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"])
+    return dict(zip(*rows.to_pydict().values(), strict=True))
+
+
 def document_rows(texts: Iterable[str | None], langs: Sequence[str | None] = ()) -> list[tuple]:
     return [
         (number, text, langs[number] if number < len(langs) else None, None, text and len(text) or None)
