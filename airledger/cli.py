@@ -20,9 +20,13 @@ from airledger.schemas import READINGS, SchemaMismatch, check_columns
 from airledger.scratch import scratch_scope
 from airledger.sources.bronze import BronzeNotReady
 from airledger.sources.silver import PublishReport, Silver, StationNameTooLong
+from airledger.sources.swaps import UnfinishedSwap
 
 log = logging.getLogger(__name__)
 
+# These are reported in one line, without a traceback.
+KNOWN_PROBLEMS = (FileNotFoundError, BronzeNotReady, SchemaMismatch, StationNameTooLong, ForeignTable, UnfinishedSwap)
+
 
 def _print_ingest(report: IngestReport) -> None:
     for file in report.paths.toLocalIterator():
@@ -78,6 +82,12 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Finish the change that a stopped job left half done, so that the tables can be read again."""
+    Silver(spark, options.silver).recover()
+    return 0
+
+
 def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check that the daily table follows from the hourly one, and list the months in which it does not."""
     silver = Silver(spark, options.silver)
@@ -127,6 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("daily", _daily, [*delivery, "--silver", "--quiet-seconds", "--timeout-seconds"]),
         ("merge", _merge, ["--readings", "--silver"]),
         ("compact", _compact, ["--silver"]),
+        ("recover", _recover, ["--silver"]),
         ("verify", _verify, ["--silver"]),
         ("run", _run, ["name", "--data", "--output"]),
     ]:
@@ -154,6 +165,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             return options.action(spark, options)
-    except (FileNotFoundError, BronzeNotReady, SchemaMismatch, StationNameTooLong, ForeignTable) as problem:
+    except KNOWN_PROBLEMS as problem:
         print(f"airledger {options.command}: {problem}", file=sys.stderr)
         return 1

@@ -38,6 +38,17 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def merge_into(self, target: "Location") -> None:
+        """Move whatever of this file or folder is not at `target` yet, so that a move that stopped can be resumed."""
+        if not target.exists():
+            self.move_to(target)
+        elif self._fs.getFileStatus(self._path).isDirectory():
+            for name in self.names():
+                (self / name).merge_into(target / name)
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it is absent."""
         if not self.exists():
@@ -85,7 +96,7 @@ class WorkFolder(Location):
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self, first: str | None = None) -> None:
         """Remove the folder. `first` names a marker inside it that must not outlast any of the other files."""

@@ -1,8 +1,9 @@
 """A partitioned Snappy Parquet table that can be replaced whole or changed partition by partition."""
 
+import json
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql.types import StructField, StructType
 
 from airledger.filesystem import Location, WorkFolder
 from airledger.operators.skew import spread
+from airledger.sources import swaps
 from airledger.sources.frames import empty_frame
+from airledger.sources.swaps import APPLIED, READY, STAMP, UnfinishedSwap, table_swap
 
 JOURNAL = "_journal"
-READY = "_READY"
-APPLIED = "_APPLIED"
-CLEARED = "_CLEARED"
+# A file in a journal lists the periods that it replaces as a whole.
+WHOLE_PERIODS = "_PERIODS"
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,8 @@ class PartitionedTable:
     """A table addressed by its path and always read with its declared schema, so that station `007` stays text.
 
     The first two partition columns are integers, usually year and month. Their folders are the table's *periods*:
-    changes list and read only the periods that they touch. A table has one writer at a time.
+    changes list and read only the periods that they touch. A table has one writer at a time. Reading it raises
+    `UnfinishedSwap` while a change is half done, and until `recover` or the next change if its writer stopped.
     """
 
     spark: SparkSession
@@ -79,26 +82,16 @@ class PartitionedTable:
         return rows.hint("rebalance", *self.partition_by)
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace the whole table, stale partitions included. `clustered` rows have been through `cluster`.
+        """Replace the whole table, stale partitions included. If the write fails, the table stays as it was."""
+        with table_swap(self.location.split()[0]) as swap:
+            self.stage(swap, rows, clustered=clustered)
 
-        Spark's overwrite deletes before it writes. So a table that holds data is rebuilt beside itself, and stays as
-        it is unless that succeeds. If a run stops while it swaps the two, the next change finishes the swap.
-        """
+    def stage(self, swap: Location, rows: DataFrame, *, clustered: bool = False) -> "PartitionedTable":
+        """Write this table's part of a `table_swap`, to be read until then. `clustered` rows went through `cluster`."""
         self.recover()
-        writer = self._writer(rows, "static", clustered=clustered)
-        if not self.location.holds_data():
-            writer.parquet(self.path)
-            return
-        parent, prefix = self._rebuilds()
-        rebuild = WorkFolder(parent, f"{prefix}{time.time_ns():020}")
-        try:
-            writer.parquet((rebuild / "rows").uri)
-        except Exception:
-            rebuild.remove()
-            raise
-        (rebuild / READY).write_marker()
-        self._swap_in(rebuild)
-        rebuild.remove(first=READY)
+        staged = replace(self, path=(swap / self.location.split()[1]).uri)
+        self._writer(rows, "static", clustered=clustered).parquet(staged.path)
+        return staged
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. A run that stops may leave some of them, so readers must tolerate a repeat."""
@@ -106,8 +99,9 @@ class PartitionedTable:
         self._writer(rows, "static").mode("append").parquet(self.path)
 
     def add_partitions(self, rows: DataFrame) -> None:
-        """Write partitions that do not exist yet. Each appears whole, and nothing a stopped run left is picked up."""
-        self._writer(rows, "dynamic").parquet(self.path)
+        """Write partitions that do not exist yet. Readers see all of them or none."""
+        with table_swap(self.location.split()[0], replace=False) as swap:
+            self.stage(swap, rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing those with the same key. They are read more than once."""
@@ -133,37 +127,18 @@ class PartitionedTable:
             touched = held.join(self._partitions(scope), list(self.partition_by), "left_semi")
         journal = WorkFolder(self.location / JOURNAL, f"{time.time_ns():020}")
         self._columns(change(touched)).write.parquet((journal / "rows").uri)
-        whole_periods = self._journal_thinned_periods(journal, touched, scope) if may_empty else []
+        if may_empty:
+            (journal / WHOLE_PERIODS).write_marker(json.dumps(self._journal_thinned_periods(journal, touched, scope)))
         (journal / READY).write_marker()
-        self._apply(journal, whole_periods)
+        self._apply(journal)
         journal.remove(first=READY)
 
     def recover(self) -> None:
         """Finish the changes of runs that stopped while they were swapping tables or partitions."""
-        parent, prefix = self._rebuilds()
-        for rebuild in [parent / name for name in parent.names() if name.startswith(prefix)]:
-            if (rebuild / READY).exists() and not (rebuild / APPLIED).exists():
-                self._swap_in(rebuild)
-                (rebuild / APPLIED).write_marker()
-        journals = self.location / JOURNAL
-        for name in journals.names():
-            journal = journals / name
-            if (journal / READY).exists() and not (journal / APPLIED).exists():
-                self._apply(journal, [])
-                (journal / APPLIED).write_marker()
-
-    def _rebuilds(self) -> tuple[Location, str]:
-        """The folder in which the table is rebuilt, and how the names of its rebuilds begin."""
-        parent, name = self.location.split()
-        return parent, f"_{name}.rebuild-"
-
-    def _swap_in(self, rebuild: Location) -> None:
-        if not (rebuild / CLEARED).exists():
-            self._writer(empty_frame(self.spark, self.schema), "static").parquet(self.path)
-            (rebuild / CLEARED).write_marker()
-        for name in (rebuild / "rows").names():
-            if name.startswith(f"{self.partition_by[0]}="):
-                (rebuild / "rows" / name).move_to(self.location / name)
+        swaps.finish_swaps(self.location)
+        for journal in swaps.unfinished(self.location / JOURNAL):
+            self._apply(journal)
+            (journal / APPLIED).write_marker()
 
     def _journal_thinned_periods(self, journal: Location, touched: DataFrame, scope: DataFrame) -> list[tuple]:
         """Find the periods that lose a partition, and complete the journal with their untouched partitions.
@@ -178,10 +153,10 @@ class PartitionedTable:
             self._columns(others).write.mode("append").parquet((journal / "rows").uri)
         return periods
 
-    def _apply(self, journal: Location, whole_periods: Sequence[Sequence[int]]) -> None:
+    def _apply(self, journal: Location) -> None:
         rows = self._journal_rows(journal)
         remaining = rows
-        for period in whole_periods:
+        for period in json.loads((journal / WHOLE_PERIODS).read_marker() or "[]"):
             inside = F.lit(True)
             for column, value in zip(self.period_columns, period, strict=True):
                 inside &= F.col(column) == value
@@ -189,6 +164,7 @@ class PartitionedTable:
             writer.parquet(self._period_folder(period).uri)
             remaining = remaining.where(~inside)
         self._writer(remaining, "dynamic").parquet(self.path)
+        swaps.stamp(self.location, journal)
 
     def _writer(
         self, rows: DataFrame, overwrite_mode: str, *, clustered: bool = False, implied: Sequence[str] = ()
@@ -203,10 +179,19 @@ class PartitionedTable:
         return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=0)
 
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
-        found = [folder.uri for folder in folders if folder.exists()]
-        if not found:
-            return empty_frame(self.spark, self.schema)
-        return self._columns(self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*found))
+        """Spark lists the files here and now. If a later change removes one of them, reading it fails."""
+        table = self.location
+        last_change = (table / STAMP).read_marker()
+        if found := [folder.uri for folder in folders if folder.exists()]:
+            reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreMissingFiles=False)
+            rows = self._columns(reader.parquet(*found))
+        else:
+            rows = empty_frame(self.spark, self.schema)
+        if swaps.unfinished_swaps(table) or swaps.unfinished(table / JOURNAL):
+            raise UnfinishedSwap(f"a change of {self.path} is half done; if its writer has stopped, recover the table")
+        if (table / STAMP).read_marker() != last_change:
+            raise UnfinishedSwap(f"{self.path} changed while its files were listed; read it again")
+        return rows
 
     def _journal_rows(self, journal: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((journal / "rows").uri)

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.filesystem import Location
 from airledger.functions.clock import month_columns
 from airledger.operators.records import daily_stats, daily_stats_of_records, hourly_records, record_totals
 from airledger.schemas import DAILY, RECORDS
 from airledger.sources.frames import cached
 from airledger.sources.partitioned import PartitionedTable
+from airledger.sources.swaps import table_swap
 
 log = logging.getLogger(__name__)
 
@@ -43,15 +45,22 @@ class Silver:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self.records = PartitionedTable(spark, f"{self.location}/aqi/records", RECORDS, RECORD_KEY, RECORD_PARTITIONS)
-        self.daily = PartitionedTable(spark, f"{self.location}/aqi/daily", DAILY, ("station", "date"))
+        self.folder = Location(spark, f"{self.location}/aqi")
+        self.records = PartitionedTable(spark, f"{self.folder.uri}/records", RECORDS, RECORD_KEY, RECORD_PARTITIONS)
+        self.daily = PartitionedTable(spark, f"{self.folder.uri}/daily", DAILY, ("station", "date"))
+
+    def recover(self) -> None:
+        """Finish what a stopped writer had committed, so that both tables can be read again."""
+        self.records.recover()
+        self.daily.recover()
 
     def publish(self, days: DataFrame, *, records: bool = True, daily: bool = True) -> PublishReport:
         """Replace the tables by these station days. Without any, succeed and leave the tables as they are.
 
-        Both tables come from the same rows and are replaced whole, so a rerun after a stop brings them into agreement.
-        A write that fails leaves its table as it was.
+        Both tables are written before either is touched, and one marker commits them. So a failed write changes
+        nothing, and no reader finds the new hours beside the old days.
         """
+        self.recover()
         with cached(days):
             names = Observation()
             too_long = F.min(F.when(~_fits_folder(F.col("station")), F.col("station"))).alias("too_long")
@@ -59,21 +68,23 @@ class Silver:
             if not report.replaced:
                 log.warning("No readings; %s is left as it is", self.location)
                 return report
-            if records:
-                if station := names.get["too_long"]:
-                    raise StationNameTooLong(f"station {station!r} is too long for a folder name; nothing was changed")
-                # Days are shuffled to their partitions before they are unpacked into 24 times as many rows.
-                placed = self.records.cluster(days.withColumns(month_columns()))
-                self.records.overwrite(hourly_records(placed), clustered=True)
-            if daily:
-                self.daily.overwrite(daily_stats(days))
+            if records and (station := names.get["too_long"]):
+                raise StationNameTooLong(f"station {station!r} is too long for a folder name; nothing was changed")
+            with table_swap(self.folder) as swap:
+                if records:
+                    # Days are shuffled to their partitions before they are unpacked into 24 times as many rows.
+                    placed = self.records.cluster(days.withColumns(month_columns()))
+                    self.records.stage(swap, hourly_records(placed), clustered=True)
+                if daily:
+                    self.daily.stage(swap, daily_stats(days))
         log.info("Published %d records of %d stations to %s", report.n_records, report.n_stations, self.location)
         return report
 
     def load(self, records: DataFrame) -> None:
         """Replace both tables by rows that already are hourly records, such as those of an earlier publication."""
-        self.records.overwrite(records)
-        self.daily.overwrite(daily_stats_of_records(records))
+        with table_swap(self.folder) as swap:
+            self.records.stage(swap, records)
+            self.daily.stage(swap, daily_stats_of_records(records))
 
     def describe(self) -> DataFrame:
         """One row: how much the tables hold now, and over which time."""

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airledger.cli import main
+from airledger.filesystem import Location
 from airledger.functions.file_names import FileNaming
 from airledger.jobs.export import export_matrices, read_exported_days
 from airledger.jobs.ingest import ingest, ingest_batches
@@ -17,7 +18,6 @@ from airledger.jobs.refresh import refresh, refresh_from_folder
 from airledger.plans.feed import validate_readings
 from airledger.schemas import SchemaMismatch
 from airledger.sources.bronze import BronzeNotReady, BronzeStore
-from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.silver import PublishReport, Silver
 from tests.support import DAYS, assert_rows, data_files, frame, rows_of, series, write_tables
 
@@ -140,17 +140,18 @@ def test_command_line_from_landing_to_verified_silver(spark, tmp_path, monkeypat
     assert main(["ingest", "--landing", str(tmp_path / "absent"), "--bronze", bronze]) == 1
     assert main(["ingest", "--landing", folder_of(tmp_path / "landing", {"aqi_a.csv": JUNE}), "--bronze", bronze]) == 0
 
-    overwrite = PartitionedTable.overwrite
+    move_to = Location.move_to
 
-    def stop_before_daily(table: PartitionedTable, *args, **options) -> None:
-        if table.path.endswith("daily"):
+    def stop_before_daily(source: Location, target: Location) -> None:
+        if "/daily/" in target.uri:
             raise InterruptedError
-        overwrite(table, *args, **options)
+        move_to(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "overwrite", stop_before_daily)
+        patch.setattr(Location, "move_to", stop_before_daily)
         refresh(spark, bronze, silver)
-    assert main(["verify", "--silver", silver]) == 1
+    assert main(["verify", "--silver", silver]) == 1 and "half done" in capsys.readouterr().err
+    assert main(["recover", "--silver", silver]) == 0 and main(["verify", "--silver", silver]) == 0
     assert main(["refresh", *stores]) == 0
     assert main(["verify", "--silver", silver]) == 0
 

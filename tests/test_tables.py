@@ -14,6 +14,7 @@ from airledger.operators.records import as_records
 from airledger.schemas import PRIOR_RECORDS, READINGS
 from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.silver import Silver
+from airledger.sources.swaps import UnfinishedSwap
 from tests.support import HOUR, assert_rows, data_files, frame, rows_of, series
 
 JANUARY, FEBRUARY = datetime(2024, 1, 1), datetime(2024, 2, 1)
@@ -37,7 +38,7 @@ def stop_while_swapping(monkeypatch, table: PartitionedTable, partition: str) ->
 
     def interrupted(self, *args) -> None:
         monkeypatch.setattr(PartitionedTable, "_apply", apply)
-        table.read().limit(0).drop(*table.partition_by).write.mode("overwrite").parquet(f"{table.path}/{partition}")
+        table.spark.range(0).write.mode("overwrite").parquet(f"{table.path}/{partition}")
         raise InterruptedError
 
     monkeypatch.setattr(PartitionedTable, "_apply", interrupted)
@@ -59,7 +60,8 @@ def test_merge_loses_no_row_when_it_stops_between_delete_and_rename(spark, recor
     stop_while_swapping(monkeypatch, records, "year=2024/month=1/station=007")
     with pytest.raises(InterruptedError):
         merge_readings(records, feed)
-    assert stored(records).count() == len(HELD) - 2
+    with pytest.raises(UnfinishedSwap):
+        stored(records)
 
     merge_readings(records, feed)
     assert_rows(stored(records), [HELD[0], ("007", JANUARY + HOUR, 2.0), *HELD[2:]])
