@@ -3,9 +3,10 @@
 Operators over documents read `doc_id` and `text`, and ignore all other columns or pass them on untouched, whatever
 their names. An empty table gives an empty result. An id should name one text; rows may repeat it or lack it:
 
-- Language, toxicity, packing and the token store treat every row as a document of its own, whatever its id.
-- Decontamination and both kinds of deduplication relate documents by id. Rows that repeat an id are one document and
-  share its fate. A row without an id takes no part, and passes their filters unchanged.
+- Decontamination and both kinds of deduplication relate documents by id. Where they drop a document, all rows with
+  its id go; where they cut text, each text is cut by its own findings. A row without an id takes no part, and passes
+  their filters unchanged.
+- All other operators treat every row as a document of its own, whatever its id.
 
 `queries` applies each operator to the tables of a data folder.
 """

@@ -11,7 +11,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.documents import covered, identified_texts, merge_ranges, outside, rewrite, without_documents
+from airledger.llm.documents import (
+    TEXT_KEY,
+    covered,
+    identified_texts,
+    merge_ranges,
+    outside,
+    rewrite,
+    without_documents,
+)
 from airledger.scratch import materialize
 
 WINDOW = 10
@@ -36,8 +44,9 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. A window is `window` consecutive words of an item, or all of a shorter item.
     Null and wordless texts match nothing, on either side. Rows with one `item_id` are one item, and an item with a
-    null id marks words but is not listed. Ids are returned, and sorted, as strings. A repeated document gives one
-    row, and one without a `doc_id` none.
+    null id marks words but is not listed. Ids are returned, and sorted, as strings. Each distinct text of a
+    `doc_id` gives one row, and one without an id none. A text of any length is scanned whole, as long as a task can
+    hold its words.
     """
     windows = materialize(_windows(benchmark, window))
     size = F.octet_length("phrase") + F.octet_length(F.array_join("item_ids", ",")) + ENTRY_BYTES * F.size("item_ids")
@@ -88,7 +97,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _scan(documents: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
     """The verified hits as ranges of words. Each document also gives a row for its first word, to carry `n_words`."""
-    worded = documents.select("doc_id", normal_words(F.col("text")).alias("words"))
+    worded = documents.select(*TEXT_KEY, normal_words(F.col("text")).alias("words"))
     last = F.greatest(F.size("words") - widths[0], F.lit(0))
     starts = worded.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
     keys = [_key(width) for width in widths]
@@ -98,7 +107,7 @@ def _scan(documents: DataFrame, windows: DataFrame, widths: list[int]) -> DataFr
     joined = probes.join(F.broadcast(windows), verified, "left")
     hit = F.col("key").isNotNull()
     return joined.where(hit | (F.col("start") == 0)).select(
-        "doc_id",
+        *TEXT_KEY,
         F.size("words").alias("n_words"),
         F.when(hit, F.col("start")).alias("start"),
         (F.col("start") + F.col("width")).alias("end"),

@@ -9,6 +9,8 @@ from airledger.operators.skew import broadcast_if_small
 from airledger.scratch import materialize_counted
 
 Edit = Callable[[Column, Column], Column]
+# Positions in a text are keyed by its hash as well, so that they never apply to another text with the same id.
+TEXT_KEY = ["doc_id", "version"]
 
 
 def texts(documents: DataFrame) -> DataFrame:
@@ -22,8 +24,12 @@ def valid_texts(documents: DataFrame) -> DataFrame:
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
-    """The `texts` that have an id, for operators that refer to documents by it."""
-    return texts(documents).where(F.col("doc_id").isNotNull())
+    """The `texts` that have an id, with their `version`, for operators that refer to documents."""
+    return texts(documents).where(F.col("doc_id").isNotNull()).withColumn("version", _version())
+
+
+def _version() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -38,11 +44,11 @@ def quoted(name: str) -> str:
 
 
 def merge_ranges(ranges: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per `doc_id`, the union of the ranges `start` to `end` (exclusive) as a sorted array `ranges`, and `aggregates`.
+    """Per text, the union of the ranges `start` to `end` (exclusive) as a sorted array `ranges`, and `aggregates`.
 
     Rows with a null range add nothing to the union.
     """
-    earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*TEXT_KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     opens = F.col("start") > F.coalesce("reach", F.lit(-1))
     openings = F.col("openings")
 
@@ -52,7 +58,7 @@ def merge_ranges(ranges: DataFrame, *aggregates: Column) -> DataFrame:
 
     return (
         ranges.withColumn("reach", F.max("end").over(earlier))
-        .groupBy("doc_id")
+        .groupBy(*TEXT_KEY)
         .agg(
             F.sort_array(F.collect_list(F.when(opens, F.struct("start", "reach")))).alias("openings"),
             F.max("end").alias("end"),
@@ -83,12 +89,13 @@ def outside(pieces: Column, ranges: Column) -> Column:
 
 
 def edit_texts(rows: DataFrame, edits: DataFrame, edit: Edit) -> DataFrame:
-    """Replace `text` by `edit(text, ranges)` where `edits` has `ranges` for the `doc_id`, and add those and `kept`.
+    """Replace `text` by `edit(text, ranges)` where `edits` has `ranges` for that text, and add those and `kept`.
 
     `kept` is false if the edit left nothing but white space.
     """
     # Hashing the edits spares a sort of the texts.
-    joined = rows.join(edits.select("doc_id", "ranges").hint("shuffle_hash"), "doc_id", "left")
+    hashed = edits.select(*TEXT_KEY, "ranges").hint("shuffle_hash")
+    joined = rows.withColumn("version", _version()).join(hashed, TEXT_KEY, "left")
     untouched = F.col("ranges").isNull()
     edited = joined.withColumn("text", F.when(untouched, F.col("text")).otherwise(edit(F.col("text"), F.col("ranges"))))
     return edited.withColumn("kept", untouched | F.col("text").rlike(r"\S"))

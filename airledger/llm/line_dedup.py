@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import list_array, mix, offsets_of, slices
-from airledger.llm.documents import edit_texts, identified_texts, merge_ranges, outside, rewrite, texts
-from airledger.operators.skew import salted_join
-from airledger.scratch import materialize, settle
+from airledger.llm.documents import TEXT_KEY, edit_texts, identified_texts, merge_ranges, outside, rewrite, texts
+from airledger.operators.skew import broadcast_if_small, salted_join
+from airledger.scratch import materialize, materialize_counted, settle
 
 MIN_WORDS = 50
-POSITIONS = "fingerprint long, doc_id long, extensions array<struct<digest: long, start: int, end: int>>"
+POSITIONS = "fingerprint long, doc_id long, version long, extensions array<struct<digest: long, start: int, end: int>>"
 
 
 def find_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -29,8 +29,9 @@ def find_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Data
     A line is in a range exactly if it lies in a run of at least `min_words` words that also starts earlier: in a
     document with a smaller id, or higher up in the same one. So the first copy of every line stays. Lines end at LF.
     They are compared word by word, whatever the ASCII white space; blank lines are skipped, and go with a run that
-    surrounds them. Null texts, texts with fewer words and rows without an id repeat nothing, nor does a row repeat
-    another of the same id.
+    surrounds them. Null texts, texts with fewer words and rows without an id repeat nothing. Equal rows are one
+    document; different texts with one id are several, in the order of their hash. A text of any length is read
+    whole, as long as a task can hold some ten times its size.
     """
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,8 +41,8 @@ def find_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Data
         positions = materialize(identified_texts(documents).mapInArrow(fingerprint, POSITIONS))
         recurring = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
         matched = salted_join(positions, recurring, ["fingerprint"])
-        extended = materialize(matched.select("doc_id", F.inline("extensions")))
-        place = F.struct("doc_id", "start")
+        extended = materialize(matched.select(*TEXT_KEY, F.inline("extensions")))
+        place = F.struct(*TEXT_KEY, "start")
         firsts = extended.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
         later = salted_join(extended, firsts, ["digest"]).where(place > F.col("first"))
         return merge_ranges(later)
@@ -63,6 +64,17 @@ def delete_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     return rewrite(documents, find_repeated_runs(documents, min_words), _delete)
 
 
+def texts_before_deletion(documents: DataFrame, originals: DataFrame) -> DataFrame:
+    """`doc_id` and `text` of the `originals` that became one of the `documents` by losing some of their lines."""
+    now, before = texts(documents).toDF("doc_id", "rest"), texts(originals)
+    sizes = [rows.select("doc_id", F.octet_length(rows[1]).alias(rows.columns[1])) for rows in (now, before)]
+    shortened = sizes[0].distinct().join(sizes[1].distinct(), "doc_id").where("rest < text").select("doc_id")
+    ids = broadcast_if_small(materialize_counted(shortened))
+    both = now.join(ids, "doc_id", "left_semi").join(before.join(ids, "doc_id", "left_semi"), "doc_id")
+    own_lines = F.array_except(F.split("rest", "\n"), F.split("text", "\n"))
+    return materialize(both.where(F.col("rest").rlike(r"\S") & (F.size(own_lines) == 0)).drop("rest"))
+
+
 def _delete(text: Column, ranges: Column) -> Column:
     return F.array_join(outside(F.split(text, "\n"), ranges), "\n")
 
@@ -103,7 +115,7 @@ def _winnow(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "fingerprint": hashes[anchors],
-            "doc_id": batch["doc_id"].take(owner[anchors]),
+            **{name: batch[name].take(owner[anchors]) for name in TEXT_KEY},
             "extensions": list_array(chosen_by, len(anchors), extensions),
         }
     )
