@@ -1,14 +1,42 @@
 """Sets of word shingles and their SuperMinHash signatures (Ertl, 2017), for a batch of texts at a time."""
 
+from dataclasses import dataclass
+from math import ceil, log1p
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
-from airledger.llm.arrays import bytes_of, mix, offsets_of, run_hashes, spans
+from airledger.llm.arrays import SLICE_BYTES, bytes_of, mix, offsets_of, run_hashes, spans
 
 EMPTY = np.iinfo(np.uint64).max
 # A signature value is the rank of its slot in the element's permutation, followed by this many random bits.
 FRACTION_BITS = np.uint64(48)
+# Words are hashed, and elements permuted, this many at a time, however long a text is.
+PART_SIZE = SLICE_BYTES // 4
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Documents are linked if their sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
+
+    A pair at the threshold shares no bucket with probability (1 - 0.75 ** rows) ** bands: five in a million by
+    default. At a similarity of 0.8 it is five in a hundred million.
+    """
+
+    width: int = 5
+    percent: int = 75
+    bands: int = 32
+    rows: int = 4
+
+    def reached(self, shared: Column, size_a: Column, size_b: Column) -> Column:
+        return (100 + self.percent) * shared >= self.percent * (size_a + size_b)
+
+    def bands_of(self, rows: int) -> int:
+        """How many bands of another length it takes to miss a link no more often."""
+        threshold = self.percent / 100
+        return ceil(self.bands * log1p(-(threshold**self.rows)) / log1p(-(threshold**rows))) if threshold < 1 else 1
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -16,26 +44,36 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer than `width` words is one shingle.
     """
+    words, first_words = _word_hashes(texts)
+    n_words = np.diff(first_words)
+    counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
+    offsets = offsets_of(counts)
+    hashes = np.zeros(offsets[-1], np.uint64)
+    for first in range(0, len(hashes), PART_SIZE):
+        part = hashes[first : first + PART_SIZE]
+        numbers = np.arange(first, first + len(part))
+        owner = np.repeat(np.arange(len(counts)), np.diff(offsets.clip(first, first + len(part))))
+        starts, ends = numbers + (first_words - offsets)[owner], first_words[owner + 1]
+        for shift in range(width):
+            part[:] = mix(part ^ words.take(starts + shift, mode="clip") * (starts + shift < ends))
+    for own in np.split(hashes, offsets[1:-1]):
+        own.sort()
+    distinct = np.ones(len(hashes) + 1, bool)
+    distinct[1:-1] = hashes[1:] != hashes[:-1]
+    distinct[offsets] = True
+    return hashes[distinct[:-1]], np.diff(np.searchsorted(np.flatnonzero(distinct), offsets))
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and where each text's words start among them."""
     data, offsets = bytes_of(pc.ascii_lower(texts))
     # A blank on both sides of every text keeps words apart.
     data, offsets = np.insert(data, offsets, ord(" ")), offsets + np.arange(len(offsets))
     blank = (data == ord(" ")) | (data - np.uint8(9) <= 4)
-    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
-    words = run_hashes(data, edges[::2], edges[1::2] - edges[::2])
-    first_words = np.searchsorted(edges[::2], offsets)
-    n_words = np.diff(first_words)
-
-    counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
-    starts, ends = spans(first_words[:-1], counts), np.repeat(first_words[1:], counts)
-    hashes = np.zeros(len(starts), np.uint64)
-    for shift in range(width):
-        hashes = mix(hashes ^ words.take(starts + shift, mode="clip") * (starts + shift < ends))
-    for part in np.split(hashes, offsets_of(counts)[1:-1]):
-        part.sort()
-    owner = np.repeat(np.arange(len(counts)), counts)
-    distinct = np.ones(len(hashes), bool)
-    distinct[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[distinct], np.bincount(owner[distinct], minlength=len(counts))
+    edges = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2)
+    parts = np.split(edges, range(PART_SIZE, len(edges), PART_SIZE))
+    hashes = [run_hashes(data, part[:, 0], part[:, 1] - part[:, 0]) for part in parts]
+    return np.concatenate(hashes), np.searchsorted(edges[:, 0], offsets)
 
 
 def super_minhash(elements: np.ndarray, sizes: np.ndarray, n_slots: int) -> np.ndarray:
@@ -45,6 +83,14 @@ def super_minhash(elements: np.ndarray, sizes: np.ndarray, n_slots: int) -> np.n
     the slot that it draws. An element therefore cannot win many slots by luck, which lowers the variance. Later rounds
     offer larger values, so a set stops as soon as none of its slots is empty: a large set after one round.
     """
+    signatures, offsets = np.full((len(sizes), n_slots), EMPTY), offsets_of(sizes)
+    for first in range(0, len(elements), PART_SIZE):
+        part, own_sizes = elements[first : first + PART_SIZE], np.diff(offsets.clip(first, first + PART_SIZE))
+        np.minimum(signatures, _signatures(part, own_sizes, n_slots), out=signatures)
+    return signatures
+
+
+def _signatures(elements: np.ndarray, sizes: np.ndarray, n_slots: int) -> np.ndarray:
     signatures = np.full((len(sizes), n_slots), EMPTY)
     orders = np.tile(np.arange(n_slots, dtype=np.min_scalar_type(n_slots - 1)), len(elements))
     active, bases = np.flatnonzero(sizes), np.arange(len(elements)) * n_slots

@@ -4,66 +4,52 @@
 2. Classes that agree in a band share a bucket. Each is verified against the one bucket leader that it meets most
    often, which joins up even a huge family of near copies with one comparison per member.
 3. A bucket whose members are now in one component is settled. In the others, small buckets compare the pairs that
-   are still apart, and the members of crowded ones go through an exact prefix filter instead.
-4. A family of edits of one text can pass that filter pair by pair. Its members are first verified against the one
-   that is closest to the common text, which joins them up, and pairs within a component are never formed.
+   are still apart, and the members of larger ones are paired as a `Crowd`.
 
 No bucket is capped or dropped, and no link is accepted without its exact similarity.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import offsets_of, slices
-from airledger.llm.documents import identified_texts, without_documents
-from airledger.llm.minhash import band_keys, shingle_sets, super_minhash
-from airledger.operators.components import connected_components
+from airledger.llm.arrays import lists_of, offsets_of, slices
+from airledger.llm.crowds import SMALL_BUCKET, Crowd
+from airledger.llm.documents import TEXT_KEY, identified_texts, texts, without_documents
+from airledger.llm.minhash import Similarity, band_keys, shingle_sets, super_minhash
+from airledger.llm.union_find import Components
 from airledger.operators.skew import broadcast_if_small, lookup_join, salted_join, task_count
 from airledger.scratch import Counted, materialize, materialize_counted, settle
 
-# Up to this size, the pairs of an unsettled bucket are fewer than the shingles of its members.
-SMALL_BUCKET = 8
-# If more pairs than this could meet at one shingle, it pays to join up families first. The result is the same.
-MANY_PAIRS = 10_000
 SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
-
-    A pair at the threshold shares no bucket with probability (1 - 0.75 ** rows) ** bands: five in a million by
-    default. At a similarity of 0.8 it is five in a hundred million.
-    """
-
-    width: int = 5
-    percent: int = 75
-    bands: int = 32
-    rows: int = 4
-
-    def reached(self, shared: Column, size_a: Column, size_b: Column) -> Column:
-        return (100 + self.percent) * shared >= self.percent * (size_a + size_b)
+SETS = "doc_id long, version long, shingles array<long>"
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per document: `n_shingles`, the least `doc_id` that links reach as `component_id`, and whether it is `kept`.
+    """Per row: `n_shingles`, the least `doc_id` that links reach as `component_id`, and whether it is `kept`.
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one
-    shingle; a null or blank one has none and is linked with nothing. Rows that repeat an id get the same result, and
-    rows without one get none.
+    shingle; a null or blank one has none and is linked with nothing. Rows that share an id are versions of one
+    document, which a link of any of them links, and rows without an id get no result. A long text is shingled in
+    parts, but its set, at 8 bytes a word, must fit in a task a few times over.
     """
     return settle(documents.sparkSession, lambda: _group(identified_texts(documents), similarity))
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the least id of each group, unchanged."""
-    return without_documents(documents, group_near_duplicates(documents, similarity).where(~F.col("kept")))
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), earlier: DataFrame | None = None
+) -> DataFrame:
+    """The document with the least id of each group, unchanged.
+
+    `earlier` may give the `text` that some `doc_id`s had before an edit. Those link as well, so that an edit which
+    took out what two documents have in common does not hide that one is a copy.
+    """
+    versions = documents if earlier is None else texts(documents).union(texts(earlier))
+    return without_documents(documents, group_near_duplicates(versions, similarity).where(~F.col("kept")))
 
 
 def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -77,31 +63,23 @@ def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:
     meetings = members.where("leader < doc_id").groupBy("doc_id", "leader").count()
     closest = meetings.groupBy("doc_id").agg(F.min(F.struct(-F.col("count"), "leader"))["leader"].alias("a"))
     tried = materialize(closest.select("a", F.col("doc_id").alias("b")))
-    links = materialize(_verify(tried, sets, similarity))
-    components = _components(links)
+    first_links = _verify(tried, sets, similarity).union(_version_links(sketches, classes))
+    components = Components.singletons(documents.sparkSession).joined_by(first_links)
 
-    def add_links(candidates: DataFrame) -> None:
-        nonlocal links, components
-        more = materialize_counted(_verify(materialize(candidates.distinct()), sets, similarity))
-        if more.count:
-            links = links.union(more.rows)
-            components = _components(links)
-
-    placed = _with_component(members, components)
+    placed = components.label(members)
     pairs = _small_bucket_pairs(placed).join(tried, ["a", "b"], "left_anti")
     unsettled = _crowded_members(placed)
     if unsettled.count:
-        prefixes = _prefixes(sets.join(broadcast_if_small(unsettled), "doc_id"), similarity)
-        if _has_families(prefixes):
-            add_links(_hub_pairs(prefixes, similarity))
-            prefixes = _regroup(prefixes, components)
-        pairs = pairs.union(_prefix_pairs(prefixes, similarity))
-    add_links(pairs)
+        crowd = Crowd.of(sets.join(broadcast_if_small(unsettled), "doc_id", "left_semi"), components, similarity)
+        components = components.joined_by(_verify(materialize(crowd.hub_pairs(components)), sets, similarity))
+        pairs = pairs.union(crowd.pairs(components))
+    components = components.joined_by(_verify(materialize(pairs.distinct()), sets, similarity))
 
-    labels = _with_component(classes, components).select("digest", F.col("component").alias("component_id"))
-    grouped = salted_join(worded.drop("buckets"), labels, ["digest"]).select("doc_id", "n_shingles", "component_id")
-    alone = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")
-    return grouped.union(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    labels = components.label(classes).select("digest", "component")
+    columns = ["doc_id", "n_shingles", F.col("component").alias("component_id")]
+    grouped = salted_join(worded.drop("buckets"), labels, ["digest"]).select(*columns)
+    wordless = components.label(sketches.where("n_shingles = 0").drop("buckets")).select(*columns)
+    return grouped.union(wordless).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,7 +90,7 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
             elements, sizes = shingle_sets(batch["text"], width)
             digests = [xxhash.xxh3_128_digest(part.tobytes()) for part in np.split(elements, offsets_of(sizes)[1:-1])]
             keys = band_keys(super_minhash(elements, sizes, n_slots), n_bands)
-            buckets = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * n_bands, keys.ravel())
+            buckets = lists_of(np.full(len(batch), n_bands), keys.ravel())
             yield pa.record_batch(dict(doc_id=batch["doc_id"], n_shingles=sizes, digest=digests, buckets=buckets))
 
     return documents.mapInArrow(sketch, SKETCHES)
@@ -132,12 +110,10 @@ def _sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             elements, sizes = shingle_sets(batch["text"], width)
-            lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), elements.view(np.int64))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": lists})
+            yield batch.select(TEXT_KEY).append_column("shingles", lists_of(sizes, elements.view(np.int64)))
 
     ids = broadcast_if_small(materialize_counted(wanted.select("doc_id").distinct()))
-    sets = documents.join(ids, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles array<long>")
-    return sets.dropDuplicates(["doc_id"])
+    return documents.join(ids, "doc_id", "left_semi").mapInArrow(shingle, SETS).dropDuplicates(TEXT_KEY)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,17 +134,13 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     return joined.where(similarity.reached(shared, F.size("set_a").cast("long"), F.size("set_b"))).select("a", "b")
 
 
-def _components(links: DataFrame) -> Counted:
-    """Each linked `doc_id` with the least id of its `component`."""
-    labels = materialize(connected_components(links.withColumn("graph", F.lit(0)), ["graph"]).drop("graph"))
-    least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    named = lookup_join(labels, least, ["component"])
-    return materialize_counted(named.select(F.col("node").alias("doc_id"), F.col("least").alias("component")))
-
-
-def _with_component(rows: DataFrame, components: Counted) -> DataFrame:
-    joined = rows.join(broadcast_if_small(components), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
+def _version_links(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each id that has several different sets, as `b`, with the class `a` of each."""
+    own = F.xxhash64("digest")
+    varied = sketches.groupBy("doc_id").agg((F.min(own) < F.max(own)).alias("varies")).where("varies")
+    versions = sketches.join(varied, "doc_id").select("digest", F.col("doc_id").alias("b")).distinct()
+    firsts = classes.select("digest", F.col("doc_id").alias("a"))
+    return salted_join(materialize(versions), firsts, ["digest"]).select("a", "b")
 
 
 def _small_bucket_pairs(placed: DataFrame) -> DataFrame:
@@ -181,75 +153,7 @@ def _small_bucket_pairs(placed: DataFrame) -> DataFrame:
 
 
 def _crowded_members(placed: DataFrame) -> Counted:
-    """The `doc_id` and `component` of the members of all larger buckets that hold several components."""
+    """The `doc_id`s in all larger buckets that hold several components."""
     crowded = placed.where(F.col("size") > SMALL_BUCKET)
     mixed = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return materialize_counted(lookup_join(crowded, mixed, ["bucket"]).select("doc_id", "component").distinct())
-
-
-def _holders(entries: DataFrame) -> DataFrame:
-    """The shingles that several components hold, with the number of those `holders` and the `largest` of them."""
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    by_shingle = entries.groupBy("shingle", "component").count().groupBy("shingle")
-    return by_shingle.agg(F.count("*").alias("holders"), largest).where("holders > 1")
-
-
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each set at which a link to another component can begin (Xiao et al., 2008).
-
-    Put all shingles in one order, those that the fewest components hold first. If the first shingle that two sets
-    share leaves them `rest` shingles each, they share at most the lesser `rest`. Documents that only have a passage
-    in common reach it too late, and give no pair at all.
-    """
-    sized = sets.withColumn("n", F.size("shingles").cast("long"))
-    entries = sized.select("doc_id", "component", "n", F.explode("shingles").alias("shingle"))
-    # A shingle that only one component holds links nothing, and comes before all of these.
-    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")).cast("long")
-    ranked = salted_join(entries, _holders(entries), ["shingle"]).withColumn("rest", rest)
-    return materialize(ranked.where(100 * F.col("rest") >= similarity.percent * F.col("n")))
-
-
-def _regroup(prefixes: DataFrame, components: Counted) -> DataFrame:
-    """The same prefixes after some of their components have been joined."""
-    entries = _with_component(prefixes.select("doc_id", "n", "shingle", "rest"), components)
-    return materialize(salted_join(entries, _holders(entries), ["shingle"]))
-
-
-def _has_families(prefixes: DataFrame) -> bool:
-    outsiders = F.count_if(F.col("component") != F.col("largest"))
-    meetings = prefixes.groupBy("shingle").agg((outsiders * F.count("*")).alias("pairs"))
-    return meetings.where(F.col("pairs") > MANY_PAIRS).count() > 0
-
-
-def _entry() -> Column:
-    return F.struct("doc_id", "component", "n", "rest")
-
-
-def _possible_pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of the entries `x` and `y` that met at a shingle, the pairs (`a` < `b`) that could be a new link."""
-    x, y = F.col("x"), F.col("y")
-    possible = similarity.reached(F.least(x["rest"], y["rest"]), x["n"], y["n"]) & (x["component"] != y["component"])
-    ends = x["doc_id"], y["doc_id"]
-    return met.where(possible).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-
-
-def _hub_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each entry with one other at its shingle: the set that has the least of its own, and so resembles most."""
-    commonness = F.struct(F.col("rest") / F.col("n"), "n", "doc_id")
-    hubs = prefixes.groupBy("shingle").agg(F.max_by(_entry(), commonness).alias("y"))
-    return _possible_pairs(salted_join(prefixes.select("shingle", _entry().alias("x")), hubs, ["shingle"]), similarity)
-
-
-def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from different components, among them every link."""
-    # The smaller set of a link must reach the threshold even against a set of its own size.
-    is_early = similarity.reached(F.col("rest"), F.col("n"), F.col("n"))
-    in_largest = F.col("component") == F.col("largest")
-
-    def side(name: str, condition: Column) -> DataFrame:
-        return prefixes.where(condition).select("shingle", _entry().alias(name))
-
-    # One end of every pair lies outside the largest component, so that component never meets itself.
-    outsider_smaller = salted_join(side("x", F.lit(True)), side("y", is_early & ~in_largest), ["shingle"])
-    outsider_larger = salted_join(side("x", is_early & in_largest), side("y", ~in_largest), ["shingle"])
-    return _possible_pairs(outsider_smaller.union(outsider_larger), similarity)
+    return materialize_counted(lookup_join(crowded, mixed, ["bucket"]).select("doc_id").distinct())

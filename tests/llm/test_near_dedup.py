@@ -2,10 +2,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from airledger.llm import near_dedup, queries
-from airledger.llm.minhash import shingle_sets, super_minhash
-from airledger.llm.near_dedup import Similarity, _prefix_pairs, _prefixes, drop_near_duplicates, group_near_duplicates
+from airledger.llm import crowds, minhash, queries
+from airledger.llm.crowds import Crowd
+from airledger.llm.minhash import Similarity, shingle_sets, super_minhash
+from airledger.llm.near_dedup import drop_near_duplicates, group_near_duplicates
+from airledger.llm.union_find import Components
 from tests.llm.support import ODD_TEXTS, by_id, document_rows, documents, prose, stated_result, write_tables
 from tests.support import assert_same_table
 
@@ -20,6 +23,32 @@ def variants(seed: int, n_words: int, count: int, most_edits: int) -> list[str]:
     return found
 
 
+def filled_forms(count: int) -> tuple[np.ndarray, list[str]]:
+    """One text of 100 words with ten slots, each filled from ten values. A tenth differ from another in two slots."""
+    values, words = np.random.default_rng(count).integers(0, 10, (count, 10)), prose(9, 100).split()
+    values[1::10, 2:] = values[::10, 2:]
+    fill = [[f"{word}{own[at // 10]}" if at % 10 == 5 else word for at, word in enumerate(words)] for own in values]
+    return values, [" ".join(own) for own in fill]
+
+
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """How many rows each join of entries with each other has made."""
+    counts, join = [], crowds.Meetings.joined
+    monkeypatch.setattr(crowds.Meetings, "joined", lambda own: counts.append(join(own).count()) or join(own))
+    return counts
+
+
+def test_working_in_parts_changes_no_set_and_no_signature(monkeypatch):
+    def sketch() -> list:
+        elements, sizes = shingle_sets(pa.array([prose(0, 300), *ODD_TEXTS, "a b " * 40, prose(1, 9)]), 5)
+        return [own.tolist() for own in (elements, sizes, super_minhash(elements, sizes, 16))]
+
+    whole = sketch()
+    monkeypatch.setattr(minhash, "PART_SIZE", 7)
+    assert sketch() == whole
+
+
 def test_shingles_ignore_case_and_spacing_but_not_order():
     texts = ["A b\tc d\r\ne", " a B c d e ", "b a c d e", "a b", "a a a a a a a", None, " ", "É", "é"]
     hashes, sizes = shingle_sets(pa.array(texts), 5)
@@ -60,19 +89,27 @@ def test_crowded_buckets_chains_and_the_threshold_match_sql(spark, tmp_path, mon
     assert_same_table(queries.near_duplicate_groups(spark, data_dir), stated_result("near_duplicate_groups", data_dir))
 
 
-def test_a_family_of_edits_is_joined_up_without_forming_its_pairs(spark, tmp_path, monkeypatch):
+def test_a_family_of_edits_is_joined_up_without_forming_its_pairs(spark, tmp_path, joined_rows):
     # Most of these are too far from each other, but all are close to one whose edit is at an end.
-    words, formed = prose(7, 50).split(), []
+    words = prose(7, 50).split()
     texts = [" ".join([*words[:at], f"edit{n}", *words[at + 1 :]]) for n, at in enumerate([*range(5, 45)] * 10 + [49])]
-
-    def counted(*arguments):
-        formed.append(_prefix_pairs(*arguments).count())
-        return _prefix_pairs(*arguments)
-
-    monkeypatch.setattr(near_dedup, "_prefix_pairs", counted)
     data_dir = write_tables(tmp_path, documents=document_rows(texts))
     assert_same_table(queries.near_duplicate_groups(spark, data_dir), stated_result("near_duplicate_groups", data_dir))
-    assert len(formed) == 1 and formed[0] < len(texts)
+    assert joined_rows and sum(joined_rows) < len(texts)
+
+
+def test_filled_forms_lose_no_link_and_are_not_paired_each_with_each(spark, joined_rows):
+    costs = []
+    for count in (400, 2000):
+        values, texts = filled_forms(count)
+        component = np.arange(count)
+        for a, b in np.argwhere(np.triu((values[:, None] != values).sum(axis=2) <= 2, 1)):
+            component[component == max(component[[a, b]])] = min(component[[a, b]])
+        found = by_id(group_near_duplicates(documents(spark, texts)))
+        assert [found[number]["component_id"] for number in range(count)] == component.tolist()
+        costs.append(sum(joined_rows) - sum(costs))
+    print("joined rows", costs)
+    assert costs[1] < 12 * costs[0] and costs[1] < 30 * count
 
 
 def test_prefix_filter_loses_no_link_and_pairs_no_mere_passage(spark):
@@ -80,9 +117,10 @@ def test_prefix_filter_loses_no_link_and_pairs_no_mere_passage(spark):
     sets = [set(draw.sample(range(14), draw.randint(6, 14))) for _ in range(60)]
     sets += [{*range(100, 160), *range(1000 * n, 1000 * n + 30)} for n in range(1, 30)]
     component = [0 if number < 25 else number for number in range(len(sets))]
-    rows = [(number, component[number], sorted(own)) for number, own in enumerate(sets)]
-    frame = spark.createDataFrame(rows, "doc_id long, component long, shingles array<long>")
-    pairs = set(map(tuple, _prefix_pairs(_prefixes(frame, Similarity()), Similarity()).collect()))
+    rows = [(number, 0, sorted(own)) for number, own in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "doc_id long, version long, shingles array<long>")
+    known = Components.singletons(spark).joined_by(spark.createDataFrame(enumerate(component), "a long, b long"))
+    pairs = set(map(tuple, Crowd.of(frame, known, Similarity()).pairs(known).collect()))
     links = {
         (a, b)
         for b in range(len(sets))

@@ -50,3 +50,18 @@ def test_vectors_count_once_per_id(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>, distances int")
     found = search.top_inner_products(search.build_pivot_table(vectors), vectors, 5)
     assert rows_of(found) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+
+
+def test_different_texts_with_one_id_are_cut_apart_and_grouped_together(spark):
+    other = f"only here\n{prose(1, 60)}"
+    rows = [(1, TEXT), (2, f"{TEXT}\nmore"), (2, other), (2, None), (3, f"{other} too")]
+    docs = table(spark, "documents", [(*row, None, None, None) for row in rows])
+
+    def of_second(result) -> set:
+        return {row.text for row in result.where("doc_id = 2").collect()}
+
+    assert of_second(line_dedup.delete_repeated_runs(docs)) == {"more", other, None}
+    cut = decontamination.cut_contaminated_spans(docs, table(spark, "benchmark", [(0, "only here")]))
+    assert of_second(cut) == {rows[1][1], prose(1, 60), None}
+    groups = near_dedup.group_near_duplicates(docs).select("doc_id", "component_id", "kept")
+    assert rows_of(groups) == [(doc_id, 1, doc_id == 1) for doc_id, _ in rows]
