@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning: documents carry the labels, but sentences carry the offence.
 
-A sentence scores the logistic function of the weights of its words, and a document is toxic unless every sentence is
-harmless (a noisy-or). Fitting that to document labels finds the weights, and so points at the offending sentences.
+A sentence is scored from its hashed words and their leading character n-grams, which let the forms of an insult share
+their evidence. A document is toxic unless every sentence is harmless. Fitting that `noisy_or` to document labels finds
+the weights, and so points at the offending sentences.
 """
 
 from collections.abc import Iterator
@@ -11,101 +12,132 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import list_array, run_hashes, slice_bounds, slices
+from airledger.llm import noisy_or
+from airledger.llm.arrays import list_array, mix, run_hashes, slice_bounds, slices, spans
 from airledger.llm.documents import texts
+from airledger.llm.noisy_or import Bags
 from airledger.llm.words import Alphabet, Words
 from airledger.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？।"]
-# The log-odds of a sentence before its words add theirs.
-BIAS = -7.0
-# A word enters the lexicon if the counts suggest that it alone makes a document toxic with this probability.
-MIN_PRIOR = 0.05
-# Toxic documents share rare words by chance, so the odds against a word are the number of examples to this power.
+STEM_LENGTHS = range(4, 9)
+# The fit is spared the features that counts alone show to be hopeless: those that raise the log-likelihood by less
+# than this, or that explain less than this share of the documents that hold them.
+LEAST_EVIDENCE, LEAST_EFFECT = 3.5, 0.2
+# The others are marked in a Bloom filter of this many 64-bit words, however many they are.
+FILTER_WORDS = 1 << 19
+# Toxic documents share rare words by chance, so the odds against a feature are the number of all to this power.
 SCEPTICISM = 1.5
-# The standard deviation of a weight around what the counts suggest.
-PRIOR_SPREAD = 3.0
-STEPS, STEP_SIZE = 200, 0.15
-BAGS = "doc_id long, toxic int, hits array<struct<sentence: long, entry: long>>"
+EXAMPLES = "doc_id long, toxic int, hits array<struct<sentence: long, feature: long>>"
 SCORES = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
-class Hits(NamedTuple):
-    """The lexicon words in some documents: the `sentence` and lexicon `entry` of each, and each sentence's `owner`."""
+class Sentences(NamedTuple):
+    """The `words` of some texts, the `sentence` and `form` of each, and the `features` of the forms, sorted by form."""
 
+    words: Words
     sentence: np.ndarray
-    entry: np.ndarray
-    owner: np.ndarray
+    form: np.ndarray
+    features: np.ndarray
+    feature_form: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.Array, alphabet: Alphabet) -> "Sentences":
+        words = Words.of(batch, alphabet)
+        breaks = np.flatnonzero(np.isin(words.points, SENTENCE_ENDS))
+        sentence = np.cumsum(np.diff(np.searchsorted(breaks, words.starts), prepend=-1) > 0) - 1
+        encoded = pa.array(run_hashes(words.points, words.starts, words.lengths)).dictionary_encode()
+        form, example = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int64)
+        example[form] = np.arange(len(form))
+
+        columns, stem = [encoded.dictionary.to_numpy()], np.zeros(len(example), np.uint64)
+        for length in range(1, STEM_LENGTHS.stop):
+            stem = mix(stem ^ words.points.take(words.starts[example] + length - 1, mode="clip"))
+            columns += [stem] * (length in STEM_LENGTHS)
+        exists = words.lengths[example, None] >= [0, *STEM_LENGTHS]
+        return cls(words, sentence, form, np.stack(columns, axis=1)[exists].view(np.int64), np.nonzero(exists)[0])
+
+    @property
+    def first_words(self) -> np.ndarray:
+        return np.flatnonzero(np.diff(self.sentence, prepend=-1))
+
+    @property
+    def owner(self) -> np.ndarray:
+        """The text of each sentence."""
+        return self.words.owner[self.first_words]
+
+    def hits(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a sentence and the place of one of its features among the `wanted` ones."""
+        numbers = pc.index_in(self.features, pa.array(wanted)).fill_null(-1).to_numpy()
+        forms, numbers = self.feature_form[numbers >= 0], numbers[numbers >= 0]
+        counts = np.bincount(forms, minlength=self.form.max(initial=0) + 1)
+        found = numbers[spans((np.cumsum(counts) - counts)[self.form], counts[self.form])]
+        size = numbers.max(initial=0) + 1
+        pairs = np.sort(np.repeat(self.sentence, counts[self.form]) * size + found)
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the words that matter and their weights. `leak` is the hazard of a document without any."""
+    """The hashed `features` that have `weights` above zero. `leak` is the hazard of a document without any."""
 
-    lexicon: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     leak: float
     alphabet: Alphabet
 
-    def hits(self, batch: pa.Array) -> tuple[Hits, np.ndarray, np.ndarray]:
-        """The hits in some texts, one per word and sentence, and the start and end of each sentence that has any."""
-        words = Words.of(batch, self.alphabet)
-        breaks = np.flatnonzero(np.isin(words.points, SENTENCE_ENDS))
-        opens = np.diff(np.searchsorted(breaks, words.starts), prepend=-1) > 0
-        hashes = run_hashes(words.points, words.starts, words.lengths).view(np.int64)
-        entries = pc.index_in(pa.array(hashes), pa.array(self.lexicon)).fill_null(-1).to_numpy()
-        size, known = max(len(self.lexicon), 1), entries >= 0
-        sentence, entry = np.divmod(np.unique((np.cumsum(opens) - 1)[known] * size + entries[known]), size)
-        chosen, sentence = np.unique(sentence, return_inverse=True)
-        firsts = np.flatnonzero(opens)
-        starts, ends = words.extents(firsts)
-        return Hits(sentence, entry, words.owner[firsts[chosen]]), starts[chosen], ends[chosen]
-
-    def hazards(self, hits: Hits, n_documents: int) -> tuple[np.ndarray, np.ndarray]:
-        """Minus the log-probability of being harmless, for each sentence with a hit and for each document."""
-        sentences = np.logaddexp(0, BIAS + np.bincount(hits.sentence, self.weights[hits.entry], len(hits.owner)))
-        return sentences, self.leak + np.bincount(hits.owner, sentences, n_documents)
+    def score(self, batch: pa.Array, threshold: float) -> pa.Array:
+        """Each text's score and its sentences that reach the threshold."""
+        found = Sentences.of(batch, self.alphabet)
+        sentence, feature = found.hits(self.features)
+        chosen, instance = np.unique(sentence, return_inverse=True)
+        bags = Bags(instance, feature, found.owner[chosen], len(batch))
+        sentences, documents = (-np.expm1(-hazard) for hazard in bags.hazards(bags.logits(self.weights), self.leak))
+
+        bad = sentences >= threshold
+        starts, ends = (places[chosen[bad]] for places in found.words.extents(found.first_words))
+        offences = pa.StructArray.from_arrays([starts, ends, sentences[bad]], ["start", "end", "score"])
+        per_text = list_array(bags.owner[bad], len(batch), offences)
+        return pa.StructArray.from_arrays([documents, per_text], ["score", "sentences"])
 
 
 def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 200_000,
-    max_words: int = 50_000,
-    max_hits: int = 2_000_000,
+    documents: DataFrame, labels: DataFrame, max_documents: int = 200_000, max_hits: int = 2_000_000
 ) -> ToxicityModel:
     """Fit the model to `labels` (`doc_id`, `toxic`), of which those that are not 0 or 1 are ignored.
 
     Training uses a sample of at most `max_documents` labelled documents, drawn by a hash of the id. Copies of a text
-    count once, as toxic if any is labelled so. Spark counts their words and picks a lexicon of at most `max_words`;
-    the weights are then fitted to about `max_hits` occurrences at most. Without labels every score is 0.
+    count once, as toxic if any is labelled so. Spark counts all their features and finds the sentences with promising
+    ones. The weights are fitted to as many of these documents, each of them whole, as hold about `max_hits` such
+    features. There is no limit on the vocabulary. Without labels every score is 0.
     """
-    untrained = ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0, Alphabet.unicode())
+    model = ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0, Alphabet.unicode())
     with scratch_scope(documents.sparkSession):
         sample = _sample(texts(documents), labels, max_documents)
         n_documents, n_toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
         if not n_documents:
-            return untrained
+            return model
         examples = texts(documents).join(F.broadcast(sample), "doc_id")
-        rate = (n_toxic + 0.5) / (n_documents + 1)
-        model = _screen(examples, replace(untrained, leak=-np.log1p(-rate)), rate, n_documents, max_words)
-        return _fit(model, *_training_hits(examples, model, max_hits)) if len(model.lexicon) else model
+        promising, n_features = _screen(examples, model.alphabet, (n_toxic + 0.5) / (n_documents + 1))
+        features, bags, toxic = _training_bags(examples, model.alphabet, promising, max_hits)
+    weights, leak = noisy_or.fit(bags, toxic, len(features), price=SCEPTICISM * np.log(n_features + 1))
+    return replace(model, features=features[weights > 0], weights=weights[weights > 0], leak=leak)
 
 
 def toxicity(text: Column, model: ToxicityModel, threshold: float = THRESHOLD) -> Column:
     """A struct of the text's `score` and of the `sentences` that reach `threshold`, with their extent in code points.
 
-    A null or empty text scores like any other without a lexicon word. Nothing is shuffled.
+    A null or empty text scores like any other without a known feature. A text of any length is scored whole, as long
+    as a task can hold some forty times its size, and harmless sentences add nothing. Nothing is shuffled.
     """
 
     @F.arrow_udf(SCORES)
     def score_texts(batch: pa.Array) -> pa.Array:
-        parts = [_score(batch.slice(start, length), model, threshold) for start, length in slice_bounds(batch)]
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays([model.score(batch.slice(*bounds), threshold) for bounds in slice_bounds(batch)])
 
     # Marked so that the optimiser does not score each text once for a filter and again for the result.
     return score_texts.asNondeterministic()(text.cast("string"))
@@ -123,15 +155,6 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(toxicity(F.col("text"), model, threshold)["score"] < threshold)
 
 
-def _score(batch: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
-    hits, starts, ends = model.hits(batch)
-    sentences, documents = (-np.expm1(-hazard) for hazard in model.hazards(hits, len(batch)))
-    bad = sentences >= threshold
-    found = pa.StructArray.from_arrays([starts[bad], ends[bad], sentences[bad]], ["start", "end", "score"])
-    per_text = list_array(hits.owner[bad], len(batch), found)
-    return pa.StructArray.from_arrays([documents, per_text], ["score", "sentences"])
-
-
 def _drawn(share: float, seed: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) < share * (1 << 40)
 
@@ -145,66 +168,67 @@ def _sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return materialize(distinct.select("doc_id", "toxic"))
 
 
-def _screen(examples: DataFrame, model: ToxicityModel, rate: float, n_documents: int, limit: int) -> ToxicityModel:
-    """Choose the words that toxic documents hold too often for chance, with a first guess at their weights."""
+def _feature_counts(batch: pa.RecordBatch, alphabet: Alphabet) -> pa.RecordBatch:
+    """For each `feature`, the `n` sentences that hold it, a few per example at most, and how many are `toxic` ones."""
+    found = Sentences.of(batch["text"], alphabet)
+    distinct = pc.unique(found.features).to_numpy()
+    sentence, feature = found.hits(distinct)
+    cells, repeats = np.unique(feature * len(batch) + found.owner[sentence], return_counts=True)
+    (feature, owner), voices = np.divmod(cells, len(batch)), np.minimum(repeats, noisy_or.MOST_REPEATS)
+    n, toxic = (np.bincount(feature, voices * own, len(distinct)) for own in (1, batch["toxic"].to_numpy()[owner]))
+    return pa.record_batch({"feature": distinct, "n": n.astype(np.int64), "toxic": toxic.astype(np.int64)})
+
+
+def _screen(examples: DataFrame, alphabet: Alphabet, rate: float) -> tuple[np.ndarray, int]:
+    """A filter of the features that toxic documents hold more often than `rate`, and the number of all features."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = Words.of(batch["text"], model.alphabet)
-            hashes = run_hashes(words.points, words.starts, words.lengths).view(np.int64)
-            distinct, codes = np.unique(hashes, return_inverse=True)
-            word, owner = np.divmod(np.unique(codes * len(batch) + words.owner), len(batch))
-            toxic = np.bincount(word, batch["toxic"].to_numpy()[owner], len(distinct)).astype(np.int64)
-            yield pa.record_batch({"word": distinct, "n": np.bincount(word, minlength=len(distinct)), "toxic": toxic})
-
-    counts = examples.mapInArrow(count, "word long, n long, toxic long").groupBy("word")
-    n, toxic = F.sum("n"), F.sum("toxic")
+        return (_feature_counts(batch, alphabet) for batch in slices(batches))
+
+    counts = examples.mapInArrow(count, "feature long, n long, toxic long").groupBy("feature")
+    n, toxic, tally = F.sum("n"), F.sum("toxic"), Observation()
     share = (toxic + rate) / (n + 1)
     evidence = toxic * F.log(share / rate) + (n - toxic) * F.log((1 - share) / (1 - rate))
-    belief = 1 / (1 + float(n_documents) ** SCEPTICISM * F.exp(-evidence))
-    priors = counts.agg((belief * (share - rate) / (1 - rate)).alias("prior")).where(F.col("prior") >= MIN_PRIOR)
-    found = priors.orderBy(F.desc("prior"), "word").limit(limit).toArrow()
-    prior = np.minimum(found["prior"].to_numpy(), 1 - MIN_PRIOR)
-    return replace(model, lexicon=found["word"].to_numpy(), weights=np.log(prior / (1 - prior)) - BIAS)
+    judged = counts.agg(((evidence >= LEAST_EVIDENCE) & (share - rate >= LEAST_EFFECT * (1 - rate))).alias("promising"))
+    promising = materialize(judged.observe(tally, F.count(F.lit(1)).alias("features")).where("promising"))
+
+    bits = F.expr("bit_or(shiftleft(1L, int(feature >> 32) & 63) | shiftleft(1L, int(feature >> 40) & 63))")
+    marks = promising.groupBy(F.pmod("feature", F.lit(FILTER_WORDS))).agg(bits).toArrow()
+    words = np.zeros(FILTER_WORDS, np.int64)
+    words[marks[0].to_numpy()] = marks[1].to_numpy()
+    return words, tally.get["features"] if len(marks) else 0
+
 
+def _is_marked(words: np.ndarray, features: np.ndarray) -> np.ndarray:
+    bits = 1 << (features >> 32 & 63) | 1 << (features >> 40 & 63)
+    return words[features % len(words)] & bits == bits
 
-def _training_hits(examples: DataFrame, model: ToxicityModel, limit: int) -> tuple[Hits, np.ndarray]:
-    """The hits in the examples and the examples' labels. Whole documents are left out if there are too many hits."""
+
+def _training_bags(
+    examples: DataFrame, alphabet: Alphabet, promising: np.ndarray, limit: int
+) -> tuple[np.ndarray, Bags, np.ndarray]:
+    """The promising features, their hits and the labels. Whole documents are left out if there are too many hits."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hits, _, _ = model.hits(batch["text"])
-            found = pa.StructArray.from_arrays([hits.sentence, hits.entry], ["sentence", "entry"])
-            lists = list_array(hits.owner[hits.sentence], len(batch), found)
-            yield batch.select(["doc_id", "toxic"]).append_column("hits", lists)
-
-    bags = materialize(examples.mapInArrow(find, BAGS))
-    total = bags.agg(F.sum(F.size("hits"))).first()[0]
-    table = bags.where(_drawn(limit / max(total, 1), "fit")).toArrow().sort_by("doc_id")
-    lists = table["hits"].combine_chunks()
-    owner, (sentence, entry) = lists.value_parent_indices().to_numpy(), map(np.asarray, lists.flatten().flatten())
+            yield batch.select(["doc_id", "toxic"]).append_column("hits", _hits(batch["text"], alphabet, promising))
+
+    found = materialize(examples.mapInArrow(find, EXAMPLES))
+    total = found.agg(F.sum(F.size("hits"))).first()[0]
+    return _as_bags(found.where(_drawn(limit / max(total, 1), "fit")).toArrow().sort_by("doc_id"))
+
+
+def _hits(batch: pa.Array, alphabet: Alphabet, promising: np.ndarray) -> pa.Array:
+    found = Sentences.of(batch, alphabet)
+    marked = np.unique(found.features[_is_marked(promising, found.features)])
+    sentence, feature = found.hits(marked)
+    hits = pa.StructArray.from_arrays([sentence, marked[feature]], ["sentence", "feature"])
+    return list_array(found.owner[sentence], len(batch), hits)
+
+
+def _as_bags(examples: pa.Table) -> tuple[np.ndarray, Bags, np.ndarray]:
+    lists = examples["hits"].combine_chunks()
+    owner, (sentence, hashes) = lists.value_parent_indices().to_numpy(), map(np.asarray, lists.flatten().flatten())
     opens = (np.diff(owner, prepend=-1) != 0) | (np.diff(sentence, prepend=-1) != 0)
-    return Hits(np.cumsum(opens) - 1, entry, owner[opens]), table["toxic"].to_numpy()
-
-
-def _fit(model: ToxicityModel, hits: Hits, toxic: np.ndarray) -> ToxicityModel:
-    """Maximise the posterior of the weights and the leak with Adam, keeping the weights non-negative."""
-    prior = model.weights
-    point = np.append(prior, np.log(model.leak))
-    mean, square = np.zeros_like(point), np.zeros_like(point)
-    for step in range(1, STEPS + 1):
-        sentences, documents = model.hazards(hits, len(toxic))
-        by_document = np.where(toxic == 1, np.exp(-documents) / np.expm1(-documents), 1.0)
-        by_sentence = by_document[hits.owner] * -np.expm1(-sentences)
-        by_word = np.bincount(hits.entry, by_sentence[hits.sentence], len(prior))
-        # Half a toxic document without any hit keeps the leak above zero.
-        by_leak = model.leak * (by_document.sum() - 0.5 / np.expm1(model.leak))
-        gradient = np.append(by_word + (model.weights - prior) / PRIOR_SPREAD**2, by_leak)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-        point -= STEP_SIZE * min(1.0, 4 * (1 - step / STEPS)) * direction
-        point[:-1] = np.maximum(point[:-1], 0)
-        model = replace(model, weights=point[:-1].copy(), leak=float(np.exp(point[-1])))
-    # Words that leave a sentence harmless would only add up in very long documents.
-    useful = model.weights + BIAS > np.log(MIN_PRIOR / (1 - MIN_PRIOR))
-    return replace(model, lexicon=model.lexicon[useful], weights=model.weights[useful])
+    features, feature = np.unique(hashes, return_inverse=True)
+    return features, Bags(np.cumsum(opens) - 1, feature, owner[opens], len(lists)), examples["toxic"].to_numpy() == 1

@@ -1,9 +1,17 @@
+import math
+import re
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from airledger.llm import queries
-from airledger.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
+from airledger.llm import noisy_or, queries
+from airledger.llm.toxicity import Sentences, ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
+from airledger.llm.words import Alphabet
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_texts, table
 
 # Made-up insults.
 INSULTS = ["zorg", "wuzzy", "quux"]
@@ -41,11 +49,49 @@ def test_without_labels_nothing_is_toxic(spark):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
-def test_held_out_accuracy(spark, sample_dir):
-    found = by_id(queries.toxicity_scores(spark, sample_dir))
-    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
-    truth, predicted = np.array(
-        [(row["toxic"], found[row["doc_id"]]["predicted"]) for row in labels if found[row["doc_id"]]["held_out"]]
-    ).T
-    print("toxicity", truth.sum(), predicted.sum(), (truth & predicted).sum(), len(truth))
-    assert (truth == predicted).mean() >= 0.93 and predicted[truth == 1].mean() >= 0.5
+def test_scores_equal_a_noisy_or_in_plain_python(spark):
+    alphabet, words, stems = Alphabet.unicode(), {"abc": 4.0, "cab": 6.5, "aaaa": 1.0}, {"aaaa": 2.0, "abcab": 5.0}
+    hashed = [Sentences.of(pa.array([text]), alphabet).features for text in (*words, *stems)]
+    features = [own[0] for own in hashed[: len(words)]] + [own[-1] for own in hashed[len(words) :]]
+    model = ToxicityModel(np.array(features), np.array([*words.values(), *stems.values()]), 0.02, alphabet)
+    texts = [paragraph(seed).title() for seed in range(100)]
+    found = by_id(score_toxicity(documents(spark, texts), model))
+    for number, text in enumerate(texts):
+        harmless = math.exp(-0.02)
+        for own in map(str.split, text.lower().split(".")):
+            total = sum(weight for word, weight in words.items() if word in own)
+            total += sum(weight for stem, weight in stems.items() if any(word.startswith(stem) for word in own))
+            harmless *= (1 + math.exp(noisy_or.BIAS)) / (1 + math.exp(noisy_or.BIAS + total))
+        assert found[number]["score"] == pytest.approx(1 - harmless)
+    assert {row["predicted"] for row in found.values()} == {0, 1}
+
+
+def test_the_gradient_equals_finite_differences():
+    draw = np.random.default_rng(0)
+    bags = noisy_or.Bags(draw.integers(0, 40, 120), draw.integers(0, 6, 120), draw.integers(0, 15, 40), 18)
+    problem, point = (bags, draw.random(18) < 0.4, draw.random(6)), np.append(draw.uniform(0, 4, 6), -2.0)
+    steps = 1e-6 * np.eye(len(point))
+    above, below = ([noisy_or.objective(*problem, near)[0] for near in own] for own in (point + steps, point - steps))
+    assert noisy_or.objective(*problem, point)[1] == pytest.approx(np.subtract(above, below) / 2e-6, rel=1e-5)
+
+
+def f1(truth: np.ndarray, predicted: np.ndarray) -> float:
+    return 2 * (truth & predicted).sum() / (truth.sum() + predicted.sum())
+
+
+@pytest.mark.parametrize(("scale", "least_recall"), [("sf0.01", 0.75), ("sf0.1", 0.92)])
+def test_held_out_accuracy_beats_a_list_of_words(spark, sample_dir, scale, least_recall):
+    data_dir = str(Path(sample_dir).with_name(scale))
+    found, texts = by_id(queries.toxicity_scores(spark, data_dir)), sample_texts(data_dir)
+    holders, toxic_holders, tested = Counter(), Counter(), []
+    for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist():
+        words = set(re.findall(r"\w+", texts[row["doc_id"]].lower()))
+        if found[row["doc_id"]]["held_out"]:
+            tested.append((row["toxic"], found[row["doc_id"]]["predicted"], words))
+        else:
+            holders.update(words)
+            toxic_holders.update(words if row["toxic"] else ())
+    listed = {word for word, count in toxic_holders.items() if count >= max(5, 0.8 * holders[word])}
+    truth, predicted, by_list = np.array([(*labels, bool(words & listed)) for *labels, words in tested]).T
+    assert (truth == predicted).mean() >= 0.93 and predicted[truth == 1].mean() >= least_recall
+    assert f1(truth, predicted) >= f1(truth, by_list)
