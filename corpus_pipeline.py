@@ -2,12 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with the side tables.
 All but the last return the columns of `documents`, and any others that came with them. `airledger.llm` says what
-becomes of rows that repeat an id or have none.
+becomes of rows that repeat an id or have none. Texts of any length are processed whole; each stage's operator says
+how much memory a task needs for that.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,12 @@ from airledger.llm.queries import PACKING_TOKENIZER, read_table
 from airledger.llm.tokens import SharedTokenizer, tokenizer_path
 from airledger.scratch import output_folder, scratch_scope
 
+INPUTS = ("documents", "labels", "benchmark")
+
+
+class OtherRun(ValueError):
+    """The output folder holds results of other inputs or settings."""
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents and drop those that it rejects. Null and empty texts are harmless."""
@@ -30,8 +38,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Texts without words are in no group, and stay."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep the first document of each group of near copies. Texts without words are in no group, and stay.
+
+    The stage before cuts out just the lines that a near copy shares with its original. Documents are therefore
+    compared as they are now and, if they lost lines, also as they were.
+    """
+    uncut = line_dedup.texts_before_deletion(docs, read_table(spark, sf_dir, "documents"))
+    return near_dedup.drop_near_duplicates(docs, earlier=uncut)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +73,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet below `output` and reading it back.
 
-    A stage whose result is already complete there is not run again, so a stopped run resumes; new input therefore
-    needs a new `output`. No documents give empty results.
+    A stage whose result is already complete there is not run again, so a stopped run resumes. If the input files or
+    the settings have changed since, `OtherRun` is raised. No documents give empty results.
     """
     folder, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
+    if output:
+        _claim(Location(spark, folder), _describe_run(spark, sf_dir))
     for number, (name, stage) in enumerate(STAGES, start=1):
         result = Location(spark, f"{folder}/{number}_{name}")
         if not (result / "_SUCCESS").exists():
@@ -73,6 +88,31 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _describe_run(spark: SparkSession, sf_dir: str) -> str:
+    """The settings, and for each input a digest of the names, sizes and times of its files."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = {name: read_table(spark, sf_dir, name).select(file).distinct() for name in INPUTS}
+    return json.dumps(
+        {
+            "inputs": {name: own.agg(F.bit_xor("file")).first()[0] for name, own in files.items()},
+            "stages": [name for name, _ in STAGES],
+            "toxic_from": toxicity.THRESHOLD,
+            "repeated_words": line_dedup.MIN_WORDS,
+            "similarity": vars(near_dedup.Similarity()),
+            "benchmark_window": decontamination.WINDOW,
+            "packing": [PACKING_TOKENIZER, packing.CAPACITY],
+        }
+    )
+
+
+def _claim(folder: Location, description: str) -> None:
+    record = folder / "_RUN.json"
+    if record.read_marker() != description:
+        if any((folder / name / "_SUCCESS").exists() for name in folder.names() if not name.startswith("_")):
+            raise OtherRun(f"{folder.uri} holds results of other inputs or settings; choose a new folder")
+        record.write_marker(description)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a table of documents.")
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
