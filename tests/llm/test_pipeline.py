@@ -1,29 +1,45 @@
+import pyarrow.parquet as pq
+import pytest
+
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, by_id, document_rows, prose, write_tables
-from tests.support import data_files
+from airledger.llm.line_dedup import texts_before_deletion
+from tests.llm.support import ODD_TEXTS, documents, prose, write_tables
+from tests.support import data_files, rows_of
 
 
 def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path):
-    clean, item = [prose(seed, 120) for seed in range(100)], prose(500, 15)
+    clean, item = [prose(seed, 120) for seed in range(99)], prose(500, 15)
+    clean.append("\n".join(prose(seed, 30) for seed in range(600, 620)))
     # "zorg" is a made-up insult.
     toxic = [f"{prose(seed, 40)} zorg." for seed in range(100, 112)]
     planted = [clean[0], f"{prose(501, 30)}\n{clean[1]}", f"{clean[2]} and more", f"{prose(502, 60)} {item.upper()}"]
-    texts = [*clean, *toxic, *planted, *ODD_TEXTS]
+    # Line dedup leaves only the edited line of this near copy.
+    planted.append(clean[99].replace(prose(610, 2), "an edit"))
+    texts = [*clean, *toxic, *planted, *ODD_TEXTS, prose(503, 100_000)]
     labels = [(number, None, int(number >= 100)) for number in range(110)]
-    data_dir = write_tables(tmp_path / "data", documents=document_rows(texts), labels=labels, benchmark=[(0, item)])
+    data_dir, docs = write_tables(tmp_path / "data", labels=labels, benchmark=[(0, item)]), documents(spark, texts)
+    pq.write_table(docs.union(docs.where("doc_id IN (5, 113, 114)")).toArrow(), f"{data_dir}/documents.parquet")
     output = tmp_path / "output"
     packed = corpus_pipeline.run(spark, data_dir, str(output))
 
     left = set(range(len(texts)))
-    for number, gone in enumerate([set(range(100, 112)), {112}, {114}, {115}]):
+    for number, gone in enumerate([set(range(100, 112)), {112}, {114, 116}, {115}]):
         stage = spark.read.parquet(str(output / f"{number + 1}_{corpus_pipeline.STAGES[number][0]}"))
-        left, found = left - gone, by_id(stage)
-        assert stage.columns == ["doc_id", "text", "lang", "source", "n_chars"] and set(found) == left
-    assert all(found[number]["text"] == (prose(501, 30) if number == 113 else texts[number]) for number in left)
+        left, found = left - gone, rows_of(stage.select("doc_id", "text"))
+        assert stage.dtypes == docs.dtypes and [number for number, _ in found] == sorted([*left, *left & {5, 113, 114}])
+    assert all(text == (prose(501, 30) if number == 113 else texts[number]) for number, text in found)
     assert {piece.doc_id for piece in packed.collect()} == left
 
     files = data_files(output)
     assert corpus_pipeline.run(spark, data_dir, str(output)).count() == packed.count() and data_files(output) == files
+    with pytest.raises(corpus_pipeline.OtherRun):
+        corpus_pipeline.run(spark, write_tables(tmp_path / "data", benchmark=[(0, item)]), str(output))
+
+
+def test_only_a_text_that_lost_whole_lines_is_traced_to_its_original(spark):
+    originals = documents(spark, ["a\nb\nc", "a\nb\nc", "a\nb\nc", "a\n\nb", None, "a"])
+    now = documents(spark, ["a\nc", "a\nb\nc", "x", "", "a", None])
+    assert rows_of(texts_before_deletion(now, originals)) == [(0, "a\nb\nc")]
 
 
 def test_no_documents(spark, tmp_path):
