@@ -1,9 +1,12 @@
 """Exact inner-product search with a pivot table (LAESA: Micó, Oncina and Vidal, 1994).
 
 Every vector stores its distances to the same pivots. By the triangle inequality, the largest difference between two
-such rows is a lower bound on the vectors' distance, and so gives an upper bound on their inner product. Candidates are
-scored in the order of that bound until none that is left can enter the result. How much that skips depends on the
-data: a great deal where vectors cluster or differ in length, next to nothing for uniform ones in many dimensions.
+such rows is a lower bound on the vectors' distance, and so gives an upper bound on their inner product. The table is
+divided into regions of similar rows, whose ranges of distances bound all their vectors at once.
+
+A query first searches the region nearest to it. It is then sent only to the regions that can still beat what it found,
+and in each it scores candidates in the order of their bounds until none that is left can enter the result. How much
+that skips depends on the data: a great deal where vectors cluster, next to nothing for uniform ones in many dimensions.
 """
 
 from collections.abc import Iterator
@@ -12,71 +15,90 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from airledger.llm.arrays import spans
+from airledger.llm.arrays import flat, list_array, lists_of, spans
 from airledger.operators.skew import spread
-from airledger.scratch import materialize_counted
+from airledger.scratch import materialize
 
 PIVOTS = 32
-# Pivots are picked among this many vectors. That choice affects only the time of a search, never its result.
+# Pivots and the centres of regions are picked among this many vectors. That affects a search's time, never its result.
 PIVOT_CANDIDATES = 1024
-# A task meets about this many queries with this many candidates.
+# A task meets about this many queries with this many candidates. A region is one block, or several in a large table.
 QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 8192
 FIRST_ROUND = 32
 # Bounds are widened by this share of the squared lengths involved, far more than rounding can move them.
 SLACK = 1e-6
-TABLE_ROW = "vec_id long, vector array<long>, distances array<double>"
+LONG_MIN, LONG_MAX = -(1 << 63), (1 << 63) - 1
+FOUND = ("query_id", "vec_id", "score", "overflow", "n_scored")
 
 
 @dataclass(frozen=True)
 class PivotTable:
-    """The indexed `rows` (`vec_id`, `vector`, `distances`), their `count`, and the `pivots`."""
+    """The `pivots`, and the indexed `rows`: `vec_id`, `vector`, `distances` and `region`.
+
+    For each region there are its `sizes`, and its `lows` and `highs` of the distances to each pivot.
+    """
 
-    rows: DataFrame
-    count: int
     pivots: np.ndarray
+    rows: DataFrame
+    sizes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
-    """Each component as floor(`scale` * x). Null if the vector is null or a component is null or not finite."""
+    """Each component as the double floor(`scale` * x). Null if the vector or a component is null or not finite."""
+
+    def floor(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
     finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return F.when(finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(finite, F.transform(embedding, floor))
 
 
 def build_pivot_table(vectors: DataFrame, n_pivots: int = PIVOTS) -> PivotTable:
-    """Index `vectors`, which have a `vec_id` and an integer array `vector`. Rows that repeat an id count once.
+    """Index `vectors`, which have a `vec_id` and a `vector` of whole numbers of any size.
 
-    Shorter vectors count as padded with zeros. Those that have no id, are null, hold a null, or are so long that a
-    score would not fit in 64 bits (a squared length from 9e18 up) take no part, as candidates or as queries.
+    Rows that repeat an id count once, and shorter vectors count as padded with zeros. Only those that have no id, are
+    null or hold a null take no part, as candidates or as queries.
     """
     drawn = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(PIVOT_CANDIDATES)
     candidates = _usable(vectors.join(F.broadcast(drawn), "vec_id", "left_semi")).toArrow().sort_by("vec_id")
-    pivots = _far_apart(_matrix(candidates["vector"].combine_chunks()).astype(float), n_pivots)
-    return PivotTable(*materialize_counted(_with_distances(vectors, pivots)), pivots)
+    sample = _matrix(candidates["vector"].combine_chunks()).astype(float)
+    pivots = _far_apart(sample, n_pivots, np.zeros(sample.shape[1]))
+    known = _distances(sample if len(sample) else pivots, pivots)
+    centres = _far_apart(known, ceil(vectors.count() / CANDIDATE_BLOCK), known[0])
+    rows = materialize(_with_distances(vectors, pivots, centres))
+
+    extremes = [F.array(*[extreme(rows.distances[n]) for n in range(len(pivots))]) for extreme in (F.min, F.max)]
+    sizes, lows, highs = np.zeros(len(centres), int), np.zeros_like(centres), np.zeros_like(centres)
+    for region, size, low, high in rows.groupBy("region").agg(F.count("*"), *extremes).collect():
+        sizes[region], lows[region], highs[region] = size, low, high
+    return PivotTable(pivots, rows, sizes, lows, highs)
 
 
 def top_inner_products(table: PivotTable, queries: DataFrame, k: int) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Ties go to the smaller id, and the candidate with the query's own `vec_id` is left out. Both sides are cut into
-    blocks by a hash of the id, so a task's memory is bounded whatever their sizes and however often a vector repeats.
+    Ties go to the smaller id, and the candidate with the query's own `vec_id` is left out. Scores are exact; if one
+    that belongs in the result does not fit in 64 bits, that is an error.
     """
-    asked, n_queries = materialize_counted(_with_distances(queries, table.pivots))
-    grid = {"row": max(ceil(n_queries / QUERY_BLOCK), 1), "column": max(ceil(table.count / CANDIDATE_BLOCK), 1)}
-
-    def cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        blocks = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(grid[own])).cast("int"))
-        return spread(blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1)))), *grid)
+    problem = F.raise_error(F.format_string("the score of vectors %d and %d overflows", "query_id", "vec_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(problem).alias("score")
+    return _ranked(contenders(table, queries, k), k).select("query_id", "rank", "vec_id", score)
 
-    def search(block: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _search_block(block, candidates, k)
 
-    meetings = cells(asked, "row", "column").groupBy(*grid).cogroup(cells(table.rows, "column", "row").groupBy(*grid))
-    found = meetings.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+def contenders(table: PivotTable, queries: DataFrame, k: int) -> DataFrame:
+    """The best of each block that a query visits. The sum of `n_scored` is how many products that took."""
+    asked = materialize(_with_distances(queries, table.pivots, table.lows[:1]).drop("region"))
+    first = materialize(_search(table, _visits(table, asked.withColumn("floor", F.lit(None)), is_first=True), k))
+    floors = _ranked(first, k).where((F.col("rank") == k) & (F.col("overflow") >= 0))
+    floored = asked.join(floors.select("query_id", "score").toDF("vec_id", "floor"), "vec_id", "left")
+    return first.union(_search(table, _visits(table, floored, is_first=False), k))
 
 
 def best_in_bound_order(
@@ -84,7 +106,7 @@ def best_in_bound_order(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The ids and scores of the `k` best vectors, and how many had to be scored. A bound of -inf excludes a vector."""
     order = np.argsort(-bounds)[: np.count_nonzero(bounds > -np.inf)]
-    best_ids, best, done = np.empty(0, np.int64), np.empty(0, np.int64), 0
+    best_ids, best, done = np.empty(0, np.int64), np.empty(0, vectors.dtype), 0
     # A candidate whose bound equals the worst score so far could still win the tie.
     while done < len(order) and (len(best) < k or bounds[order[done]] >= best[-1]):
         chosen = order[done : 2 * done + FIRST_ROUND]
@@ -97,52 +119,119 @@ def best_in_bound_order(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.where(F.col("vec_id").isNotNull() & (square < 9e18)).dropDuplicates(["vec_id"])
+    kind = "long" if isinstance(vectors.schema["vector"].dataType.elementType, IntegralType) else "double"
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull)).dropDuplicates(["vec_id"])
 
 
 def _matrix(lists: pa.Array, width: int = 0) -> np.ndarray:
     """The lists as rows, padded with zeros to one length of at least `width`."""
-    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    lengths, values = flat(lists)
     rows = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
     rows.reshape(-1)[spans(np.arange(len(lists)) * rows.shape[1], lengths)] = values
     return rows
 
 
-def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
-    """The origin, and then again and again the point that is farthest from all pivots so far."""
-    pivots, nearest = [np.zeros(points.shape[1])], np.linalg.norm(points, axis=1)
-    while len(pivots) < count and nearest.any():
-        pivots.append(points[nearest.argmax()])
-        nearest = np.minimum(nearest, np.linalg.norm(points - pivots[-1], axis=1))
-    return np.array(pivots)
+def _far_apart(points: np.ndarray, count: int, first: np.ndarray) -> np.ndarray:
+    """The `first` point, and then again and again the one that is farthest from all so far."""
+    chosen, nearest = [first], np.linalg.norm(points - first, axis=1)
+    while len(chosen) < count and nearest.any():
+        chosen.append(points[nearest.argmax()])
+        nearest = np.minimum(nearest, np.linalg.norm(points - chosen[-1], axis=1))
+    return np.array(chosen)
+
 
+def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    padded = np.pad(pivots, [(0, 0), (0, points.shape[1] - pivots.shape[1])])
+    return np.stack([np.linalg.norm(points - pivot, axis=1) for pivot in padded], axis=1)
 
-def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+
+def _with_distances(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _matrix(batch["vector"], pivots.shape[1])
-            padded = np.pad(pivots, [(0, 0), (0, points.shape[1] - pivots.shape[1])])
-            distances = np.stack([np.linalg.norm(points - pivot, axis=1) for pivot in padded], axis=1)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(pivots)
-            yield batch.append_column("distances", pa.ListArray.from_arrays(offsets, distances.ravel()))
+            distances = _distances(_matrix(batch["vector"], pivots.shape[1]), pivots)
+            region = ((centres**2).sum(axis=1) - 2 * distances @ centres.T).argmin(axis=1)
+            measured = batch.append_column("distances", lists_of(np.full(len(batch), len(pivots)), distances.ravel()))
+            yield measured.append_column("region", pa.array(region))
+
+    usable = _usable(vectors)
+    return usable.mapInArrow(measure, f"{usable.schema.toDDL()}, distances array<double>, region long")
+
+
+def _upper_bounds(query: np.ndarray, apart: np.ndarray, lengths: np.ndarray, farthest: np.ndarray) -> np.ndarray:
+    """The most that vectors of these `lengths` can score if they are this far `apart` from the query.
+
+    The query is given by its distances to the pivots, of which the first is the origin.
+    """
+    bounds = (query[0] ** 2 + lengths**2 - apart**2) / 2 + SLACK * (farthest**2 + query.max() ** 2)
+    return np.where(np.isfinite(bounds), bounds, np.inf)
+
+
+def _visits(table: PivotTable, asked: DataFrame, is_first: bool) -> DataFrame:
+    """Each query with its nearest `region`, or else with each other one that can reach its `floor`."""
+    regions = np.flatnonzero(table.sizes)
+    lows, highs = table.lows[regions], table.highs[regions]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if len(regions) else ():
+            wanted = np.zeros((len(batch), len(regions)), bool)
+            for own, query, floor in zip(wanted, _matrix(batch["distances"]), batch["floor"].to_numpy(), strict=True):
+                outside = np.maximum(lows - query, query - highs).max(axis=1)
+                if not is_first:
+                    own[:] = _upper_bounds(query, outside.clip(0), highs[:, 0], highs.max(axis=1)) >= floor
+                own[outside.argmin()] = is_first
+            owner, column = np.nonzero(wanted)
+            yield batch.append_column("regions", list_array(owner, len(batch), regions[column]))
+
+    floored = asked.withColumn("floor", F.coalesce(F.col("floor").cast("double"), F.lit(-np.inf)))
+    routed = floored.mapInArrow(route, f"{floored.schema.toDDL()}, regions array<long>")
+    return materialize(routed).withColumn("region", F.explode("regions")).drop("regions")
+
+
+def _search(table: PivotTable, visits: DataFrame, k: int) -> DataFrame:
+    """Cut each region and its visitors into blocks by a hash of the id, so that no task depends on their sizes."""
+    visitors = dict(visits.groupBy("region").count().collect())
+    grid = {
+        "row": [ceil(visitors.get(region, 0) / QUERY_BLOCK) for region in range(len(table.sizes))],
+        "column": [ceil(size / CANDIDATE_BLOCK) for size in table.sizes],
+    }
+
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        n_own, n_other = (F.get(F.lit(grid[side]), F.col("region").cast("int")) for side in (own, other))
+        blocks = rows.where(n_other > 0).withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
+        copies = blocks.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+        return spread(copies, "region", *grid).groupBy("region", *grid)
+
+    def search(block: pa.Table, candidates: pa.Table) -> pa.Table:
+        return _search_block(block, candidates, k)
+
+    meetings = cells(visits, "row", "column").cogroup(cells(table.rows, "column", "row"))
+    return meetings.applyInArrow(search, ", ".join(f"{name} long" for name in FOUND))
+
 
-    return _usable(vectors).mapInArrow(measure, TABLE_ROW)
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    found = []
     if len(queries) and len(candidates):
-        both = pa.concat_arrays([side["vector"].combine_chunks() for side in (queries, candidates)])
-        asked, vectors = np.split(_matrix(both), [len(queries)])
-        ids, table = candidates["vec_id"].to_numpy(), _matrix(candidates["distances"].combine_chunks()).T.copy()
-        squares, scale, gaps = table[0] ** 2, table.max(axis=0) ** 2, np.empty_like(table)
-        rows = zip(queries["vec_id"].to_numpy(), asked, _matrix(queries["distances"].combine_chunks()), strict=True)
-        for query_id, query, distances in rows:
+        sides = [side["vector"].combine_chunks() for side in (queries, candidates)]
+        width = max(flat(side)[0].max() for side in sides)
+        asked_at, table = (_matrix(side["distances"].combine_chunks()) for side in (queries, candidates))
+        # Python's integers take over where the vectors are so long that a product could pass 64 bits.
+        fits = max(asked_at[:, 0].max(), 1) * max(table[:, 0].max(), 1) < LONG_MAX / 2
+        exact = np.int64 if fits else np.frompyfunc(int, 1, 1)
+        asked, vectors = (exact(_matrix(side, width)) for side in sides)
+        ids, farthest, table = candidates["vec_id"].to_numpy(), table.max(axis=1), table.T.copy()
+        gaps = np.empty_like(table)
+        for own, query, distances in zip(queries.select(["vec_id", "floor"]).to_pylist(), asked, asked_at, strict=True):
             apart = np.abs(np.subtract(table, distances[:, None], out=gaps), out=gaps).max(axis=0)
-            bounds = (distances[0] ** 2 + squares - apart**2) / 2 + SLACK * (scale + distances.max() ** 2)
-            bounds[ids == query_id] = -np.inf
-            best_ids, best, _ = best_in_bound_order(query, vectors, ids, bounds, k)
-            found.append(np.stack([np.full(len(best), query_id), best_ids, best]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+            bounds = _upper_bounds(distances, apart, table[0], farthest)
+            bounds[(ids == own["vec_id"]) | (bounds < own["floor"])] = -np.inf
+            best_ids, best, n_scored = best_in_bound_order(query, vectors, ids, bounds, k)
+            for place, (vec_id, score) in enumerate(zip(best_ids.tolist(), best.tolist(), strict=True)):
+                overflow = (score > LONG_MAX) - (score < LONG_MIN)
+                found.append((own["vec_id"], vec_id, 0 if overflow else score, overflow, 0 if place else n_scored))
+    return pa.table(list(np.array(found, np.int64).reshape(-1, len(FOUND)).T.copy()), FOUND)

@@ -1,8 +1,12 @@
+from operator import mul
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from airledger.llm import queries, search
 from tests.llm.support import stated_result, write_tables
-from tests.support import assert_same_table
+from tests.support import assert_same_table, rows_of
 
 
 def test_query_matches_its_sql_across_blocks(spark, sample_dir, tmp_path, monkeypatch):
@@ -25,3 +29,36 @@ def test_tight_bounds_stop_the_search_early_and_exactly():
     best_ids, best, scored = search.best_in_bound_order(query, vectors, ids, scores + 50.0, 5)
     assert best_ids.tolist() == np.lexsort((ids, -scores))[:5].tolist() and best.tolist() == scores[best_ids].tolist()
     assert scored < 100
+
+
+def plain_top(vectors: dict[int, list[int]], query_ids: list[int], k: int) -> list[tuple]:
+    found = []
+    for query in query_ids:
+        scores = {other: sum(map(mul, vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
+        found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, start=1)]
+    return found
+
+
+def test_whole_regions_are_skipped_where_vectors_cluster(spark, monkeypatch):
+    monkeypatch.setattr(search, "CANDIDATE_BLOCK", 200)
+    draw, visits, visit = np.random.default_rng(2), [], search._search
+    monkeypatch.setattr(search, "_search", lambda *own: visits.append(own[1].count()) or visit(*own))
+    centres = draw.normal(size=(20, 16))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = (centres[draw.integers(0, 20, 4000)] + draw.normal(0, 10, (4000, 16))).astype(int).tolist()
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(4000), "vector": points}))
+    table, asked = search.build_pivot_table(vectors), vectors.where("vec_id < 50")
+
+    assert rows_of(search.top_inner_products(table, asked, 5)) == plain_top(dict(enumerate(points)), range(50), 5)
+    assert len(table.sizes) == 20 and sum(visits) < 0.1 * 50 * 20
+
+
+def test_huge_vectors_take_part_and_only_a_wanted_score_may_not_overflow(spark, tmp_path):
+    embeddings = [[1, 0, 0], [2e7, 0, 0], [0.5, 0, 0], [3, 2.0**100, 0], [-(2.0**90), 0, 0], [0, 0, 1], [-1, 0, 0]]
+    rows = [(number, [float(x) for x in own]) for number, own in enumerate(embeddings)]
+    found = rows_of(queries.top_neighbours(spark, write_tables(tmp_path / "fits", embeddings=rows)))
+    assert found == plain_top({number: [int(256 * x) for x in own] for number, own in rows}, [0], 5)
+    assert [row[2] for row in found[:2]] == [1, 3]
+    with pytest.raises(Exception, match="vectors 0 and 4 overflows"):
+        queries.top_neighbours(spark, write_tables(tmp_path / "overflows", embeddings=rows[:5])).collect()
