@@ -13,22 +13,20 @@ every `<|` (and `<\\|`, and so on), so that no text can forge a marker and every
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import SLICE_BYTES, slices
-
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
+KINDS = ("message", "delta", "edit", "regenerate", "delete")
 # A conversation is folded and rendered in parts of this many turns, so that a huge one is spread over many tasks.
 PART_TURNS = 64
+PART = ["conv_id", "part"]
+# A row of rendered text ends with the message that takes it past a multiple of this length.
+SEGMENT_CHARS = 1 << 20
 EVENT_COLUMNS = dict(conv_id="long", turn="long", sequence="long", kind="string", role="string", text="string")
-FORMATTED = "conv_id long, part long, segment long, text string, loss_spans array<struct<start: long, end: long>>"
 MESSAGE = re.compile(f"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}\n", re.DOTALL)
 
 
@@ -39,37 +37,24 @@ def format_conversations(events: DataFrame) -> DataFrame:
     an ordinary one is a single row. Messages follow `turn`, and events `sequence`, both with nulls last and ties in
     the order of kind, role and text. A null role or text is empty. An event that is delivered twice with its sequence
     number counts once. A change without a message opens one, and other kinds are ignored. A conversation without a
-    final message gives no row.
+    final message gives no row. It takes one shuffle and no Python, and only a single message must fit in memory.
     """
-    log = events.select(*[F.col(name).cast(kind) for name, kind in EVENT_COLUMNS.items()]).fillna("", ["role", "text"])
-    last_part = F.lit((1 << 63) - 1)
-    parted = log.withColumn("part", F.coalesce(F.call_function("div", F.col("turn"), F.lit(PART_TURNS)), last_part))
-    order = [F.asc_nulls_last(name) for name in ("conv_id", "part", "turn", "sequence", "kind", "role", "text")]
-    return parted.repartition("conv_id", "part").sortWithinPartitions(*order).mapInArrow(_format, FORMATTED)
-
-
-def fold_events(events: Iterable[dict]) -> Iterator[tuple[str, str]]:
-    """The final role and text of each message, from the sorted events of one turn."""
-    role, chunks, previous = "", None, None
-    for event in events:
-        if event == previous and event["sequence"] is not None:
-            continue
-        previous, kind = event, event["kind"]
-        if kind == "message" and chunks is not None:
-            yield role, "".join(chunks)
-        if kind == "delete":
-            chunks = None
-        elif kind == "delta" and chunks is not None:
-            chunks.append(event["text"])
-        elif kind in ("message", "delta", "edit", "regenerate"):
-            role = event["role"] if kind == "message" or chunks is None else role
-            chunks = [event["text"]]
-    if chunks is not None:
-        yield role, "".join(chunks)
-
-
-def escape(text: str) -> str:
-    return re.sub(r"<(?=\\*\|)", r"<\\", text)
+    return format_parts(in_parts(events.select(*[F.col(name).cast(kind) for name, kind in EVENT_COLUMNS.items()])))
+
+
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each `part` of a conversation together."""
+    part = F.coalesce(F.call_function("div", F.col("turn").cast("long"), F.lit(PART_TURNS)), F.lit((1 << 63) - 1))
+    return rows.withColumn("part", part).repartition(*PART)
+
+
+def format_parts(log: DataFrame) -> DataFrame:
+    """`format_conversations` for a log that is `in_parts` already, without another shuffle."""
+    return _render(_fold(log.fillna("", ["role", "text"]).where(F.col("kind").isin(*KINDS))))
+
+
+def escape(text: Column) -> Column:
+    return F.regexp_replace(text, r"<(?=\\*\|)", r"<\\")
 
 
 def unescape(text: str) -> str:
@@ -82,35 +67,43 @@ def parse_messages(text: str) -> Iterator[tuple[str, str]]:
         yield re.sub(r"\\(.)", lambda match: "\n" if match[1] == "n" else match[1], unescape(role)), unescape(body)
 
 
-def _render(messages: Iterable[tuple[str, str]]) -> Iterator[tuple[str, list[dict]]]:
-    """Rendered text with its loss spans, in segments of bounded size."""
-    chunks, loss_spans, size = [], [], 0
-    for role, text in messages:
-        # A line end closes the role, so one inside it is spelled out.
-        head, body = START + escape(role.replace("\\", "\\\\").replace("\n", "\\n")) + "\n", escape(text)
-        if role == TRAINED_ROLE and body:
-            loss_spans.append({"start": size + len(head), "end": size + len(head) + len(body)})
-        chunks.append(f"{head}{body}{END}\n")
-        size += len(chunks[-1])
-        if size >= SLICE_BYTES:
-            yield "".join(chunks), loss_spans
-            chunks, loss_spans, size = [], [], 0
-    if chunks:
-        yield "".join(chunks), loss_spans
-
-
-def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    long = pa.int64()
-    spans = pa.list_(pa.struct({"start": long, "end": long}))
-    schema = pa.schema({"conv_id": long, "part": long, "segment": long, "text": pa.string(), "loss_spans": spans})
-    events = (event for batch in slices(batches) for event in batch.to_pylist())
-    rows, size = [], 0
-    for (conv_id, part), log in groupby(events, itemgetter("conv_id", "part")):
-        messages = (message for _, turn in groupby(log, itemgetter("turn")) for message in fold_events(turn))
-        for segment, (text, loss_spans) in enumerate(_render(messages)):
-            rows.append({"conv_id": conv_id, "part": part, "segment": segment, "text": text, "loss_spans": loss_spans})
-            size += len(text)
-            if size >= SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
+def _fold(log: DataFrame) -> DataFrame:
+    """The final `role` and `text` of each `message`, which is numbered within its part."""
+    fields, kind = ["turn", "sequence", "kind", "role", "text"], F.col("kind")
+    in_order = Window.partitionBy(*PART).orderBy(*map(F.asc_nulls_last, fields))
+    event, previous = F.struct(*fields), F.col("previous")
+    distinct = log.withColumn("previous", F.lag(event).over(in_order))
+    distinct = distinct.where(F.col("sequence").isNull() | ~event.eqNullSafe(previous))
+
+    is_open = previous.isNotNull() & previous["turn"].eqNullSafe(F.col("turn")) & (previous["kind"] != "delete")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    message, position = F.count_if((kind == "message") | ~is_open).over(so_far), F.row_number().over(so_far)
+    numbered = distinct.withColumns({"message": message, "position": position})
+
+    steps = F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("steps")
+    restart = F.max(F.when(kind != "delta", F.col("position")).otherwise(0)).alias("restart")
+    messages = numbered.groupBy(*PART, "message").agg(steps, restart, F.bool_or(kind == "delete").alias("is_deleted"))
+    final = F.filter("steps", lambda step: step["position"] >= F.col("restart"))
+    role, text = F.col("steps")[0]["role"].alias("role"), F.array_join(final["text"], "").alias("text")
+    return messages.where(~F.col("is_deleted")).select(*PART, "message", role, text)
+
+
+def _render(messages: DataFrame) -> DataFrame:
+    # A line end closes the role, so one inside it is spelled out.
+    role = F.replace(F.replace("role", F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+    bodies = messages.withColumn("body", escape(F.col("text")))
+    rendered = bodies.withColumn("text", F.concat(F.lit(START), escape(role), F.lit("\n"), "body", F.lit(f"{END}\n")))
+    n_trained = F.when(F.col("role") == TRAINED_ROLE, F.length("body")).otherwise(0).alias("n_trained")
+    sized = rendered.select(*PART, "message", "text", F.length("text").alias("size"), n_trained)
+    end = F.sum("size").over(Window.partitionBy(*PART).orderBy("message"))
+    placed = sized.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
+
+    def loss_span(message: Column) -> Column:
+        body_end = message["end"] - F.col("origin") - len(f"{END}\n")
+        return F.struct((body_end - message["n_trained"]).alias("start"), body_end.alias("end"))
+
+    segments = placed.groupBy(*PART, F.floor(F.col("start") / SEGMENT_CHARS).alias("segment")).agg(
+        F.sort_array(F.collect_list(F.struct("end", "n_trained", "text"))).alias("own"), F.min("start").alias("origin")
+    )
+    loss_spans = F.transform(F.filter("own", lambda message: message["n_trained"] > 0), loss_span)
+    return segments.select(*PART, "segment", F.array_join("own.text", "").alias("text"), loss_spans.alias("loss_spans"))

@@ -7,9 +7,12 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger.llm.arrays import slices
 from airledger.llm.chat import parse_messages, unescape
+from airledger.operators.skew import broadcast_if_small
+from airledger.scratch import materialize_counted
 
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 BATCH_ROWS = 4096
@@ -19,7 +22,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Per conversation, from its rendered text and loss spans alone: counts and SHA-256 of its turns and masked text.
 
     A turn is hashed as its role and its text, each followed by a line end. Masked text is unescaped. A hash is
-    sequential, so one task streams through each conversation, holding one segment at a time.
+    sequential, so one task streams through each conversation, holding one segment at a time. Only conversations of
+    several rows are shuffled for that; `formatted` is read three times, and should be a stored table.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,8 +33,11 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             batch = pa.RecordBatch.from_pylist(chunk)
             yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part", "segment")
-    return ordered.mapInArrow(digest, DIGESTS)
+    divided = formatted.groupBy(F.col("conv_id").alias("divided")).count().where("count > 1")
+    ids, is_divided = broadcast_if_small(materialize_counted(divided)), F.col("conv_id").eqNullSafe(F.col("divided"))
+    gathered = formatted.join(ids, is_divided, "left_semi").repartition("conv_id")
+    ordered = gathered.sortWithinPartitions("conv_id", "part", "segment")
+    return formatted.join(ids, is_divided, "left_anti").union(ordered).mapInArrow(digest, DIGESTS)
 
 
 def _digest(conv_id: int, segments: Iterator[dict]) -> dict:

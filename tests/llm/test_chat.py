@@ -2,11 +2,11 @@
 
 import hashlib
 import random
+from itertools import product
 
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from airledger.llm.chat import END, START, escape, format_conversations, parse_messages, unescape
+from airledger.llm.chat import END, KINDS, START, escape, format_conversations, parse_messages, unescape
 from airledger.llm.chat_digest import conversation_digests
 from tests.llm.support import by_id
 
@@ -23,9 +23,34 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@given(st.lists(st.sampled_from(["<", "|", "\\", ">", "\n", "a", START, END])).map("".join))
-def test_escaping_hides_markers_and_is_reversible(text):
-    assert "<|" not in escape(text) and unescape(escape(text)) == text
+def test_escaping_hides_markers_and_is_reversible(spark):
+    texts = [("".join(parts),) for parts in product(["", "<", "|", "\\", "\n", "a", START, END], repeat=5)]
+    for text, escaped in spark.createDataFrame(texts, "text string").select("text", escape(F.col("text"))).collect():
+        assert "<|" not in escaped and unescape(escaped) == text
+
+
+def replay(events: list[tuple]) -> list[tuple]:
+    """The final messages of one conversation, from applying its events one after the other."""
+    messages, current, last_turn = [], None, None
+    for _, turn, _, kind, role, text in sorted(set(events)):
+        current, last_turn = current if turn == last_turn else None, turn
+        if kind == "delete":
+            messages, current = [message for message in messages if message is not current], None
+        elif kind == "message" or current is None:
+            messages.append(current := [role, text])
+        else:
+            current[1] = current[1] + text if kind == "delta" else text
+    return [tuple(message) for message in messages]
+
+
+def test_random_logs_equal_a_replay_with_one_shuffle_and_no_python(spark):
+    draw, choices = random.Random(1), [range(3), range(6), KINDS, ["user", "assistant"], ["", "a", "b<", "|c"]]
+    logs = {conv_id: [(conv_id, *map(draw.choice, choices)) for _ in range(14)] for conv_id in range(300)}
+    formatted = format_conversations(log(spark, [event for own in logs.values() for event in own + own[:2]]))
+    found = {row.conv_id: list(parse_messages(row.text)) for row in formatted.collect()}
+    assert found == {conv_id: replay(own) for conv_id, own in logs.items() if replay(own)}
+    plan = formatted.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Arrow" not in plan and "Python" not in plan
 
 
 def test_events_fold_into_final_messages(spark):
