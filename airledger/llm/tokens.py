@@ -4,6 +4,7 @@ Most of a tokenizer's time goes into words that it has seen before. Texts are th
 cut, and each worker process encodes a distinct piece only once. The ids are those of encoding each text whole.
 """
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -26,7 +27,9 @@ TEXT_BYTES = 4 << 20
 MEMORY_BYTES = 64 << 20
 ENCODE_BYTES = 32 << 10
 IS_SPACE, IS_MARK = (np.isin(np.arange(256), list(marks)) for marks in (b" \n", b".,;:!?"))
-# Text that a tokenizer must encode alike whole and in pieces, or else it is given whole texts.
+# Patterns of normalisers and pre-tokenisers that are known to match nothing across a cut.
+BLANKS_PATTERN, WORDS_PATTERN = r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Text that a tokenizer must also encode alike whole and in pieces, or else it is given whole texts.
 PROBE = "It's  1.5, isn't it?\nYes.\n\n Ünïcode é: ΟΔΟΣ. 你好, a\u00a0 b \u0301x;\t(end)! New York, of the iPhoneß"
 # A piece that no normaliser or pre-tokeniser has reason to split: Latin-1 letters, perhaps after a space.
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -70,7 +73,8 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
-        for cuts_texts, spelling in ((True, self._plain_spelling()), (True, None), (False, None)):
+        shortcuts = [(True, self._plain_spelling()), (True, None)] if _may_cut(json.loads(definition)) else []
+        for cuts_texts, spelling in (*shortcuts, (False, None)):
             self.cuts_texts, self._spelling = cuts_texts, spelling
             self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
             if self.encode(pa.array([PROBE]))[0].tolist() == whole:
@@ -100,7 +104,7 @@ class PieceEncoder:
         """How the model is given each character of a plain word, so that such words can go straight to it."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(PLAIN_WORD.fullmatch(f"{token.content}x") for token in added):
+        if any(PLAIN_WORD.fullmatch(f"{token.content}x") for token in added):
             return None
         normal = {code: normalizer.normalize_str(chr(code)) if normalizer else chr(code) for code in range(256)}
         return {code: "".join(part for part, _ in splitter.pre_tokenize_str(text)) for code, text in normal.items()}
@@ -119,6 +123,34 @@ class PieceEncoder:
         return pa.concat_arrays(ids)
 
 
+def _may_cut(definition: dict) -> bool:
+    """Whether a tokenizer's definition shows that no token can span, or depend on what lies beyond, a safe cut."""
+
+    def steps(stage: dict | None) -> list[dict]:
+        if not stage or stage["type"] != "Sequence":
+            return [stage] if stage else []
+        return [step for part in stage.get("normalizers", stage.get("pretokenizers")) for step in steps(part)]
+
+    def is_local(step: dict) -> bool:
+        pattern = step.get("pattern", {}).get("Regex")
+        return {
+            "NFC": True,
+            "Lowercase": True,
+            "ByteLevel": step.get("add_prefix_space") is False,
+            "Replace": (pattern, step.get("content")) == (BLANKS_PATTERN, " "),
+            "Split": (pattern, step.get("behavior"), step.get("invert")) == (WORDS_PATTERN, "Removed", True),
+        }.get(step["type"], False)
+
+    def stands_alone(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]
+        return not looks_around and not _safe_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any()
+
+    splitters = steps(definition["pre_tokenizer"])
+    splits_words = any(step["type"] == "Split" or step.get("use_regex", True) for step in splitters)
+    are_local = all(map(is_local, [*steps(definition["normalizer"]), *splitters]))
+    return splits_words and are_local and all(map(stands_alone, definition["added_tokens"]))
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Where UTF-8 text may be cut: before a blank that follows no white space, and before a mark that ends a word."""
     is_cut = np.zeros(len(data) + 1, bool)
