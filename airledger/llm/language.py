@@ -89,6 +89,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     The main language has the most letters; ties go to the first by name. The score is its share of the letters times
     the probability of that language for those words. A text that is null or has no letter, and any text if the model
     knows no language, gives `und`, 0 and no spans. `switch_penalty` is in units of log-likelihood. Nothing is shuffled.
+    A text of any length is decoded as one sequence, as long as a task can hold some fifty times its size.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

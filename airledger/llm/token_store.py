@@ -74,7 +74,8 @@ class TokenStore:
         """Tokenise and store all documents; a null or empty text is the end id alone, and no documents an empty store.
 
         Rows without an id come first, and rows that repeat one are each stored. A location that holds a complete store
-        is refused. One that a stopped run left behind is completed.
+        is refused. One that a stopped run left behind is completed. A text of any length becomes one frame, as long as
+        a task can hold some twenty times its size.
         """
         uri, manifest = self.uri, Location(self.spark, self.uri) / "manifest.json"
         if manifest.exists():

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -47,6 +48,30 @@ def test_spans_scripts_and_odd_texts(spark):
         assert 0 <= found[number]["score"] <= 1
 
 
+def plain_grams(word: str) -> list[str]:
+    padded = f" {word} "
+    return [gram for at in range(len(word)) for gram in (word[at], padded[at + 1 : at + 3], padded[at : at + 3])]
+
+
+def test_spans_equal_the_best_of_all_labellings_under_plain_counts(spark):
+    examples = [prose(0, 300, "aaabbc"), prose(1, 300, "abbccc")]
+    texts = [prose(seed, 7, "abc") for seed in range(2, 60)]
+    model = train_language_model(documents(spark, examples, ["aa", "cc"]))
+    found = by_id(identify_languages(documents(spark, texts), model, switch_penalty=1.5))
+    counts = [Counter(gram for word in example.split() for gram in plain_grams(word)) for example in examples]
+
+    def word_score(word: str, own: Counter) -> float:
+        return sum(np.log((own[gram] + 0.1) / (own.total() / 3 + 0.1 * 2**16)) for gram in plain_grams(word)) / 3
+
+    for number, text in enumerate(texts):
+        scores = np.array([[word_score(word, own) for own in counts] for word in text.split()])
+        best = max(product(range(2), repeat=7), key=lambda path: path_score(scores, path, 1.5))
+        spans = found[number]["spans"]
+        labels = [span["lang"] for span in spans for _ in text[span["start"] : span["end"]].split()]
+        assert labels == [model.languages[column] for column in best]
+    assert any(len(row["spans"]) > 1 for row in found.values())
+
+
 def test_nothing_to_learn_from_and_nothing_to_label(spark):
     model = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, ["words"]), model).first()[1:] == ("und", 0.0, [])

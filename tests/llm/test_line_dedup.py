@@ -1,7 +1,8 @@
 import random
 
+from airledger.llm import queries
 from airledger.llm.line_dedup import deduplicate_lines, delete_repeated_runs, find_repeated_runs
-from tests.llm.support import CLASHING, ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import CLASHING, ODD_TEXTS, by_id, documents, prose, sample_texts, write_tables
 
 
 def repeated_lines(texts, min_words):
@@ -47,3 +48,12 @@ def test_later_runs_go_and_everything_else_stays(spark):
     kept = by_id(result)
     assert result.dtypes == docs.dtypes and set(kept) == set(expected) - {2}
     assert (kept[4]["text"], kept[4]["n_chars"]) == ("end", 3) and [kept[4][name] for name in CLASHING] == CLASHING
+
+
+def test_query_deletes_exactly_what_brute_force_finds(spark, sample_dir, tmp_path):
+    texts = [text for _, text in sorted(sample_texts(sample_dir).items())]
+    repeated, found = repeated_lines(texts, 50), by_id(queries.without_repeated_lines(spark, sample_dir))
+    for doc_id, text in enumerate(texts):
+        rest = [line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in repeated]
+        assert list(filter(str.strip, found[doc_id]["text"].split("\n"))) == list(filter(str.strip, rest))
+    assert repeated and queries.without_repeated_lines(spark, write_tables(tmp_path)).isEmpty()

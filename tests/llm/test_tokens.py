@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import AddedToken, Tokenizer, models, normalizers
 
 from airledger.llm import queries
 from airledger.llm.packing import assemble_sequences, cut_pieces, place_pieces
@@ -62,6 +62,33 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     assert not whole.cuts_texts and whole.encode(pa.array(["a b"]))[0].tolist() == [1]
 
 
+@pytest.mark.parametrize("change", [AddedToken("hello world"), AddedToken("<x>", rstrip=True, normalized=False), None])
+def test_the_definition_shows_what_no_probe_would(change):
+    changed, text = Tokenizer.from_str(tokenizer(PACKING_TOKENIZER).to_str()), "say hello world <x> again"
+    if change:
+        changed.add_tokens([change])
+    else:
+        changed.normalizer = normalizers.Replace("say hello", "greet")
+    assert PieceEncoder(changed.to_str()).encode(pa.array([text]))[0].tolist() == changed.encode(text).ids
+
+
+@cache
+def fewest_sequences(lengths: tuple[int, ...], room: int, capacity: int) -> int:
+    """How many more sequences these pieces need at best, from trying every order."""
+    options = []
+    for at, length in enumerate(lengths):
+        left = (room if length <= room else capacity) - length
+        options.append((length > room) + fewest_sequences(lengths[:at] + lengths[at + 1 :], left, capacity))
+    return min(options, default=0)
+
+
+def test_plans_are_within_one_sequence_of_the_best_possible():
+    excess = []
+    for lengths in np.sort(np.random.default_rng(0).integers(1, 15, (100, 9))).tolist():
+        excess.append(plan_patterns(np.bincount(lengths, minlength=21)).total() - fewest_sequences((*lengths,), 0, 20))
+    assert set(excess) <= {0, 1} and np.mean(excess) < 0.1
+
+
 def test_least_squares_finds_a_perfect_packing_that_greed_misses():
     histogram = np.zeros(101, int)
     histogram[[44, 34, 22]] = 1000

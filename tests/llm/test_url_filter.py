@@ -1,3 +1,6 @@
+import math
+import random
+
 import pytest
 
 from airledger.llm.url_filter import ALLOW, BLOCK, Rule, host_reputation, judge_urls
@@ -25,6 +28,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://example.com/de/http://x.net/": ("example.com", "/de/http://x.net/", "example.com/de/", BLOCK),
         "://É.internet/\n": ("É.internet", "/\n", None, ALLOW),
         "example.net/en/": ("", "", None, ALLOW),
+        f"http://{'a.' * 50_000}net/{'b' * 10**6}": ("a." * 50_000 + "net", "/" + "b" * 10**6, "net/", BLOCK),
         None: ("", "", None, ALLOW),
     }
     urls = pages(spark, [*expected, *expected])
@@ -54,6 +58,42 @@ def test_reputation_is_inherited_and_needs_evidence(spark, everything_is_hot):
     assert by_id(reputation, "host")["new.spam.co.uk"]["domain"] == "spam.co.uk"
 
 
+def plain_posteriors(counts: dict[str, tuple[int, int]]) -> dict[str, tuple[float, float]]:
+    """Alpha and beta for each host of three labels, with each level's strength from the pairs of pages in a group."""
+    overall, posteriors = (sum(bad for bad, _ in counts.values()) + 0.5) / (sum(n for _, n in counts.values()) + 1), {}
+    for depth in (1, 2, 3):
+        groups, priors, alike, spread = {}, {}, 0, 0
+        for host, (bad, n) in counts.items():
+            groups.setdefault(".".join(host.split(".")[-depth:]), []).extend([1] * bad + [0] * (n - bad))
+        for name, own in groups.items():
+            alpha, beta = posteriors.get(name.partition(".")[2], (None, None))
+            prior = priors[name] = overall if depth == 1 else (alpha - sum(own)) / (alpha + beta - len(own))
+            if pairs := [(x - prior) * (y - prior) for at, x in enumerate(own) for y in own[:at]]:
+                alike += (min(len(own), 50) - 1) * sum(pairs) / len(pairs)
+                spread += (min(len(own), 50) - 1) * prior * (1 - prior)
+        strength = min(max(spread / alike - 1, 1), 1000) if alike > 0 else 1000
+        for name, own in groups.items():
+            posteriors[name] = own.count(1) + strength * priors[name], own.count(0) + strength * (1 - priors[name])
+    return posteriors
+
+
+def test_posteriors_and_verdicts_equal_plain_python(spark):
+    draw, counts = random.Random(0), {}
+    for domain in range(12):
+        rate, suffix = draw.betavariate(0.5, 0.5), draw.choice(["com", "org", "info"])
+        for host, n in enumerate(draw.choices([0, 1, 3, 20, 70], k=4)):
+            counts[f"h{host}.d{domain}.{suffix}"] = sum(draw.random() < rate ** (1 + host / 2) for _ in range(n)), n
+    urls, expected = pages(spark, [f"http://{host}/" for host in counts]), plain_posteriors(counts)
+    found = by_id(judge_urls(urls, host_reputation(urls, outcomes(spark, counts))), "host")
+    for host, row in found.items():
+        alpha, beta = expected[host]
+        mean = alpha / (alpha + beta)
+        low = max(mean - 1.6448536 * math.sqrt(mean * (1 - mean) / (alpha + beta + 1)), 0)
+        assert (row["bad_rate"], row["bad_rate_low"]) == pytest.approx((mean, low), abs=1e-6)
+        assert row["verdict"] == (BLOCK if low > 0.5 else ALLOW)
+    assert {row["verdict"] for row in found.values()} == {ALLOW, BLOCK}
+
+
 def test_no_pages(spark):
     nothing = pages(spark, [])
     assert judge_urls(nothing, host_reputation(nothing, outcomes(spark, {}).limit(0)), RULES).isEmpty()
