@@ -5,7 +5,7 @@ and every A token is *linked* to every B token of its group. Counting the docume
 B ids stand for each A id.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +13,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import binary_array, bytes_of, flat, list_array, lists_of, offsets_of, slices, spans
+from airledger.llm.arrays import binary_array, bytes_of, flat, list_array, offsets_of, spans
 from airledger.llm.chunk_table import segment_distinct_chunks
 from airledger.llm.documents import quoted
 from airledger.llm.token_spans import ByteLevelSpans, PieceSpans, Tokens
 from airledger.scratch import materialize, materialize_counted, settle
 
 ALIGNED = pa.schema({name: pa.list_(pa.int32()) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes", "byte_sizes")})
-LINKED = "doc_id long, n_a long, n_b long, n_groups long, listing string, links array<struct<a: int, b: int, n: long>>"
+LINKS = pa.list_(pa.struct({"a": pa.int32(), "b": pa.int32(), "n": pa.int64()}))
+LINKED = pa.schema({**dict.fromkeys(("n_a", "n_b", "n_groups"), pa.int64()), "listing": pa.string(), "links": LINKS})
 # The counts of this many of the commonest pairs are broadcast. Links of any other pair are shuffled to theirs.
 BROADCAST_PAIRS = 1_000_000
-SLICE_TOKENS = 1 << 17
 # In the chunk table, a token is its id followed by two bits: it is B's, and it is its side's last in the group.
 OF_B, CLOSES, FLAG_BITS = 2, 1, 2
 UNFAITHFUL = -1
 
+Columns = dict[str, pa.Array]
+
 
 def align_tokens(documents: DataFrame, a: ByteLevelSpans, b: PieceSpans) -> DataFrame:
     """Per row of `documents`: `a_ids` and `b_ids`, and each group's size as `a_sizes`, `b_sizes` and `byte_sizes`.
@@ -37,37 +39,22 @@ def align_tokens(documents: DataFrame, a: ByteLevelSpans, b: PieceSpans) -> Data
     of either side do not spell byte for byte, such as one that holds U+2581. Rows are aligned one by one, whatever
     their `doc_id`. A text of any length is aligned, as long as a task can hold some fifty times its size.
     """
-
-    def prepare(texts: pa.Array) -> pa.Array:
-        spaced = pc.binary_join_element_wise("", texts.cast(pa.string()), " ")
-        return pc.if_else(pc.equal(b.model.normalise(texts), spaced), spaced, "")
-
-    def segment(chunks: pa.Array) -> pa.Array:
-        return _interleave(a.tokens(chunks), b.tokens(chunks))
-
-    def finish(tokens: pa.Array) -> dict[str, pa.Array]:
-        return _separate(tokens, pc.binary_length(a.spellings).to_numpy())
-
-    separators = bytes(set(a.separators) & set(b.model.separators))
-    return segment_distinct_chunks(documents, separators, prepare, segment, finish, ALIGNED)
+    return _align(documents, a, b, lambda aligned: aligned, ALIGNED)
 
 
-def link_tokens(aligned: DataFrame) -> DataFrame:
-    """Per aligned row: `n_a`, `n_b`, `n_groups`, the groups as a `listing` like `1,2|3;4|5,6`, and the `links`.
+def link_tokens(documents: DataFrame, a: ByteLevelSpans, b: PieceSpans) -> DataFrame:
+    """Sum up each row of `align_tokens`: `n_a`, `n_b`, `n_groups`, a `listing` like `1,2|3;4|5,6`, and the `links`.
 
     `links` holds each linked pair of ids `a` and `b` once, with its number `n` of linked occurrences. Those are
-    multiplied and never listed, so that a long group, such as a run of one letter, costs only its length.
+    multiplied and never listed, so that a long group, such as a run of two letters, costs only its length.
     """
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "a_ids", SLICE_TOKENS):
-            (n_a, a_ids), (n_b, b_ids), (n_groups, a_sizes), (_, b_sizes) = map(flat, batch.columns[1:])
-            groups = n_groups, a_ids, a_sizes, b_ids, b_sizes
-            counts = {"n_a": n_a.astype(np.int64), "n_b": n_b.astype(np.int64), "n_groups": n_groups.astype(np.int64)}
-            found = {"listing": _listings(*groups), "links": _links(*groups)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **counts, **found})
+    def link(aligned: Columns) -> Columns:
+        (n_a, a_ids), (n_b, b_ids), (n_groups, a_sizes), (_, b_sizes), _ = (flat(aligned[own]) for own in ALIGNED.names)
+        groups = n_groups, a_ids, a_sizes, b_ids, b_sizes
+        return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "listing": _listings(*groups), "links": _links(*groups)}
 
-    return aligned.select("doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(link, LINKED)
+    return _align(documents, a, b, link, LINKED)
 
 
 def pair_counts(linked: DataFrame) -> DataFrame:
@@ -104,6 +91,25 @@ def score_links(linked: DataFrame) -> DataFrame:
     return settle(linked.sparkSession, score)
 
 
+def _align(
+    documents: DataFrame, a: ByteLevelSpans, b: PieceSpans, summarise: Callable[[Columns], Columns], columns: pa.Schema
+) -> DataFrame:
+    """Alignments are several times larger than their texts, so they are summed up in the task that makes them."""
+
+    def prepare(texts: pa.Array) -> pa.Array:
+        spaced = pc.binary_join_element_wise("", texts.cast(pa.string()), " ")
+        return pc.if_else(pc.equal(b.model.normalise(texts), spaced), spaced, "")
+
+    def segment(chunks: pa.Array) -> pa.Array:
+        return _interleave(a.tokens(chunks), b.tokens(chunks))
+
+    def finish(tokens: pa.Array) -> Columns:
+        return summarise(_separate(tokens, pc.binary_length(b.spellings).to_numpy()))
+
+    separators = bytes(set(a.separators) & set(b.model.separators))
+    return segment_distinct_chunks(documents, separators, prepare, segment, finish, columns)
+
+
 def _interleave(a: Tokens, b: Tokens) -> pa.Array:
     """Each text's flagged tokens, group by group, with A's before B's."""
     faithful, sides = a.faithful & b.faithful, []
@@ -122,7 +128,7 @@ def _interleave(a: Tokens, b: Tokens) -> pa.Array:
     return list_array(owner[order], len(faithful), flagged[order].astype(np.int32))
 
 
-def _separate(texts: pa.Array, a_bytes: np.ndarray) -> dict[str, pa.Array]:
+def _separate(texts: pa.Array, b_bytes: np.ndarray) -> Columns:
     """The columns of `align_tokens` from each text's flagged tokens."""
     lengths, flagged = flat(texts)
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
@@ -134,8 +140,8 @@ def _separate(texts: pa.Array, a_bytes: np.ndarray) -> dict[str, pa.Array]:
         ids, lasts = flagged[own] >> FLAG_BITS, np.flatnonzero(flagged[own] & CLOSES)
         columns[f"{name}_ids"] = owner[own], ids
         columns[f"{name}_sizes"] = owner[own[lasts]], np.diff(lasts, prepend=-1)
-        if name == "a":
-            columns["byte_sizes"] = owner[own[lasts]], np.diff(np.cumsum(a_bytes[ids])[lasts], prepend=0)
+        if side == OF_B:
+            columns["byte_sizes"] = owner[own[lasts]], np.diff(np.cumsum(b_bytes[ids])[lasts], prepend=0)
     return {name: list_array(rows, len(texts), values.astype(np.int32)) for name, (rows, values) in columns.items()}
 
 

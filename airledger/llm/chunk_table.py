@@ -10,7 +10,8 @@ A block asks for a word once however often it holds it, so frequent words make n
 travel as compressed arrays; a row per word would make the shuffles many times larger than the corpus.
 """
 
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airledger.llm.arrays import binary_array, bytes_of, flat, lists_of, offsets_of, run_hashes, slice_bounds, slices
+from airledger.llm.arrays import binary_array, bytes_of, flat, lists_of, offsets_of, slice_bounds, slices
 from airledger.llm.documents import valid_texts
 from airledger.operators.skew import spread
 
@@ -28,7 +29,8 @@ SHARDS = 64
 # A table serves so many blocks from each of so many partitions, or 8 GB of text, so that a shard fits in any task.
 # A larger corpus gets several tables side by side.
 TABLE_BLOCKS, TABLE_PARTITIONS = 8, 128
-SEGMENT_BYTES = 128 << 10
+# Work arrays are hundreds of times the size of what is segmented or finished at once.
+SEGMENT_BYTES, FINISH_CHUNKS = 64 << 10, 16 << 10
 # In UTF-8, all white space beyond ASCII starts with one of these bytes, and so does the marker U+2581.
 SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # A route from 0 up is a block, and one below 0 a shard.
@@ -61,9 +63,10 @@ def segment_distinct_chunks(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for number, block in enumerate(slices(batches, limit=block_bytes)):
-            chunks, counts = cut_chunks(prepare(block["text"]), separators)
+            cut = (cut_chunks(prepare(part["text"]), separators) for part in slices([block]))
+            chunks, counts = zip(*cut, strict=True)
             table = partition // TABLE_PARTITIONS << 32 | number // TABLE_BLOCKS
-            yield _requests(partition << 32 | number, table, block["doc_id"], chunks, counts)
+            yield _requests(partition << 32 | number, table, block["doc_id"], chunks, np.concatenate(counts))
 
     def answer(parcels: pa.Table) -> pa.Table:
         return _answers(parcels, segment) if parcels["route"][0].as_py() < 0 else PARCEL.empty_table()
@@ -94,11 +97,13 @@ def cut_chunks(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray
     return binary_array(data, cuts), np.diff(np.searchsorted(cuts, offsets))
 
 
-def _requests(block: int, table: int, doc_ids: pa.Array, chunks: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+def _requests(
+    block: int, table: int, doc_ids: pa.Array, chunks: Sequence[pa.Array], counts: np.ndarray
+) -> pa.RecordBatch:
     """A block's layout, and its distinct chunks in one parcel for each shard."""
-    encoded = chunks.dictionary_encode()
-    entries, (data, offsets) = encoded.indices.to_numpy(), bytes_of(encoded.dictionary)
-    shard = (run_hashes(data, offsets[:-1], np.diff(offsets)) % np.uint64(SHARDS)).astype(np.int64)
+    encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    entries, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False)
+    shard = np.fromiter(map(zlib.crc32, distinct), np.int64) % SHARDS
     # Frequent chunks come first in their parcel, so that most positions are small numbers and compress well.
     order = np.lexsort((-np.bincount(entries), shard))
     firsts = offsets_of(np.bincount(shard, minlength=SHARDS))
@@ -135,7 +140,7 @@ def _placed(layouts: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Array, pa
     counts, addresses = _open(layout, np.int32)
     entries = lists_of(counts, offsets_of([len(own) for own in by_shard])[addresses % SHARDS] + addresses // SHARDS)
     doc_ids, known = pa.array(layout["doc_ids"], pa.int64()), pa.concat_arrays(by_shard)
-    for bounds in slice_bounds(entries, SEGMENT_BYTES):
+    for bounds in slice_bounds(entries, FINISH_CHUNKS):
         n_chunks, wanted = flat(entries.slice(*bounds))
         lengths, numbers = flat(known.take(wanted))
         yield doc_ids.slice(*bounds), lists_of(np.diff(offsets_of(lengths)[offsets_of(n_chunks)]), numbers)

@@ -110,7 +110,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Align every document's byte-level tokens with its SentencePiece tokens, and tell how usual its links are."""
     a = ByteLevelSpans(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     b = PieceSpans(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    linked = alignment.link_tokens(alignment.align_tokens(read_table(spark, data_dir, "documents"), a, b))
+    linked = alignment.link_tokens(read_table(spark, data_dir, "documents"), a, b)
     digest = F.when(F.col("n_groups") > 0, F.sha2("listing", 256)).otherwise("")
     scored = alignment.score_links(linked.withColumn("groups_sha256", digest).drop("listing"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
