@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm import alignment, decontamination, language, line_dedup, near_dedup, packing, search, toxicity
 from airledger.llm.collocations import mine_collocations
-from airledger.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
+from airledger.llm.sentence_pieces import PieceModel, encode_texts
 from airledger.llm.token_spans import ByteLevelSpans, PieceSpans
 from airledger.llm.token_store import TokenStore
 from airledger.llm.tokens import SharedTokenizer, tokenizer_path
@@ -127,9 +127,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Encode every document with a SentencePiece model and decode it again, with digests of the ids and the text."""
     model = PieceModel(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
     ids = F.col("ids")
-    return encode_texts(read_table(spark, data_dir, "documents"), model).select(
+    return encode_texts(read_table(spark, data_dir, "documents"), model, decoded=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(ids, model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

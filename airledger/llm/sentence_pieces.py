@@ -47,6 +47,15 @@ class PieceModel:
         normalize = self.whole.normalize
         return pa.array([normalize(text).replace(MARKER, " ") for text in texts.to_pylist()], pa.string())
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        processor, texts = self.whole, []
+        for bounds in slice_bounds(lists):
+            lengths, values = flat(lists.slice(*bounds))
+            own = np.split(values, offsets_of(lengths)[1:-1])
+            texts.append(pa.array([processor.decode(part.tolist()) if len(part) else "" for part in own], pa.string()))
+        return pa.concat_arrays(texts)
+
     def _processor(self, name: str) -> SentencePieceProcessor:
         # A worker keeps a broadcast value from task to task, and the loaded model with it.
         shared = self._shared.value
@@ -55,12 +64,15 @@ class PieceModel:
         return shared[name]
 
 
-def encode_texts(documents: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: bool = True) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: bool = True, decoded: bool = False
+) -> DataFrame:
     """Per row of `documents`, whatever its `doc_id`: the `ids` of its whole text, without sampling.
 
     A null text is empty, and gives only the start and end ids asked for. Strings such as `</s>` are plain text. A
     model whose pieces can span words is given each distinct text whole. A text of any length is encoded, as long as a
-    task can hold some thirty times its size.
+    task can hold some thirty times its size. With `decoded`, a column of that name has the text that the ids decode
+    to, which shows what the model loses, at less cost than `decode_ids`.
     """
     wanted = [model.whole.bos_id()] * add_bos, [model.whole.eos_id()] * add_eos
     if -1 in chain(*wanted):
@@ -74,9 +86,11 @@ def encode_texts(documents: DataFrame, model: PieceModel, add_bos: bool = False,
         for special, side in zip(wanted, (slice(-1), slice(1, None)), strict=True):
             if special:
                 lengths, ids = lengths + 1, np.insert(ids, offsets_of(lengths)[side], special)
-        return {"ids": lists_of(lengths, ids)}
+        lists = lists_of(lengths, ids)
+        return {"ids": lists, "decoded": model.decode(lists)} if decoded else {"ids": lists}
 
-    return segment_distinct_chunks(documents, model.separators, model.normalise, segment, enclose, ENCODED)
+    columns = ENCODED.append(pa.field("decoded", pa.string())) if decoded else ENCODED
+    return segment_distinct_chunks(documents, model.separators, model.normalise, segment, enclose, columns)
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
@@ -84,12 +98,7 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        processor, texts = model.whole, []
-        for bounds in slice_bounds(lists):
-            lengths, values = flat(lists.slice(*bounds))
-            own = np.split(values, offsets_of(lengths)[1:-1])
-            texts.append(pa.array([processor.decode(part.tolist()) if len(part) else "" for part in own], pa.string()))
-        return pa.concat_arrays(texts)
+        return model.decode(lists)
 
     return F.when(ids.isNotNull(), decode(F.array_compact(ids)))
 
