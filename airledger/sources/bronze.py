@@ -1,7 +1,9 @@
 """Bronze: every raw file, byte for byte, by path."""
 
 import time
-from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from airledger.filesystem import Location
 from airledger.functions.file_names import EXTENSION, FileNaming, base_name
 from airledger.operators.skew import broadcast_if_small
-from airledger.schemas import BINARY, DATE, INT, LONG, STRING, WALL_CLOCK, combine, optional
+from airledger.schemas import BINARY, DATE, LONG, STRING, WALL_CLOCK, combine, optional
 from airledger.scratch import materialize_counted
 from airledger.sources.frames import empty_frame
 from airledger.sources.inputs import spread_if_small
@@ -17,8 +19,25 @@ from airledger.sources.inputs import spread_if_small
 VERSIONS = optional(
     path=STRING, content=BINARY, modified_at=WALL_CLOCK, batch_date=DATE, stored_at=LONG, version_id=STRING
 )
+STORED = combine(VERSIONS, optional(station=STRING))
 ADOPTED = "_ADOPTED"
+# Marks a store in which every file has the `station` column. In an older one, whole buckets have to be read.
+BY_STATION = "_BY_STATION"
 BUCKETS = 64
+# A scan of a bucket asks for this many ranges of stations at most.
+RANGES_PER_BUCKET = 32
+# A row is a whole file, so row groups and pages are kept small and their size is checked often.
+LAYOUT = {
+    "compression": "snappy",
+    "parquet.block.size": 4 << 20,
+    "parquet.page.row.count.limit": 16,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.enable.dictionary#content": False,
+    "parquet.column.statistics.enabled#content": False,
+    "parquet.bloom.filter.enabled#station": True,
+    "parquet.bloom.filter.expected.ndv#station": 1000,
+}
 POLL_SECONDS = 5.0
 
 
@@ -33,8 +52,9 @@ class BronzeStore:
     deleted, so a stopped ingest can simply be repeated, batches may arrive in any order, and a reader keeps a
     consistent view while new files arrive.
 
-    The table is partitioned by a hash of the station, so that one station's files can be read without the others.
-    All users of a store must therefore agree on how a name gives its station; the prefix plays no part in that.
+    The table is partitioned by a hash of the station, and its files are sorted by station, so that Parquet skips the
+    row groups and pages of all others when one station is read. All users of a store must therefore agree on how a
+    name gives its station; the prefix plays no part in that.
     """
 
     def __init__(self, spark: SparkSession, location: str, naming: FileNaming = FileNaming()):
@@ -42,19 +62,15 @@ class BronzeStore:
         self.location = Location(spark, location)
         self.naming = naming
 
-    def buckets_of(self, files: DataFrame) -> list[int]:
-        """The buckets that hold all files of the same stations as these `path`s."""
-        return sorted(row[0] for row in files.select(self._bucket()).distinct().collect())
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.naming.station(F.col("path"))), F.lit(BUCKETS)).cast("int").alias("bucket")
-
     def put(self, files: DataFrame) -> None:
         """Store files given by `path`, `content`, `modified_at` and `batch_date`; creates the store if it is absent."""
         versions = files.withColumns({"stored_at": F.lit(time.time_ns()), "version_id": F.expr("uuid()")})
-        columns = [F.col(field.name).cast(field.dataType) for field in VERSIONS]
-        placed = versions.select(*columns, self._bucket()).hint("rebalance", "bucket")
-        placed.write.mode("append").partitionBy("bucket").parquet(self.location.uri, compression="snappy")
+        columns = [F.col(field.name).cast(field.dataType) for field in STORED]
+        placed = self._with_station(versions).select(*columns, _bucket()).hint("rebalance", "bucket")
+        if not (self.location / BY_STATION).exists() and not self.location.holds_data():
+            (self.location / BY_STATION).write_marker()
+        writer = placed.sortWithinPartitions("bucket", "station", "path").write.options(**LAYOUT)
+        writer.parquet(self.location.uri, "append", "bucket")
 
     def adopt(self, files: DataFrame) -> None:
         """Take over the files of an earlier store, once. They belong to no batch, so any batch replaces them."""
@@ -63,27 +79,29 @@ class BronzeStore:
             self.put(files.withColumn("batch_date", F.lit(None)))
             done.write_marker()
 
-    def versions(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """Every version of every file, or of those in some buckets. No other bucket is listed or opened."""
-        folders = [self.location] if buckets is None else [self.location / f"bucket={number}" for number in buckets]
-        found = [folder.uri for folder in folders if folder.exists()]
-        if not found:
-            return empty_frame(self.spark, VERSIONS)
-        reader = self.spark.read.schema(combine(VERSIONS, optional(bucket=INT))).option("basePath", self.location.uri)
-        return reader.parquet(*found).drop("bucket")
-
-    def files(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The current version of each file: `path`, `content`, `modified_at` and `batch_date`.
-
-        Replaced versions are found from the narrow columns alone, so contents are not shuffled while those are few.
-        """
-        versions = self.versions(buckets)
-        newest_first = Window.partitionBy("path").orderBy(
-            F.desc_nulls_last("batch_date"), F.desc("stored_at"), "version_id"
-        )
-        ranked = versions.select("version_id", F.row_number().over(newest_first).alias("age"))
-        replaced = materialize_counted(ranked.where(F.col("age") > 1).select("version_id"))
-        return versions.join(broadcast_if_small(replaced), "version_id", "left_anti").drop("version_id", "stored_at")
+    def versions(self) -> DataFrame:
+        """Every version of every file."""
+        return self._scan(self.location).drop("station")
+
+    def versions_near(self, files: DataFrame) -> DataFrame:
+        """Every version of the files that have the same station as one of these `path`s, reading little else."""
+        stations = materialize_counted(self._with_station(files).select("station").distinct())
+        tile = F.ntile(RANGES_PER_BUCKET).over(Window.partitionBy("bucket").orderBy("station"))
+        tiles = stations.rows.select("station", _bucket()).withColumn("tile", tile).groupBy("bucket", "tile")
+        ranges = sorted(tiles.agg(F.min("station"), F.max("station")).collect())
+
+        station, is_sorted = F.col("station"), (self.location / BY_STATION).exists()
+        scans = []
+        for bucket, own in groupby(ranges, lambda row: row.bucket):
+            wanted = [station == low if low == high else station.between(low, high) for *_, low, high in own]
+            scan = self._scan(self.location / f"bucket={bucket}")
+            scans.append(scan.where(reduce(or_, wanted)) if is_sorted else scan)
+        found = self._with_station(reduce(DataFrame.union, scans, empty_frame(self.spark, STORED)))
+        return found.join(broadcast_if_small(stations), "station", "left_semi").select(*VERSIONS.names)
+
+    def files(self) -> DataFrame:
+        """The current version of each file: `path`, `content`, `modified_at` and `batch_date`."""
+        return current_versions(self.versions()).drop("version_id", "stored_at")
 
     def files_to_parse(self) -> DataFrame:
         """`path` and `content` of the current files, for jobs that parse them."""
@@ -114,3 +132,26 @@ class BronzeStore:
                 problem = "is still changing" if has_files else f"holds no CSV file under {naming.prefix!r}"
                 raise BronzeNotReady(f"{self.location.uri} {problem}")
             time.sleep(min(POLL_SECONDS, max(quiet_seconds, 0.1)))
+
+    def _with_station(self, files: DataFrame) -> DataFrame:
+        return files.withColumn("station", self.naming.station(F.col("path")))
+
+    def _scan(self, folder: Location) -> DataFrame:
+        if not folder.exists():
+            return empty_frame(self.spark, STORED)
+        return self.spark.read.schema(STORED).parquet(folder.uri).select(*STORED.names)
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The newest of each path's versions.
+
+    Replaced versions are found from the narrow columns alone, so contents are not shuffled while those are few.
+    """
+    newest_first = Window.partitionBy("path").orderBy(F.desc("batch_date"), F.desc("stored_at"), "version_id")
+    ranked = versions.select("version_id", F.row_number().over(newest_first).alias("age"))
+    replaced = materialize_counted(ranked.where(F.col("age") > 1).select("version_id"))
+    return versions.join(broadcast_if_small(replaced), "version_id", "left_anti").select(*versions.columns)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("station"), F.lit(BUCKETS)).cast("int").alias("bucket")

@@ -11,7 +11,7 @@ from airledger.operators.matrix import dated_values, line_date, matrix_lines, me
 from airledger.operators.records import STATION_MONTH, daily_stats, hourly_records
 from airledger.operators.skew import broadcast_if_small
 from airledger.scratch import materialize, scratch_scope
-from airledger.sources.bronze import BronzeStore
+from airledger.sources.bronze import BronzeStore, current_versions
 from airledger.sources.silver import Silver
 from airledger.streaming.base import StreamJob
 
@@ -60,19 +60,19 @@ class RefreshOnArrival(StreamJob):
         self.state.write_marker(IN_STEP if report.replaced else BEHIND)
 
     def _update(self, arrived: DataFrame) -> None:
-        key, buckets = list(STATION_MONTH), self.bronze.buckets_of(arrived)
-        versions = self.bronze.versions(buckets).select("path", "content").join(broadcast_if_small(arrived), "path")
+        self.silver.recover()
+        key, nearby = list(STATION_MONTH), materialize(self.bronze.versions_near(arrived))
+        versions = nearby.select("path", "content").join(broadcast_if_small(arrived), "path")
         mentioned = matrix_lines(versions).where(line_date().isNotNull())
         scope = materialize(mentioned.select(*key).distinct())
         if scope.isEmpty():
             return
 
         stations = broadcast_if_small(scope.select("station").distinct())
-        nearby = station_files(self.bronze.files(buckets).select("path", "content"), self.naming)
-        files = nearby.join(stations, "station", "left_semi")
+        current = station_files(current_versions(nearby).select("path", "content"), self.naming)
+        files = current.join(stations, "station", "left_semi")
         lines = matrix_lines(files).join(broadcast_if_small(scope), key, "left_semi")
         days = materialize(merge_day_lines(dated_values(lines)).withColumns(month_columns()))
-        self.silver.daily.recover()
         if days.isEmpty() and self.silver.daily.read().join(scope, key, "left_anti").isEmpty():
             self.state.write_marker(BEHIND)
             return
