@@ -154,27 +154,17 @@ class PartitionedTable:
         return periods
 
     def _apply(self, journal: Location) -> None:
-        rows = self._journal_rows(journal)
-        remaining = rows
         for period in json.loads((journal / WHOLE_PERIODS).read_marker() or "[]"):
-            inside = F.lit(True)
-            for column, value in zip(self.period_columns, period, strict=True):
-                inside &= F.col(column) == value
-            writer = self._writer(rows.where(inside), "static", implied=self.period_columns)
-            writer.parquet(self._period_folder(period).uri)
-            remaining = remaining.where(~inside)
-        self._writer(remaining, "dynamic").parquet(self.path)
+            swaps.clear(self._period_folder(period))
+        self._writer(self._journal_rows(journal), "dynamic").parquet(self.path)
         swaps.stamp(self.location, journal)
 
-    def _writer(
-        self, rows: DataFrame, overwrite_mode: str, *, clustered: bool = False, implied: Sequence[str] = ()
-    ) -> DataFrameWriter:
-        """A writer of sorted, schema-checked rows. `implied` columns are already spelled out by the target folder."""
-        folders = [name for name in self.partition_by if name not in implied]
+    def _writer(self, rows: DataFrame, overwrite_mode: str, *, clustered: bool = False) -> DataFrameWriter:
+        """A writer of sorted, schema-checked rows."""
         rows = rows if clustered else self.cluster(self._columns(rows))
-        ordered = rows.select(*[_checked(field) for field in self.schema if field.name not in implied])
-        ordered = ordered.sortWithinPartitions(*folders, *[name for name in self.key if name not in self.partition_by])
-        writer = ordered.write.mode("overwrite").partitionBy(*folders)
+        order = dict.fromkeys((*self.partition_by, *self.key))
+        ordered = rows.select(*map(_checked, self.schema)).sortWithinPartitions(*order)
+        writer = ordered.write.mode("overwrite").partitionBy(*self.partition_by)
         # Stated on the writer, so that session settings can neither leave stale partitions nor split their files.
         return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=0)
 

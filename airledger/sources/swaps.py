@@ -64,13 +64,20 @@ def stamp(table: Location, change: Location) -> None:
     (table / STAMP).write_marker(change.split()[1])
 
 
+def clear(folder: Location) -> None:
+    """Overwrite a folder with no partition at all, which leaves no file, and without calling the result a success."""
+    nothing = folder.spark.range(0).withColumn("partition", F.lit(0))
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    nothing.write.options(**options).parquet(folder.uri, "overwrite", "partition")
+
+
 def _finish(swap: Location) -> None:
     folder = swap.split()[0]
     tables = [(swap / name, folder / name) for name in _visible_names(swap)]
     if not (swap / CLEARED).exists():
         for _, table in tables:
             if table.exists():
-                _clear(table)
+                clear(table)
         (swap / CLEARED).write_marker()
     for staged, table in tables:
         table.make_folder()
@@ -80,12 +87,5 @@ def _finish(swap: Location) -> None:
         stamp(table, swap)
 
 
-def _clear(table: Location) -> None:
-    """Overwrite a table with no partition at all, which leaves no file, and without calling the result a success."""
-    nothing = table.spark.range(0).withColumn("partition", F.lit(0))
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    nothing.write.options(**options).parquet(table.uri, "overwrite", "partition")
-
-
 def _visible_names(folder: Location) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
