@@ -1,6 +1,7 @@
 """The few folder operations that jobs need, on any file system that the session's Hadoop settings reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,17 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def walk(self, recursive: bool) -> Iterator[tuple[str, int, int]]:
+        """The relative path, size and time in microseconds of each file. Hadoop fetches them a page at a time."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if entry.isFile():
+                yield name, entry.getLen(), 1000 * entry.getModificationTime()
+            elif recursive:
+                yield from ((f"{name}/{path}", *facts) for path, *facts in (self / name).walk(recursive))
+
     def holds_data(self) -> bool:
         """Whether a Parquet file lies anywhere below this folder. Stops at the first one."""
         if not self.exists():

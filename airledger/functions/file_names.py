@@ -12,6 +12,8 @@ DEFAULT_PREFIX = "kolkata/"
 EXTENSION = ".csv"
 STATION_FILE = "station_file"
 ENCODED_SUFFIX = "_encoded" + EXTENSION
+# The most bytes that file systems allow in one part of a path, and object stores in a whole one.
+NAME_BYTES, PATH_BYTES = 255, 1024
 
 
 def folder_prefix(prefix: str) -> str:
@@ -25,6 +27,21 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def path_fault(path: Column) -> Column:
+    """Why no file inside a folder can have this relative path: a `bad_name` in it, or it is `too_long`. Else null."""
+    parts = F.split(path, "/")
+    is_bad = F.arrays_overlap(parts, F.lit(["", ".", ".."])) | path.contains("\0")
+    is_long = F.exists(parts, lambda part: F.octet_length(part) > NAME_BYTES) | (F.octet_length(path) > PATH_BYTES)
+    return F.when(is_bad, "bad_name").when(is_long, "too_long")
+
+
+def folders_above(path: Column) -> Column:
+    """The paths of the folders that hold a file, outermost first."""
+    parts = F.split(path, "/")
+    prefixes = F.transform(parts, lambda _, depth: F.call_function("substring_index", path, F.lit("/"), depth + 1))
+    return F.array_remove(prefixes, path)
+
+
 def is_csv_delivery(file_name: Column) -> Column:
     """Whether the ingest takes a landing file: it lies in no subfolder and ends in `.csv`, in any case."""
     return ~file_name.contains("/") & file_name.rlike(r"(?i)\.csv\z")

@@ -1,7 +1,7 @@
 """The daily ingest: from a landing folder into bronze."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 
 from airledger.filesystem import Location
 from airledger.functions.file_names import FileNaming
+from airledger.jobs.holdback import DELIVERY, store_or_hold
 from airledger.operators.deliveries import csv_deliveries
+from airledger.operators.holdback import HELD
+from airledger.schemas import STRING, optional
 from airledger.scratch import materialize
 from airledger.sources.bronze import BronzeStore
 from airledger.sources.bucket import FileBucket
-from airledger.sources.folders import is_storable, list_files, read_files
+from airledger.sources.folders import read_files
+from airledger.sources.frames import empty_frame
+from airledger.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 
+# Gives listed files another `path`, for suppliers who have to deliver under names other than the intended ones.
+Renaming = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -29,7 +37,7 @@ class IngestReport:
     paths: DataFrame
     """`batch_date`, `path` and `size_bytes` of every stored file, by batch and name."""
     left_out: DataFrame
-    """The same for the files that a bucket of plain files cannot hold under their paths."""
+    """The same for the files that were not stored, with the `reason`."""
 
 
 def ingest_batches(
@@ -39,53 +47,55 @@ def ingest_batches(
     naming: FileNaming = FileNaming(),
     *,
     plain_files: bool = False,
+    quarantine: str | None = None,
+    rename: Renaming = lambda listing: listing,
 ) -> IngestReport:
     """Copy the CSV files of several batches, each in its own folder, into bronze in one pass.
 
     A batch whose folder is missing or holds no CSV file fails on its own; the others are stored. Where batches share
-    a name, the latest date wins. With `plain_files`, bronze is a `FileBucket` instead of a `BronzeStore`.
+    a name, the latest date wins. With `plain_files`, bronze is a `FileBucket` instead of a `BronzeStore`, and paths
+    that it cannot hold are left out. With a `quarantine` location, resends that would erase days are held there.
     """
+    if plain_files and quarantine:
+        raise ValueError("holding resends back needs a bronze store, which keeps the versions to compare them with")
     locations = {batch_date: Location(spark, folder) for batch_date, folder in folders.items()}
-    batches = spark.createDataFrame(
-        pa.table(
-            {
-                "batch_date": pa.array(locations, pa.date32()),
-                "folder": pa.array([location.qualified() for location in locations.values()], pa.string()),
-            }
-        )
-    )
-    # The listing is fixed first, so that the report names exactly the files that were read.
-    listing = materialize(csv_deliveries(list_files(batches).join(F.broadcast(batches), "folder"), naming))
-    fits = is_storable(F.col("path")) if plain_files else F.lit(True)
-    stored = dict(listing.groupBy("batch_date").agg(F.count_if(fits)).collect())
-    if stored and plain_files:
+    uris = [location.qualified() for location in locations.values()]
+    batches = pa.table({"batch_date": pa.array(locations, pa.date32()), "folder": pa.array(uris, pa.string())})
+    found = list_files(spark, uris).join(F.broadcast(spark.createDataFrame(batches)), "folder")
+    listing, refused = rename(csv_deliveries(found, naming)), empty_frame(spark, optional(path=STRING, reason=STRING))
+    if listing.isEmpty():
+        log.warning("Nothing to store in %s", bronze)
+    elif plain_files:
         age = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("batch_date")))
-        FileBucket(spark, bronze).put(read_files(listing.where(fits).withColumn("age", age).where("age = 1")))
-    elif stored:
+        refused = FileBucket(spark, bronze).put(listing.withColumn("age", age).where("age = 1"), read_files)
+    elif quarantine:
+        # The files are read once, so that the bytes that are judged are the bytes that are stored.
+        report = store_or_hold(materialize(read_files(listing)), BronzeStore(spark, bronze, naming), quarantine)
+        refused = report.verdicts.where(F.col("status") == HELD).select(*DELIVERY, F.col("status").alias("reason"))
+    else:
         BronzeStore(spark, bronze, naming).put(read_files(listing))
-
-    failed = {}
-    for batch_date, location in sorted(locations.items()):
-        if batch_date in stored:
-            log.info("Batch %s: stored %d files in %s", batch_date, stored[batch_date], bronze)
-        else:
-            failed[batch_date] = f"{location.uri} {'holds no CSV file' if location.exists() else 'does not exist'}"
-            log.error("Batch %s failed: %s", batch_date, failed[batch_date])
-    paths = listing.select("batch_date", "path", "size_bytes").orderBy("batch_date", "path")
-    return IngestReport(stored, failed, paths.where(fits), paths.where(~fits))
+    return _report(listing.join(refused, refused.drop("reason").columns, "left"), locations)
 
 
 def ingest(
-    spark: SparkSession,
-    landing: str,
-    bronze: str,
-    batch_date: date,
-    naming: FileNaming = FileNaming(),
-    *,
-    plain_files: bool = False,
+    spark: SparkSession, landing: str, bronze: str, batch_date: date, naming: FileNaming = FileNaming(), **options
 ) -> IngestReport:
-    """Copy one batch into bronze. Raises `FileNotFoundError` if its folder is missing or holds no CSV file."""
-    report = ingest_batches(spark, {batch_date: landing}, bronze, naming, plain_files=plain_files)
+    """One batch of `ingest_batches`. Raises `FileNotFoundError` if its folder is missing or holds no CSV file."""
+    report = ingest_batches(spark, {batch_date: landing}, bronze, naming, **options)
     if report.failed:
         raise FileNotFoundError(report.failed[batch_date])
     return report
+
+
+def _report(deliveries: DataFrame, locations: Mapping[date, Location]) -> IngestReport:
+    is_stored, stored, failed = F.col("reason").isNull(), {}, {}
+    counts = deliveries.groupBy("batch_date").agg(F.count_if(is_stored), F.count("reason"))
+    for batch_date, n_stored, n_left_out in sorted(counts.collect()):
+        stored[batch_date] = n_stored
+        log.info("Batch %s: stored %d files and left out %d", batch_date, n_stored, n_left_out)
+    for batch_date in sorted(locations.keys() - stored):
+        location = locations[batch_date]
+        failed[batch_date] = f"{location.uri} {'holds no CSV file' if location.exists() else 'does not exist'}"
+        log.error("Batch %s failed: %s", batch_date, failed[batch_date])
+    paths = deliveries.select("batch_date", "path", "size_bytes", "reason").orderBy("batch_date", "path")
+    return IngestReport(stored, failed, paths.where(is_stored).drop("reason"), paths.where(~is_stored))

@@ -40,10 +40,15 @@ def refresh_from_folder(
 
 
 def daily_run_on_files(
-    spark: SparkSession, folders: Mapping[date, str], bronze: str, silver: str, naming: FileNaming = FileNaming()
+    spark: SparkSession,
+    folders: Mapping[date, str],
+    bronze: str,
+    silver: str,
+    naming: FileNaming = FileNaming(),
+    **ingest_options,
 ) -> tuple[IngestReport, PublishReport]:
     """Ingest the landing folders into a bucket of plain files, and rebuild silver from that bucket."""
-    ingested = ingest_batches(spark, folders, bronze, naming, plain_files=True)
+    ingested = ingest_batches(spark, folders, bronze, naming, plain_files=True, **ingest_options)
     with scratch_scope(spark):
         files = FileBucket(spark, bronze).files(naming.prefix)
         return ingested, refresh_from_files(files, Silver(spark, silver), naming)
@@ -74,8 +79,9 @@ def daily_run(
     naming: FileNaming = FileNaming(),
     quiet_seconds: float = QUIET_SECONDS,
     timeout_seconds: float = TIMEOUT_SECONDS,
+    **ingest_options,
 ) -> tuple[IngestReport, PublishReport]:
     """Ingest the landing folders, wait for any other writer to finish with bronze, and rebuild silver."""
-    ingested = ingest_batches(spark, folders, bronze, naming)
+    ingested = ingest_batches(spark, folders, bronze, naming, **ingest_options)
     BronzeStore(spark, bronze).wait_until_settled(naming, quiet_seconds, timeout_seconds)
     return ingested, refresh(spark, bronze, silver, naming)

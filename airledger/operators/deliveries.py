@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.arrays import per_hour
-from airledger.functions.file_names import FileNaming, is_csv_delivery
+from airledger.functions.file_names import FileNaming, folders_above, is_csv_delivery, path_fault
 from airledger.operators.matrix import dated_values, matrix_lines, station_files
 from airledger.operators.records import record_time
 from airledger.operators.skew import OrderedGroups
@@ -38,6 +38,17 @@ def manifest(listing: DataFrame, naming: FileNaming = FileNaming()) -> DataFrame
     return numbered.unionByName(without_csv, allowMissingColumns=True)
 
 
+def check_paths(files: DataFrame) -> DataFrame:
+    """Each distinct `path` with the `reason`, if any, why it cannot be a plain file beside the others.
+
+    Apart from a `path_fault`, a path `is_folder` if others lie below it, `n_below` of them. Those keep their place.
+    """
+    paths = files.select("path").distinct().withColumn("reason", path_fault(F.col("path")))
+    above = paths.where(F.col("reason").isNull()).select(F.explode(folders_above(F.col("path"))).alias("path"))
+    joined = paths.join(above.groupBy("path").agg(F.count("*").alias("n_below")), "path", "left").fillna(0, "n_below")
+    return joined.withColumn("reason", F.coalesce("reason", F.when(F.col("n_below") > 0, "is_folder")))
+
+
 def _versions(landing: DataFrame, bronze: DataFrame, naming: FileNaming) -> DataFrame:
     """Each delivered file, and the stored file that its first delivery replaces, which has no `batch_date`."""
     delivered = csv_deliveries(landing, naming).select("path", "batch_date", "modified_at", "content")

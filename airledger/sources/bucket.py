@@ -1,12 +1,20 @@
 """Bronze as plain files: one object per path, for those whose other tools must be able to open them."""
 
+from collections.abc import Callable, Iterator
+from functools import cache
+
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.filesystem import Location
-from airledger.functions.file_names import folder_prefix
-from airledger.scratch import materialize
-from airledger.sources.folders import DRAFT_SUFFIX, is_storable, list_files, read_files, write_files
+from airledger.functions.file_names import folder_prefix, folders_above, path_fault
+from airledger.operators.deliveries import check_paths
+from airledger.operators.skew import broadcast_if_small, spread
+from airledger.scratch import materialize, materialize_counted
+from airledger.sources.folders import is_draft, open_folder, read_files, write_files
+from airledger.sources.listing import list_files
 
 
 class FileBucket:
@@ -16,14 +24,47 @@ class FileBucket:
         self.spark = spark
         self.location = Location(spark, location)
 
-    def put(self, files: DataFrame) -> None:
-        """Store files with distinct `path`s and their `content`. Paths that can name no file are left out."""
-        storable = files.where(is_storable(F.col("path")))
+    def put(self, files: DataFrame, fetch: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
+        """Store files with distinct `path`s, and return those that are `left_out`. `fetch` may add their `content`."""
+        left_out = materialize_counted(self.left_out(files))
+        storable = fetch(files.join(broadcast_if_small(left_out), "path", "left_anti"))
         write_files(storable.select(F.col("path").alias("file_name"), "content"), self.location.uri)
+        return left_out.rows
+
+    def left_out(self, files: DataFrame) -> DataFrame:
+        """Each `path` that cannot be stored, and the `reason`: one of `check_paths`, or that it lies `below_file`.
+
+        Nothing in the bucket is ever deleted, so a file or folder that is there already keeps its name. Among new
+        paths, the one that would be another's folder gives way. A repeated run therefore leaves out the same ones.
+        """
+        root, path, reason = self.location.qualified(), F.col("path"), F.col("reason")
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                reasons = pa.array(_obstacles(root, batch.to_pylist()), pa.string())
+                yield pa.record_batch({"path": batch["path"], "reason": reasons})
+
+        paths = spread(files.select(path), "path").withColumn("reason", path_fault(path))
+        paths = paths.withColumn("folders", F.when(reason.isNull(), folders_above(path)))
+        probed = materialize(paths.mapInArrow(probe, "path string, reason string"))
+        return probed.union(check_paths(probed.where(reason.isNull())).drop("n_below")).where(reason.isNotNull())
 
     def files(self, prefix: str | None = None) -> DataFrame:
         """`path` and `content` of every file, or of those directly under a prefix."""
         start = folder_prefix(prefix or "")
-        folder = self.spark.range(1).select(F.lit(f"{self.location.qualified()}/{start}".rstrip("/")).alias("folder"))
-        listing = list_files(folder, recursive=prefix is None).where(~F.col("file_name").endswith(DRAFT_SUFFIX))
-        return read_files(materialize(listing)).select(F.concat(F.lit(start), "file_name").alias("path"), "content")
+        listing = list_files(self.spark, [(self.location / start).qualified()], recursive=prefix is None)
+        found = read_files(listing.where(~is_draft(F.col("file_name"))))
+        return found.select(F.concat(F.lit(start), "file_name").alias("path"), "content")
+
+
+def _obstacles(bucket: str, paths: list[dict]) -> Iterator[str | None]:
+    """For each path, its own fault, or else what stands in its way in the bucket, if anything."""
+    filesystem, root = open_folder(bucket)
+    kind = cache(lambda path: filesystem.get_file_info(f"{root}/{path}").type)
+    for own in paths:
+        if own["reason"]:
+            yield own["reason"]
+        elif any(kind(folder) == FileType.File for folder in own["folders"]):
+            yield "below_file"
+        else:
+            yield "is_folder" if kind(own["path"]) == FileType.Directory else None

@@ -6,9 +6,9 @@ folder has to be reachable from the executors: a shared mount, HDFS or an object
 """
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,16 +18,11 @@ from pyspark.sql import functions as F
 from airledger.filesystem import Location
 from airledger.functions.file_names import EXTENSION, base_name, folder_prefix
 from airledger.operators.skew import spread
-from airledger.schemas import BINARY, LONG, STRING, WALL_CLOCK, combine, optional
+from airledger.schemas import BINARY, STRING, combine, optional
 from airledger.sources.frames import empty_frame
 
-LISTING = optional(folder=STRING, file_name=STRING, size_bytes=LONG, modified_at=WALL_CLOCK)
 # Files travel from a task's reader to Spark in batches of about this many bytes.
 BATCH_BYTES = 32 << 20
-# A listing travels in pages of this many files.
-PAGE_FILES = 10_000
-# The most bytes that file systems allow in one part of a path, and object stores in a whole one.
-NAME_BYTES, PATH_BYTES = 255, 1024
 # A file is written under a hidden name with this ending first. A lost task can leave one behind.
 DRAFT_SUFFIX = ".airledger-draft"
 
@@ -39,50 +34,8 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def is_storable(path: Column) -> Column:
-    """Whether a relative path can name a file, and one that lies inside its folder."""
-
-    def is_name(part: Column) -> Column:
-        return ~part.isin("", ".", "..") & (F.octet_length(part) <= NAME_BYTES) & ~part.contains("\0")
-
-    return F.forall(F.split(path, "/"), is_name) & (F.octet_length(path) <= PATH_BYTES)
-
-
-def list_files(folders: DataFrame, *, recursive: bool = False) -> DataFrame:
-    """The files inside each `folder`, hidden and empty ones included. A missing folder has none.
-
-    With `recursive`, those of its subfolders too, named by their relative paths.
-    """
-    page_files = PAGE_FILES
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                files = _walk(*open_folder(folder), recursive)
-                while page := list(islice(files, page_files)):
-                    names, sizes, times = zip(*page, strict=True)
-                    columns = [pa.repeat(folder, len(page)), pa.array(names), pa.array(sizes)]
-                    yield pa.record_batch([*columns, pa.array(times, pa.timestamp("us"))], LISTING.names)
-
-    return folders.select("folder").distinct().mapInArrow(list_folders, LISTING)
-
-
-def _walk(filesystem: fs.FileSystem, path: str, recursive: bool) -> Iterator[tuple[str, int, int]]:
-    """The name, size and time in microseconds of each file."""
-    for entry in _entries(filesystem, path):
-        if entry.is_file:
-            yield entry.base_name, entry.size, entry.mtime_ns // 1000
-        elif recursive and entry.type == fs.FileType.Directory:
-            yield from ((f"{entry.base_name}/{name}", *rest) for name, *rest in _walk(filesystem, entry.path, True))
-
-
-def _entries(filesystem: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
-    """A mount is read entry by entry. Arrow lists a folder of any other store in one piece."""
-    if isinstance(filesystem, fs.LocalFileSystem) and os.path.isdir(path):
-        with os.scandir(path) as entries:
-            yield from (filesystem.get_file_info(entry.path) for entry in entries)
-    else:
-        yield from filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+def is_draft(file_name: Column) -> Column:
+    return base_name(file_name).rlike(rf"^\.[0-9a-f]{{32}}{re.escape(DRAFT_SUFFIX)}\z")
 
 
 def read_files(listing: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def load_statement(path: Path) -> str:
         return text
     header, _, body = text.partition("\n")
     names = [name.strip() for name in header.removeprefix(USES).split(",")]
-    definitions = ",\n".join((SHARED / f"{name}.sql").read_text(encoding="utf-8").strip() for name in names)
+    known = {file.stem: file for folder in (SHARED, path.parent / SHARED.name) for file in folder.glob("*.sql")}
+    definitions = ",\n".join(known[name].read_text(encoding="utf-8").strip() for name in names)
     return f"WITH {definitions}\nSELECT * FROM (\n{body})"
 
 

@@ -127,6 +127,9 @@ def _bronze_files() -> list[tuple]:
     skipped = ["aqi_.csv", ".aqi_a.csv", "_aqi_a.csv", "aqi_a.CSV", "weather.csv", "sub/aqi_a.csv"]
     contents |= {f"kolkata/{name}": PLAIN_FILE for name in skipped}
     contents |= {"aqi_top.csv": PLAIN_FILE, "meta/stations.csv": "station\nalpha\n"}
+    # Paths that cannot all be plain files.
+    clashing = ["meta/x", "meta/x/y.csv", "meta/z", "meta/z/../a.csv", "meta//b", "kolkata/aqi_dir.csv/old.csv"]
+    contents |= {path: PLAIN_FILE for path in [*clashing, f"kolkata/aqi_tall_kolkata_{'é' * 130}.csv"]}
     return [(path, content, datetime(2022, 1, 1)) for path, content in contents.items()]
 
 
@@ -138,6 +141,7 @@ def _landing_files() -> list[tuple]:
         20: {"aqi_007.csv": plain.replace(b"\r\n", b"\n"), "aqi_alpha_kolkata_a.csv": b"", "😀.csv": b"1"},
         21: {"aqi_007.csv": b"December-2019\n30,1,9.0,8\nJanuary-2020\n1,5", "aqi_new.csv": b"June-2020\n1,1"},
         22: {"aqi_007.csv": plain, "Ａ.csv": b"2", "😀.csv": b"1", "aqi_empty.csv": plain},
+        23: {"aqi_dir.csv": plain, f"aqi_long_kolkata_{'n' * 283}.csv": plain, "n" * 300: b"", "aqi_007.csv": plain},
     }
     return [
         (name, date(2022, 12, day), datetime(2022, 1, 30 - day), content)

@@ -45,6 +45,15 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def folder_of(path: Path, files: dict[str, bytes]) -> str:
+    """A folder that holds these files, by relative path."""
+    path.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (path / name).parent.mkdir(parents=True, exist_ok=True)
+        (path / name).write_bytes(content)
+    return str(path)
+
+
 def series(station: str, start: datetime, values: Iterable[float | None], first_id: int = 1) -> list[tuple]:
     """Reports for successive hours, each arriving an hour later. None leaves an hour out."""
     return [

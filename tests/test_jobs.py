@@ -19,20 +19,12 @@ from airledger.plans.feed import validate_readings
 from airledger.schemas import SchemaMismatch
 from airledger.sources.bronze import BronzeNotReady, BronzeStore
 from airledger.sources.silver import PublishReport, Silver
-from tests.support import DAYS, assert_rows, data_files, frame, rows_of, series, write_tables
+from tests.support import DAYS, assert_rows, data_files, folder_of, frame, rows_of, series, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
 MAY, JUNE = b"May-2020\n1,10,20\n", b"June-2020\n2,30\n"
 
 
-def folder_of(path: Path, files: dict[str, bytes]) -> str:
-    path.mkdir(parents=True, exist_ok=True)
-    for name, content in files.items():
-        (path / name).parent.mkdir(exist_ok=True)
-        (path / name).write_bytes(content)
-    return str(path)
-
-
 def contents(spark, bronze: Path) -> list[tuple]:
     return rows_of(BronzeStore(spark, str(bronze)).files().select("path", "content", "batch_date"))
 
