@@ -16,10 +16,7 @@ from airledger.operators.records import (
 from airledger.scratch import materialize, scratch_scope
 from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.report_log import ReportLog
-from airledger.sources.silver import Silver
-
-# A file in the daily table's folder names the log that the table follows. A rebuild of the table removes it.
-FOLLOWS = "_FOLLOWS"
+from airledger.sources.silver import FOLLOWS, Silver
 
 
 class ForeignTable(RuntimeError):
@@ -40,9 +37,7 @@ def merge_into_silver(silver: Silver, readings: DataFrame) -> None:
         touched = days.select(*STATION_DAY).withColumns(month_columns())
         merged = silver.records.read_periods(silver.records.periods_of(touched))
         statistics = materialize(daily_stats_of_records(merged.join(touched, touched.columns, "left_semi")))
-        follows = silver.daily.location / FOLLOWS
-        if follows.exists():
-            follows.write_marker("the hourly table")
+        silver.detach_daily()
         silver.daily.upsert(statistics)
 
 

@@ -69,6 +69,19 @@ def table_agreement(records: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def daily_repairs(records: DataFrame, daily: DataFrame) -> DataFrame:
+    """The station-dates on which the daily table must change to agree with the hourly one.
+
+    Each has its `old` and `new` statistics, one of them null if the `action` is `inserted` or `deleted` and not
+    `updated`. Statistics are compared exactly, as numbers: 0 equals -0, and NaN equals no number.
+    """
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
+    expected = _statistics(daily_stats_of_records(records), "new")
+    both = _statistics(daily, "old").join(expected, list(STATION_DAY), "full")
+    return both.withColumns({"action": action, **month_columns()}).where(F.col("action").isNotNull())
+
+
 def registry_check(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Each name as `active`, `silent` (listed only) or `unlisted`, with the listed name that it likely misspells."""
     hours = F.col("points.hour_no")

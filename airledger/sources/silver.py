@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 RECORD_KEY = ("station", "timestamp")
 RECORD_PARTITIONS = ("year", "month", "station")
+# A file in the daily table's folder names the log that the table follows. A rebuild of the table removes it.
+FOLLOWS = "_FOLLOWS"
 # File systems allow this many bytes in a name. In a partition's, Spark spells these characters with three each.
 FOLDER_NAME_BYTES = 255
 ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
@@ -86,6 +88,12 @@ class Silver:
             self.records.stage(swap, records)
             self.daily.stage(swap, daily_stats_of_records(records))
 
+    def detach_daily(self) -> None:
+        """Note that the daily table is about to get rows which the log that it follows, if any, knows nothing of."""
+        follows = self.daily.location / FOLLOWS
+        if follows.exists():
+            follows.write_marker("the hourly table")
+
     def describe(self) -> DataFrame:
         """One row: how much the tables hold now, and over which time."""
         partitions = (
