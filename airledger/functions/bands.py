@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 MAX_BANDS = 1_000
 
 
-def band_of(aqi: Column, bands: DataFrame) -> Column:
-    """The band with the greatest `lower_aqi` that does not exceed `aqi`; null below every bound.
+def band_of(aqi: Column, bands: DataFrame, column: str = "band") -> Column:
+    """A column of the band with the greatest `lower_aqi` that does not exceed `aqi`; null below every bound.
 
     A scale has a handful of bands, so they become one conditional expression in place of a range join.
     """
-    scale = bands.select("lower_aqi", "band").take(MAX_BANDS + 1)
+    scale = bands.select("lower_aqi", column).take(MAX_BANDS + 1)
     if len(scale) > MAX_BANDS:
         raise ValueError(f"an index scale has at most {MAX_BANDS} bands")
-    label = F.when(F.lit(False), F.lit(None).cast("string"))
+    label = F.when(F.lit(False), F.lit(None).cast(bands.schema[column].dataType))
     for lower_aqi, band in sorted(scale, reverse=True):
         label = label.when(aqi >= lower_aqi, band)
     return label

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,7 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-BINARY, DATE, DOUBLE = BinaryType(), DateType(), DoubleType()
+BINARY, BOOLEAN, DATE, DOUBLE = BinaryType(), BooleanType(), DateType(), DoubleType()
 INT, LONG, STRING = IntegerType(), LongType(), StringType()
 # Stations report wall-clock time. Keeping it zoneless stops daylight saving from merging or dropping hours.
 WALL_CLOCK = TimestampNTZType()
