@@ -15,24 +15,36 @@ from airledger.functions.file_names import DEFAULT_PREFIX, FileNaming
 from airledger.jobs import refresh
 from airledger.jobs.ingest import IngestReport, ingest
 from airledger.jobs.maintain import ForeignTable, compact, merge_into_silver
+from airledger.jobs.mart import BrokenMart, DashboardMart
+from airledger.jobs.repair import repair_daily
 from airledger.operators.reconcile import table_agreement
+from airledger.operators.records import station_days
 from airledger.schemas import READINGS, SchemaMismatch, check_columns
 from airledger.scratch import scratch_scope
 from airledger.sources.bronze import BronzeNotReady
+from airledger.sources.inputs import read_bands, read_checked_readings, read_stations
 from airledger.sources.silver import PublishReport, Silver, StationNameTooLong
 from airledger.sources.swaps import UnfinishedSwap
 
 log = logging.getLogger(__name__)
 
 # These are reported in one line, without a traceback.
-KNOWN_PROBLEMS = (FileNotFoundError, BronzeNotReady, SchemaMismatch, StationNameTooLong, ForeignTable, UnfinishedSwap)
+KNOWN_PROBLEMS = (
+    BrokenMart,
+    BronzeNotReady,
+    FileNotFoundError,
+    ForeignTable,
+    SchemaMismatch,
+    StationNameTooLong,
+    UnfinishedSwap,
+)
 
 
 def _print_ingest(report: IngestReport) -> None:
     for file in report.paths.toLocalIterator():
         print(file.path)
     for file in report.left_out.toLocalIterator():
-        print(f"Left out, as no file can have this path: {file.path}")
+        print(f"Left out ({file.reason}): {file.path}")
     print(f"Stored {sum(report.stored.values())} files.")
 
 
@@ -46,7 +58,7 @@ def _print_publish(report: PublishReport) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Copy the CSV files of a landing folder into bronze, unchanged."""
     places = options.landing, options.bronze, options.batch_date, FileNaming(options.prefix)
-    _print_ingest(ingest(spark, *places, plain_files=options.plain_files))
+    _print_ingest(ingest(spark, *places, plain_files=options.plain_files, quarantine=options.quarantine))
     return 0
 
 
@@ -63,7 +75,8 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.plain_files:
         ingested, published = refresh.daily_run_on_files(spark, *places)
     else:
-        ingested, published = refresh.daily_run(spark, *places, options.quiet_seconds, options.timeout_seconds)
+        waits = options.quiet_seconds, options.timeout_seconds
+        ingested, published = refresh.daily_run(spark, *places, *waits, quarantine=options.quarantine)
     _print_ingest(ingested)
     _print_publish(published)
     return 1 if ingested.failed else 0
@@ -99,6 +112,21 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1 if faulty else 0
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Mend the daily table from the hourly one, rewriting only the faulty months and logging every repair."""
+    actions = sorted(repair_daily(Silver(spark, options.silver)).groupBy("action").count().collect())
+    print(", ".join(f"{count} {action}" for action, count in actions) or "Nothing to repair.")
+    return 0
+
+
+def _mart(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load the star schema for dashboards from the feed, the station list and the index bands."""
+    days = station_days(read_checked_readings(spark, options.data))
+    lookups = read_stations(spark, options.data), read_bands(spark, options.data)
+    DashboardMart(spark, options.silver).load(days, *lookups, options.load_no)
+    return 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a ready-made pipeline over a folder of input tables."""
     pipeline = pipelines()[options.name]
@@ -123,6 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--prefix": {"default": DEFAULT_PREFIX, "help": "folder of the station files in bronze (default: %(default)s)"},
         "--batch-date": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD (default: today)"},
         "--plain-files": {"action": "store_true", "help": "bronze is a bucket or folder of plain CSV files"},
+        "--quarantine": {"help": "hold back resends that would erase days, and keep them at this location"},
+        "--load-no": {"required": True, "type": int, "help": "the number of this load, noted for its new stations"},
         "--quiet-seconds": {"type": float, "default": refresh.QUIET_SECONDS, "help": "how long bronze must rest"},
         "--timeout-seconds": {"type": float, "default": refresh.TIMEOUT_SECONDS, "help": "how long to wait for that"},
         "--readings": {"required": True, "help": "Parquet table of reports"},
@@ -130,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder with the input tables"},
         "--output": {"help": "where the pipeline keeps its tables; without it, the first rows are shown"},
     }
-    delivery = ["--landing", "--bronze", "--prefix", "--batch-date", "--plain-files"]
+    delivery = ["--landing", "--bronze", "--prefix", "--batch-date", "--plain-files", "--quarantine"]
     for name, action, flags in [
         ("ingest", _ingest, delivery),
         ("refresh", _refresh, ["--bronze", "--silver", "--prefix", "--plain-files"]),
@@ -139,6 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
         ("compact", _compact, ["--silver"]),
         ("recover", _recover, ["--silver"]),
         ("verify", _verify, ["--silver"]),
+        ("repair", _repair, ["--silver"]),
+        ("mart", _mart, ["--data", "--silver", "--load-no"]),
         ("run", _run, ["name", "--data", "--output"]),
     ]:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -151,7 +183,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Cluster and storage settings come from the Spark configuration."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if getattr(options, "quarantine", None) and options.plain_files:
+        parser.error("--quarantine needs a bronze store, not --plain-files")
     if options.command == "list":
         for name, pipeline in pipelines().items():
             print(f"{name:32}{pipeline.__doc__.splitlines()[0]}")

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from airledger.filesystem import Location, WorkFolder
 from airledger.functions.arrays import slot_count
+from airledger.functions.clock import calendar_columns
 from airledger.functions.file_names import DEFAULT_PREFIX, FileNaming
 from airledger.jobs.derived import HISTORY, SCREENED_DAILY, ScreenedSeries, StationHistory
 from airledger.jobs.export import export_matrices, read_exported_days
 from airledger.jobs.maintain import IncrementalDaily, merge_readings
+from airledger.jobs.mart import STATION_DIMENSION, DashboardMart
 from airledger.jobs.refresh import refresh_from_files
+from airledger.jobs.repair import repair_daily
 from airledger.operators.history import consolidate
 from airledger.operators.matrix import matrix_days, station_files
-from airledger.operators.reconcile import snapshot_diff, table_agreement, with_daily_status
+from airledger.operators.reconcile import DAILY_STATISTICS, snapshot_diff, table_agreement, with_daily_status
 from airledger.operators.records import as_records, daily_stats, record_totals, station_days
 from airledger.operators.summaries import month_overview
 from airledger.scratch import materialize, output_folder
 from airledger.sources.inputs import (
+    read_bands,
     read_bronze_to_parse,
     read_checked_readings,
     read_prior_daily,
@@ -31,6 +35,7 @@ from airledger.sources.inputs import (
 from airledger.sources.silver import Silver
 
 FIRST_PUBLICATION = date(2024, 12, 24)
+FIRST_MART_LOAD = date(2024, 1, 1)
 
 
 def refresh_silver(
@@ -132,6 +137,27 @@ def daily_table_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_agreement(as_records(read_prior_records(spark, data_dir)), read_prior_daily(spark, data_dir))
 
 
+def repair_daily_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the earlier tables, mend the daily one from the hourly one, and tell what became of each of its rows."""
+    silver = Silver(spark, output_folder(spark, output))
+    silver.records.overwrite(as_records(read_prior_records(spark, data_dir)))
+    silver.daily.overwrite(read_prior_daily(spark, data_dir).withColumns(calendar_columns("date")))
+    key = ["station", "date", "year", "month"]
+    actions = repair_daily(silver).select(*key, "action")
+    return silver.daily.read().select(*key, *DAILY_STATISTICS).join(actions, key, "full").fillna("kept", "action")
+
+
+def load_dashboard_mart(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = FIRST_MART_LOAD
+) -> DataFrame:
+    """Load a star schema from the feed as of `cutoff` and again from all of it; returns the facts with their labels."""
+    mart, readings = DashboardMart(spark, output_folder(spark, output)), read_checked_readings(spark, data_dir)
+    early = readings.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    for load_no, feed in enumerate([early, readings], start=1):
+        mart.load(station_days(feed), read_stations(spark, data_dir), read_bands(spark, data_dir), load_no)
+    return mart.star.read().select(*STATION_DIMENSION.names, "date", "weekday", "obs_count", "avg_aqi", "band")
+
+
 def export_station_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cleaned feed as one day-by-hour file per station; returns the days read back from those files.
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.jobs.holdback import DELIVERY, store_or_hold
 from airledger.operators import deliveries, file_audit, matrix
 from airledger.scratch import output_folder
+from airledger.sources.bronze import BronzeStore
 from airledger.sources.frames import publish_table
-from airledger.sources.inputs import read_bronze_files, read_bronze_to_parse, read_landing_files
+from airledger.sources.inputs import read_bronze_files, read_bronze_to_parse, read_landing_files, read_landing_to_parse
 
 
 def _station_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,24 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.manifest(landing.withColumn("size_bytes", F.octet_length("content").cast("long")))
 
 
+def ingest_with_holdback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the deliveries into bronze, but quarantine each resend that would erase days from a station file."""
+    output = output_folder(spark, output)
+    bronze = BronzeStore(spark, f"{output}/bronze")
+    bronze.adopt(read_bronze_files(spark, data_dir))
+    delivered = deliveries.csv_deliveries(read_landing_to_parse(spark, data_dir))
+    verdicts = store_or_hold(delivered, bronze, f"{output}/quarantine/deliveries").verdicts
+    lost, digest = F.size("lost_dates").cast("long").alias("n_days_lost"), F.col("sha256").alias("bronze_sha256")
+    judged = verdicts.join(bronze.inventory().select("path", "sha256"), "path")
+    return judged.select(*DELIVERY, "status", "n_days", "n_days_before", lost, digest)
+
+
+def bucket_path_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before moving to a bucket of plain files, tell for every stored or delivered path whether it can be a file."""
+    delivered = deliveries.csv_deliveries(read_landing_files(spark, data_dir))
+    return deliveries.check_paths(read_bronze_files(spark, data_dir).select("path").union(delivered.select("path")))
+
+
 def landing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each delivered CSV file is new, changed, or a needless resend."""
     return deliveries.change_log(read_landing_files(spark, data_dir), read_bronze_files(spark, data_dir))

@@ -55,11 +55,17 @@ def read_bronze_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_bronze_files(spark, data_dir), Location(spark, table_path(data_dir, "bronze_files")))
 
 
-def spread_if_small(files: DataFrame, location: Location) -> DataFrame:
+def read_landing_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files, for jobs that parse every one of them."""
+    location = Location(spark, table_path(data_dir, "landing_files"))
+    return spread_if_small(read_landing_files(spark, data_dir), location, "file_name")
+
+
+def spread_if_small(files: DataFrame, location: Location, name: str = "path") -> DataFrame:
     """Deal out the files of a table that is too small to be split, so that parsing uses every core."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     _, size = location.usage()
-    return files.repartition(cores, "path") if size < cores * SMALLEST_SPLIT_BYTES else files
+    return files.repartition(cores, name) if size < cores * SMALLEST_SPLIT_BYTES else files
 
 
 def stream_readings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:

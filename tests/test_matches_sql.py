@@ -7,7 +7,15 @@ from airledger.specs import load_statements
 from tests.support import assert_same_table, run_sql
 
 STATEMENTS = load_statements()
-ON_SAMPLE = ["refresh_silver", "publish_daily_stats", "file_parse_report", "level_shifts", "hotspot_clusters"]
+ON_SAMPLE = [
+    "file_parse_report",
+    "hotspot_clusters",
+    "ingest_with_holdback",
+    "level_shifts",
+    "publish_daily_stats",
+    "refresh_silver",
+    "repair_daily_table",
+]
 WITH_SKEW_HANDLING = [
     "annual_station_summary",
     "arrival_lateness",
@@ -19,6 +27,7 @@ WITH_SKEW_HANDLING = [
     "hotspot_clusters",
     "ingest_manifest",
     "level_shifts",
+    "load_dashboard_mart",
     "reading_revision_history",
     "stream_late_arrivals",
     "validate_readings",
