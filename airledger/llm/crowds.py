@@ -49,7 +49,8 @@ class Meetings:
     def of(cls, entries: DataFrame, similarity: Similarity) -> "Meetings":
         # The smaller set of a link must reach the threshold even against a set of its own size.
         entries = materialize(entries.withColumn("is_early", similarity.reached(F.col("rest"), F.col("n"), F.col("n"))))
-        parts = entries.groupBy("key", "component").agg(F.count("*").alias("size"), F.count_if("is_early").alias("early"))
+        by_component = entries.groupBy("key", "component")
+        parts = by_component.agg(F.count("*").alias("size"), F.count_if("is_early").alias("early"))
         largest = F.max(F.struct("size", "early", "component"))
         n_pairs = F.sum("size") * F.sum("early") - largest["size"] * largest["early"]
         facts = F.sum("size").alias("size"), largest["component"].alias("largest"), n_pairs.alias("n_pairs")

@@ -48,10 +48,10 @@ def test_odd_and_long_texts_over_many_blocks_and_tables(spark, path, monkeypatch
     assert_like_the_library(spark, path, [None, ""], add_bos=False, add_eos=False)
 
 
-@pytest.mark.parametrize(("change", "separators"), [("spanning piece", b""), ("tidy blanks", b" \n"), ("unknown", b" ")])
+@pytest.mark.parametrize(("change", "separators"), [("spanning", b""), ("tidy blanks", b" \n"), ("unknown", b" ")])
 def test_the_models_definition_decides_where_texts_are_cut(spark, path, tmp_path, change, separators):
     model = ModelProto.FromString(Path(path).read_bytes())
-    if change == "spanning piece":
+    if change == "spanning":
         model.pieces.add(piece="▁of▁the", score=0)
     elif change == "tidy blanks":
         model.normalizer_spec.remove_extra_whitespaces = True
