@@ -88,7 +88,11 @@ def build_phrase_graph(documents: DataFrame, longest: int, min_count: int) -> Ph
 
 
 def _edge_lists(texts: DataFrame, longest: int, beginnings: pa.Array) -> DataFrame:
-    """Edges and piece ends, summed per block. Those of one `stem` and `weight` share a row, with a tail per line."""
+    """Edges and piece ends, summed per block. Those of one `stem` and `weight` share a row, with a tail per line.
+
+    A stem gets the whole flow of its phrases from `depth` words up. That is its own length, or one more if it is a
+    frequent beginning at the end of a piece.
+    """
     block_words = BLOCK_WORDS
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,33 +129,28 @@ def _list_by_stem(words: pa.Array, starts: np.ndarray, widths: np.ndarray, begin
     example[entries] = np.arange(len(entries))
     starts, widths, depth = starts[example], widths[example], np.ones(len(weight), np.int32)
 
-    going = np.flatnonzero(depth < widths)
+    going = np.arange(len(depth))
     while len(going):
         going = going[pc.is_in(phrases(starts[going], depth[going]), beginnings).to_numpy(zero_copy_only=False)]
         depth[going] += 1
-        going = going[depth[going] < widths[going]]
+        going = going[depth[going] <= widths[going]]
 
-    stems = phrases(starts, depth)
+    taken = np.minimum(depth, widths)
+    stems = phrases(starts, taken)
     keys = weight * len(stems) + stems.dictionary_encode().indices.to_numpy()
     order = np.argsort(keys)
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    tails = lists_of(np.diff(firsts, append=len(order)), phrases((starts + depth)[order], (widths - depth)[order]))
+    tails = lists_of(np.diff(firsts, append=len(order)), phrases((starts + taken)[order], (widths - taken)[order]))
     rows = order[firsts]
     return dict(stem=stems.take(rows), depth=depth[rows], weight=weight[rows], tails=pc.binary_join(tails, "\n"))
 
 
 def _unlisted(edge_lists: DataFrame) -> DataFrame:
     """One row for each edge or piece end of the lists."""
-    tail = F.nullif(F.col("tail"), F.lit(""))
-    n_blanks = F.octet_length(tail) - F.octet_length(F.replace(tail, F.lit(" ")))
-    return edge_lists.withColumn("tail", F.explode(F.split("tails", "\n"))).select(
-        "lang",
-        "stem",
-        "depth",
-        F.concat_ws(" ", "stem", tail).alias("phrase"),
-        (F.col("depth") + F.coalesce(n_blanks + 1, F.lit(0))).alias("width"),
-        F.col("weight").alias("count"),
-    )
+    phrase = F.concat_ws(" ", "stem", F.nullif(F.col("tail"), F.lit("")))
+    rows = edge_lists.withColumn("tail", F.explode(F.split("tails", "\n"))).withColumn("phrase", phrase)
+    width = F.octet_length("phrase") - F.octet_length(F.replace("phrase", F.lit(" "))) + 1
+    return rows.select("lang", "stem", "depth", "phrase", width.alias("width"), F.col("weight").alias("count"))
 
 
 def _frequent_beginnings(texts: DataFrame, longest: int, share: float) -> pa.Array:

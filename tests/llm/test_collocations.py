@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from airledger.llm import collocations, phrase_graph, queries
 from airledger.llm.collocations import Mining, mine_collocations, score_phrases
 from airledger.llm.phrase_graph import PhraseGraph, build_phrase_graph
@@ -38,15 +40,18 @@ def test_query_matches_its_sql_on_odd_rows_ties_and_more_than_it_returns(spark,
     assert_same_table(queries.top_collocations(spark, data_dir), stated_result("top_collocations", data_dir))
 
 
-def test_flows_and_piece_ends_give_every_count_with_frequent_beginnings_split(spark, monkeypatch):
+@pytest.mark.parametrize("min_count", [1, 25])
+def test_flows_and_piece_ends_give_every_count_with_frequent_beginnings_split(spark, monkeypatch, min_count):
     monkeypatch.setattr(phrase_graph, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(phrase_graph, "PARTITION_SHARE", 0.02)
     monkeypatch.setattr(phrase_graph, "BLOCK_WORDS", 1000)
     texts = [babble(0, 20_000), *[babble(seed, seed % 7) for seed in range(200)], prose(1, 12), "a " * 99, *ODD_TEXTS]
+    # These frequent beginnings end a piece only once, and that must count although it is rare.
+    texts.append("u v " * 2000)
     langs = [("de", None)[number % 2] for number in range(len(texts))]
-    graph = build_phrase_graph(documents(spark, texts, langs), longest=5, min_count=1)
+    graph = build_phrase_graph(documents(spark, texts, langs), longest=5, min_count=min_count)
     expected = plain_counts(texts, langs, 5)
-    assert rows_of(graph.phrase_counts()) == sorted((*key, count) for key, count in expected.items())
+    assert rows_of(graph.phrase_counts()) == sorted((*key, n) for key, n in expected.items() if n >= min_count)
     totals = [(lang, sum(n for key, n in expected.items() if key[::2] == (lang, 1))) for lang in ("de", "und")]
     assert rows_of(graph.word_totals()) == totals
 
