@@ -26,6 +26,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def qualified(self) -> str:
         """The full URI, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
@@ -43,7 +46,7 @@ class Location:
         """Move whatever of this file or folder is not at `target` yet, so that a move that stopped can be resumed."""
         if not target.exists():
             self.move_to(target)
-        elif self._fs.getFileStatus(self._path).isDirectory():
+        elif self.is_folder():
             for name in self.names():
                 (self / name).merge_into(target / name)
 

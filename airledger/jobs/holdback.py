@@ -38,7 +38,8 @@ class HoldbackReport:
 
 def quarantine_table(spark: SparkSession, location: str) -> PartitionedTable:
     """Held deliveries by batch, with their bytes and the dates that they would have erased."""
-    return PartitionedTable(spark, location, QUARANTINED, (*DELIVERY, "sha256"), ("year", "month", "day"))
+    path = f"{str(location).rstrip('/')}/deliveries"
+    return PartitionedTable(spark, path, QUARANTINED, (*DELIVERY, "sha256"), ("year", "month", "day"))
 
 
 def store_or_hold(deliveries: DataFrame, bronze: BronzeStore, quarantine: str) -> HoldbackReport:

@@ -27,7 +27,7 @@ def ingest_with_holdback(spark: SparkSession, data_dir: str, output: str | None
     bronze = BronzeStore(spark, f"{output}/bronze")
     bronze.adopt(read_bronze_files(spark, data_dir))
     delivered = deliveries.csv_deliveries(read_landing_to_parse(spark, data_dir))
-    verdicts = store_or_hold(delivered, bronze, f"{output}/quarantine/deliveries").verdicts
+    verdicts = store_or_hold(delivered, bronze, f"{output}/quarantine").verdicts
     lost, digest = F.size("lost_dates").cast("long").alias("n_days_lost"), F.col("sha256").alias("bronze_sha256")
     judged = verdicts.join(bronze.inventory().select("path", "sha256"), "path")
     return judged.select(*DELIVERY, "status", "n_days", "n_days_before", lost, digest)

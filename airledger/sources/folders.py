@@ -34,6 +34,14 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def open_shared_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task: open a folder that Spark's driver has seen, and fail if it lies on that machine alone."""
+    filesystem, path = open_folder(uri)
+    if uri.startswith("file:") and not os.path.isdir(path):
+        raise FileNotFoundError(f"{uri} is no folder on this executor; it must lie on a mount that all machines share")
+    return filesystem, path
+
+
 def is_draft(file_name: Column) -> Column:
     return base_name(file_name).rlike(rf"^\.[0-9a-f]{{32}}{re.escape(DRAFT_SUFFIX)}\z")
 
@@ -63,10 +71,11 @@ def write_files(files: DataFrame, folder: str) -> int:
     A file appears under its name only when it is whole, so a task can be lost or run twice.
     """
     spark = files.sparkSession
+    Location(spark, folder).make_folder()
     target = Location(spark, folder).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_folder(target)
+        filesystem, root = open_shared_folder(target)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
                 parent = os.path.dirname(f"{root}/{name}")

@@ -22,7 +22,7 @@ from airledger.filesystem import Location
 from airledger.operators.skew import spread
 from airledger.schemas import LONG, STRING, WALL_CLOCK, combine, optional
 from airledger.scratch import materialize, scratch_folder
-from airledger.sources.folders import open_folder
+from airledger.sources.folders import open_shared_folder
 from airledger.sources.frames import empty_frame
 
 try:
@@ -45,8 +45,10 @@ def list_files(spark: SparkSession, folders: Sequence[str], *, recursive: bool =
     With `recursive`, those of its subfolders too, named by their relative paths.
     """
     schemes = ("file:", *S3_SCHEMES) if boto3 else ("file:",)
-    for_tasks = {folder for folder in folders if folder.startswith(schemes)}
-    parts = [_list_by_hadoop(spark, folder, recursive) for folder in sorted({*folders} - for_tasks)]
+    # S3 has no folders that could be missing, only prefixes without objects.
+    present = {uri for uri in folders if boto3 and uri.startswith(S3_SCHEMES) or Location(spark, uri).is_folder()}
+    for_tasks = {folder for folder in present if folder.startswith(schemes)}
+    parts = [_list_by_hadoop(spark, folder, recursive) for folder in sorted(present - for_tasks)]
     whole = [{"folder": folder, "unlisted": {"subfolder": ""}} for folder in sorted(for_tasks)]
     schema, page_files = to_arrow_schema(FINDINGS), PAGE_FILES
 
@@ -73,7 +75,7 @@ def _findings(rows: Iterator[dict], recursive: bool) -> Iterator[dict]:
             client = client or boto3.client("s3")
             findings = _list_objects(client, folder, **own)
         else:
-            findings = _list_mount(open_folder(folder)[1], own["subfolder"])
+            findings = _list_mount(open_shared_folder(folder)[1], own["subfolder"])
         for found in findings:
             if recursive or found.get("unlisted", own)["subfolder"] == own["subfolder"]:
                 yield {"folder": folder, **found}
@@ -85,8 +87,6 @@ def _file(path: str, size: int, microseconds: int) -> dict:
 
 def _list_mount(root: str, subfolder: str) -> Iterator[dict]:
     """A mount gives its names one by one and in no order, so a folder there cannot be divided."""
-    if not os.path.isdir(f"{root}/{subfolder}"):
-        return
     with os.scandir(f"{root}/{subfolder}") as entries:
         for entry in entries:
             if entry.is_file():
@@ -122,7 +122,7 @@ def _list_objects(client, folder: str, subfolder: str, after: str | None, until:
 
 
 def _bounds(first: str, last: str, until: str | None) -> list[str]:
-    """Guess where to divide the names after `last`, by counting up each of its characters that `first` shares or next.
+    """Guess where to divide the names after `last`, by counting up its characters as far as it is like `first`.
 
     Any guess gives a complete listing. A poor one costs a request for an empty range, or another round.
     """
@@ -136,8 +136,7 @@ def _bounds(first: str, last: str, until: str | None) -> list[str]:
 
 
 def _list_by_hadoop(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
-    location, pages = Location(spark, folder), scratch_folder(spark, "listing")
-    files = location.walk(recursive) if location.exists() else iter(())
+    files, pages = Location(spark, folder).walk(recursive), scratch_folder(spark, "listing")
     while page := [{"folder": folder, **_file(*file)} for file in islice(files, PAGES_PER_RANGE * PAGE_FILES)]:
         rows = spark.createDataFrame(pa.Table.from_pylist(page, to_arrow_schema(LISTING)), LISTING)
         rows.coalesce(1).write.parquet(pages, "append")

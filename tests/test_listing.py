@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.accumulators import AddingAccumulatorParam
 
+from airledger.filesystem import Location
 from airledger.sources import listing
 from airledger.sources.listing import list_files
 from tests.support import folder_of, rows_of
@@ -80,3 +81,9 @@ def test_mounts_and_other_file_systems_give_every_file(spark, tmp_path, small_pa
     assert len(found.inputFiles()) > 1
     changed = datetime.fromtimestamp((tmp_path / ".hidden").stat().st_mtime, UTC).replace(tzinfo=None)
     assert abs((rows_of(found)[0][-1] - changed).total_seconds()) < 0.01
+
+
+def test_a_folder_that_the_executors_do_not_see_is_an_error_and_not_empty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "is_folder", lambda _: True)
+    with pytest.raises(Exception, match="mount that all machines share"):
+        list_files(spark, [f"file:{tmp_path}/elsewhere"])
