@@ -3,8 +3,9 @@
 Pairing such buckets would take the square of their size. Three kinds of crowd occur, and each has its remedy:
 
 - Documents that share a passage and otherwise have words of their own fail an exact prefix filter.
-- Edits of one text pass that filter pair by pair. Verifying each against a hub joins them into one component first,
-  and pairs within the largest component at a shingle are never formed.
+- Edits of one text pass that filter pair by pair. Verifying each against a hub joins the light edits into one
+  component first, and pairs within the largest component at a shingle are never formed. A heavy edit could only be
+  linked to a smaller set, so each shingle is divided by the sizes of its sets.
 - Forms filled from a few values have no rare shingle for the filter to use. They are split by further bands, which
   are longer and more numerous, until the pairs that are left cost less than more bands would.
 
@@ -32,6 +33,9 @@ from airledger.scratch import materialize, materialize_counted
 SMALL_BUCKET = 8
 # Joining and verifying a pair costs about as much as this many entries in buckets.
 PAIR_COST = 4
+# Sizes that differ by less than about this share are not told apart before pairs are formed.
+SIZE_STEP = 0.01
+SIGNATURE_SLOTS = 256
 BAND_ENTRIES = "key long, doc_id long, component long, n long, rest long"
 
 
@@ -40,19 +44,19 @@ class Meetings:
     """The `entries` of sets under a shingle or band `key`, and for each of the `keys` the `n_pairs` that meet there.
 
     An entry has its set's size `n`, and the `rest` of it that another set can share if they first meet at this key.
+    At least one entry of a pair `is_host`.
     """
 
     entries: DataFrame
     keys: DataFrame
 
     @classmethod
-    def of(cls, entries: DataFrame, similarity: Similarity) -> "Meetings":
-        # The smaller set of a link must reach the threshold even against a set of its own size.
-        entries = materialize(entries.withColumn("is_early", similarity.reached(F.col("rest"), F.col("n"), F.col("n"))))
+    def of(cls, entries: DataFrame) -> "Meetings":
+        entries = materialize(entries)
         by_component = entries.groupBy("key", "component")
-        parts = by_component.agg(F.count("*").alias("size"), F.count_if("is_early").alias("early"))
-        largest = F.max(F.struct("size", "early", "component"))
-        n_pairs = F.sum("size") * F.sum("early") - largest["size"] * largest["early"]
+        parts = by_component.agg(F.count("*").alias("size"), F.count_if("is_host").alias("hosts"))
+        largest = F.max(F.struct("size", "hosts", "component"))
+        n_pairs = F.sum("size") * F.sum("hosts") - largest["size"] * largest["hosts"]
         facts = F.sum("size").alias("size"), largest["component"].alias("largest"), n_pairs.alias("n_pairs")
         return cls(entries, materialize(parts.groupBy("key").agg(*facts).where("n_pairs > 0")))
 
@@ -66,12 +70,12 @@ class Meetings:
         return salted_join(self.entries, self.keys, ["key"])
 
     def joined(self) -> DataFrame:
-        """Each entry `x` with each early entry `y` of its key, unless both are in the key's largest component."""
+        """Each entry `x` with each host `y` of its key, unless both are in the key's largest component."""
         placed, is_inside = materialize(self.attending()), F.col("component") == F.col("largest")
         n_salts = F.least(F.ceil(F.col("n_pairs") / HOT_KEY_ROWS), F.lit(task_count(placed.sparkSession)))
         salt = F.pmod(F.xxhash64("doc_id"), n_salts)
         guests = placed.select("key", is_inside.alias("side"), salt.alias("salt"), _entry().alias("x"))
-        hosts = placed.where("is_early").select(
+        hosts = placed.where("is_host").select(
             "key",
             F.explode(F.when(is_inside, F.lit([False])).otherwise(F.lit([False, True]))).alias("side"),
             F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"),
@@ -98,10 +102,13 @@ class Crowd:
         """
         sized = materialize(components.label(sets)).withColumn("n", F.size("shingles").cast("long"))
         entries = sized.select(*TEXT_KEY, "component", "n", F.explode("shingles").alias("key"))
-        shared = entries.groupBy("key").agg(F.count_distinct("component").alias("holders")).where("holders > 1")
+        facts = F.count_distinct("component").alias("holders"), F.min("n").alias("smallest")
+        shared = entries.groupBy("key").agg(*facts).where("holders > 1")
         rest = F.row_number().over(Window.partitionBy(*TEXT_KEY).orderBy(F.desc("holders"), "key")).cast("long")
         ranked = salted_join(entries.drop("component"), shared, ["key"]).withColumn("rest", rest)
-        by_set = ranked.where(100 * F.col("rest") >= similarity.percent * F.col("n")).groupBy(*TEXT_KEY, "n")
+        rest, n = F.col("rest"), F.col("n")
+        in_reach = similarity.reached(rest, n, rest) & similarity.reached(rest, n, F.col("smallest"))
+        by_set = ranked.where(in_reach).groupBy(*TEXT_KEY, "n")
         return cls(sets, materialize(by_set.agg(F.collect_list(F.struct("key", "rest")).alias("prefix"))), similarity)
 
     def hub_pairs(self, components: Components) -> DataFrame:
@@ -112,7 +119,7 @@ class Crowd:
 
     def pairs(self, components: Components) -> DataFrame:
         """Pairs (`a` < `b`) from different components, among them the links between those."""
-        at_shingles = Meetings.of(self._entries(components), self.similarity)
+        at_shingles = Meetings.of(self._by_size(self._entries(components)))
         is_crowded = F.col("n_pairs") > SMALL_BUCKET * F.col("size")
         crowded = self._split_further(at_shingles.where(is_crowded))
         return self._possible(at_shingles.where(~is_crowded).joined().union(crowded.joined()))
@@ -120,6 +127,22 @@ class Crowd:
     def _entries(self, components: Components) -> DataFrame:
         return components.label(self.prefixes).select("doc_id", "component", "n", F.inline("prefix"))
 
+    def _by_size(self, entries: DataFrame) -> DataFrame:
+        """Divide each shingle by the size of the smaller set of a link, which hosts it.
+
+        That set reaches the threshold even against one of its own size. The larger visits the sizes within its reach.
+        """
+        n, percent = F.col("n"), self.similarity.percent
+        reach = F.call_function("div", (100 + percent) * F.col("rest"), F.lit(percent)) - n
+        step = F.floor(F.log(n) / SIZE_STEP)
+        hosts = entries.where(reach >= n).groupBy("key", step.alias("step"))
+        sizes = hosts.agg(F.min(n).alias("smallest"), F.max(reach).alias("reach"))
+        offered = sizes.groupBy("key").agg(F.collect_list(F.struct("step", "smallest", "reach")).alias("sizes"))
+        fitting = F.filter("sizes", lambda own: (own["smallest"] <= F.least(n, reach)) & (own["reach"] >= n))
+        visits = salted_join(entries, offered, ["key"]).withColumn("step", F.explode(fitting["step"]))
+        is_host = (reach >= n) & (step == F.col("step"))
+        return visits.withColumns({"key": F.xxhash64("key", "step"), "is_host": is_host}).drop("sizes", "step")
+
     def _possible(self, met: DataFrame) -> DataFrame:
         x, y = F.col("x"), F.col("y")
         possible, ends = self.similarity.reached(F.least(x["rest"], y["rest"]), x["n"], y["n"]), (x.doc_id, y.doc_id)
@@ -127,27 +150,39 @@ class Crowd:
         return apart.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
 
     def _split_further(self, crowded: Meetings) -> Meetings:
-        """The cheapest way for these sets to meet: where they are, or in bands of some greater length."""
+        """The cheapest way for these sets to meet: where they are, or in bands of some greater length.
+
+        The bands of one signature serve to estimate the pairs in all bands of that length.
+        """
         members = materialize_counted(crowded.attending().select("doc_id", "component").distinct())
-        sets = self.sets.join(broadcast_if_small(members), "doc_id")
-        best, least_cost = crowded, PAIR_COST * crowded.count()
-        for rows in count(2 * self.similarity.rows, self.similarity.rows):
-            n_entries = members.count * self.similarity.bands_of(rows)
-            if n_entries >= least_cost:
-                return best
-            banded = Meetings.of(_band_entries(sets, self.similarity, rows), self.similarity)
-            if (cost := n_entries + PAIR_COST * banded.count()) < least_cost:
-                best, least_cost = banded, cost
+        sets, similarity = self.sets.join(broadcast_if_small(members), "doc_id"), self.similarity
+        best_rows, least_cost = None, PAIR_COST * crowded.count()
+        for rows in count(2 * similarity.rows, similarity.rows):
+            n_bands = similarity.bands_of(rows)
+            if members.count * n_bands >= least_cost:
+                break
+            trial = Meetings.of(_band_entries(sets, rows, _bands_per_signature(rows), salt=0))
+            cost = n_bands * (members.count + PAIR_COST * trial.count() / _bands_per_signature(rows))
+            if cost < least_cost:
+                best_rows, least_cost = rows, cost
+        if best_rows is None:
+            return crowded
+        banded = Meetings.of(_band_entries(sets, best_rows, similarity.bands_of(best_rows), salt=1))
+        return min(crowded, banded, key=Meetings.count)
 
 
 def _entry() -> Column:
     return F.struct("doc_id", "component", "n", "rest")
 
 
-def _band_entries(sets: DataFrame, similarity: Similarity, rows: int) -> DataFrame:
-    """Each set in enough bands of `rows` slots, cut from as many independent signatures as that takes."""
-    per_signature = max(similarity.bands * similarity.rows // rows, 1)
-    seeds = mix(np.arange(ceil(similarity.bands_of(rows) / per_signature), dtype=np.uint64) + np.uint64(rows << 32))
+def _bands_per_signature(rows: int) -> int:
+    return max(SIGNATURE_SLOTS // rows, 1)
+
+
+def _band_entries(sets: DataFrame, rows: int, n_bands: int, salt: int) -> DataFrame:
+    """Each set in `n_bands` bands of `rows` slots or a few more, cut from independent signatures."""
+    per_signature = _bands_per_signature(rows)
+    seeds = mix(np.arange(ceil(n_bands / per_signature), dtype=np.uint64) + np.uint64(2 * rows + salt << 32))
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shingles", PART_SIZE):
@@ -159,4 +194,4 @@ def _band_entries(sets: DataFrame, similarity: Similarity, rows: int) -> DataFra
                 signatures = super_minhash(elements.view(np.uint64) ^ seed, sizes, per_signature * rows)
                 yield pa.record_batch({"key": band_keys(signatures, per_signature).ravel(), **own})
 
-    return sets.mapInArrow(band, BAND_ENTRIES)
+    return sets.mapInArrow(band, BAND_ENTRIES).withColumn("is_host", F.lit(True))

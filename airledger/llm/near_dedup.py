@@ -22,9 +22,10 @@ from airledger.llm.crowds import SMALL_BUCKET, Crowd
 from airledger.llm.documents import TEXT_KEY, identified_texts, texts, without_documents
 from airledger.llm.minhash import Similarity, band_keys, shingle_sets, super_minhash
 from airledger.llm.union_find import Components
-from airledger.operators.skew import broadcast_if_small, lookup_join, salted_join, task_count
+from airledger.operators.skew import broadcast_if_small, lookup_join, salted_join
 from airledger.scratch import Counted, materialize, materialize_counted, settle
 
+PAIRS_PER_COPY = 64
 SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
 SETS = "doc_id long, version long, shingles array<long>"
 
@@ -119,17 +120,17 @@ def _sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (`a`, `b`) that reach the threshold.
 
-    Either end may be in a great many pairs, so a set is copied once for each salt under which it is needed.
+    Either end may be in a great many pairs, so a set is copied once for every so many of its pairs.
     """
-    n_salts = task_count(pairs.sparkSession)
-    salts = {f"salt_{end}": F.pmod(F.xxhash64(other), F.lit(n_salts)) for end, other in ("ab", "ba")}
-    joined = pairs = pairs.withColumns(salts)
-    for end in "ba":
-        needed = pairs.groupBy(end).agg(F.collect_set(f"salt_{end}").alias("salts")).withColumnRenamed(end, "doc_id")
-        copies = sets.join(broadcast_if_small(materialize_counted(needed)), "doc_id").select(
-            F.col("doc_id").alias(end), F.explode("salts").alias(f"salt_{end}"), F.col("shingles").alias(f"set_{end}")
-        )
-        joined = joined.join(copies, [end, f"salt_{end}"])
+    copies = {}
+    for end, other in ("ba", "ab"):
+        n_salts = materialize_counted(pairs.groupBy(end).agg(F.ceil(F.count("*") / PAIRS_PER_COPY).alias("n_salts")))
+        needed = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"set_{end}"))
+        salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+        copies[end] = needed.join(broadcast_if_small(n_salts), end).withColumn(f"salt_{end}", salts).drop("n_salts")
+        salt = F.pmod(F.xxhash64(other), "n_salts")
+        pairs = lookup_join(pairs, n_salts, [end]).withColumn(f"salt_{end}", salt).drop("n_salts")
+    joined = pairs.join(copies["b"], ["b", "salt_b"]).join(copies["a"], ["a", "salt_a"])
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     return joined.where(similarity.reached(shared, F.size("set_a").cast("long"), F.size("set_b"))).select("a", "b")
 

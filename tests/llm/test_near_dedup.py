@@ -108,8 +108,7 @@ def test_filled_forms_lose_no_link_and_are_not_paired_each_with_each(spark, join
         found = by_id(group_near_duplicates(documents(spark, texts)))
         assert [found[number]["component_id"] for number in range(count)] == component.tolist()
         costs.append(sum(joined_rows) - sum(costs))
-    print("joined rows", costs)
-    assert costs[1] < 12 * costs[0] and costs[1] < 30 * count
+    assert costs[1] < 8 * costs[0] and costs[1] < 40 * count
 
 
 def test_prefix_filter_loses_no_link_and_pairs_no_mere_passage(spark):
