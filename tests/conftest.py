@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -22,13 +23,16 @@ LESS_OVERHEAD = {
         "-Djdk.lang.Process.launchMechanism=VFORK"
     ),
 }
+THREADS = 5
+OUTCOMES = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A small session in a zone with daylight saving, so that any use of the session's zone shows."""
     session = (
-        SparkSession.builder.master("local[2]")
+        SparkSession.builder.master(f"local[{THREADS}]")
+        .config("spark.default.parallelism", "2")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "2")
@@ -63,3 +67,18 @@ def everything_is_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     """Send small tables down the paths meant for huge ones: nothing is broadcast, and a few rows make a key hot."""
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable[[str], None]], None]:
+    """For a test parametrised by `name`: its first case runs all in threads, and each reports its own outcome."""
+
+    def run(check: Callable[[str], None]) -> None:
+        if OUTCOMES not in request.node.stash:
+            with ThreadPoolExecutor(THREADS) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[OUTCOMES] = pool.submit(check, case.callspec.params["name"])
+        request.node.stash[OUTCOMES].result()
+
+    return run

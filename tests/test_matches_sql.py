@@ -1,5 +1,7 @@
 """Every pipeline that has a SQL statement returns exactly what that statement does."""
 
+from functools import partial
+
 import pytest
 
 from airledger.catalog import pipelines
@@ -36,22 +38,22 @@ WITH_SKEW_HANDLING = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(spark, data_dir: str, name: str) -> None:
     expected = run_sql(STATEMENTS[name], data_dir)
     assert len(expected) > 0
     assert_same_table(pipelines()[name](spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_tables(spark, awkward_dir, side_by_side, name):
+    side_by_side(partial(check, spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", ON_SAMPLE)
-def test_on_a_realistic_network(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_on_a_realistic_network(spark, sample_dir, side_by_side, name):
+    side_by_side(partial(check, spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", WITH_SKEW_HANDLING)
-def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_dir, everything_is_hot, name):
-    check(spark, name, awkward_dir)
+def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_dir, everything_is_hot, side_by_side, name):
+    side_by_side(partial(check, spark, awkward_dir))

@@ -47,11 +47,14 @@ def small_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", BATCH_WRITERS)
-def test_a_second_run_on_one_location_gives_the_same_result(spark, small_dir, tmp_path, name):
-    first, second = (rows_of(pipelines()[name](spark, small_dir, output=str(tmp_path))) for _ in range(2))
-    assert first == second
-    if name == "incremental_daily_refresh":
-        assert [row[-1] for row in second] == ["changed", "changed", "new"]
+def test_a_second_run_on_one_location_gives_the_same_result(spark, small_dir, tmp_path, side_by_side, name):
+    def run_twice(own: str) -> None:
+        first, second = (rows_of(pipelines()[own](spark, small_dir, output=str(tmp_path / own))) for _ in range(2))
+        assert first == second
+        if own == "incremental_daily_refresh":
+            assert [row[-1] for row in second] == ["changed", "changed", "new"]
+
+    side_by_side(run_twice)
 
 
 def test_an_export_returns_no_station_of_an_earlier_one(spark, tmp_path):
