@@ -58,7 +58,7 @@ def find_contamination(
     hits = scans[0] if n_parts == 1 else reduce(DataFrame.union, map(materialize, scans))
     items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     merged = merge_ranges(hits, F.max("n_words").cast("long").alias("n_words"), items.alias("item_ids"))
-    return merged.select("doc_id", "n_words", covered(F.col("ranges")).alias("n_hit"), "ranges", "item_ids")
+    return merged.select(*TEXT_KEY, "n_words", covered(F.col("ranges")).alias("n_hit"), "ranges", "item_ids")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
