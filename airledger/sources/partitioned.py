@@ -115,10 +115,11 @@ class PartitionedTable:
         Set `may_empty` if `change` can leave a partition without rows.
         """
         self.recover()
-        periods = self.periods_of(scope)
-        if not periods:
+        is_empty = not self.location.holds_data()
+        periods = [] if is_empty else self.periods_of(scope)
+        if not is_empty and not periods:
             return
-        if not (self.location.exists() and any(self._period_folder(period).exists() for period in periods)):
+        if not any(self._period_folder(period).exists() for period in periods):
             self.add_partitions(change(empty_frame(self.spark, self.schema)))
             return
 
