@@ -35,7 +35,13 @@ def filled_forms(count: int) -> tuple[np.ndarray, list[str]]:
 def joined_rows(monkeypatch) -> list[int]:
     """How many rows each join of entries with each other has made."""
     counts, join = [], crowds.Meetings.joined
-    monkeypatch.setattr(crowds.Meetings, "joined", lambda own: counts.append(join(own).count()) or join(own))
+
+    def counted(meetings: crowds.Meetings):
+        rows = join(meetings)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(crowds.Meetings, "joined", counted)
     return counts
 
 

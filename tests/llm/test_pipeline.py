@@ -12,7 +12,7 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path):
     clean.append("\n".join(prose(seed, 30) for seed in range(600, 620)))
     # "zorg" is a made-up insult.
     toxic = [f"{prose(seed, 40)} zorg." for seed in range(100, 112)]
-    planted = [clean[0], f"{prose(501, 30)}\n{clean[1]}", f"{clean[2]} and more", f"{prose(502, 60)} {item.upper()}"]
+    planted = [clean[0], f"{prose(501, 45)}\n{clean[1]}", f"{clean[2]} and more", f"{prose(502, 60)} {item.upper()}"]
     # Line dedup leaves only the edited line of this near copy.
     planted.append(clean[99].replace(prose(610, 2), "an edit"))
     texts = [*clean, *toxic, *planted, *ODD_TEXTS, prose(503, 100_000)]
@@ -27,7 +27,7 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path):
         stage = spark.read.parquet(str(output / f"{number + 1}_{corpus_pipeline.STAGES[number][0]}"))
         left, found = left - gone, rows_of(stage.select("doc_id", "text"))
         assert stage.dtypes == docs.dtypes and [number for number, _ in found] == sorted([*left, *left & {5, 113, 114}])
-    assert all(text == (prose(501, 30) if number == 113 else texts[number]) for number, text in found)
+    assert all(text == (prose(501, 45) if number == 113 else texts[number]) for number, text in found)
     assert {piece.doc_id for piece in packed.collect()} == left
 
     files = data_files(output)
