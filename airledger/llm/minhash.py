@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from airledger.llm.arrays import SLICE_BYTES, bytes_of, mix, offsets_of, run_hashes, spans
+from airledger.llm.arrays import SLICE_BYTES, bytes_of, mix, offsets_of, run_hashes
 
 EMPTY = np.iinfo(np.uint64).max
 # A signature value is the rank of its slot in the element's permutation, followed by this many random bits.
