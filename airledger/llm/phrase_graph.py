@@ -11,7 +11,7 @@ rare can be dropped there. Only the frequent beginnings are summed across tasks.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import binary_array, bytes_of, lists_of, offsets_of, slices, spans
-from airledger.operators.skew import BLOCKS_PER_TASK, HOT_KEY_SHARE, task_count
+from airledger.operators.skew import BLOCKS_PER_TASK, HOT_KEY_ROWS, HOT_KEY_SHARE, task_count
 from airledger.scratch import materialize, settle
 
 UNDETERMINED = "und"
@@ -29,9 +29,12 @@ PIECE_ENDS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 BLOCK_BYTES, BLOCK_WORDS = 4 << 20, 1 << 19
 # Frequent beginnings are looked for in this share of the documents. They decide where edges go, never what they weigh.
 SAMPLE_SHARE = 0.01
-# A beginning is frequent if it would fill more than this part of a partition, and the sample holds it this often.
+# A beginning is frequent if it is hot or would fill this part of a partition, and the sample holds it this often.
 PARTITION_SHARE, SAMPLED_USES = 0.25, 10
+# Flows are added up over this much of the shuffled edges at a time.
+FLOW_BYTES = 4 << 20
 EDGE_LISTS = "lang string, stem string, depth int, weight long, tails string"
+FLOWS = "lang string, phrase string, width int, count long"
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,7 @@ def build_phrase_graph(documents: DataFrame, longest: int, min_count: int) -> Ph
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
     texts = documents.select(lang, F.col("text").cast("string"))
     n_partitions = BLOCKS_PER_TASK * task_count(documents.sparkSession)
-    beginnings = _frequent_beginnings(texts, longest, max(PARTITION_SHARE / n_partitions, HOT_KEY_SHARE))
+    beginnings = _frequent_beginnings(texts, longest, PARTITION_SHARE / n_partitions)
     edge_lists = _edge_lists(texts, longest, beginnings).repartition(n_partitions, "stem")
     counts = materialize(_flows(edge_lists, longest, min_count))
 
@@ -119,11 +122,18 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.repeat(words_before[1:], np.diff(words_before)) - np.arange(len(starts))
 
 
-def _list_by_stem(words: pa.Array, starts: np.ndarray, widths: np.ndarray, beginnings: pa.Array) -> dict:
-    def phrases(first: np.ndarray, width: np.ndarray) -> pa.Array:
-        return pc.binary_join(lists_of(width, words.take(spans(first, width))), " ")
+def _phrases(words: pa.Array, starts: np.ndarray, widths: np.ndarray) -> pa.Array:
+    return pc.binary_join(lists_of(widths, words.take(spans(starts, widths))), " ")
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    """Numbers from 0 without gaps, equal where the values are."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
 
-    entries = phrases(starts, widths).dictionary_encode().indices.to_numpy()
+def _list_by_stem(words: pa.Array, starts: np.ndarray, widths: np.ndarray, beginnings: pa.Array) -> dict:
+    phrases = partial(_phrases, words)
+    entries = _numbered(phrases(starts, widths))
     weight = np.bincount(entries)
     example = np.empty(len(weight), np.int64)
     example[entries] = np.arange(len(entries))
@@ -137,7 +147,7 @@ def _list_by_stem(words: pa.Array, starts: np.ndarray, widths: np.ndarray, begin
 
     taken = np.minimum(depth, widths)
     stems = phrases(starts, taken)
-    keys = weight * len(stems) + stems.dictionary_encode().indices.to_numpy()
+    keys = weight * len(stems) + _numbered(stems)
     order = np.argsort(keys)
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
     tails = lists_of(np.diff(firsts, append=len(order)), phrases((starts + taken)[order], (widths - taken)[order]))
@@ -150,31 +160,84 @@ def _unlisted(edge_lists: DataFrame) -> DataFrame:
     phrase = F.concat_ws(" ", "stem", F.nullif(F.col("tail"), F.lit("")))
     rows = edge_lists.withColumn("tail", F.explode(F.split("tails", "\n"))).withColumn("phrase", phrase)
     width = F.octet_length("phrase") - F.octet_length(F.replace("phrase", F.lit(" "))) + 1
-    return rows.select("lang", "stem", "depth", "phrase", width.alias("width"), F.col("weight").alias("count"))
+    return rows.select("phrase", width.alias("width"), F.col("weight").alias("count"))
 
 
 def _frequent_beginnings(texts: DataFrame, longest: int, share: float) -> pa.Array:
-    """The phrases with which more than `share` of a sample's edges begin: at most 1 / `share` of each width."""
+    """The phrases with which, by a sample, more than `share` of all edges begin, or more than `HOT_KEY_ROWS`.
+
+    Of each width, fewer than 1 / `HOT_KEY_SHARE` are returned.
+    """
     sample = _edge_lists(texts.sample(SAMPLE_SHARE, seed=0), longest - 1, pa.array([], pa.string()))
     beginning = F.call_function("substring_index", F.col("phrase"), F.lit(" "), F.col("words")).alias("beginning")
     prefixes = _unlisted(sample).withColumn("words", F.explode(F.sequence(F.lit(0), "width")))
     uses = materialize(prefixes.groupBy(beginning).agg(F.sum("count").alias("n")).where(F.col("n") >= SAMPLED_USES))
     total = uses.agg(F.max("n")).first()[0] or 0
-    return uses.where(F.col("n") > share * total).toArrow()["beginning"].combine_chunks().cast(pa.string())
+    least = max(min(share * total, HOT_KEY_ROWS * SAMPLE_SHARE), HOT_KEY_SHARE * total)
+    return uses.where(F.col("n") > least).toArrow()["beginning"].combine_chunks().cast(pa.string())
 
 
 def _flows(edge_lists: DataFrame, longest: int, min_count: int) -> DataFrame:
     """The count of every frequent phrase, from lists that are partitioned by stem."""
-    rows, count = _unlisted(edge_lists), F.sum("count").alias("count")
-    for width in range(longest, 0, -1):
-        # The rows of this width are the flow from the phrases one word longer, and the piece ends.
-        summed = rows.groupBy("lang", "stem", "depth", "phrase", "width").agg(count)
-        is_due, is_rare = F.col("width") == width, (F.col("depth") <= width) & (F.col("count") < min_count)
-        steps = F.when(~is_due, F.lit([0])).when(is_rare, F.lit([1])).otherwise(F.lit([0, 1]))
-        shortened = F.when(F.col("step") == 1, F.substring_index("phrase", " ", width - 1)).otherwise(F.col("phrase"))
-        rows = summed.withColumn("step", F.explode(steps))
-        rows = rows.withColumns({"phrase": shortened, "width": F.col("width") - F.col("step")})
-    return rows.groupBy("lang", "phrase", "width").agg(count).where(F.col("count") >= min_count)
+    flow_bytes = FLOW_BYTES
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists, is_divided in _stem_blocks(batches, flow_bytes):
+            yield from _block_flows(lists, np.where(is_divided, longest + 1, lists["depth"].to_numpy()), min_count)
+
+    ordered = edge_lists.withColumn("key", F.xxhash64("lang", "stem")).sortWithinPartitions("key")
+    flows = ordered.mapInArrow(add_up, FLOWS).groupBy("lang", "phrase", "width").agg(F.sum("count").alias("count"))
+    return flows.where(F.col("count") >= min_count)
+
+
+def _stem_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Lists that are sorted by `key`, in blocks of about `limit` bytes that end where a key does.
+
+    Only a key that fills a block alone is divided. Each block comes with a mask of the rows of such keys.
+    """
+    held, divided = [], []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= limit:
+            block = pa.concat_batches(held)
+            keys = block["key"].to_numpy()
+            if end := int(np.searchsorted(keys, keys[-1])):
+                held = [block.slice(end)]
+            else:
+                held, divided, end = [], [keys[0]], len(keys)
+            yield block.slice(0, end), np.isin(keys[:end], divided)
+    if held:
+        block = pa.concat_batches(held)
+        yield block, np.isin(block["key"].to_numpy(), divided)
+
+
+def _block_flows(lists: pa.RecordBatch, whole_from: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
+    """For each phrase, the weight of the edges and piece ends that begin with it, from the empty phrase up.
+
+    The block holds the whole flow of a list's phrases from `whole_from` words up. No edge weighs more than the flow
+    that it is part of, so such a phrase, if it is rare, is dropped with all that begin with it.
+    """
+    tails = pc.split_pattern(lists["tails"], "\n")
+    row = tails.value_parent_indices().to_numpy()
+    spelled = pc.binary_join_element_wise(lists["stem"].take(row), tails.flatten(), " ")
+    entries = pc.split_pattern(pc.ascii_rtrim(spelled, " "), " ")
+    words, bounds, weight = entries.values, entries.offsets.to_numpy(), lists["weight"].to_numpy()[row]
+
+    going, node, width = np.arange(len(row)), _numbered(lists["lang"])[row], 0
+    while len(going):
+        flow, example = np.zeros((2, node.max() + 1), np.int64)
+        np.add.at(flow, node, weight[going])
+        example[node] = going
+        is_kept = (flow >= min_count) | (width < whole_from[row[example]])
+        kept = example[is_kept]
+        widths = np.full(len(kept), width, np.int32)
+        lang, phrase = lists["lang"].take(row[kept]), _phrases(words, bounds[kept], widths)
+        yield pa.record_batch({"lang": lang, "phrase": phrase, "width": widths, "count": flow[is_kept]})
+
+        goes_on = is_kept[node] & (bounds[going] + width < bounds[going + 1])
+        going = going[goes_on]
+        node = _numbered(pa.array(node[goes_on] << 32 | _numbered(words.take(bounds[going] + width))))
+        width += 1
 
 
 def _unary_nodes(edges: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:

@@ -56,6 +56,20 @@ def test_flows_and_piece_ends_give_every_count_with_frequent_beginnings_split(sp
     assert rows_of(graph.word_totals()) == totals
 
 
+def test_a_stem_that_the_sample_missed_is_divided_and_loses_no_count(spark, monkeypatch):
+    monkeypatch.setattr(phrase_graph, "SAMPLE_SHARE", 0.0)
+    monkeypatch.setattr(phrase_graph, "BLOCK_WORDS", 100)
+    monkeypatch.setattr(phrase_graph, "FLOW_BYTES", 2000)
+    texts, langs = [babble(0, 4000), babble(1, 3000), prose(2, 3000, "ab")], ["de", None, "de"]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        graph = build_phrase_graph(documents(spark, texts, langs), longest=4, min_count=5)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = plain_counts(texts, langs, 4)
+    assert rows_of(graph.phrase_counts()) == sorted((*key, n) for key, n in expected.items() if n >= 5)
+
+
 def test_paths_end_where_the_text_branches_begins_or_stops(spark):
     words = prose(3, 14).split()
     texts = [" ".join(words)] * 2 + [" ".join([*words[:9], "other"]), " ".join(words[10:13])]
