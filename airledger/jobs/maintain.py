@@ -14,7 +14,7 @@ from airledger.operators.records import (
     kept_reports,
 )
 from airledger.scratch import materialize, scratch_scope
-from airledger.sources.partitioned import PartitionedTable
+from airledger.sources.partitioned import PartitionedTable, joint_rewrite
 from airledger.sources.report_log import ReportLog
 from airledger.sources.silver import FOLLOWS, Silver
 
@@ -30,15 +30,14 @@ def merge_readings(records: PartitionedTable, readings: DataFrame) -> None:
 
 
 def merge_into_silver(silver: Silver, readings: DataFrame) -> None:
-    """Merge a feed into the hourly table, and recompute the daily rows of the days that it touches."""
-    with scratch_scope(silver.spark):
+    """Merge a feed into the hourly table, and recompute the daily rows of the days that it touches, as one change."""
+    with scratch_scope(silver.spark), joint_rewrite(silver.folder) as rewrite:
         days = _latest_days(readings)
-        silver.records.upsert(hourly_records(days))
         touched = days.select(*STATION_DAY).withColumns(month_columns())
-        merged = silver.records.read_periods(silver.records.periods_of(touched))
+        merged = rewrite(silver.records, touched, silver.records.upserting(hourly_records(days)))
         statistics = materialize(daily_stats_of_records(merged.join(touched, touched.columns, "left_semi")))
         silver.detach_daily()
-        silver.daily.upsert(statistics)
+        rewrite(silver.daily, statistics, silver.daily.upserting(statistics))
 
 
 def _latest_days(readings: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import json
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,12 @@ from airledger.sources.swaps import APPLIED, READY, STAMP, UnfinishedSwap, table
 JOURNAL = "_journal"
 # A file in a journal lists the periods that it replaces as a whole.
 WHOLE_PERIODS = "_PERIODS"
+# The journals of tables that change together lie in one folder beside them.
+JOINT_PREFIX = "_journals-"
+# A change of up to this many stations names them to the scan, which then opens no file of any other.
+NAMED_VALUES = 1000
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -105,9 +112,13 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing those with the same key. They are read more than once."""
-        self.rewrite(rows, lambda held: held.join(rows, list(self.key), "left_anti").unionByName(self._columns(rows)))
+        self.rewrite(rows, self.upserting(rows))
+
+    def upserting(self, rows: DataFrame) -> Change:
+        """The change that an `upsert` of `rows` makes."""
+        return lambda held: held.join(rows, list(self.key), "left_anti").unionByName(self._columns(rows))
 
-    def rewrite(self, scope: DataFrame, change: Callable[[DataFrame], DataFrame], *, may_empty: bool = False) -> None:
+    def rewrite(self, scope: DataFrame, change: Change, *, may_empty: bool = False) -> None:
         """Replace the partitions that occur in `scope` by `change(their rows)`, which must be safe to repeat.
 
         Spark swaps partitions by deleting and then renaming, so a stop in between would lose rows. The new rows
@@ -123,13 +134,8 @@ class PartitionedTable:
             self.add_partitions(change(empty_frame(self.spark, self.schema)))
             return
 
-        held = touched = self.read_periods(periods)
-        if len(self.partition_by) > len(self.period_columns):
-            touched = held.join(self._partitions(scope), list(self.partition_by), "left_semi")
         journal = WorkFolder(self.location / JOURNAL, f"{time.time_ns():020}")
-        self._columns(change(touched)).write.parquet((journal / "rows").uri)
-        if may_empty:
-            (journal / WHOLE_PERIODS).write_marker(json.dumps(self._journal_thinned_periods(journal, touched, scope)))
+        self._write_journal(journal, periods, scope, change, may_empty)
         (journal / READY).write_marker()
         self._apply(journal)
         journal.remove(first=READY)
@@ -137,10 +143,31 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish the changes of runs that stopped while they were swapping tables or partitions."""
         swaps.finish_swaps(self.location)
-        for journal in swaps.unfinished(self.location / JOURNAL):
+        for journal in self._unfinished_journals():
             self._apply(journal)
             (journal / APPLIED).write_marker()
 
+    def _unfinished_journals(self) -> list[Location]:
+        folder, name = self.location.split()
+        joint = [journals / name for journals in swaps.unfinished(folder, JOINT_PREFIX)]
+        waiting = [journal for journal in joint if journal.exists() and not (journal / APPLIED).exists()]
+        return swaps.unfinished(self.location / JOURNAL) + waiting
+
+    def _write_journal(
+        self, journal: Location, periods: Sequence[Sequence[int]], scope: DataFrame, change: Change, may_empty: bool
+    ) -> None:
+        touched = self.read_periods(periods)
+        if inner_columns := self.partition_by[len(self.period_columns) :]:
+            for column in inner_columns:
+                values = scope.select(column).distinct().take(NAMED_VALUES + 1)
+                if len(values) <= NAMED_VALUES:
+                    touched = touched.where(F.col(column).isin([row[0] for row in values]))
+            touched = touched.join(self._partitions(scope), list(self.partition_by), "left_semi")
+        # Checked before the commit: a journal that can never be applied would keep the table unreadable.
+        change(touched).select(*map(_checked, self.schema)).write.parquet((journal / "rows").uri)
+        if may_empty:
+            (journal / WHOLE_PERIODS).write_marker(json.dumps(self._journal_thinned_periods(journal, touched, scope)))
+
     def _journal_thinned_periods(self, journal: Location, touched: DataFrame, scope: DataFrame) -> list[tuple]:
         """Find the periods that lose a partition, and complete the journal with their untouched partitions.
 
@@ -178,7 +205,7 @@ class PartitionedTable:
             rows = self._columns(reader.parquet(*found))
         else:
             rows = empty_frame(self.spark, self.schema)
-        if swaps.unfinished_swaps(table) or swaps.unfinished(table / JOURNAL):
+        if swaps.unfinished_swaps(table) or self._unfinished_journals():
             raise UnfinishedSwap(f"a change of {self.path} is half done; if its writer has stopped, recover the table")
         if (table / STAMP).read_marker() != last_change:
             raise UnfinishedSwap(f"{self.path} changed while its files were listed; read it again")
@@ -198,6 +225,35 @@ class PartitionedTable:
         return rows.select(*self.schema.names)
 
 
+@contextmanager
+def joint_rewrite(folder: Location) -> Iterator[Callable[..., DataFrame]]:
+    """Give a function that does `PartitionedTable.rewrite` once for each of several tables in `folder`.
+
+    The tables change only if the block ends well, and one marker commits them all. Until then, the new rows of the
+    rewritten partitions can be read from what the function returns.
+    """
+    journals, written = WorkFolder(folder, f"{JOINT_PREFIX}{time.time_ns():020}"), []
+
+    def rewrite(table: PartitionedTable, scope: DataFrame, change: Change, *, may_empty: bool = False) -> DataFrame:
+        table.recover()
+        if not (periods := table.periods_of(scope)):
+            return empty_frame(table.spark, table.schema)
+        journal = journals / table.location.split()[1]
+        table._write_journal(journal, periods, scope, change, may_empty)
+        written.append((table, journal))
+        return table._journal_rows(journal)
+
+    try:
+        yield rewrite
+    except Exception:
+        journals.remove()
+        raise
+    (journals / READY).write_marker()
+    for table, journal in written:
+        table._apply(journal)
+    journals.remove(first=READY)
+
+
 def _checked(field: StructField) -> Column:
     """A column with its declared type. A null in a required column fails the write; Parquet would let it through."""
     value = F.col(field.name).cast(field.dataType)

@@ -12,6 +12,7 @@ from airledger.operators.records import STATION_MONTH, daily_stats, hourly_recor
 from airledger.operators.skew import broadcast_if_small
 from airledger.scratch import materialize, scratch_scope
 from airledger.sources.bronze import BronzeStore, current_versions
+from airledger.sources.partitioned import joint_rewrite
 from airledger.sources.silver import Silver
 from airledger.streaming.base import StreamJob
 
@@ -22,7 +23,7 @@ class RefreshOnArrival(StreamJob):
     """Stores arriving files in bronze and recomputes the station-months that any version of them mentions.
 
     That shortcut needs silver to have matched bronze before. Until it does, which is at the first run and for as long
-    as bronze yields no readings, the job falls back on a full rebuild.
+    as bronze yields no readings, the job falls back on a full rebuild. Either way, both tables change together.
     """
 
     name = "refresh-on-arrival"
@@ -80,5 +81,6 @@ class RefreshOnArrival(StreamJob):
         def replace_days(held: DataFrame) -> DataFrame:
             return held.join(scope, key, "left_anti").unionByName(daily_stats(days))
 
-        self.silver.records.rewrite(scope, lambda _: hourly_records(days), may_empty=True)
-        self.silver.daily.rewrite(scope, replace_days, may_empty=True)
+        with joint_rewrite(self.silver.folder) as rewrite:
+            rewrite(self.silver.records, scope, lambda _: hourly_records(days), may_empty=True)
+            rewrite(self.silver.daily, scope, replace_days, may_empty=True)

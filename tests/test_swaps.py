@@ -1,19 +1,23 @@
 """Wherever a writer stops, a reader gets the old rows, the new rows or an error."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 from itertools import groupby
 
 import pytest
 from pyspark.sql import DataFrameReader
 
 from airledger.filesystem import Location
+from airledger.jobs.maintain import merge_into_silver
 from airledger.operators.records import daily_stats
+from airledger.schemas import LANDING_FILES, READINGS
 from airledger.scratch import materialize
+from airledger.sources import partitioned
 from airledger.sources.silver import Silver
 from airledger.sources.swaps import UnfinishedSwap
+from airledger.streaming.arrivals import RefreshOnArrival
 from tests.stops import states_after_each_step
-from tests.support import DAYS, frame, rows_of
+from tests.support import DAYS, frame, rows_of, series
 
 OLD = [("a", date(2022, 5, 1)), ("a", date(2023, 5, 1)), ("b", date(2023, 6, 1))]
 NEW = [("a", date(2023, 5, 2)), ("c", date(2023, 5, 2)), ("c", date(2024, 1, 1))]
@@ -35,6 +39,25 @@ def phases(views: list) -> list:
     return [view for view, _ in groupby(views)]
 
 
+def phases_of_both_tables(spark, folder, job, new: list[tuple]) -> list:
+    """What readers see after each step of a job. The tables must agree, and any that are refused must recover."""
+    views = []
+    for state in states_after_each_step(folder, job):
+        left = Silver(spark, str(state))
+        views.append(seen(left.records))
+        assert seen(left.daily) == views[-1]
+        if views[-1] == REFUSED:
+            left.daily.recover()
+            assert (seen(left.records), seen(left.daily)) == (REFUSED, new)
+            left.recover()
+            assert seen(left.records) == new
+    return phases(views)
+
+
+def one_report(spark, station: str, day: date):
+    return frame(spark, series(station, datetime(day.year, day.month, day.day), [7.0]), READINGS)
+
+
 def stop_at_the_first_move(monkeypatch, silver: Silver, days) -> None:
     def stop(*_) -> None:
         raise InterruptedError
@@ -85,6 +108,56 @@ def test_a_change_of_some_months_is_whole_whichever_step_it_stops_at(spark, tmp_
     assert phases(views) == [OLD, REFUSED, new]
 
 
+def test_both_tables_change_together_whichever_step_a_merge_stops_at(spark, tmp_path, silver):
+    report, new = one_report(spark, *NEW[0]), sorted([*OLD, NEW[0]])
+    found = phases_of_both_tables(spark, tmp_path / "silver", lambda: merge_into_silver(silver, report), new)
+    assert found == [OLD, REFUSED, new]
+
+
+def test_both_tables_change_together_whichever_step_an_arrival_stops_at(spark, tmp_path):
+    job = RefreshOnArrival(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"))
+
+    def arrive(day: int, **files: str) -> None:
+        sent = datetime(2024, 2, day)
+        rows = [(f"aqi_{name}.csv", sent.date(), sent, text.encode()) for name, text in files.items()]
+        job.apply(job.prepare(frame(spark, rows, LANDING_FILES)), day)
+
+    arrive(1, a="May-2022\n1,1\nMay-2023\n1,1", b="June-2023\n1,1")
+    # The resent file withdraws one month, changes another and opens a third.
+    resent, new = "May-2023\n2,1\nJanuary-2024\n1,1", [NEW[0], ("a", date(2024, 1, 1)), OLD[2]]
+    assert phases_of_both_tables(spark, tmp_path / "silver", lambda: arrive(2, a=resent), new) == [OLD, REFUSED, new]
+
+
+def test_a_joint_rewrite_that_fails_on_its_second_table_changes_neither(spark, tmp_path, silver):
+    scope = daily_stats(days_of(spark, OLD))
+    with pytest.raises(Exception, match="avg_aqi is null"), partitioned.joint_rewrite(silver.folder) as rewrite:
+        rewrite(silver.records, scope, lambda held: held.limit(0), may_empty=True)
+        rewrite(silver.daily, scope, lambda held: held.replace(1.0, None, "avg_aqi"))
+    assert seen(silver.records) == seen(silver.daily) == OLD
+    assert silver.folder.names() == ["daily", "records"]
+
+
+def test_a_merge_opens_no_file_of_another_station(spark, tmp_path, silver):
+    [other] = (tmp_path / "silver/aqi/records/year=2023/month=6/station=b").glob("*.parquet")
+    # Damaged on purpose, so that opening the file fails the test.
+    other.write_bytes(b"not Parquet")
+    merge_into_silver(silver, one_report(spark, "007", date(2023, 6, 1)))
+    assert seen(silver.daily) == [("007", date(2023, 6, 1)), *OLD]
+
+
+def test_a_merge_of_too_many_stations_to_name_keeps_their_other_days(spark, silver, monkeypatch):
+    monkeypatch.setattr(partitioned, "NAMED_VALUES", 0)
+    merge_into_silver(silver, one_report(spark, *NEW[0]))
+    assert seen(silver.records) == seen(silver.daily) == sorted([*OLD, NEW[0]])
+
+
+def test_merges_into_tables_that_do_not_exist_yet(spark, tmp_path):
+    silver = Silver(spark, str(tmp_path))
+    for report, expected in ((frame(spark, [], READINGS), []), (one_report(spark, *NEW[0]), NEW[:1])):
+        merge_into_silver(silver, report)
+        assert seen(silver.records) == seen(silver.daily) == expected
+
+
 def test_a_refresh_without_readings_finishes_a_stopped_swap(spark, silver, monkeypatch):
     stop_at_the_first_move(monkeypatch, silver, days_of(spark, NEW))
     for read in (silver.describe, lambda: silver.records.read_periods([(2023, 5)])):
