@@ -12,9 +12,11 @@ from airledger.operators.records import (
     hourly_records,
     kept_days,
     kept_reports,
+    record_time,
 )
+from airledger.schemas import RECORDS
 from airledger.scratch import materialize, scratch_scope
-from airledger.sources.partitioned import PartitionedTable, joint_rewrite
+from airledger.sources.partitioned import Change, PartitionedTable, joint_rewrite
 from airledger.sources.report_log import ReportLog
 from airledger.sources.silver import FOLLOWS, Silver
 
@@ -26,7 +28,8 @@ class ForeignTable(RuntimeError):
 def merge_readings(records: PartitionedTable, readings: DataFrame) -> None:
     """Merge a feed into the hourly table alone; each hour's last arrival wins. Other partitions are left alone."""
     with scratch_scope(records.spark):
-        records.upsert(hourly_records(_latest_days(readings)))
+        days = _latest_days(readings)
+        records.rewrite(days.withColumns(month_columns()), _upserting_days(records, days))
 
 
 def merge_into_silver(silver: Silver, readings: DataFrame) -> None:
@@ -34,12 +37,24 @@ def merge_into_silver(silver: Silver, readings: DataFrame) -> None:
     with scratch_scope(silver.spark), joint_rewrite(silver.folder) as rewrite:
         days = _latest_days(readings)
         touched = days.select(*STATION_DAY).withColumns(month_columns())
-        merged = rewrite(silver.records, touched, silver.records.upserting(hourly_records(days)))
+        merged = rewrite(silver.records, touched, _upserting_days(silver.records, days))
         statistics = materialize(daily_stats_of_records(merged.join(touched, touched.columns, "left_semi")))
         silver.detach_daily()
         rewrite(silver.daily, statistics, silver.daily.upserting(statistics))
 
 
+def _upserting_days(records: PartitionedTable, days: DataFrame) -> Change:
+    """An upsert of the days' records. Held rows are looked up among the days, so that no new hour is shuffled."""
+
+    def change(held: DataFrame) -> DataFrame:
+        on_the_hour = F.col("timestamp") == record_time()
+        is_replaced = on_the_hour & F.get("hours", F.col("hour")).isNotNull()
+        offered = held.withColumn("hour", F.hour("timestamp")).join(days, list(STATION_DAY), "left")
+        return offered.where(~is_replaced).select(*RECORDS.names).unionByName(hourly_records(days))
+
+    return change
+
+
 def _latest_days(readings: DataFrame) -> DataFrame:
     return materialize(kept_days(kept_reports(readings, Keep.LATEST_ARRIVAL)))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from airledger.filesystem import Location, WorkFolder
-from airledger.operators.skew import spread
-from airledger.sources import swaps
+from airledger.operators.skew import broadcast_if_small, spread
+from airledger.scratch import scratch_scope
+from airledger.sources import small_partitions, swaps
 from airledger.sources.frames import empty_frame
 from airledger.sources.swaps import APPLIED, READY, STAMP, UnfinishedSwap, table_swap
 
@@ -97,13 +98,13 @@ class PartitionedTable:
         """Write this table's part of a `table_swap`, to be read until then. `clustered` rows went through `cluster`."""
         self.recover()
         staged = replace(self, path=(swap / self.location.split()[1]).uri)
-        self._writer(rows, "static", clustered=clustered).parquet(staged.path)
+        staged._write(rows, "overwrite", clustered=clustered)
         return staged
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. A run that stops may leave some of them, so readers must tolerate a repeat."""
         self.recover()
-        self._writer(rows, "static").mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def add_partitions(self, rows: DataFrame) -> None:
         """Write partitions that do not exist yet. Readers see all of them or none."""
@@ -184,15 +185,38 @@ class PartitionedTable:
     def _apply(self, journal: Location) -> None:
         for period in json.loads((journal / WHOLE_PERIODS).read_marker() or "[]"):
             swaps.clear(self._period_folder(period))
-        self._writer(self._journal_rows(journal), "dynamic").parquet(self.path)
+        self._replace_partitions(self._journal_rows(journal))
         swaps.stamp(self.location, journal)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str, *, clustered: bool = False) -> DataFrameWriter:
-        """A writer of sorted, schema-checked rows."""
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        """Only partitions with old files to remove need Spark's overwrite, which handles them one after another."""
+        if not self._is_written_by_tasks():
+            self._writer(rows, "dynamic").parquet(self.path)
+            return
+        with scratch_scope(self.spark):
+            held = small_partitions.write_vacant_partitions(self._ordered(rows), self.location, self.partition_by)
+            if held.count:
+                replacing = rows.join(broadcast_if_small(held), list(self.partition_by), "left_semi")
+                self._writer(replacing, "dynamic").options(**small_partitions.NO_CHECKSUM_FILES).parquet(self.path)
+
+    def _write(self, rows: DataFrame, mode: str, *, clustered: bool = False) -> None:
+        """Write a table that is being staged, or add files to one."""
+        if self._is_written_by_tasks():
+            small_partitions.write_partitions(self._ordered(rows, clustered), self.location, self.partition_by)
+        else:
+            self._writer(rows, "static", clustered=clustered).mode(mode).parquet(self.path)
+
+    def _is_written_by_tasks(self) -> bool:
+        return "station" in self.partition_by and small_partitions.tasks_can_write(self.location)
+
+    def _ordered(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Clustered, sorted and schema-checked rows."""
         rows = rows if clustered else self.cluster(self._columns(rows))
         order = dict.fromkeys((*self.partition_by, *self.key))
-        ordered = rows.select(*map(_checked, self.schema)).sortWithinPartitions(*order)
-        writer = ordered.write.mode("overwrite").partitionBy(*self.partition_by)
+        return rows.select(*map(_checked, self.schema)).sortWithinPartitions(*order)
+
+    def _writer(self, rows: DataFrame, overwrite_mode: str, *, clustered: bool = False) -> DataFrameWriter:
+        writer = self._ordered(rows, clustered).write.mode("overwrite").partitionBy(*self.partition_by)
         # Stated on the writer, so that session settings can neither leave stale partitions nor split their files.
         return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=0)
 
@@ -202,7 +226,8 @@ class PartitionedTable:
         last_change = (table / STAMP).read_marker()
         if found := [folder.uri for folder in folders if folder.exists()]:
             reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreMissingFiles=False)
-            rows = self._columns(reader.parquet(*found))
+            with small_partitions.batched_listing(self.spark):
+                rows = self._columns(reader.parquet(*found))
         else:
             rows = empty_frame(self.spark, self.schema)
         if swaps.unfinished_swaps(table) or self._unfinished_journals():

@@ -12,6 +12,7 @@ from airledger.operators.records import daily_stats, daily_stats_of_records, hou
 from airledger.schemas import DAILY, RECORDS
 from airledger.sources.frames import cached
 from airledger.sources.partitioned import PartitionedTable
+from airledger.sources.small_partitions import ESCAPED_IN_FOLDERS
 from airledger.sources.swaps import table_swap
 
 log = logging.getLogger(__name__)
@@ -20,9 +21,8 @@ RECORD_KEY = ("station", "timestamp")
 RECORD_PARTITIONS = ("year", "month", "station")
 # A file in the daily table's folder names the log that the table follows. A rebuild of the table removes it.
 FOLLOWS = "_FOLLOWS"
-# File systems allow this many bytes in a name. In a partition's, Spark spells these characters with three each.
+# File systems allow this many bytes in a name.
 FOLDER_NAME_BYTES = 255
-ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
 
 class StationNameTooLong(ValueError):

@@ -119,3 +119,9 @@ def data_files(folder: Path) -> list[str]:
     """The Parquet files below a folder, by relative path. Every write gives its files new names."""
     found = (file.relative_to(folder) for file in folder.rglob("*.parquet"))
     return sorted(str(file) for file in found if not any(part.startswith("_") for part in file.parts))
+
+
+def writers(folder: Path) -> list[str]:
+    """Who wrote each of the `data_files`: `spark`, or the `tasks` themselves with Arrow."""
+    creators = (pq.read_metadata(folder / file).created_by for file in data_files(folder))
+    return ["tasks" if creator.startswith("parquet-cpp") else "spark" for creator in creators]
