@@ -42,9 +42,11 @@ class HourlyRecords(StreamJob):
         slot = [name for name in RECORDS.names if name != "aqi"]
 
         def keep_lowest_id(held: DataFrame) -> DataFrame:
-            # Rows that are clustered like the table are merged without a further shuffle.
-            both = self.table.cluster(held.unionByName(offered)).groupBy(*slot)
-            return both.agg(F.min_by("aqi", "reading_id").alias("aqi"), F.min("reading_id").alias("reading_id"))
+            # Each side has one row per hour at most, and Spark drops the join while nothing is held.
+            both = held.withColumnsRenamed({"aqi": "held_aqi", "reading_id": "held_id"}).join(offered, slot, "full")
+            lowest_id = F.least("held_id", "reading_id")
+            aqi = F.when(F.col("held_id") == lowest_id, F.col("held_aqi")).otherwise(F.col("aqi"))
+            return both.select(*slot, aqi.alias("aqi"), lowest_id.alias("reading_id"))
 
         self.table.rewrite(days.withColumns(month_columns()), keep_lowest_id)
 
