@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from airledger.plans import publishing
 from airledger.schemas import READINGS
 from airledger.streaming.hourly import HourlyRecords
 from tests.support import HOUR, assert_rows, frame, series, write_tables, writers
@@ -29,3 +30,9 @@ def test_the_live_table_is_written_by_tasks_and_keeps_the_lowest_ids(spark, tmp_
     assert writers(tmp_path / "aqi/live_records") == ["tasks"]
     job.apply(frame(spark, series("a", MAY, [4], 5) + series("a", MAY + 2 * HOUR, [5, 6], 20), READINGS), 1)
     assert_rows(job.result().select("reading_id", "aqi"), [(5, 4.0), (11, 2.0), (12, 3.0), (21, 6.0)])
+
+
+def test_a_refresh_over_published_tables_is_written_by_tasks(spark, data_dir, tmp_path):
+    runs = publishing.refresh_over_existing_silver(spark, data_dir, str(tmp_path))
+    assert_rows(runs.select("run_no", "n_records", "n_partitions"), [(1, 2, 2), (2, 3, 2)])
+    assert writers(tmp_path / "aqi/records") == ["tasks"] * 2
