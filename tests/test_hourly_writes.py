@@ -36,3 +36,9 @@ def test_a_refresh_over_published_tables_is_written_by_tasks(spark, data_dir, tm
     runs = publishing.refresh_over_existing_silver(spark, data_dir, str(tmp_path))
     assert_rows(runs.select("run_no", "n_records", "n_partitions"), [(1, 2, 2), (2, 3, 2)])
     assert writers(tmp_path / "aqi/records") == ["tasks"] * 2
+
+
+def test_the_published_feed_is_written_by_tasks(spark, data_dir, tmp_path):
+    records = publishing.publish_hourly_records(spark, data_dir, str(tmp_path))
+    assert_rows(records.select("month", "aqi"), [(4, 1.0), (5, 2.0)])
+    assert writers(tmp_path / "aqi/records") == ["tasks"] * 2
