@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
+from airledger.jobs.refresh import daily_run
 from airledger.plans import publishing
 from airledger.schemas import READINGS
 from airledger.streaming.hourly import HourlyRecords
-from tests.support import HOUR, assert_rows, frame, series, write_tables, writers
+from tests.support import HOUR, assert_rows, folder_of, frame, series, write_tables, writers
 
 MAY, MATRIX = datetime(2024, 5, 1), b"May-2024\n1,10,20\nJune-2024\n1,30\n"
 
@@ -42,3 +43,9 @@ def test_the_published_feed_is_written_by_tasks(spark, data_dir, tmp_path):
     records = publishing.publish_hourly_records(spark, data_dir, str(tmp_path))
     assert_rows(records.select("month", "aqi"), [(4, 1.0), (5, 2.0)])
     assert writers(tmp_path / "aqi/records") == ["tasks"] * 2
+
+
+def test_the_daily_run_is_written_by_tasks(spark, tmp_path):
+    folders = {MAY.date(): folder_of(tmp_path / "landing", {"aqi_a.csv": MATRIX})}
+    _, report = daily_run(spark, folders, str(tmp_path / "bronze"), str(tmp_path), quiet_seconds=0)
+    assert report.n_records == 3 and writers(tmp_path / "aqi/records") == ["tasks"] * 2
