@@ -7,6 +7,7 @@ import pytest
 from airledger.jobs.refresh import daily_run
 from airledger.plans import publishing
 from airledger.schemas import READINGS
+from airledger.streaming import live
 from airledger.streaming.hourly import HourlyRecords
 from tests.support import HOUR, assert_rows, folder_of, frame, series, write_tables, writers
 
@@ -49,3 +50,9 @@ def test_the_daily_run_is_written_by_tasks(spark, tmp_path):
     folders = {MAY.date(): folder_of(tmp_path / "landing", {"aqi_a.csv": MATRIX})}
     _, report = daily_run(spark, folders, str(tmp_path / "bronze"), str(tmp_path), quiet_seconds=0)
     assert report.n_records == 3 and writers(tmp_path / "aqi/records") == ["tasks"] * 2
+
+
+def test_a_refresh_on_arrival_is_written_by_tasks(spark, data_dir, tmp_path):
+    daily = live.refresh_on_arrival(spark, data_dir, str(tmp_path))
+    assert_rows(daily.select("month", "avg_aqi"), [(5, 15.0), (6, 30.0)])
+    assert writers(tmp_path / "aqi/records") == ["tasks"] * 2
