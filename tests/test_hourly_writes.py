@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from airledger.jobs.refresh import daily_run
+from airledger.jobs.refresh import daily_run, daily_run_on_files
 from airledger.plans import publishing
 from airledger.schemas import READINGS
 from airledger.streaming import live
@@ -56,3 +56,9 @@ def test_a_refresh_on_arrival_is_written_by_tasks(spark, data_dir, tmp_path):
     daily = live.refresh_on_arrival(spark, data_dir, str(tmp_path))
     assert_rows(daily.select("month", "avg_aqi"), [(5, 15.0), (6, 30.0)])
     assert writers(tmp_path / "aqi/records") == ["tasks"] * 2
+
+
+def test_the_daily_run_on_plain_files_is_written_by_tasks(spark, tmp_path):
+    folders = {MAY.date(): folder_of(tmp_path / "landing", {"aqi_a.csv": MATRIX})}
+    _, report = daily_run_on_files(spark, folders, str(tmp_path / "bronze"), str(tmp_path))
+    assert report.n_records == 3 and writers(tmp_path / "aqi/records") == ["tasks"] * 2
