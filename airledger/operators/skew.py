@@ -1,5 +1,6 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,12 +21,22 @@ HOT_KEY_SHARE = 1e-5
 SAMPLED_PER_HOT_KEY = 100
 # Blocks are hashed to tasks, so there must be several per task for the tasks to come out even.
 BLOCKS_PER_TASK = 4
+# A task that sorts or hashes this many narrow rows stays within a few hundred megabytes.
+TASK_ROWS = 600_000
 
 
 def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks to use every core, and for each to get about `TASK_ROWS` at most.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that their rows take.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all tasks, ahead of work that their size does not show, such as opening files.
 
@@ -118,15 +129,21 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, drop_copies: bool = False
     ) -> "OrderedGroups":
         """Order `rows`, which are read again to size the groups. `drop_copies` removes repeated rows first."""
-        keys, small, large = list(keys), rows, None
-        if has_hot_keys(rows, keys):
+        keys, small, large, spark = list(keys), rows, None, rows.sparkSession
+        total, largest = _key_sizes(rows, keys).agg(F.sum("key_rows"), F.max("key_rows")).fillna(0).first()
+        n_tasks = tasks_for(spark, total)
+        if largest > HOT_KEY_ROWS:
             hot = hot_keys(rows, keys)
             small, large = rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
-            n_blocks = BLOCKS_PER_TASK * task_count(rows.sparkSession)
+            n_blocks = max(BLOCKS_PER_TASK * task_count(spark), n_tasks)
             ranges = (large.distinct() if drop_copies else large).repartitionByRange(n_blocks, *keys, *order)
             # Range bounds are sampled, so the blocks are written down before two branches of a plan rely on them.
             large = materialize(ranges.withColumn("block", F.spark_partition_id()))
-        return cls(keys, list(order), small.repartition(*keys).distinct() if drop_copies else small, large)
+        if total > TASK_ROWS:
+            small = small.repartition(n_tasks, *keys)
+        elif drop_copies:
+            small = small.repartition(*keys)
+        return cls(keys, list(order), small.distinct() if drop_copies else small, large)
 
     @property
     def rows(self) -> DataFrame:
