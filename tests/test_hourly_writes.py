@@ -62,3 +62,9 @@ def test_the_daily_run_on_plain_files_is_written_by_tasks(spark, tmp_path):
     folders = {MAY.date(): folder_of(tmp_path / "landing", {"aqi_a.csv": MATRIX})}
     _, report = daily_run_on_files(spark, folders, str(tmp_path / "bronze"), str(tmp_path))
     assert report.n_records == 3 and writers(tmp_path / "aqi/records") == ["tasks"] * 2
+
+
+def test_a_refresh_is_written_by_tasks(spark, data_dir, tmp_path):
+    daily = publishing.refresh_silver(spark, data_dir, str(tmp_path))
+    assert_rows(daily.select("month", "obs_count"), [(5, 2), (6, 1)])
+    assert writers(tmp_path / "aqi/records") == ["tasks"] * 2
