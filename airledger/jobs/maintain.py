@@ -101,8 +101,15 @@ def partition_inventory(records: PartitionedTable) -> DataFrame:
 
 
 def compact(records: PartitionedTable) -> None:
-    """Rewrite each partition of the hourly table that has several files as one, in time order."""
+    """Rewrite each partition of the hourly table that has several files as one, in time order.
+
+    A month in which most partitions have several files is written anew as a whole. In any other, tidy ones stay.
+    """
     records.recover()
     with scratch_scope(records.spark):
-        files = records.read_with_files().groupBy(*records.partition_by).agg(F.count_distinct("file").alias("n_files"))
-        records.rewrite(materialize(files.where(F.col("n_files") > 1)), lambda rows: rows)
+        files, is_fragmented = materialize(records.file_counts()), F.col("n_files") > 1
+        share = F.avg(is_fragmented.cast("int")).alias("share")
+        whole = files.groupBy(*records.period_columns).agg(share).where(F.col("share") > 0.5)
+        records.renew_periods(records.periods_of(whole))
+        others = files.where(is_fragmented).join(F.broadcast(whole), records.period_columns, "left_anti")
+        records.rewrite(materialize(others), lambda rows: rows)

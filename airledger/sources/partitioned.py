@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from airledger.filesystem import Location, WorkFolder
 from airledger.operators.skew import broadcast_if_small, spread
+from airledger.schemas import BINARY, LONG, STRING, combine, optional, required
 from airledger.scratch import scratch_scope
 from airledger.sources import small_partitions, swaps
 from airledger.sources.frames import empty_frame
@@ -24,6 +25,8 @@ WHOLE_PERIODS = "_PERIODS"
 JOINT_PREFIX = "_journals-"
 # A change of up to this many stations names them to the scan, which then opens no file of any other.
 NAMED_VALUES = 1000
+# Spark's `binaryFile` source insists on these columns. It opens a file only for its `content`.
+BINARY_FILES = combine(required(path=STRING, modificationTime=TimestampType(), length=LONG), optional(content=BINARY))
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -60,6 +63,12 @@ class PartitionedTable:
         rows = self.read()
         return rows.withColumn("file", F.col("_metadata.file_path") if self.location.exists() else F.lit(""))
 
+    def file_counts(self) -> DataFrame:
+        """Each partition's `n_files`, found without opening any of them."""
+        schema = combine(BINARY_FILES, StructType([self.schema[name] for name in self.partition_by]))
+        files = self._scan([self.location], schema, "binaryFile")
+        return files.groupBy(*self.partition_by).agg(F.count("path").alias("n_files"))
+
     def read_periods(self, periods: Sequence[Sequence[int]]) -> DataFrame:
         """The rows of the given periods. No other folder is listed or opened."""
         return self._scan([self._period_folder(period) for period in periods])
@@ -135,11 +144,16 @@ class PartitionedTable:
             self.add_partitions(change(empty_frame(self.spark, self.schema)))
             return
 
-        journal = WorkFolder(self.location / JOURNAL, f"{time.time_ns():020}")
-        self._write_journal(journal, periods, scope, change, may_empty)
-        (journal / READY).write_marker()
-        self._apply(journal)
-        journal.remove(first=READY)
+        with self._journal() as journal:
+            self._write_journal(journal, periods, scope, change, may_empty)
+
+    def renew_periods(self, periods: Sequence[Sequence[int]]) -> None:
+        """Write whole periods anew with the rows that they have. That costs far less per partition than a `rewrite`."""
+        self.recover()
+        if periods:
+            with self._journal() as journal:
+                self.read_periods(periods).select(*map(_checked, self.schema)).write.parquet((journal / "rows").uri)
+                (journal / WHOLE_PERIODS).write_marker(json.dumps(periods))
 
     def recover(self) -> None:
         """Finish the changes of runs that stopped while they were swapping tables or partitions."""
@@ -148,6 +162,15 @@ class PartitionedTable:
             self._apply(journal)
             (journal / APPLIED).write_marker()
 
+    @contextmanager
+    def _journal(self) -> Iterator[Location]:
+        """Give a new journal to write. If the block ends well, it is committed and applied."""
+        journal = WorkFolder(self.location / JOURNAL, f"{time.time_ns():020}")
+        yield journal
+        (journal / READY).write_marker()
+        self._apply(journal)
+        journal.remove(first=READY)
+
     def _unfinished_journals(self) -> list[Location]:
         folder, name = self.location.split()
         joint = [journals / name for journals in swaps.unfinished(folder, JOINT_PREFIX)]
@@ -220,16 +243,16 @@ class PartitionedTable:
         # Stated on the writer, so that session settings can neither leave stale partitions nor split their files.
         return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=0)
 
-    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+    def _scan(self, folders: Sequence[Location], schema: StructType | None = None, kind: str = "parquet") -> DataFrame:
         """Spark lists the files here and now. If a later change removes one of them, reading it fails."""
-        table = self.location
+        table, schema = self.location, schema or self.schema
         last_change = (table / STAMP).read_marker()
         if found := [folder.uri for folder in folders if folder.exists()]:
-            reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreMissingFiles=False)
+            reader = self.spark.read.schema(schema).options(basePath=self.path, ignoreMissingFiles=False)
             with small_partitions.batched_listing(self.spark):
-                rows = self._columns(reader.parquet(*found))
+                rows = (reader.parquet(*found) if kind == "parquet" else reader.load(found, kind)).select(*schema.names)
         else:
-            rows = empty_frame(self.spark, self.schema)
+            rows = empty_frame(self.spark, schema)
         if swaps.unfinished_swaps(table) or self._unfinished_journals():
             raise UnfinishedSwap(f"a change of {self.path} is half done; if its writer has stopped, recover the table")
         if (table / STAMP).read_marker() != last_change:

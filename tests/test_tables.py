@@ -15,7 +15,7 @@ from airledger.schemas import PRIOR_RECORDS, READINGS
 from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.silver import Silver
 from airledger.sources.swaps import UnfinishedSwap
-from tests.support import HOUR, assert_rows, data_files, frame, rows_of, series
+from tests.support import HOUR, assert_rows, data_files, frame, rows_of, series, writers
 
 JANUARY, FEBRUARY = datetime(2024, 1, 1), datetime(2024, 2, 1)
 HELD = [(station, ts, 1.0) for station in ("007", "b") for ts in (JANUARY, JANUARY + HOUR, FEBRUARY, FEBRUARY + HOUR)]
@@ -85,6 +85,20 @@ def test_compaction_survives_a_stop_and_leaves_tidy_partitions_alone(spark, tmp_
     assert pq.ParquetFile(tmp_path / merged).read()["aqi"].to_pylist() == [1.0, 5.0, 1.0]
 
 
+def test_compaction_renews_a_mostly_fragmented_month_whole_and_survives_a_stop(spark, tmp_path, records, monkeypatch):
+    added = [(station, JANUARY + HOUR / 2, 5.0) for station in ("007", "b", "tidy")]
+    february = [file for file in data_files(tmp_path) if "month=2" in file]
+    records.append(as_records(frame(spark, added, PRIOR_RECORDS)))
+    stop_while_swapping(monkeypatch, records, "year=2024/month=1/station=tidy")
+    with pytest.raises(InterruptedError):
+        compact(records)
+    compact(records)
+
+    assert_rows(stored(records), HELD + added)
+    assert writers(tmp_path) == ["tasks"] * 5 and data_files(tmp_path)[3:] == february
+    assert pq.ParquetFile(tmp_path / data_files(tmp_path)[0]).read()["aqi"].to_pylist() == [1.0, 5.0, 1.0]
+
+
 def test_a_change_can_empty_a_partition_or_a_whole_month(spark, records):
     doomed = (F.col("month") == 2) | (F.col("station") == "b")
     scope = scratch.materialize(records.read().where(doomed))
