@@ -45,9 +45,12 @@ class StationHistory:
         self.folder = f"{str(location).rstrip('/')}/history"
         self.records = PartitionedTable(spark, f"{self.folder}/records", combine(HISTORY, MONTH), RECORD_KEY)
 
-    def publish(self, history: DataFrame) -> dict[str, int]:
-        """Replace the table by these consolidated hours, and return the number kept from each source."""
-        self.records.overwrite(history.withColumns(month_columns("timestamp")))
+    def publish(self, history: DataFrame, *, clustered: bool = False) -> dict[str, int]:
+        """Replace the table by these consolidated hours, and return the number kept from each source.
+
+        `clustered` hours lie in ranges of months already, as `consolidate` leaves them.
+        """
+        self.records.overwrite(history.withColumns(month_columns("timestamp")), clustered=clustered)
         return _report_counts(self.records.read(), "source", SOURCES, f"{self.folder}/counts")
 
 

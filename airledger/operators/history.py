@@ -1,13 +1,17 @@
 """One hourly history per station out of several sources that overlap and spell names differently."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.arrays import per_hour
+from airledger.functions.clock import HOURS_PER_DAY, month_columns
 from airledger.functions.text import ascii_lower
 from airledger.operators.matrix import dated_values, first_per_hour, matrix_lines
 from airledger.operators.records import STATION_DAY, Keep, kept_reports, record_time, valid_reports
-from airledger.operators.skew import lookup_join
+from airledger.operators.skew import lookup_join, tasks_for, wide_rows
+from airledger.scratch import materialize_counted
 
 # Best first.
 SOURCES = ("feed", "archive", "provisional")
@@ -20,18 +24,28 @@ def consolidate(readings: DataFrame, files: DataFrame, provisional: DataFrame, s
 
     The feed goes by lowest id, the station `files` by lowest path and line, and the provisional table by earliest time
     and lowest name. Each source is first reduced to one row per name and date, so a flooded hour is never shuffled.
+    Those days are counted and cut into ranges of months and stations, so a task's share does not grow with the input.
+    The hours stay in these ranges, and can be written by month without another shuffle.
     """
     earliest = per_hour("min(if(hour(ts) = {hour}, struct(ts, aqi), NULL))").alias("winners")
     provisional_days = valid_reports(provisional).groupBy("station", F.to_date("ts").alias("date")).agg(earliest)
-    days = [
-        _offers(kept_reports(readings, Keep.LOWEST_ID).withColumnRenamed("kept", "winners"), "feed"),
-        _offers(first_per_hour(dated_values(matrix_lines(files)), STATION_DAY, ["path", "line_no"]), "archive"),
-        _offers(provisional_days, "provisional"),
+    archive_days = first_per_hour(dated_values(matrix_lines(files)), STATION_DAY, ["path", "line_no"])
+    sources = [
+        kept_reports(readings, Keep.LOWEST_ID).select(*STATION_DAY, F.col("kept").alias("feed")),
+        archive_days.select(*STATION_DAY, F.col("winners").alias("archive")),
+        provisional_days.select(*STATION_DAY, F.col("winners").alias("provisional")),
     ]
+    reported = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sources)
+    named = with_listed_names(reported.withColumn("reported_as", F.col("station")), stations)
+    with wide_rows(named.sparkSession):
+        days, n_days = materialize_counted(named)
+    n_tasks, place = tasks_for(days.sparkSession, n_days * HOURS_PER_DAY), ["year", "month", "station"]
     offered_by = "bit_count(bit_or(shiftleft(1, get(offers, {hour}).source_no)))"
     merged = (
-        with_listed_names(days[0].union(days[1]).union(days[2]), stations)
-        .groupBy(*STATION_DAY)
+        days.withColumns(month_columns())
+        .repartitionByRange(n_tasks, *place)
+        .withColumn("offers", F.coalesce(*[_offers(days, source) for source in SOURCES]))
+        .groupBy(*place, "date")
         .agg(per_hour(f"struct(min(get(offers, {{hour}})) AS best, {offered_by} AS n_sources)").alias("hours"))
     )
     hours = merged.select(*STATION_DAY, F.posexplode("hours").alias("hour", "slot")).where("slot.best IS NOT NULL")
@@ -55,14 +69,14 @@ def with_listed_names(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return matched.withColumn("station", F.coalesce("listed", "respelt", "station")).select(*rows.columns)
 
 
-def _offers(days: DataFrame, source: str) -> DataFrame:
-    """A source's 24 `winners` per day as structs that compare across sources; null for an hour without a value."""
-    own = days.schema["winners"].dataType.elementType.names
+def _offers(days: DataFrame, source: str) -> Column:
+    """A source's 24 winners per day as structs that compare across sources; null for an hour without a value."""
+    own = days.schema[source].dataType.elementType.names
 
     def offer(winner: Column) -> Column:
         fields = {name: winner[name] if name in own else F.lit(None) for name in PRECEDENCE}
         order = [fields[name].cast(kind).alias(name) for name, kind in PRECEDENCE.items()]
-        source_no, name = F.lit(SOURCES.index(source)).alias("source_no"), F.col("station").alias("reported_as")
+        source_no, name = F.lit(SOURCES.index(source)).alias("source_no"), F.col("reported_as").alias("reported_as")
         return F.when(winner["aqi"].isNotNull(), F.struct(source_no, *order, name, winner["aqi"].alias("aqi")))
 
-    return days.select(*STATION_DAY, F.transform("winners", offer).alias("offers"))
+    return F.transform(source, offer)

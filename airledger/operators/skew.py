@@ -1,7 +1,8 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,8 @@ SAMPLED_PER_HOT_KEY = 100
 BLOCKS_PER_TASK = 4
 # A task that sorts or hashes this many narrow rows stays within a few hundred megabytes.
 TASK_ROWS = 600_000
+# Rows with a struct for every hour take about ten times their shuffled size in memory.
+MERGED_BYTES, MERGED_BYTES_OF_WIDE_ROWS = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -37,6 +40,17 @@ def tasks_for(spark: SparkSession, n_rows: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """For the actions in the block, keep Spark from merging shuffled rows into tasks that only look small."""
+    before = spark.conf.get(MERGED_BYTES)
+    spark.conf.set(MERGED_BYTES, MERGED_BYTES_OF_WIDE_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(MERGED_BYTES, before)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all tasks, ahead of work that their size does not show, such as opening files.
 

@@ -94,7 +94,8 @@ def consolidate_station_history(spark: SparkSession, data_dir: str, output: str
     """Build one hourly history per station from the feed, the raw files and the earlier table, with each source."""
     history = StationHistory(spark, output_folder(spark, output))
     readings, files = read_checked_readings(spark, data_dir), station_files(read_bronze_to_parse(spark, data_dir))
-    history.publish(consolidate(readings, files, read_prior_records(spark, data_dir), read_stations(spark, data_dir)))
+    hours = consolidate(readings, files, read_prior_records(spark, data_dir), read_stations(spark, data_dir))
+    history.publish(hours, clustered=True)
     return history.records.read().select(*HISTORY.names)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airledger.operators import skew
 from airledger.operators.feed_audit import lateness
-from airledger.schemas import READINGS
+from airledger.operators.history import consolidate
+from airledger.schemas import PRIOR_RECORDS, READINGS, STATIONS, STRING, optional
 from tests.support import assert_rows, frame, series
 
 MAY = datetime(2024, 5, 1)
@@ -29,3 +30,10 @@ def test_lateness_is_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
     months = lateness(feed(spark, 200))
     assert_rows(months, [(str(number), 2024, 5, 24, 0, 0, 3600, 3600, 3600) for number in range(200)])
     assert largest_task(months) <= 30
+
+
+def test_histories_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 480, raising=False)
+    files = frame(spark, [], optional(path=STRING, content=STRING, station=STRING))
+    hours = consolidate(feed(spark, 200), files, frame(spark, [], PRIOR_RECORDS), frame(spark, [], STATIONS))
+    assert hours.count() == 200 * 24 and largest_task(hours) <= 2 * 480
