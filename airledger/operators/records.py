@@ -21,6 +21,8 @@ from airledger.schemas import DAILY, RECORDS
 
 STATION_DAY = ("station", "date")
 STATION_MONTH = ("station", "year", "month")
+# The columns of the hourly table that change within a station day.
+PACKED_COLUMNS = ("timestamp", "aqi")
 UNKNOWN = "unknown"
 
 
@@ -123,10 +125,20 @@ def record_time() -> Column:
     return hour_start(hour_number("date", F.col("hour")))
 
 
-def hourly_records(days: DataFrame, *extra: Column) -> DataFrame:
-    """Station days as rows of the hourly table. `extra` columns may use those of the day, and `hour`."""
-    unpacked = unpack_hours(days.withColumns(calendar_columns("date")))
-    return unpacked.withColumn("timestamp", record_time()).select(*RECORDS.names, *extra)
+def hourly_records(days: DataFrame, *extra: Column, packed: bool = False) -> DataFrame:
+    """Station days as rows of the hourly table. `extra` columns may use those of the day, and `hour`.
+
+    `packed` records share their day's row, which has no `hour`: the `PACKED_COLUMNS` are arrays with a slot per hour,
+    and a missing hour's `aqi` is null.
+    """
+    days = days.withColumns(calendar_columns("date"))
+    if packed:
+        first, last = (hour_start(hour_number("date", hour)) for hour in (0, F.size("hours") - 1))
+        slots = {"timestamp": F.sequence(first, last, F.expr("INTERVAL '1' HOUR")), "aqi": F.col("hours")}
+        records = days.where(F.array_max("hours").isNotNull()).withColumns(slots)
+    else:
+        records = unpack_hours(days).withColumn("timestamp", record_time())
+    return records.select(*RECORDS.names, *extra)
 
 
 def as_records(rows: DataFrame) -> DataFrame:

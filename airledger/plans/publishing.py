@@ -73,7 +73,7 @@ def publish_hourly_records(spark: SparkSession, data_dir: str, output: str | Non
     """Validate and deduplicate the feed, and publish it as the hourly table."""
     silver = Silver(spark, output_folder(spark, output))
     silver.publish(station_days(read_checked_readings(spark, data_dir)), daily=False)
-    return silver.records.read()
+    return silver.records.read_whole()
 
 
 def publish_daily_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def upsert_silver_records(spark: SparkSession, data_dir: str, output: str | None
     records = Silver(spark, output_folder(spark, output)).records
     records.overwrite(as_records(read_prior_records(spark, data_dir)))
     merge_readings(records, read_checked_readings(spark, data_dir))
-    return records.read()
+    return records.read_whole()
 
 
 def incremental_daily_refresh(

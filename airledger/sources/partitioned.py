@@ -5,10 +5,12 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
 from airledger.filesystem import Location, WorkFolder
 from airledger.operators.skew import broadcast_if_small, spread
@@ -58,6 +60,18 @@ class PartitionedTable:
         """The whole table; no rows if it does not exist."""
         return self._scan([self.location])
 
+    def read_whole(self, *columns: str) -> DataFrame:
+        """Every row, with all or the named `columns`, for a job that needs every partition.
+
+        Unlike `read`, it costs Spark's driver nothing per station, but a filter on the result skips no file. The
+        result lasts as long as scratch does.
+        """
+        schema = StructType([self.schema[name] for name in columns or self.schema.names])
+        if not self._is_written_by_tasks():
+            return self.read().select(*schema.names)
+        with self._steady():
+            return small_partitions.read_partitions(self.location, schema, self.partition_by)
+
     def read_with_files(self) -> DataFrame:
         """The whole table, with the `file` that each row is stored in."""
         rows = self.read()
@@ -103,11 +117,17 @@ class PartitionedTable:
         with table_swap(self.location.split()[0]) as swap:
             self.stage(swap, rows, clustered=clustered)
 
-    def stage(self, swap: Location, rows: DataFrame, *, clustered: bool = False) -> "PartitionedTable":
-        """Write this table's part of a `table_swap`, to be read until then. `clustered` rows went through `cluster`."""
+    def stage(
+        self, swap: Location, rows: DataFrame, *, clustered: bool = False, packed: Sequence[str] = ()
+    ) -> "PartitionedTable":
+        """Write this table's part of a `table_swap`, to be read until then. `clustered` rows went through `cluster`.
+
+        The `packed` columns hold arrays of equal length, and each position at which none is null stands for a row.
+        Handing a row to Arrow costs Spark far more than handing it another element of an array.
+        """
         self.recover()
         staged = replace(self, path=(swap / self.location.split()[1]).uri)
-        staged._write(rows, "overwrite", clustered=clustered)
+        staged._write(rows, "overwrite", clustered=clustered, packed=packed)
         return staged
 
     def append(self, rows: DataFrame) -> None:
@@ -222,21 +242,26 @@ class PartitionedTable:
                 replacing = rows.join(broadcast_if_small(held), list(self.partition_by), "left_semi")
                 self._writer(replacing, "dynamic").options(**small_partitions.NO_CHECKSUM_FILES).parquet(self.path)
 
-    def _write(self, rows: DataFrame, mode: str, *, clustered: bool = False) -> None:
+    def _write(self, rows: DataFrame, mode: str, *, clustered: bool = False, packed: Sequence[str] = ()) -> None:
         """Write a table that is being staged, or add files to one."""
         if self._is_written_by_tasks():
-            small_partitions.write_partitions(self._ordered(rows, clustered), self.location, self.partition_by)
+            rows = self._ordered(rows, clustered, packed)
+            small_partitions.write_partitions(rows, self.location, self.partition_by, packed)
         else:
+            rows = _unpacked(self._checked_rows(rows, packed), packed) if packed else rows
             self._writer(rows, "static", clustered=clustered).mode(mode).parquet(self.path)
 
     def _is_written_by_tasks(self) -> bool:
         return "station" in self.partition_by and small_partitions.tasks_can_write(self.location)
 
-    def _ordered(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+    def _ordered(self, rows: DataFrame, clustered: bool = False, packed: Sequence[str] = ()) -> DataFrame:
         """Clustered, sorted and schema-checked rows."""
         rows = rows if clustered else self.cluster(self._columns(rows))
         order = dict.fromkeys((*self.partition_by, *self.key))
-        return rows.select(*map(_checked, self.schema)).sortWithinPartitions(*order)
+        return self._checked_rows(rows, packed).sortWithinPartitions(*order)
+
+    def _checked_rows(self, rows: DataFrame, packed: Sequence[str]) -> DataFrame:
+        return rows.select(*[_checked(field, field.name in packed) for field in self.schema])
 
     def _writer(self, rows: DataFrame, overwrite_mode: str, *, clustered: bool = False) -> DataFrameWriter:
         writer = self._ordered(rows, clustered).write.mode("overwrite").partitionBy(*self.partition_by)
@@ -245,19 +270,24 @@ class PartitionedTable:
 
     def _scan(self, folders: Sequence[Location], schema: StructType | None = None, kind: str = "parquet") -> DataFrame:
         """Spark lists the files here and now. If a later change removes one of them, reading it fails."""
-        table, schema = self.location, schema or self.schema
-        last_change = (table / STAMP).read_marker()
-        if found := [folder.uri for folder in folders if folder.exists()]:
+        schema = schema or self.schema
+        with self._steady():
+            if not (found := [folder.uri for folder in folders if folder.exists()]):
+                return empty_frame(self.spark, schema)
             reader = self.spark.read.schema(schema).options(basePath=self.path, ignoreMissingFiles=False)
             with small_partitions.batched_listing(self.spark):
-                rows = (reader.parquet(*found) if kind == "parquet" else reader.load(found, kind)).select(*schema.names)
-        else:
-            rows = empty_frame(self.spark, schema)
+                return (reader.parquet(*found) if kind == "parquet" else reader.load(found, kind)).select(*schema.names)
+
+    @contextmanager
+    def _steady(self) -> Iterator[None]:
+        """Refuse the files that the block listed, if a change was under way or overtook it."""
+        table = self.location
+        last_change = (table / STAMP).read_marker()
+        yield
         if swaps.unfinished_swaps(table) or self._unfinished_journals():
             raise UnfinishedSwap(f"a change of {self.path} is half done; if its writer has stopped, recover the table")
         if (table / STAMP).read_marker() != last_change:
             raise UnfinishedSwap(f"{self.path} changed while its files were listed; read it again")
-        return rows
 
     def _journal_rows(self, journal: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((journal / "rows").uri)
@@ -302,9 +332,14 @@ def joint_rewrite(folder: Location) -> Iterator[Callable[..., DataFrame]]:
     journals.remove(first=READY)
 
 
-def _checked(field: StructField) -> Column:
+def _unpacked(rows: DataFrame, packed: Sequence[str]) -> DataFrame:
+    positions = rows.select(*rows.drop(*packed).columns, F.inline(F.arrays_zip(*packed)))
+    return positions.where(reduce(and_, [F.col(name).isNotNull() for name in packed]))
+
+
+def _checked(field: StructField, is_packed: bool = False) -> Column:
     """A column with its declared type. A null in a required column fails the write; Parquet would let it through."""
-    value = F.col(field.name).cast(field.dataType)
+    value = F.col(field.name).cast(ArrayType(field.dataType) if is_packed else field.dataType)
     if not field.nullable:
         value = F.coalesce(value, F.raise_error(f"required column {field.name} is null"))
     return value.alias(field.name)

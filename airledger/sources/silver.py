@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from airledger.filesystem import Location
 from airledger.functions.clock import month_columns
-from airledger.operators.records import daily_stats, daily_stats_of_records, hourly_records, record_totals
+from airledger.operators.records import (
+    PACKED_COLUMNS,
+    daily_stats,
+    daily_stats_of_records,
+    hourly_records,
+    record_totals,
+)
 from airledger.schemas import DAILY, RECORDS
 from airledger.sources.frames import cached
 from airledger.sources.partitioned import PartitionedTable
@@ -74,9 +80,9 @@ class Silver:
                 raise StationNameTooLong(f"station {station!r} is too long for a folder name; nothing was changed")
             with table_swap(self.folder) as swap:
                 if records:
-                    # Days are shuffled to their partitions before they are unpacked into 24 times as many rows.
+                    # Days are shuffled, sorted and handed over before they are unpacked into 24 times as many rows.
                     placed = self.records.cluster(days.withColumns(month_columns()))
-                    self.records.stage(swap, hourly_records(placed), clustered=True)
+                    self.records.stage(swap, hourly_records(placed, packed=True), clustered=True, packed=PACKED_COLUMNS)
                 if daily:
                     self.daily.stage(swap, daily_stats(days))
         log.info("Published %d records of %d stations to %s", report.n_records, report.n_stations, self.location)

@@ -1,8 +1,11 @@
-"""Writing and listing tables that have very many small partitions, such as one per station and month.
+"""Writing, listing and reading tables that have very many small partitions, such as one per station and month.
 
 On a mount, Hadoop without its native library starts a process for every file and folder that it creates, and Spark's
 driver then moves each of them into place in turn. That costs far more than a month of one station's rows. Here Spark
 still shuffles and sorts the rows, but each task writes its own partitions with Arrow, in the layout that Spark reads.
+
+Spark's reader likewise keeps an entry for every file on its driver, and takes longer to open such a file than to read
+it. When all of a table is wanted, tasks therefore list the files, and Spark deals them out to be read with Arrow.
 """
 
 import os
@@ -20,11 +23,16 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airledger.filesystem import Location, names_are_unicode
-from airledger.operators.skew import BLOCKS_PER_TASK
+from airledger.operators.skew import BLOCKS_PER_TASK, spread
+from airledger.schemas import optional
 from airledger.scratch import Counted, materialize_counted
 from airledger.sources.folders import DRAFT_SUFFIX, open_shared_folder
+from airledger.sources.frames import empty_frame
+from airledger.sources.listing import list_files
 
 # In the name of a partition's folder, Spark spells these characters with three each.
 ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
@@ -34,6 +42,8 @@ FILE_LAYOUT = {"compression": "snappy", "use_dictionary": False, "store_schema":
 # For a write that Spark has to do itself: Hadoop's checksum beside each file would cost another process.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A task hands Spark the rows of its files as soon as it has read this many.
+BATCH_ROWS = 50_000
 
 
 def tasks_can_write(table: Location) -> bool:
@@ -41,9 +51,12 @@ def tasks_can_write(table: Location) -> bool:
     return table.qualified().startswith("file:") and names_are_unicode(table.spark)
 
 
-def write_partitions(rows: DataFrame, table: Location, partition_by: Sequence[str]) -> None:
-    """Add one file to each partition of `rows`, whose rows must follow each other in a single task."""
-    _written(rows, table, partition_by, vacant_only=False).write.format("noop").mode("append").save()
+def write_partitions(rows: DataFrame, table: Location, partition_by: Sequence[str], packed: Sequence[str] = ()) -> None:
+    """Add one file to each partition of `rows`, whose rows must follow each other in a single task.
+
+    The `packed` columns hold arrays of equal length. A row is written for each position at which none is null.
+    """
+    _written(rows, table, partition_by, vacant_only=False, packed=packed).write.format("noop").mode("append").save()
 
 
 def write_vacant_partitions(rows: DataFrame, table: Location, partition_by: Sequence[str]) -> Counted:
@@ -51,6 +64,31 @@ def write_vacant_partitions(rows: DataFrame, table: Location, partition_by: Sequ
     return materialize_counted(_written(rows, table, partition_by, vacant_only=True))
 
 
+def read_partitions(table: Location, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+    """The columns in `schema` of all rows. The files are listed here and now, into a scratch table."""
+    root, columns = table.qualified(), optional(**{field.name: field.dataType for field in schema})
+    outermost = [f"{root}/{name}" for name in table.names() if name.startswith(f"{partition_by[0]}=")]
+    if not outermost:
+        return empty_frame(table.spark, columns)
+    path = F.concat_ws("/", F.substring_index("folder", "/", -1), "file_name")
+    is_data = path.rlike("^" + "".join(f"{re.escape(key)}=[^/]+/" for key in partition_by) + r"[^._/][^/]*\z")
+    files = list_files(table.spark, outermost, recursive=True).where(is_data & (F.col("size_bytes") > 0))
+    wanted = to_arrow_schema(columns)
+    stored = [name for name in wanted.names if name not in partition_by]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, parts, n_rows = open_shared_folder(root)[1], {}, 0
+        for own in (own for batch in batches for own in batch["path"].to_pylist()):
+            parts[own] = _read_file(f"{folder}/{own}", stored)
+            if (n_rows := n_rows + len(parts[own])) >= BATCH_ROWS:
+                yield from _with_folder_values(parts, wanted, partition_by)
+                parts, n_rows = {}, 0
+        if parts:
+            yield from _with_folder_values(parts, wanted, partition_by)
+
+    return spread(files.select(path.alias("path")), "path").mapInArrow(read, columns)
+
+
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """Have Spark list many folders in each task. Left to itself it starts a task per folder, up to 10,000 at a time."""
@@ -62,7 +100,9 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(LISTING_TASKS, before)
 
 
-def _written(rows: DataFrame, table: Location, partition_by: Sequence[str], vacant_only: bool) -> DataFrame:
+def _written(
+    rows: DataFrame, table: Location, partition_by: Sequence[str], vacant_only: bool, packed: Sequence[str] = ()
+) -> DataFrame:
     """The partitions that were left out. Computing them writes all the others.
 
     A file appears only when it is whole, under a name that this write and its partition decide. So a task can be lost
@@ -74,6 +114,7 @@ def _written(rows: DataFrame, table: Location, partition_by: Sequence[str], vaca
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = open_shared_folder(target)[1]
         left_out = []
+        batches = (_unpacked(batch, packed) for batch in batches) if packed else batches
         for values, own in groupby(_runs(batches, keys), itemgetter(0)):
             folder = "/".join([root, *map(_folder_name, keys, values)])
             name = f"part-{write_id}-{zlib.crc32(repr(values).encode()):08x}.snappy.parquet"
@@ -91,6 +132,15 @@ def _written(rows: DataFrame, table: Location, partition_by: Sequence[str], vaca
     return raw.mapInArrow(write, raw.select(*keys).schema).select(*[F.col(key).cast(types[key]) for key in keys])
 
 
+def _unpacked(batch: pa.RecordBatch, packed: Sequence[str]) -> pa.RecordBatch:
+    flat = {name: batch[name].flatten() for name in packed}
+    filled = np.all([values.is_valid().to_numpy(zero_copy_only=False) for values in flat.values()], axis=0)
+    owners = np.repeat(np.arange(len(batch)), batch[packed[0]].value_lengths())[filled]
+    return pa.record_batch(
+        {name: flat[name].filter(filled) if name in flat else batch[name].take(owners) for name in batch.schema.names}
+    )
+
+
 def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Each stretch of a batch with equal `keys`: their values, and its other columns."""
     for batch in filter(len, batches):
@@ -108,6 +158,30 @@ def _folder_name(column: str, value: bytes | int) -> str:
     return f"{column}={escaped or EMPTY_VALUE}"
 
 
+def _folder_value(name: str) -> str | None:
+    text = name.partition("=")[2]
+    return None if text == EMPTY_VALUE else re.sub("%([0-9A-Fa-f]{2})", lambda found: chr(int(found[1], 16)), text)
+
+
+def _read_file(path: str, columns: list[str]) -> pa.Table:
+    with open(path, "rb") as file:
+        content = pa.BufferReader(file.read())
+    return pq.ParquetFile(content, page_checksum_verification=True).read(columns, use_threads=False)
+
+
+def _with_folder_values(parts: dict[str, pa.Table], schema: pa.Schema, keys: Sequence[str]) -> list[pa.RecordBatch]:
+    """The rows of files given by their paths in a table. As in Spark, a column that a file lacks is null."""
+    stored = pa.schema([field for field in schema if field.name not in keys])
+    rows = pa.concat_tables([stored.empty_table(), *parts.values()], promote_options="permissive").combine_chunks()
+    columns = dict(zip(rows.column_names, rows.columns, strict=True))
+    files = np.repeat(np.arange(len(parts)), [len(part) for part in parts.values()])
+    for depth, key in enumerate(keys):
+        if key in schema.names:
+            values = pa.array([_folder_value(path.split("/")[depth]) for path in parts], pa.string())
+            columns[key] = values.cast(schema.field(key).type).take(files)
+    return pa.table(columns, schema=schema).to_batches()
+
+
 def _write_file(folder: str, name: str, parts: Iterator[pa.RecordBatch]) -> None:
     draft, first = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}", next(parts)
     with pa.output_stream(draft, None, 1 << 16) as file, pq.ParquetWriter(file, first.schema, **FILE_LAYOUT) as writer:

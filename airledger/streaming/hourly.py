@@ -51,7 +51,7 @@ class HourlyRecords(StreamJob):
         self.table.rewrite(days.withColumns(month_columns()), keep_lowest_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read_whole()
 
 
 class DailyStats(StreamJob):
