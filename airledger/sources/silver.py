@@ -103,7 +103,7 @@ class Silver:
     def describe(self) -> DataFrame:
         """One row: how much the tables hold now, and over which time."""
         partitions = (
-            self.records.read()
+            self.records.read_whole(*RECORD_PARTITIONS, "timestamp")
             .groupBy(*RECORD_PARTITIONS)
             .agg(F.count("*").alias("n"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
         )

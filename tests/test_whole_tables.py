@@ -99,3 +99,10 @@ def test_the_feed_is_published_by_days_and_read_back_by_tasks(spark, data_dir, t
     records = publishing.publish_hourly_records(spark, data_dir, str(tmp_path))
     assert_rows(records.select("month", "aqi"), [(4, 1.0), (5, 2.0), (5, 3.0), (5, 4.0)])
     assert handed_over == [2]
+
+
+def test_refreshed_tables_are_described_by_tasks(spark, data_dir, tmp_path, handed_over):
+    runs = publishing.refresh_over_existing_silver(spark, data_dir, str(tmp_path))
+    found = runs.select("run_no", "n_records", "n_partitions", "first_ts", "last_ts")
+    assert_rows(found, [(1, 4, 2, MAY - HOUR, MAY + 2 * HOUR), (2, 4, 2, MAY, datetime(2024, 6, 1))])
+    assert handed_over == [4, 2]
