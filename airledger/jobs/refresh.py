@@ -64,7 +64,8 @@ def bucket_report(bucket: FileBucket, silver: Silver, naming: FileNaming = FileN
         F.when(naming.status(path) == STATION_FILE, naming.station(path)).alias("station"),
     )
     mean = scaled_mean(F.sum(F.col("aqi") / SUM_SCALE), F.count("*")).alias("station_mean_aqi")
-    records = silver.records.read().groupBy("station").agg(F.count("*").alias("station_records"), mean)
+    hours = silver.records.read_whole("station", "aqi")
+    records = hours.groupBy("station").agg(F.count("*").alias("station_records"), mean)
     days = silver.daily.read().groupBy("station").agg(F.count("*").alias("station_days"))
     joined = lookup_join(materialize(files), records.join(days, "station", "full"), ["station"], "left")
     counts = ["station_records", "station_days"]

@@ -5,14 +5,16 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from airledger.jobs.refresh import bucket_report, daily_run_on_files
 from airledger.operators.records import as_records, hourly_records
 from airledger.plans import publishing
 from airledger.schemas import PRIOR_RECORDS
 from airledger.sources import small_partitions
+from airledger.sources.bucket import FileBucket
 from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.silver import Silver
 from airledger.sources.swaps import READY, SWAP_PREFIX, UnfinishedSwap
-from tests.support import DAYS, HOUR, assert_rows, data_files, frame, rows_of, series, write_tables
+from tests.support import DAYS, HOUR, assert_rows, data_files, folder_of, frame, rows_of, series, write_tables
 
 MAY, MATRIX = datetime(2024, 5, 1), b"May-2024\n1,10,20,NA,40\nJune-2024\n1,30\n"
 NAMES = ["007", " a+b ", "a/b=c%20", "..", "_x", "ক\t\x7f\"#'*:?\\{}[]^"]
@@ -106,3 +108,11 @@ def test_refreshed_tables_are_described_by_tasks(spark, data_dir, tmp_path, hand
     found = runs.select("run_no", "n_records", "n_partitions", "first_ts", "last_ts")
     assert_rows(found, [(1, 4, 2, MAY - HOUR, MAY + 2 * HOUR), (2, 4, 2, MAY, datetime(2024, 6, 1))])
     assert handed_over == [4, 2]
+
+
+def test_the_report_on_a_bucket_reads_the_hours_by_tasks(spark, tmp_path, handed_over):
+    folders, bronze = {MAY.date(): folder_of(tmp_path / "landing", {"aqi_a.csv": MATRIX})}, str(tmp_path / "bronze")
+    daily_run_on_files(spark, folders, bronze, str(tmp_path))
+    report = bucket_report(FileBucket(spark, bronze), Silver(spark, str(tmp_path)))
+    assert_rows(report.select("station", "station_records", "station_days", "station_mean_aqi"), [("a", 4, 2, 25.0)])
+    assert handed_over == [2]
