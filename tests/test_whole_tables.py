@@ -14,6 +14,7 @@ from airledger.sources.bucket import FileBucket
 from airledger.sources.partitioned import PartitionedTable
 from airledger.sources.silver import Silver
 from airledger.sources.swaps import READY, SWAP_PREFIX, UnfinishedSwap
+from airledger.streaming import live
 from tests.support import DAYS, HOUR, assert_rows, data_files, folder_of, frame, rows_of, series, write_tables
 
 MAY, MATRIX = datetime(2024, 5, 1), b"May-2024\n1,10,20,NA,40\nJune-2024\n1,30\n"
@@ -116,3 +117,9 @@ def test_the_report_on_a_bucket_reads_the_hours_by_tasks(spark, tmp_path, handed
     report = bucket_report(FileBucket(spark, bronze), Silver(spark, str(tmp_path)))
     assert_rows(report.select("station", "station_records", "station_days", "station_mean_aqi"), [("a", 4, 2, 25.0)])
     assert handed_over == [2]
+
+
+def test_a_rebuild_on_arrival_hands_over_whole_days(spark, data_dir, tmp_path, handed_over):
+    live.refresh_on_arrival(spark, data_dir, str(tmp_path))
+    assert_rows(Silver(spark, str(tmp_path)).records.read_whole("aqi"), [(10.0,), (20.0,), (30.0,), (40.0,)])
+    assert handed_over == [2]
