@@ -80,7 +80,8 @@ class PartitionedTable:
     def file_counts(self) -> DataFrame:
         """Each partition's `n_files`, found without opening any of them."""
         schema = combine(BINARY_FILES, StructType([self.schema[name] for name in self.partition_by]))
-        files = self._scan([self.location], schema, "binaryFile")
+        # Without a file, Spark finds no partition columns and takes them for columns of `binaryFile`, which it refuses.
+        files = self._scan([self.location] if self.latest_period() else [], schema, "binaryFile")
         return files.groupBy(*self.partition_by).agg(F.count("path").alias("n_files"))
 
     def read_periods(self, periods: Sequence[Sequence[int]]) -> DataFrame:
