@@ -123,3 +123,9 @@ def test_a_rebuild_on_arrival_hands_over_whole_days(spark, data_dir, tmp_path, h
     live.refresh_on_arrival(spark, data_dir, str(tmp_path))
     assert_rows(Silver(spark, str(tmp_path)).records.read_whole("aqi"), [(10.0,), (20.0,), (30.0,), (40.0,)])
     assert handed_over == [2]
+
+
+def test_a_refresh_hands_over_whole_days(spark, data_dir, tmp_path, handed_over):
+    daily = publishing.refresh_silver(spark, data_dir, str(tmp_path))
+    assert_rows(daily.select("month", "obs_count"), [(5, 3), (6, 1)])
+    assert handed_over == [2]
